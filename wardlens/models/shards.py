@@ -1,0 +1,65 @@
+"""Repeated passes over training rows, each of which adds up one fixed-size result."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.session import materialize
+
+# No task, and not the application either, ever receives more partial results than this.
+FAN_IN = 32
+
+# Modest tables are spread over this many shards before a shard is allowed to grow.
+_SPREAD = 8
+
+_PARTIAL = "shard int, total binary"
+
+
+def shard_count(n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """How many shards keep each within ``most_rows`` without falling below ``fewest_rows``.
+
+    It follows from the data alone, so a fit gives the same model on any cluster.
+    """
+    return max(math.ceil(n_rows / most_rows), min(n_rows // fewest_rows, _SPREAD), 1)
+
+
+def deal(df: DataFrame, key: str, shards: int) -> DataFrame:
+    """Deal rows into shards by a unique key, in a fixed order, and keep them at hand.
+
+    The cache only saves time: a lost executor's shards are read again from the shared folder.
+    The caller unpersists the result.
+    """
+    return materialize(df.repartition(shards, key).sortWithinPartitions(F.xxhash64(key))).persist()
+
+
+def sum_over_shards(
+    df: DataFrame, shards: int, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+) -> np.ndarray:
+    """Add up the flat vectors that ``measure`` computes from each shard, in a tree."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _partial_row(TaskContext.get().partitionId(), measure(batches)).to_batches()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _partial_row(rows["shard"][0].as_py() // FAN_IN, _add(rows))
+
+    partials = df.mapInArrow(partial, _PARTIAL)
+    while shards > FAN_IN:
+        shards = math.ceil(shards / FAN_IN)
+        parents = partials.withColumn("parent", F.floor(F.col("shard") / FAN_IN))
+        partials = parents.groupBy("parent").applyInArrow(merge, _PARTIAL)
+    return _add(partials.toArrow())
+
+
+def _partial_row(shard: int, total: np.ndarray) -> pa.Table:
+    content = np.asarray(total, np.float64).tobytes()
+    return pa.table({"shard": pa.array([shard], pa.int32()), "total": [content]})
+
+
+def _add(rows: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(total.as_buffer()) for total in rows.sort_by("shard")["total"])

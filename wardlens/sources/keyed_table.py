@@ -1,0 +1,73 @@
+"""A Parquet table that takes upserts and deletes, for jobs that keep a result current."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.operators.groups import dedup_by_key
+from wardlens.session import small_table
+from wardlens.sources.filesystem import last_match
+from wardlens.sources.parquet import SUCCESS_MARKER, is_complete, write_table
+
+
+class KeyedTable:
+    """Numbered folders of changed rows; a reader takes each key's newest row.
+
+    A version costs as much as its changes, not as much as the table. Writing a version again
+    replaces it, so a replayed batch does no harm. Every ``snapshot_every``-th version holds the
+    whole table, which bounds what a reader must merge; older folders are no longer read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}"
+
+    def latest_version(self) -> int:
+        """The newest version that was written completely, or -1."""
+        marker = last_match(self.spark, f"{self.folder}/*/{SUCCESS_MARKER}")
+        return int(marker.split("/")[-2]) if marker else -1
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest."""
+        version = self.latest_version() if version is None else version
+        if version < 0:
+            return small_table(self.spark, [], self.schema)
+        rows = self._stored_rows(version)
+        if version % self.snapshot_every:
+            rows = self._newest(rows)
+        return rows.drop("_version", "_deleted")
+
+    def write(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Record new or changed rows, and keys to remove, as the version after ``version - 1``."""
+        if version > 0 and not is_complete(self.spark, self._path(version - 1)):
+            raise ValueError(f"{self.folder} lacks version {version - 1}.")
+        rows = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None and version > 0:
+            gone = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        if version > 0 and version % self.snapshot_every == 0:
+            rows = self._newest(rows.unionByName(self._stored_rows(version - 1)))
+        write_table(rows, self._path(version))
+
+    def _stored_rows(self, version: int) -> DataFrame:
+        snapshot = version - version % self.snapshot_every
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
+        return reader.parquet(*map(self._path, range(snapshot, version + 1)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return dedup_by_key(rows, self.keys, [F.desc("_version")]).where(~F.col("_deleted"))
