@@ -1,9 +1,12 @@
 """Comparing Spark tables with expected rows, without regard to row order."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,10 +22,10 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
 
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
-    """A table's rows as sorted tuples. Fractions sort last, so that rounding cannot reorder them."""
+    """A table's rows as sorted tuples. Fractions count last, so rounding cannot reorder them."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     tuples = zip(*[column.to_pylist() for column in table.columns])
-    return sorted(tuples, key=lambda row: (repr([v for v in row if type(v) is not float]), repr(row)))
+    return sorted(tuples, key=lambda row: (str([v for v in row if type(v) is not float]), str(row)))
 
 
 def _close(actual, expected, tolerance: float) -> bool:
@@ -51,3 +54,21 @@ def assert_same(
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for one, other in zip(rows(actual), rows(expected)):
         assert _close(one, other, tolerance), f"{one} != {other}"
+
+
+def read_report(folder: Path, name: str) -> pd.DataFrame:
+    """A report that a job wrote into its output folder."""
+    parts = sorted((folder / "reports" / f"{name}.csv").glob("part-*"))
+    return pd.concat(map(pd.read_csv, parts), ignore_index=True)
+
+
+def pairwise_auroc(y: Sequence[int], scores: Sequence[float]) -> float:
+    """AUROC by comparing every positive case with every negative one."""
+    y, scores = np.asarray(y), np.asarray(scores)
+    return (np.sign(scores[y == 1][:, None] - scores[y == 0]).mean() + 1) / 2
+
+
+def macro_auroc(cases: pd.DataFrame, split: str, score: str = "score") -> float:
+    """The mean AUROC over the labels, on the scored cases of one split."""
+    held_out = cases[(cases.split == split) & cases[score].notna()]
+    return np.mean([pairwise_auroc(part.y, part[score]) for _, part in held_out.groupby("label")])

@@ -1,15 +1,15 @@
 """Repeated passes over training rows, each of which adds up one fixed-size result."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.session import materialize
+from wardlens.models.tensors import Tensors, pack_tensors, unpack_tensors
+from wardlens.session import checkpoint
 
 # No task, and not the application either, ever receives more partial results than this.
 FAN_IN = 32
@@ -28,19 +28,20 @@ def shard_count(n_rows: int, fewest_rows: int, most_rows: int) -> int:
     return max(math.ceil(n_rows / most_rows), min(n_rows // fewest_rows, _SPREAD), 1)
 
 
-def deal(df: DataFrame, key: str, shards: int) -> DataFrame:
-    """Deal rows into shards by a unique key, in a fixed order, and keep them at hand.
+def deal(df: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
+    """Deal rows into shards by their unique keys, in a fixed order, and keep them at hand.
 
     The cache only saves time: a lost executor's shards are read again from the shared folder.
     The caller unpersists the result.
     """
-    return materialize(df.repartition(shards, key).sortWithinPartitions(F.xxhash64(key))).persist()
+    dealt = df.repartition(shards, *keys).sortWithinPartitions(F.xxhash64(*keys))
+    return checkpoint(dealt).persist()
 
 
 def sum_over_shards(
-    df: DataFrame, shards: int, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
-) -> np.ndarray:
-    """Add up the flat vectors that ``measure`` computes from each shard, in a tree."""
+    df: DataFrame, shards: int, measure: Callable[[Iterator[pa.RecordBatch]], Tensors]
+) -> Tensors:
+    """Add up, name by name, the tensors that ``measure`` computes from each shard, in a tree."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _partial_row(TaskContext.get().partitionId(), measure(batches)).to_batches()
@@ -56,10 +57,10 @@ def sum_over_shards(
     return _add(partials.toArrow())
 
 
-def _partial_row(shard: int, total: np.ndarray) -> pa.Table:
-    content = np.asarray(total, np.float64).tobytes()
-    return pa.table({"shard": pa.array([shard], pa.int32()), "total": [content]})
+def _partial_row(shard: int, total: Tensors) -> pa.Table:
+    return pa.table({"shard": pa.array([shard], pa.int32()), "total": [pack_tensors(total)]})
 
 
-def _add(rows: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in rows.sort_by("shard")["total"])
+def _add(rows: pa.Table) -> Tensors:
+    parts = [unpack_tensors(total.as_py()) for total in rows.sort_by("shard")["total"]]
+    return {name: sum(part[name] for part in parts) for name in parts[0]}

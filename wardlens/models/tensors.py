@@ -1,5 +1,7 @@
 """Model parameters as a table with one row per tensor, named ``<model>.<tensor>``."""
 
+import io
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,3 +38,15 @@ def tensor_table(spark: SparkSession, model: str, tensors: Tensors) -> DataFrame
         for name, tensor in tensors.items()
     ]
     return small_table(spark, rows, INPUT_SCHEMAS["saved_models"])
+
+
+def pack_tensors(tensors: Tensors) -> bytes:
+    """Tensors as the content of a NumPy archive."""
+    content = io.BytesIO()
+    np.savez(content, **tensors)
+    return content.getvalue()
+
+
+def unpack_tensors(content: bytes) -> Tensors:
+    """The reverse of :func:`pack_tensors`."""
+    return dict(np.load(io.BytesIO(content)))

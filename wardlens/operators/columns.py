@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,15 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(old).alias(new) for old, new in mapping.items()])
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed only once per row.
+
+    Spark copies a plain column's expression into every filter on it. It cannot do so with the
+    output of a generator, even of one that yields a single value.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give some columns another type."""
     return df.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})

@@ -14,8 +14,8 @@ from wardlens.clinical import HOURS, LOG_ITEMS
 from wardlens.functions.encoding import map_category
 from wardlens.functions.numbers import is_finite, nan_to_null, nan_to_num
 from wardlens.functions.times import bucket_offset, parse_timestamp
-from wardlens.operators.columns import drop_missing, union_all
-from wardlens.operators.joins import lookup_join, restrict_to_cohort
+from wardlens.operators.columns import drop_missing, union_all, with_costly_column
+from wardlens.operators.joins import lookup_join
 
 Logs = Mapping[str, DataFrame]
 LogItems = Mapping[str, Mapping[str, int]]
@@ -48,21 +48,24 @@ def channel_readings(logs: Logs, items: LogItems = LOG_ITEMS) -> DataFrame:
     return drop_missing(events, ["valuenum"])
 
 
-def stay_anchors(stays: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+def stay_anchors(stays: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """Each admission's ``anchor``: the start of its last listed stay, not of its earliest.
 
-    Restricting the anchors to a cohort restricts the events too, without a join of their own.
+    Restricting the anchors to ``members``, a table with one row per patient, restricts the events
+    too, without a join of their own.
     """
+    if members is not None:
+        stays = lookup_join(stays, members.select("subject_id"), ["subject_id"], "left_semi")
     last = F.max(F.struct("seq", "intime"))["intime"]
-    return restrict_to_cohort(stays, cohort).groupBy(*ADMISSION).agg(last.alias("anchor"))
+    return stays.groupBy(*ADMISSION).agg(last.alias("anchor"))
 
 
 def attach_anchor(events: DataFrame, anchors: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``anchor`` and the ``hour`` since then. ``charttime`` becomes a time, null if invalid."""
     if dict(events.dtypes)["charttime"] == "string":
-        events = events.withColumn("charttime", parse_timestamp(F.col("charttime")))
+        events = with_costly_column(events, "charttime", parse_timestamp(F.col("charttime")))
     anchored = lookup_join(events, anchors, ADMISSION, how)
-    return anchored.withColumn("hour", bucket_offset(F.col("charttime"), F.col("anchor")))
+    return with_costly_column(anchored, "hour", bucket_offset(F.col("charttime"), F.col("anchor")))
 
 
 def in_horizon(hours: int = HOURS) -> Column:

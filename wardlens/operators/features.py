@@ -22,7 +22,7 @@ from wardlens.operators.series import (
     summary_features,
     zscore_global,
 )
-from wardlens.session import materialize
+from wardlens.session import checkpoint, materialize
 
 FEATURE_NAMES = tuple(f"{channel}_{statistic}" for statistic in STATISTICS for channel in CHANNELS)
 FEATURE_COLUMNS = tuple(f"feat_{number}" for number in range(len(FEATURE_NAMES)))
@@ -41,7 +41,7 @@ def normalise_cells(
     cells: DataFrame, members: DataFrame, widths: Sequence[int]
 ) -> tuple[DataFrame, list[ChannelScale]]:
     """The members' normalised grid, and the statistics behind it for use on later patients."""
-    grid = materialize(densify(cells, members, sum(widths)))
+    grid = checkpoint(densify(cells, members, sum(widths)))
     scales = fit_scales(grid, widths)
     return zscore_global(grid, scales), scales
 

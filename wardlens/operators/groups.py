@@ -1,6 +1,7 @@
 """Reducing groups of any size. Every operator shrinks a group before it is shuffled."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,17 +48,25 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct patients of each named table, numbered from 1 in the given order."""
-
-    def count(number: int, name: str) -> DataFrame:
-        patients = stages[name].groupBy("subject_id").count()
-        return patients.select(
-            F.lit(number).alias("stage_no"),
-            F.lit(name).alias("stage"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+    names = list(stages)
+    rows = [
+        table.select(F.lit(number).alias("stage_no"), "subject_id", F.lit(1).alias("weight"))
+        for number, table in enumerate(stages.values(), start=1)
+    ]
+    # A row of weight 0 keeps an empty stage in the result.
+    blanks = [(number, None, 0) for number in range(1, len(names) + 1)]
+    schema = "stage_no int, subject_id bigint, weight int"
+    return (
+        union_all([*rows, small_table(rows[0].sparkSession, blanks, schema)])
+        .groupBy("stage_no", "subject_id")
+        .agg(F.sum("weight").alias("n_rows"))
+        .groupBy("stage_no")
+        .agg(
+            F.element_at(F.lit(names), F.col("stage_no")).alias("stage"),
+            F.sum("n_rows").alias("n_rows"),
             F.count("subject_id").alias("n_patients"),
         )
-
-    return union_all(count(number, name) for number, name in enumerate(stages, start=1))
+    )
 
 
 def pool_sequence(df: DataFrame, key: str, vector: Column, width: int) -> DataFrame:
@@ -73,37 +82,34 @@ def pool_sequence(df: DataFrame, key: str, vector: Column, width: int) -> DataFr
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, distinct values and, for text, its total length."""
 
-    def values(table: str) -> DataFrame:
-        fields = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind == "string").alias("is_text"),
-                # Adding 0 turns -0.0 into 0.0, which is the same number but other text.
-                (F.col(name) + 0 if kind == "double" else F.col(name)).cast("string").alias("value"),
-            )
-            for name, kind in tables[table].dtypes
-        ]
-        return tables[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*fields)))
-
-    count, value = F.col("count"), F.col("value")
-    column = ["table_name", "column_name", "is_text"]
-    # A row of weight 0 per column keeps the columns of an empty table in the result.
-    declared = [
+    def cell(name: str, kind: str) -> Column:
+        # Adding 0 turns -0.0 into 0.0, which is the same number but other text.
+        value = F.col(name) + 0 if kind == "double" else F.col(name)
+        return F.struct(F.lit(name), F.lit(kind == "string"), value.cast("string"), F.lit(1))
+
+    cells = [
+        df.select(F.lit(table), F.inline(F.array(*[cell(*column) for column in df.dtypes])))
+        for table, df in tables.items()
+    ]
+    # A cell of weight 0 keeps the columns of an empty table in the result.
+    blanks = [
         (table, name, kind == "string", None, 0)
         for table, df in tables.items()
         for name, kind in df.dtypes
     ]
-    counted = union_all(map(values, tables)).groupBy(*column, "value").count()
+    schema = "table_name string, column_name string, is_text boolean, value string, weight int"
+    column, times, value = ["table_name", "column_name", "is_text"], F.col("times"), F.col("value")
+    n_chars = F.sum(times * F.coalesce(F.length(value), F.lit(0)))
     return (
-        counted.union(small_table(counted.sparkSession, declared, counted.schema.toDDL()))
+        reduce(DataFrame.union, cells, small_table(cells[0].sparkSession, blanks, schema))
+        .groupBy(*column, value)
+        .agg(F.sum("weight").alias("times"))
         .groupBy(*column)
         .agg(
-            F.sum(count).alias("n_rows"),
-            F.sum(count * value.isNull().cast("int")).alias("n_null"),
+            F.sum(times).alias("n_rows"),
+            F.sum(times * value.isNull().cast("int")).alias("n_null"),
             F.count(value).alias("n_distinct"),
-            F.when(F.col("is_text"), F.sum(count * F.coalesce(F.length(value), F.lit(0)))).alias(
-                "n_chars"
-            ),
+            F.when(F.col("is_text"), n_chars).alias("n_chars"),
         )
         .drop("is_text")
     )

@@ -52,10 +52,11 @@ def fail_on_members(missing: DataFrame, what: str) -> None:
 def align_to_spine(df: DataFrame, spine: DataFrame, what: str = "row") -> DataFrame:
     """Give each member of ``spine`` its row of a patient-level table, and drop outsiders.
 
-    Fails at once if a member has no row.
+    A member without a row fails the job that reads the result.
     """
-    fail_on_members(spine.join(df, "subject_id", "left_anti"), what)
-    return spine.join(df, "subject_id")
+    failure = F.raise_error(F.format_string(f"Cohort member %s has no {what}.", "subject_id"))
+    joined = spine.join(df.withColumn("_found", F.lit(True)), "subject_id", "left")
+    return joined.where(F.coalesce("_found", failure)).drop("_found")
 
 
 def lookup_or_default(spine: DataFrame, df: DataFrame, column: str, default) -> DataFrame:

@@ -15,7 +15,7 @@ from wardlens.functions.numbers import positive_weight, ratio_or_zero
 from wardlens.operators.groups import dedup_by_key
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ordering import running_totals
-from wardlens.session import materialize
+from wardlens.session import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -70,7 +70,7 @@ def _areas(curve: DataFrame, groups: Sequence[str], *others: Column) -> DataFram
 
 
 def score_curve(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per distinct score, its ``pos`` and ``neg`` cases and the ``tp`` and ``fp`` at or above it."""
+    """Per distinct score: ``pos`` and ``neg`` cases, and ``tp`` and ``fp`` at or above it."""
     points = cases.groupBy(*groups, "score").agg(*_class_counts())
     totals = {"tp": F.col("pos"), "fp": F.col("neg")}
     return running_totals(points, groups, [F.desc("score")], totals)
@@ -107,7 +107,7 @@ def approximate_ranking_metrics(
         F.try_divide(F.sum(mixed * pos * precision_range), F.sum(pos)),
         F.lit(0.0),
     )
-    estimates = materialize(_areas(curve, groups, (error <= tolerance).alias("close")))
+    estimates = checkpoint(_areas(curve, groups, (error <= tolerance).alias("close")))
     close, doubtful = estimates.where("close").drop("close"), estimates.where("not close")
     if doubtful.isEmpty():
         return close

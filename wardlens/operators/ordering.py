@@ -2,7 +2,7 @@
 
 Rows are cut into consecutive ranges ("chunks") of similar size. Each chunk is numbered on its own
 and then shifted by the total of the chunks before it. Range borders come from a sample, so the
-chunks are materialized: every later read, and every repeated task, sees the same ones.
+chunks are stored: every later read, and every repeated task, sees the same ones.
 """
 
 from collections import Counter
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.encoding import map_category
-from wardlens.session import materialize
+from wardlens.session import checkpoint, materialize
 
 MAX_STRATA = 1_000
 
@@ -37,7 +37,7 @@ def rank_in_strata(
     rows = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     chunk = F.shiftright("_id", _ROW_BITS).cast("int")
 
-    most_pieces = rows.rdd.getNumPartitions() + MAX_STRATA
+    most_pieces = len(rows.inputFiles()) + MAX_STRATA
     pieces = (
         rows.groupBy(chunk.alias("chunk"), "_stratum")
         .agg(F.count("*").alias("size"), F.min("_id").alias("first"))
@@ -80,7 +80,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, per name in ``totals``, the sum of its value up to and including each row of a group."""
     ranged = df.repartitionByRange(*groups, *order)
-    rows = materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
+    rows = checkpoint(ranged.withColumn("_chunk", F.spark_partition_id()))
     rows = rows.withColumn("_piece", F.struct("_chunk", *groups))
 
     group = F.struct(F.lit(0), *[F.col("_piece")[name] for name in groups])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.clinical import BASE_MODELS, FUSION_INPUTS, IMAGE_WEIGHT, LABELS
 from wardlens.functions.encoding import map_category
 from wardlens.functions.numbers import format_metric, nan_to_null
+from wardlens.operators.columns import union_all
 from wardlens.operators.joins import fail_on_members
 from wardlens.operators.labels import join_truth, per_label
 
@@ -22,6 +23,14 @@ def final_scores(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("epoch_no").isNull())
 
 
+def name_scores(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Append several models' tables of patient scores, telling them apart by ``model_name``."""
+    return union_all(
+        table.select("subject_id", F.lit(name).alias("model_name"), *LABELS)
+        for name, table in tables.items()
+    )
+
+
 def labelled_cases(scores: DataFrame, labelled: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One case (``label``, ``y``, ``score``) per row and label whose score is known."""
     cases = per_label(

@@ -16,6 +16,7 @@ from wardlens.functions.arrays import array_mean, array_std
 from wardlens.functions.draws import draw_key
 from wardlens.functions.numbers import format_metric
 from wardlens.operators.columns import array_to_columns
+from wardlens.session import spread
 
 SCALE_SCHEMA = "channel int, mean double, std double"
 STATISTICS = ("mean", "std", "min", "max")
@@ -37,27 +38,29 @@ def densify(
     hours: int = HOURS,
     keys: Sequence[str] = ("subject_id",),
 ) -> DataFrame:
-    """Give every row of ``spine`` its ``readings``, even without events. Nothing is carried on.
+    """Give every key in ``spine`` its ``readings``, even without events. Nothing is carried on.
 
-    A key has at most ``hours`` times ``n_channels`` cells, so no group here can be large.
+    The spine's keys travel with the cells, so one shuffle does both the packing and the join. A
+    key has at most ``hours`` times ``n_channels`` cells, so no group here can be large.
     """
-    channel, value = F.col("channel"), F.col("value")
+    channel, value, hour = F.col("channel"), F.col("value"), F.col("hour")
     one_hour = F.array(*[F.max(F.when(channel == number, value)) for number in range(n_channels)])
-    by_hour = (
-        cells.select(*keys, "hour", channel, value)
-        .repartition(*keys)
-        .groupBy(*keys, "hour")
-        .agg(one_hour.alias("values"))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "values"))).alias("by_hour"))
-    )
+    by_hour = F.map_from_entries(F.collect_list(F.when(hour.isNotNull(), F.struct(hour, "values"))))
     silent = F.array_repeat(F.lit(None).cast("double"), n_channels)
     readings = F.transform(
         F.sequence(F.lit(0), F.lit(hours - 1)),
-        lambda hour: F.coalesce(F.try_element_at("by_hour", hour), silent),
+        lambda wanted: F.coalesce(F.try_element_at("by_hour", wanted), silent),
+    )
+    rows = cells.select(*keys, hour, channel, value)
+    return (
+        spread(rows.unionByName(spine.select(*keys), allowMissingColumns=True), *keys)
+        .groupBy(*keys, hour)
+        .agg(one_hour.alias("values"))
+        .groupBy(*keys)
+        .agg(by_hour.alias("by_hour"), F.bool_or(hour.isNull()).alias("in_spine"))
+        .where("in_spine")
+        .select(*keys, readings.alias("readings"))
     )
-    joined = spine.join(by_hour, list(keys), "left")
-    return joined.select(*spine.columns, readings.alias("readings"))
 
 
 def or_zero(value: Column) -> Column:
@@ -159,7 +162,7 @@ def channel_summary(grid: DataFrame) -> DataFrame:
 
 
 def summary_features(grid: DataFrame) -> DataFrame:
-    """Add ``features``: the means of all channels of ``series``, then deviations, minima, maxima."""
+    """Add ``features``: all channel means of ``series``, then deviations, minima and maxima."""
     features = F.concat(
         "_means",
         F.zip_with("_channels", "_means", array_std),

@@ -1,11 +1,11 @@
 """What the evaluation jobs return, in DuckDB SQL."""
 
-from wardlens.plans.sql_text import stacked
+from wardlens.plans.sql_text import is_nan, stacked
 
 _CASES_OF_LABEL = """
 SELECT model_name, epoch_no, '{0}' AS label, {0} AS score,
        (subject_id IN (SELECT subject_id FROM study_labels WHERE {0} = 1))::INT AS y
-FROM model_scores WHERE NOT isnan({0})"""
+FROM model_scores WHERE NOT """ + is_nan("{0}")
 
 CASES = stacked(_CASES_OF_LABEL)
 FINAL_CASES = f"SELECT * FROM ({CASES}) WHERE epoch_no IS NULL"
@@ -51,8 +51,10 @@ FROM ({RANKING}) GROUP BY model_name
 
 CLASSIFICATION_METRICS = f"""
 SELECT model_name, label,
-       count(*) FILTER (y = 0 AND score < 0.5) AS tn, count(*) FILTER (y = 0 AND score >= 0.5) AS fp,
-       count(*) FILTER (y = 1 AND score < 0.5) AS fn, count(*) FILTER (y = 1 AND score >= 0.5) AS tp,
+       count(*) FILTER (y = 0 AND score < 0.5) AS tn,
+       count(*) FILTER (y = 0 AND score >= 0.5) AS fp,
+       count(*) FILTER (y = 1 AND score < 0.5) AS fn,
+       count(*) FILTER (y = 1 AND score >= 0.5) AS tp,
        (tp + tn) / count(*) AS accuracy, {_RATES}
 FROM ({FINAL_CASES}) GROUP BY model_name, label
 """
@@ -108,7 +110,8 @@ BEST_EPOCHS = f"""
 WITH history AS MATERIALIZED ({EPOCH_HISTORY}),
      stops AS (
          SELECT model_name,
-                min(epoch_no) FILTER (model_name = 'sequence' AND epochs_without_gain = 10) AS early,
+                min(epoch_no) FILTER (model_name = 'sequence' AND epochs_without_gain = 10)
+                    AS early,
                 coalesce(early, max(epoch_no)) AS stop_epoch
          FROM history GROUP BY model_name)
 SELECT model_name, max(epoch_no) FILTER (gain) AS best_epoch,

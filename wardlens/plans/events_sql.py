@@ -1,7 +1,7 @@
 """What the event jobs return, in DuckDB SQL."""
 
 from wardlens.clinical import LAB_ITEMS, VITAL_ITEMS
-from wardlens.plans.sql_text import each
+from wardlens.plans.sql_text import each, is_nan, known
 
 TIME_FORMAT = "'%Y-%m-%d %H:%M:%S'"
 
@@ -15,7 +15,7 @@ CASE WHEN strftime(try_strptime(charttime, {TIME_FORMAT}), {TIME_FORMAT}) = char
 JUDGED_EVENTS = f"""
 SELECT *, floor(date_diff('microsecond', anchor, time) / 3600e6)::INT AS hour,
        CASE WHEN channel IS NULL THEN 'other_item'
-            WHEN valuenum IS NULL OR isnan(valuenum) THEN 'no_value'
+            WHEN valuenum IS NULL OR {is_nan("valuenum")} THEN 'no_value'
             WHEN anchor IS NULL THEN 'no_anchor'
             WHEN time IS NULL THEN 'bad_time'
             WHEN hour < 0 THEN 'too_early'
@@ -74,6 +74,6 @@ GROUP BY channel, hour
 FIRST_KNOWN_VALUES = f"""
 SELECT subject_id, min(seq) AS first_seq,
        {each("arg_min({0}, seq) AS {0}", ["hadm_id", "charttime", "valuenum", "valueuom"])}
-FROM (SELECT * REPLACE (if(isnan(valuenum), NULL, valuenum) AS valuenum) FROM chart_events)
+FROM (SELECT * REPLACE ({known("valuenum")}) FROM chart_events)
 GROUP BY subject_id
 """

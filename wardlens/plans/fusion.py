@@ -1,7 +1,8 @@
 """Jobs that fit, store, apply, explain and assess the fusion model.
 
-Jobs that apply a model take it from the bundle in ``model_dir``, or by default from the
-delivery's ``saved_models``.
+The model is the bundle in ``model_dir``, and the base scores are those that the training or scoring
+jobs wrote to ``scores_dir``. By default both come from the delivery's ``saved_models`` and
+``model_scores``. ``requests`` names the patients, by default all whom the three models scored.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,12 +28,12 @@ from wardlens.operators.metrics import evaluation_report, ranking_metrics
 from wardlens.operators.sampling import split_three_way
 from wardlens.operators.scores import (
     contribution_rows,
-    final_scores,
     input_importance,
     prediction_report,
     stack_scores,
     top_drivers,
 )
+from wardlens.plans.inputs import base_scores
 from wardlens.plans.scoring import stack_and_report
 from wardlens.session import materialize, run_together, small_table
 from wardlens.sources.delivery import Delivery
@@ -42,13 +43,16 @@ _SAME_PROBABILITY = 1e-12
 
 
 def _model_and_inputs(
-    source: Delivery, model_dir: str | None = None, requests: DataFrame | None = None
+    source: Delivery,
+    model_dir: str | None = None,
+    scores_dir: str | None = None,
+    requests: DataFrame | None = None,
 ) -> tuple[FusionModel, DataFrame]:
     if model_dir is None:
         model = FusionModel.from_table(source["saved_models"])
     else:
         model = FusionModel.load(source.spark, model_dir)
-    scores = restrict_to_cohort(final_scores(source["model_scores"]), requests)
+    scores = restrict_to_cohort(base_scores(source, scores_dir), requests)
     return model, stack_scores(scores, model.image_weight)
 
 
@@ -66,6 +70,7 @@ def fuse_and_evaluate(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    scores_dir: str | None = None,
     settings: Boosting = Boosting(),
     seed: int = SEED,
 ) -> DataFrame:
@@ -75,7 +80,7 @@ def fuse_and_evaluate(
     test figures beside each prediction. Writes the bundle ``fusion_model`` and reports.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "fusion")
-    stacked = stack_and_report(final_scores(source["model_scores"]), outputs)
+    stacked = stack_and_report(base_scores(source, scores_dir), outputs)
     patients = split_three_way(_with_labels(stacked, source), any_positive(), seed=seed)
     model, decided = fit_fusion(patients, settings, seed=seed)
 
@@ -91,13 +96,13 @@ def fuse_and_evaluate(
     return joined.select("subject_id", *joined.drop("subject_id").columns)
 
 
-def fit_linear_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_linear_head(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """A class-weighted logistic regression per finding on the stacked scores, term by term.
 
     It is the simplest way to fuse the models, and so the yardstick for the forests.
     """
     source = Delivery(spark, data_dir)
-    patients = _with_labels(stack_scores(final_scores(source["model_scores"])), source)
+    patients = _with_labels(stack_scores(base_scores(source, scores_dir)), source)
     heads = fit_heads(patients.withColumn("inputs", columns_to_array(FUSION_INPUTS)))
     rows = [
         (label, term, float(value), head.objective)
@@ -112,23 +117,19 @@ def serve_predictions(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
+    scores_dir: str | None = None,
     requests: DataFrame | None = None,
 ) -> DataFrame:
-    """Per patient and finding: the fused probability, the decision, and whether it was right.
-
-    ``requests`` names the patients, by default all whom the three models scored.
-    """
+    """Per patient and finding: the fused probability, the decision, and whether it was right."""
     source = Delivery(spark, data_dir)
-    model, stacked = _model_and_inputs(source, model_dir, requests)
+    model, stacked = _model_and_inputs(source, model_dir, scores_dir, requests)
     scored = score_fusion(join_truth(stacked, source["study_labels"]), model.forests)
     shown = ["log_odds", "probability", "percent_text", "threshold", "decision", "y", "agrees"]
     return prediction_report(scored, model.thresholds).select("subject_id", "label", *shown)
 
 
-def _explained(
-    spark: SparkSession, data_dir: str, model_dir: str | None, requests: DataFrame | None
-) -> DataFrame:
-    model, stacked = _model_and_inputs(Delivery(spark, data_dir), model_dir, requests)
+def _explained(source: Delivery, *choices) -> DataFrame:
+    model, stacked = _model_and_inputs(source, *choices)
     return explain_fusion(stacked, model.forests)
 
 
@@ -136,33 +137,37 @@ def explain_scores(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
+    scores_dir: str | None = None,
     requests: DataFrame | None = None,
 ) -> DataFrame:
     """Every fused prediction split into the exact Shapley contributions of its twelve inputs."""
-    return contribution_rows(_explained(spark, data_dir, model_dir, requests))
+    return contribution_rows(_explained(Delivery(spark, data_dir), model_dir, scores_dir, requests))
 
 
 def top_risk_drivers(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
+    scores_dir: str | None = None,
     requests: DataFrame | None = None,
 ) -> DataFrame:
     """Per patient and finding, up to five model scores that raise the predicted risk the most."""
-    return top_drivers(_explained(spark, data_dir, model_dir, requests))
+    return top_drivers(_explained(Delivery(spark, data_dir), model_dir, scores_dir, requests))
 
 
-def driver_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def driver_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, scores_dir: str | None = None
+) -> DataFrame:
     """Which model scores move each finding's predictions the most, over all patients."""
-    return input_importance(_explained(spark, data_dir, model_dir, None))
+    return input_importance(_explained(Delivery(spark, data_dir), model_dir, scores_dir))
 
 
 def compare_fusion_to_base(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, scores_dir: str | None = None
 ) -> DataFrame:
     """Whether fusion ranks patients better than each single model does, on the same patients."""
     source = Delivery(spark, data_dir)
-    model, stacked = _model_and_inputs(source, model_dir)
+    model, stacked = _model_and_inputs(source, model_dir, scores_dir)
     fused = fused_log_odds(join_truth(stacked, source["study_labels"]), model.forests)
     scores = {name: F.array(*[f"{name}_{label}" for label in LABELS]) for name in BASE_MODELS}
     scores["fusion"] = F.array(*[sigmoid(F.col("log_odds")[place]) for place in range(len(LABELS))])

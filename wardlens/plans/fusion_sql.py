@@ -37,8 +37,9 @@ JOIN ({FUSION_LABELS}) USING (label_no)
 """
 
 PREDICTIONS = f"""
-SELECT subject_id, label, log_odds, probability, printf('%.1f%%', 100 * probability) AS percent_text,
-       threshold, (probability >= threshold)::INT AS decision, y, decision = y AS agrees
+SELECT subject_id, label, log_odds, probability,
+       printf('%.1f%%', 100 * probability) AS percent_text, threshold,
+       (probability >= threshold)::INT AS decision, y, decision = y AS agrees
 FROM ({FUSED_SCORES})
 """
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from wardlens.clinical import LOG_ITEMS
+from wardlens.clinical import BASE_MODELS, LOG_ITEMS
 from wardlens.operators.cohort import assemble_entities, join_metadata
 from wardlens.operators.conditions import code_sets, condition_flags, join_conditions
 from wardlens.operators.joins import restrict_to_cohort
 from wardlens.operators.labels import join_labels
+from wardlens.operators.scores import final_scores, name_scores
 from wardlens.sources.delivery import Delivery
 
 
@@ -39,3 +40,11 @@ def candidates(source: Delivery) -> DataFrame:
 def event_logs(source: Delivery) -> dict[str, DataFrame]:
     """The bedside and the laboratory log, in channel order."""
     return {log: source[log] for log in LOG_ITEMS}
+
+
+def base_scores(source: Delivery, scores_dir: str | None = None) -> DataFrame:
+    """The delivery's final model scores, or those that jobs wrote to ``scores_dir``."""
+    if scores_dir is None:
+        return final_scores(source["model_scores"])
+    read = source.spark.read.parquet
+    return name_scores({name: read(f"{scores_dir}/{name}_scores") for name in BASE_MODELS})

@@ -4,10 +4,10 @@ from itertools import product
 
 from wardlens.clinical import BASE_MODELS, FUSION_INPUTS, LABELS, STATIC_FEATURES
 from wardlens.plans.cohort_sql import COHORT_CANDIDATES
-from wardlens.plans.sql_text import each
+from wardlens.plans.sql_text import each, known
 
 FINAL_SCORES = f"""
-SELECT subject_id, model_name, {each("if(isnan({0}), NULL, {0}) AS {0}")}
+SELECT subject_id, model_name, {each(known("{0}"))}
 FROM model_scores WHERE epoch_no IS NULL
 """
 

@@ -14,7 +14,7 @@ from wardlens.operators.groups import distinct_keys
 from wardlens.operators.series import SCALE_SCHEMA, ChannelScale
 from wardlens.plans.events import usable_events
 from wardlens.plans.inputs import intensive_care_xrays
-from wardlens.session import materialize, run_together, small_table
+from wardlens.session import checkpoint, materialize, run_together, small_table
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.outputs import Outputs
 from wardlens.sources.parquet import scan_tensor, sink_tensor
@@ -85,18 +85,15 @@ def preview_series(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     return series.preview_entity(grid, CHANNELS, seed)
 
 
-def _stay_grid(source: Delivery, spine: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return series.densify(last_per_cell(usable_events(source), keys=keys), spine, keys=keys)
-
-
-def _patient_grid(source: Delivery) -> DataFrame:
-    return _stay_grid(source, distinct_keys(source["stays"]), ["subject_id"])
+def _raw_grid(source: Delivery, keys: Sequence[str] = ("subject_id",)) -> DataFrame:
+    """The readings of every intensive-care patient, or of every such admission."""
+    cells = last_per_cell(usable_events(source), keys=keys)
+    return series.densify(cells, distinct_keys(source["stays"], keys), keys=keys)
 
 
 def admission_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first day of each admission, hour by hour, so that admissions don't overwrite another."""
-    source = Delivery(spark, data_dir)
-    grid = _stay_grid(source, distinct_keys(source["stays"], ADMISSION), ADMISSION)
+    """The first day of each admission, hour by hour, so that none overwrites another."""
+    grid = _raw_grid(Delivery(spark, data_dir), ADMISSION)
     values = [F.col("values")[number] for number in range(len(CHANNELS))]
     return series.hour_rows(grid, F.col("readings"), ADMISSION).select(
         *ADMISSION,
@@ -108,13 +105,13 @@ def admission_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intensive-care patient's first day per channel, summarised in the original units."""
-    return series.channel_summary(_patient_grid(Delivery(spark, data_dir)))
+    return series.channel_summary(_raw_grid(Delivery(spark, data_dir)))
 
 
 def store_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each intensive-care patient's raw first day as one array, and load it back by hour."""
     path = Outputs(spark, output_dir, "series").path("series")
-    grid = _patient_grid(Delivery(spark, data_dir))
+    grid = _raw_grid(Delivery(spark, data_dir))
     sink_tensor(grid.withColumn("series", series.zero_filled(F.col("readings"))), path)
     hours = series.hour_rows(scan_tensor(spark, path), F.col("series"))
     return array_to_columns(hours, "values", CHANNELS)
@@ -133,15 +130,18 @@ def normalise_new_patients(
     A reading thus gets the value it would have had in training. Writes those numbers to ``scales``.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "new-patients")
-    members = distinct_keys(intensive_care_xrays(source)).withColumn("member", F.lit(True))
-    spine = distinct_keys(source["stays"]).join(members, "subject_id", "left")
-    grid = materialize(_stay_grid(source, spine, ["subject_id"]))
+    members, grid = run_together(
+        spark,
+        lambda: materialize(distinct_keys(intensive_care_xrays(source))),
+        lambda: checkpoint(_raw_grid(source)),
+    )
+    cohort, newcomers = (grid.join(members, "subject_id", how) for how in ("semi", "anti"))
 
-    fitted = series.fit_scales(grid.where("member"), map(len, LOG_ITEMS.values()))
+    fitted = series.fit_scales(cohort, map(len, LOG_ITEMS.values()))
     outputs.table("scales", small_table(spark, fitted, SCALE_SCHEMA))
     scales = load_scales(spark, outputs.path("scales"))
 
-    cells = series.cell_rows(series.zscore_global(grid.where(F.col("member").isNull()), scales))
+    cells = series.cell_rows(series.zscore_global(newcomers, scales))
     mean, std = series.scale_of(scales, F.col("channel"))
     statistics = mean.alias("cohort_mean"), std.alias("cohort_std")
     return cells.select("subject_id", "hour", "channel", "raw_value", *statistics, "value")

@@ -9,7 +9,7 @@ PADDED_CELLS = f"""
 SELECT subject_id, hour, channel, value IS NOT NULL AS observed, coalesce(value, 0) AS raw_value
 FROM (
     SELECT subject_id, (slot // 8)::INT AS hour, (slot % 8)::INT AS channel
-    FROM (SELECT subject_id, unnest(range(192)) AS slot FROM (SELECT DISTINCT subject_id FROM stays))
+    FROM (SELECT *, unnest(range(192)) AS slot FROM (SELECT DISTINCT subject_id FROM stays))
 )
 LEFT JOIN ({HOURLY_CELLS}) USING (subject_id, hour, channel)
 """
@@ -51,7 +51,8 @@ ADMISSION_SERIES = f"""
 SELECT subject_id, hadm_id, hour,
        {each("coalesce(arg_max(value, seq) FILTER (channel = {1}), 0) AS {0}", CHANNELS)},
        count(DISTINCT channel)::INT AS n_observed
-FROM (SELECT *, unnest(range(24))::INT AS hour FROM (SELECT DISTINCT subject_id, hadm_id FROM stays))
+FROM (SELECT *, unnest(range(24))::INT AS hour
+      FROM (SELECT DISTINCT subject_id, hadm_id FROM stays))
 LEFT JOIN ({USABLE_EVENTS}) USING (subject_id, hadm_id, hour)
 GROUP BY subject_id, hadm_id, hour
 """

@@ -17,3 +17,13 @@ def each(template: str, names: Iterable = LABELS, separator: str = ", ") -> str:
 def stacked(template: str, names: Iterable = LABELS) -> str:
     """The union of one query per name."""
     return each(template, names, " UNION ALL ")
+
+
+def is_nan(column: str) -> str:
+    """A test for NaN. DuckDB may drop ``isnan``, trusting Parquet statistics that leave NaN out."""
+    return f"ends_with({column}::VARCHAR, 'nan')"
+
+
+def known(column: str) -> str:
+    """The column with NaN as null."""
+    return f"if({is_nan(column)}, NULL, {column}) AS {column}"

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -53,7 +56,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, where it survives the loss of executors."""
+    """Compute a table once into the shared folder, where it survives the loss of executors.
+
+    It is kept as Parquet, so later steps read only the columns they need, and Spark chooses their
+    joins by the table's measured size.
+    """
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as plain rows that keep their partitions and their order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -64,21 +78,21 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal narrow rows over all cores by a unique key, ahead of work that is costly per row.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal narrow rows over all cores by evenly used keys, ahead of work that is costly per row.
 
     Adaptive execution sizes partitions by bytes, which would leave such work on a few cores.
     """
-    return df.repartition(task_slots(df.sparkSession), key)
+    return df.repartition(task_slots(df.sparkSession), *keys)
 
 
-def widen(scan: DataFrame) -> DataFrame:
-    """Repartition a scan only if it has fewer splits than there are cores.
+def widen(scan: DataFrame, key: str) -> DataFrame:
+    """Repartition a scan by an evenly used key if it has fewer splits than there are cores.
 
     A large input already has enough splits, so its bytes are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,7 @@
 """CSV files with a header, plain or gzip, whose fields may hold quotes and line breaks."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,7 @@ from wardlens.functions.numbers import nan_to_null
 from wardlens.functions.times import parse_timestamp
 from wardlens.operators.columns import require_columns
 from wardlens.operators.joins import lookup_join
-from wardlens.operators.ordering import running_totals
-from wardlens.session import new_folder
-from wardlens.sources.parquet import write_table
+from wardlens.session import materialize, small_table
 from wardlens.sources.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 POSITION = "seq"
@@ -78,20 +77,16 @@ def _number_records(text: DataFrame, fields: Sequence[Column]) -> DataFrame:
     A file is never split, so its records get consecutive ids. The files are parsed once, and the
     ids are then shifted by one offset per file; the records themselves are not sorted.
     """
-    records = write_table(
-        text.select(
-            *fields,
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_id"),
-        ),
-        new_folder(text.sparkSession, "records"),
-    )
-    files = records.groupBy("_file").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    unescaped = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    shifts = running_totals(files, [], [unescaped], {"end": F.col("size")}).select(
-        "_file", (F.col("end") - F.col("size") - F.col("first")).alias("_shift")
-    )
-    shifted = lookup_join(records, shifts, ["_file"])
+    file = F.col("_metadata.file_path").alias("_file")
+    records = materialize(text.select(*fields, file, F.monotonically_increasing_id().alias("_id")))
+    # One row per file is collected, which is no more than Spark's own list of the input files.
+    files = records.groupBy("_file").agg(F.count("*"), F.min("_id")).collect()
+    shifts, position = [], 0
+    for path, size, first_id in sorted(files, key=lambda row: unquote(row[0])):
+        shifts.append((path, position - first_id))
+        position += size
+    shift_table = small_table(text.sparkSession, shifts, "_file string, _shift bigint")
+    shifted = lookup_join(records, shift_table, ["_file"])
     return shifted.withColumn(POSITION, F.col("_id") + F.col("_shift"))
 
 

@@ -10,7 +10,7 @@ from wardlens.functions.paths import is_xray
 from wardlens.operators.columns import require_columns
 from wardlens.operators.images import shrink_images
 from wardlens.operators.ordering import assign_index
-from wardlens.session import run_together, widen
+from wardlens.session import materialize, run_together, widen
 from wardlens.sources.delimited import open_csv, scan_csv
 from wardlens.sources.files import load_files
 from wardlens.sources.filesystem import exists
@@ -74,6 +74,9 @@ class Delivery:
         files = self.read("image_files", ["image_path", *columns])
         return files.where(is_xray(F.col("image_path")))
 
+    def _xray_contents(self) -> DataFrame:
+        return widen(self._xray_rows("file_bytes"), "image_path")
+
     def xray_paths(self, ordered: bool = False) -> DataFrame:
         """``image_path`` of every X-ray and, if ``ordered``, its ``seq``; a tree goes by path."""
         if self._has_image_table:
@@ -84,13 +87,13 @@ class Delivery:
     def xray_bitmaps(self) -> DataFrame:
         """``image_path`` and ``bitmap`` of every X-ray, decoded where its bytes are read."""
         if self._has_image_table:
-            return decode_files(widen(self._xray_rows("file_bytes")))
+            return decode_files(self._xray_contents())
         return scan_images(self.spark, self.image_root)
 
     def with_bytes(self, records: DataFrame) -> DataFrame:
         """Add ``file_bytes`` to records with an ``image_path``; those without a file go."""
         if self._has_image_table:
-            return widen(self._xray_rows("file_bytes")).join(records, "image_path")
+            return self._xray_contents().join(materialize(records), "image_path")
         return load_files(records, "image_path", self.image_root)
 
     def with_bitmaps(self, records: DataFrame) -> DataFrame:
@@ -100,5 +103,5 @@ class Delivery:
         joined, so that full-size images never cross the network.
         """
         if self._has_image_table:
-            return shrink_images(self.xray_bitmaps()).join(records, "image_path")
+            return shrink_images(self.xray_bitmaps()).join(materialize(records), "image_path")
         return shrink_images(decode_files(self.with_bytes(records)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import extended_schema, union_all
-from wardlens.session import materialize, small_table, spread
+from wardlens.session import checkpoint, materialize, small_table, spread
 from wardlens.sources.filesystem import exists, full_url, open_in_task
 
 _ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
@@ -49,7 +49,7 @@ def scan_file_manifest(
     folders = small_table(spark, [("",)], "path string")
     while True:
         entries = folders.mapInArrow(walk, "path string, is_folder boolean, n_bytes bigint")
-        passes.append(materialize(entries))
+        passes.append(checkpoint(entries))
         waiting = passes[-1].where("is_folder").select("path")
         if waiting.isEmpty():
             return union_all(passes).where(~F.col("is_folder")).drop("is_folder")

@@ -29,9 +29,9 @@ def full_url(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(located).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern, if there is one."""
-    storage, located = _locate(spark, pattern)
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path that sorts last among those in a folder that match a glob pattern, if any does."""
+    storage, located = _locate(spark, f"{folder}/{pattern}")
     matches = storage.globStatus(located)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 

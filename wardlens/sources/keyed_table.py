@@ -38,7 +38,7 @@ class KeyedTable:
 
     def latest_version(self) -> int:
         """The newest version that was written completely, or -1."""
-        marker = last_match(self.spark, f"{self.folder}/*/{SUCCESS_MARKER}")
+        marker = last_match(self.spark, self.folder, f"*/{SUCCESS_MARKER}")
         return int(marker.split("/")[-2]) if marker else -1
 
     def read(self, version: int | None = None) -> DataFrame:

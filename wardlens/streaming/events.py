@@ -36,9 +36,9 @@ def cell_table(outputs: Outputs) -> KeyedTable:
 
 
 def _arriving_events(
-    source: Delivery, feed: Feed, logs: Sequence[str], cohort: DataFrame | None
+    source: Delivery, feed: Feed, logs: Sequence[str], members: DataFrame | None
 ) -> DataFrame:
-    anchors = materialize(stay_anchors(source["stays"], cohort))
+    anchors = materialize(stay_anchors(source["stays"], members))
     return first_day_events({log: feed.read(source.spark, log) for log in logs}, anchors)
 
 
@@ -48,7 +48,8 @@ def stream_vital_cells(
     """Keep each candidate's hourly vital signs in ``cells`` current with the bedside log."""
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "vital-stream")
     cells = cell_table(outputs)
-    events = _arriving_events(source, feed, ["chart_events"], intensive_care_xrays(source))
+    members = distinct_keys(intensive_care_xrays(source))
+    events = _arriving_events(source, feed, ["chart_events"], members)
     feed.run(last_per_cell(events), outputs, lambda batch, number: cells.write(number, batch))
     return cells.read()
 
@@ -101,7 +102,9 @@ def stream_channel_summary(
     return summaries.read()
 
 
-def merge_delivery(cells: KeyedTable, number: int, events: DataFrame, stays: DataFrame) -> DataFrame:
+def merge_delivery(
+    cells: KeyedTable, number: int, events: DataFrame, stays: DataFrame
+) -> DataFrame:
     """Merge the bedside events of delivery ``number``, counted from 0, into the stored cells.
 
     Earlier deliveries' events are not read, and only changed cells are written. Returns the merged
@@ -112,3 +115,9 @@ def merge_delivery(cells: KeyedTable, number: int, events: DataFrame, stays: Dat
     changed = merged.where(F.col("merge_action").isin("inserted", "updated"))
     cells.write(number, changed.drop("merge_action"))
     return merged
+
+
+def upsert_cells(spark: SparkSession, data_dir: str, output_dir: str, number: int) -> DataFrame:
+    """Merge the bedside log of delivery ``number``, counted from 0, into the stored ``cells``."""
+    source, cells = Delivery(spark, data_dir), cell_table(Outputs(spark, output_dir, "cell-merge"))
+    return merge_delivery(cells, number, source["chart_events"], source["stays"])

@@ -9,7 +9,7 @@ from wardlens.models.image import patient_image_scores, score_bitmaps
 from wardlens.models.tensors import load_tensors
 from wardlens.operators.cohort import curate_images, join_metadata
 from wardlens.operators.joins import restrict_to_cohort
-from wardlens.session import materialize, run_together, widen
+from wardlens.session import checkpoint, materialize, run_together, widen
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.images import decode_files
 from wardlens.sources.keyed_table import KeyedTable
@@ -19,7 +19,8 @@ from wardlens.streaming.feed import Feed
 
 CURATED_SCHEMA = """
     subject_id bigint, study_id bigint, study_rank int, image_path string, dicom_id string"""
-SCORES_SCHEMA = f"subject_id bigint, n_images bigint, n_unreadable bigint, {typed(LABELS, 'double')}"
+SCORES_SCHEMA = f"""
+    subject_id bigint, n_images bigint, n_unreadable bigint, {typed(LABELS, "double")}"""
 
 
 def _arriving_xrays(spark: SparkSession, feed: Feed, *columns: str) -> DataFrame:
@@ -41,8 +42,8 @@ def stream_curated_images(
     metadata = materialize(restrict_to_cohort(source["image_metadata"], source["stays"]))
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = materialize(restrict_to_cohort(table.read(number - 1), batch))
-        curated = materialize(curate_images(stored.drop("study_rank").unionByName(batch)))
+        stored = checkpoint(restrict_to_cohort(table.read(number - 1), batch))
+        curated = checkpoint(curate_images(stored.drop("study_rank").unionByName(batch)))
         table.write(number, curated, deletes=stored.join(curated, keys, "left_anti"))
 
     feed.run(join_metadata(_arriving_xrays(spark, feed), metadata), outputs, store, "append")
@@ -73,8 +74,8 @@ def stream_image_scores(
     network = load_tensors(source["saved_models"], "image")
 
     def store(batch: DataFrame, number: int) -> None:
-        scored = score_bitmaps(decode_files(widen(batch)), network)
-        known = materialize(join_metadata(scored, metadata))
+        scored = score_bitmaps(decode_files(widen(batch, "image_path")), network)
+        known = checkpoint(join_metadata(scored, metadata))
         stored = restrict_to_cohort(table.read(number - 1), known)
         patients = _combine_scores(stored.unionByName(patient_image_scores(known)))
         unreadable = known.where(F.col(LABELS[0]).isNull()).select("image_path")
