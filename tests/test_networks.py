@@ -97,5 +97,6 @@ def test_strict_alignment_names_skipped_members(spark, awkward, deliver):
     assert scoring.align_scores(spark, awkward, strict=True).count() == 6 * 3
     tables = awkward_tables()
     scores = [row for row in tables["model_scores"] if row[:2] not in [(2, "image"), (7, "static")]]
+    skipping = deliver(stays=tables["stays"], model_scores=scores)
     with pytest.raises(MissingMembersError, match="2 cohort members .* among them 2, 7"):
-        scoring.align_scores(spark, deliver(stays=tables["stays"], model_scores=scores), strict=True)
+        scoring.align_scores(spark, skipping, strict=True)

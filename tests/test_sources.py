@@ -113,14 +113,15 @@ def test_listing_finds_every_file_of_a_tree(spark, awkward_raw, hand_back_at):
 
 
 def test_only_jpg_files_are_xrays(spark, awkward_raw):
-    listed = {path: dicom_id for path, dicom_id, _ in rows(ingest.list_image_files(spark, awkward_raw))}
+    listed = dict(rows(ingest.list_image_files(spark, awkward_raw).drop("n_bytes")))
     assert len(listed) == 17 and listed["_hidden/.deep/er/c.jpg.jpg"] == "c"
     with pytest.raises(FileNotFoundError):
         ingest.list_image_files(spark, awkward_raw / "images")
 
 
 def test_exported_files_load_back(spark, tmp_path):
-    files = small_table(spark, [("a %20/x.gz", b"\x00\xff"), ("y", b"")], "p string, file_bytes binary")
+    contents = [("a %20/x.gz", b"\x00\xff"), ("y", b"")]
+    files = small_table(spark, contents, "p string, file_bytes binary")
     assert rows(export_files(files, "p", str(tmp_path))) == [("a %20/x.gz", 2), ("y", 0)]
     wanted = small_table(spark, [("a %20/x.gz",), ("y",), ("missing",), ("",)], "p string")
     assert_same(load_files(wanted, "p", str(tmp_path)), files)

@@ -34,8 +34,8 @@ def deal(df: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
     The cache only saves time: a lost executor's shards are read again from the shared folder.
     The caller unpersists the result.
     """
-    dealt = df.repartition(shards, *keys).sortWithinPartitions(F.xxhash64(*keys))
-    return checkpoint(dealt).persist()
+    draw = F.xxhash64(*keys)
+    return checkpoint(df.repartition(shards, draw).sortWithinPartitions(draw)).persist()
 
 
 def sum_over_shards(

@@ -63,10 +63,10 @@ def feature_table(
     A member without a patient row or a series is an error; one without images gets an empty path.
     """
     labelled = align_to_spine(patients.select("subject_id", *LABELS), cohort, "patient row")
-    with_series = align_to_spine(series.select("subject_id", "series"), labelled, "series")
-    with_image = lookup_or_default(with_series, first_curated_path(images), "image_path", "")
-    ordered = with_image.select(*cohort.columns, *LABELS, "image_path", "series")
-    return array_to_columns(summary_features(ordered), "features", FEATURE_COLUMNS)
+    with_image = lookup_or_default(labelled, first_curated_path(images), "image_path", "")
+    summarised = summary_features(series.select("subject_id", "series"))
+    table = align_to_spine(summarised, with_image, "series")
+    return array_to_columns(table, "features", FEATURE_COLUMNS)
 
 
 def display_cards(features: DataFrame, requests: DataFrame | None = None) -> DataFrame:

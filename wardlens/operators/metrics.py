@@ -19,6 +19,9 @@ from wardlens.session import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
 
+# The truth and the decision of the cases in each cell of the confusion matrix.
+CONFUSION_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+
 # The candidate thresholds: this many, evenly spaced, starting at 0.3 and ending 0.5 higher.
 THRESHOLD_START, THRESHOLD_SPAN, THRESHOLD_STEPS = 0.3, 0.5, 100
 
@@ -31,7 +34,8 @@ def _class_counts() -> list[Column]:
     return [F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")]
 
 
-def _rates() -> dict[str, Column]:
+def rates() -> dict[str, Column]:
+    """Precision, recall and F1 from the columns ``tp``, ``fp`` and ``fn``."""
     tp, fp, fn = map(F.col, ("tp", "fp", "fn"))
     return {
         "precision": ratio_or_zero(tp, tp + fp),
@@ -42,10 +46,9 @@ def _rates() -> dict[str, Column]:
 
 def confusion_counts(decided: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` of cases with a ``decision``, which may be a stream."""
-    cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
     counts = [
         F.count_if((F.col("y") == y) & (F.col("decision") == decision)).alias(name)
-        for name, (y, decision) in cells.items()
+        for name, (y, decision) in CONFUSION_CELLS.items()
     ]
     return decided.groupBy(*groups).agg(*counts)
 
@@ -54,7 +57,7 @@ def classification_metrics(decided: DataFrame, groups: Sequence[str]) -> DataFra
     """The confusion counts with accuracy, precision, recall and F1; 0 for an empty denominator."""
     right, wrong = F.col("tp") + F.col("tn"), F.col("fp") + F.col("fn")
     accuracy = ratio_or_zero(right, right + wrong)
-    return confusion_counts(decided, groups).withColumns({"accuracy": accuracy, **_rates()})
+    return confusion_counts(decided, groups).withColumns({"accuracy": accuracy, **rates()})
 
 
 def _areas(curve: DataFrame, groups: Sequence[str], *others: Column) -> DataFrame:
@@ -170,7 +173,7 @@ def threshold_sweep(
             F.sum(flagged * F.col("neg")).alias("fp"),
             F.sum((1 - flagged) * pos).alias("fn"),
         )
-        .withColumns(_rates())
+        .withColumns(rates())
     )
 
 

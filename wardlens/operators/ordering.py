@@ -81,23 +81,22 @@ def running_totals(
     """Add, per name in ``totals``, the sum of its value up to and including each row of a group."""
     ranged = df.repartitionByRange(*groups, *order)
     rows = checkpoint(ranged.withColumn("_chunk", F.spark_partition_id()))
-    rows = rows.withColumn("_piece", F.struct("_chunk", *groups))
 
-    group = F.struct(F.lit(0), *[F.col("_piece")[name] for name in groups])
-    earlier = Window.partitionBy(group).orderBy("_piece._chunk")
+    earlier = Window.partitionBy(*groups).orderBy("_chunk")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy("_piece")
+    carry = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
+    carries = (
+        rows.groupBy("_chunk", *groups)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select("_piece", *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals])
-        .dropna(how="all", subset=[f"_before_{name}" for name in totals])
+        .withColumns({"_carry": carry, "_continues": F.count("*").over(earlier) > 0})
+        .where("_continues")
+        .select("_chunk", F.struct(*groups).alias("_group"), "_carry")
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order)
+    so_far = Window.partitionBy("_chunk", *groups).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = [
-        (F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
-        for name, value in totals.items()
-    ]
-    # Only a chunk's first group can continue an earlier chunk, so there is one row per chunk.
-    return rows.join(F.broadcast(carried), "_piece", "left").select(*df.columns, *sums)
+    local = rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    carried = F.when(F.col("_group") == F.struct(*groups), F.col("_carry"))
+    sums = [(F.col(name) + F.coalesce(carried[name], F.lit(0))).alias(name) for name in totals]
+    # Only a chunk's first group can continue an earlier chunk, so there is one carry per chunk.
+    return local.join(F.broadcast(carries), "_chunk", "left").select(*df.columns, *sums)

@@ -16,7 +16,7 @@ from wardlens.functions.arrays import array_mean, array_std
 from wardlens.functions.draws import draw_key
 from wardlens.functions.numbers import format_metric
 from wardlens.operators.columns import array_to_columns
-from wardlens.session import spread
+from wardlens.session import task_slots
 
 SCALE_SCHEMA = "channel int, mean double, std double"
 STATISTICS = ("mean", "std", "min", "max")
@@ -51,9 +51,10 @@ def densify(
         F.sequence(F.lit(0), F.lit(hours - 1)),
         lambda wanted: F.coalesce(F.try_element_at("by_hour", wanted), silent),
     )
-    rows = cells.select(*keys, hour, channel, value)
     return (
-        spread(rows.unionByName(spine.select(*keys), allowMissingColumns=True), *keys)
+        cells.select(*keys, hour, channel, value)
+        .unionByName(spine.select(*keys), allowMissingColumns=True)
+        .repartition(task_slots(cells.sparkSession), *keys)
         .groupBy(*keys, hour)
         .agg(one_hour.alias("values"))
         .groupBy(*keys)
@@ -107,7 +108,8 @@ def concat_channels(first: DataFrame, second: DataFrame) -> DataFrame:
     """Join two tables of ``series`` by patient, the second's channels following the first's."""
     left = first.select("subject_id", F.col("series").alias("left"))
     right = second.select("subject_id", F.col("series").alias("right"))
-    joined = F.zip_with("left", "right", lambda one, other: F.concat(one, other))
+    hours = F.zip_with("left", "right", lambda one, other: F.concat(one, other))
+    joined = hours.cast("array<array<double>>")
     return left.join(right, "subject_id").select("subject_id", joined.alias("series"))
 
 
@@ -142,23 +144,30 @@ def by_channel(series: Column) -> Column:
     )
 
 
-def summarise_hours(channels: DataFrame) -> DataFrame:
-    """Replace ``hours``, one channel's readings with gaps, by its statistics, padding included."""
-    values = F.col("values")
-    return (
-        channels.withColumn("n_observed", F.size(F.array_compact("hours")))
-        .withColumn("values", F.transform("hours", or_zero))
-        .withColumn("mean_value", array_mean(values))
-        .withColumn("std_value", array_std(values, F.col("mean_value")))
-        .withColumns({"min_value": F.array_min(values), "max_value": F.array_max(values)})
-        .drop("hours", "values")
-    )
-
+def channel_summary(
+    cells: DataFrame,
+    spine: DataFrame | None = None,
+    n_channels: int = len(CHANNELS),
+    hours: int = HOURS,
+) -> DataFrame:
+    """Statistics per patient and channel over all hours, those without a cell counting as 0.
 
-def channel_summary(grid: DataFrame) -> DataFrame:
-    """One row of statistics per patient and channel, in the original units."""
-    channels = F.posexplode(by_channel(F.col("readings"))).alias("channel", "hours")
-    return summarise_hours(grid.select("subject_id", channels))
+    The zeros are accounted for without being made. Patients in ``spine`` get a row for every
+    channel, even a silent one.
+    """
+    if spine is not None:
+        channels = F.explode(F.sequence(F.lit(0), F.lit(n_channels - 1))).alias("channel")
+        cells = cells.unionByName(spine.select("subject_id", channels), allowMissingColumns=True)
+    n_observed, mean = F.count("value"), or_zero(F.avg("value"))
+    share, padding = n_observed / hours, F.when(n_observed < hours, 0.0)
+    variance = share * (or_zero(F.var_pop("value")) + (1 - share) * mean * mean)
+    return cells.groupBy("subject_id", "channel").agg(
+        n_observed.cast("int").alias("n_observed"),
+        (share * mean).alias("mean_value"),
+        F.sqrt(variance).alias("std_value"),
+        F.least(F.min("value"), padding).alias("min_value"),
+        F.greatest(F.max("value"), padding).alias("max_value"),
+    )
 
 
 def summary_features(grid: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whole jobs. Each takes a session and the folder of a delivery, and returns its main table.
 
 Jobs that write take ``output_dir`` as well; without it they use a new folder under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``. Jobs that need the hourly series take ``features``, a stored feature
+table; without it they build the series of all candidates from the logs.
 """

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wardlens.clinical import LABELS, SEED
 from wardlens.operators.columns import array_to_columns
 from wardlens.operators.features import FEATURE_COLUMNS, display_cards, feature_table
+from wardlens.operators.groups import distinct_keys
 from wardlens.operators.labels import entity_labels
 from wardlens.operators.ordering import assign_index
-from wardlens.operators.series import summary_features
+from wardlens.operators.series import concat_channels, summary_features
 from wardlens.plans.inputs import labelled_xrays
 from wardlens.plans.sampling import draw_patients
 from wardlens.plans.series import cohort_series
@@ -16,7 +17,7 @@ from wardlens.session import materialize, run_together
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.files import export_files
 from wardlens.sources.outputs import Outputs
-from wardlens.sources.parquet import sink_tensor
+from wardlens.sources.parquet import scan_tensor, sink_tensor
 
 
 def build_feature_table(
@@ -24,29 +25,43 @@ def build_feature_table(
     data_dir: str,
     output_dir: str | None = None,
     cohort: DataFrame | None = None,
+    images: DataFrame | None = None,
+    series_dir: str | None = None,
 ) -> DataFrame:
     """One row per cohort member with labels, one X-ray's path and 32 summary features.
 
     ``feat_0`` to ``feat_7`` are the means of the eight normalised channels, followed by their
-    deviations, minima and maxima. The written table ``features`` also holds the whole series. The
-    cohort defaults to all candidates.
+    deviations, minima and maxima. The written table ``features`` also holds the whole series.
+
+    ``cohort`` and the curated ``images`` default to those of all candidates. With ``series_dir``,
+    the ``vitals`` and ``labs`` stored there are used and the logs are not read.
     """
     source = Delivery(spark, data_dir)
     xrays = materialize(labelled_xrays(source))
-    grid, _ = cohort_series(source, cohort=xrays if cohort is None else cohort)
-    table = feature_table(grid.select("subject_id"), entity_labels(xrays), grid, xrays)
+    members = distinct_keys(xrays if cohort is None else cohort)
+    if series_dir is None:
+        series, _ = cohort_series(source, cohort=members)
+    else:
+        vitals, labs = (scan_tensor(spark, f"{series_dir}/{name}") for name in ("vitals", "labs"))
+        series = concat_channels(vitals, labs)
+    curated = xrays if images is None else images
+    table = feature_table(members, entity_labels(xrays), series, curated)
     return Outputs(spark, output_dir, "features").table("features", table).drop("series")
 
 
 def patient_cards(
-    spark: SparkSession, data_dir: str, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    features: DataFrame | None = None,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """What a screen shows of a patient: eight channel means and a summary of the whole series.
 
     ``requests`` names the patients, by default all; the series is normalised over all either way.
     """
-    grid, _ = cohort_series(Delivery(spark, data_dir))
-    features = array_to_columns(summary_features(grid), "features", FEATURE_COLUMNS)
+    if features is None:
+        grid, _ = cohort_series(Delivery(spark, data_dir))
+        features = array_to_columns(summary_features(grid), "features", FEATURE_COLUMNS)
     return display_cards(features, requests)
 
 
@@ -54,6 +69,7 @@ def build_extract(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    features: DataFrame | None = None,
     n: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
@@ -63,15 +79,20 @@ def build_extract(
     whose file is missing is left out of all three, which leaves a gap in ``patient_id``.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "extract")
-    xrays = materialize(labelled_xrays(source))
-    patients = entity_labels(xrays)
 
-    def draw() -> DataFrame:
-        everyone = assign_index(patients.select("subject_id"), ["subject_id"], "original_idx")
+    def draw(table: DataFrame) -> DataFrame:
+        everyone = assign_index(distinct_keys(table), ["subject_id"], "original_idx")
         return draw_patients(everyone, n, seed).withColumnRenamed("sample_idx", "patient_id")
 
-    drawn, (grid, _) = run_together(spark, draw, lambda: cohort_series(source, cohort=xrays))
-    return write_extract(materialize(feature_table(drawn, patients, grid, xrays)), source, outputs)
+    if features is None:
+        xrays = materialize(labelled_xrays(source))
+        sample, (grid, _) = run_together(
+            spark, lambda: draw(xrays), lambda: cohort_series(source, cohort=xrays)
+        )
+        drawn = feature_table(sample, entity_labels(xrays), grid, xrays)
+    else:
+        drawn = draw(features).join(features, "subject_id")
+    return write_extract(materialize(drawn), source, outputs)
 
 
 def write_extract(drawn: DataFrame, source: Delivery, outputs: Outputs) -> DataFrame:

@@ -44,24 +44,29 @@ def score_static_network(
     return _score_rows(outputs.table("static_scores", scores))
 
 
-def _series_and_network(source: Delivery) -> list:
+def _series_and_network(source: Delivery, features: DataFrame | None) -> list:
     return run_together(
         source.spark,
-        lambda: cohort_series(source)[0],
+        lambda: cohort_series(source)[0] if features is None else features,
         lambda: load_tensors(source["saved_models"], "sequence"),
     )
 
 
-def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's series pooled into one vector by the saved recurrent network."""
-    return embed_series(*_series_and_network(Delivery(spark, data_dir)))
+def embed_sequences(
+    spark: SparkSession, data_dir: str, features: DataFrame | None = None
+) -> DataFrame:
+    """Each patient's series pooled into one vector by the saved recurrent network."""
+    return embed_series(*_series_and_network(Delivery(spark, data_dir), features))
 
 
 def score_sequence_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: DataFrame | None = None,
 ) -> DataFrame:
-    """Each candidate's scores under the saved recurrent network. Writes ``sequence_scores``."""
-    scores = score_recurrent(*_series_and_network(Delivery(spark, data_dir)))
+    """Each patient's scores under the saved recurrent network. Writes ``sequence_scores``."""
+    scores = score_recurrent(*_series_and_network(Delivery(spark, data_dir), features))
     outputs = Outputs(spark, output_dir, "sequence-scores")
     return _score_rows(outputs.table("sequence_scores", scores))
 

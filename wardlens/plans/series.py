@@ -105,7 +105,9 @@ def admission_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intensive-care patient's first day per channel, summarised in the original units."""
-    return series.channel_summary(_raw_grid(Delivery(spark, data_dir)))
+    source = Delivery(spark, data_dir)
+    cells = last_per_cell(usable_events(source))
+    return series.channel_summary(cells, distinct_keys(source["stays"]))
 
 
 def store_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

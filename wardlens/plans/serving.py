@@ -32,6 +32,7 @@ def patient_reports(
     data_dir: str,
     model_dir: str | None = None,
     scores_dir: str | None = None,
+    features: DataFrame | None = None,
     requests: DataFrame | None = None,
 ) -> DataFrame:
     """One record per candidate with all that a screen shows, ready to be looked up by patient.
@@ -41,7 +42,7 @@ def patient_reports(
     """
     cards, predictions, drivers = run_together(
         spark,
-        partial(patient_cards, spark, data_dir, requests),
+        partial(patient_cards, spark, data_dir, features, requests),
         partial(serve_predictions, spark, data_dir, model_dir, scores_dir, requests),
         partial(top_risk_drivers, spark, data_dir, model_dir, scores_dir, requests),
     )

@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -44,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wardlens-"))
     return context.getCheckpointDir()
@@ -78,12 +84,13 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal narrow rows over all cores by evenly used keys, ahead of work that is costly per row.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal narrow rows over all cores by a unique key, ahead of work that is costly per row.
 
-    Adaptive execution sizes partitions by bytes, which would leave such work on a few cores.
+    Adaptive execution sizes partitions by bytes, which would leave such work on a few cores. The
+    key is hashed so that Spark does not take an earlier shuffle by that key as a substitute.
     """
-    return df.repartition(task_slots(df.sparkSession), *keys)
+    return df.repartition(task_slots(df.sparkSession), F.xxhash64(key))
 
 
 def widen(scan: DataFrame, key: str) -> DataFrame:

@@ -11,11 +11,12 @@ import threading
 import weakref
 import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.paths import XRAY_SUFFIX
-from wardlens.session import shared_folder
+from wardlens.session import is_local, shared_folder
 from wardlens.sources.files import load_files, scan_file_manifest
 from wardlens.sources.filesystem import exists, write_new_file
 
@@ -61,16 +62,25 @@ _registering = threading.Lock()
 _sessions_with_decoder = weakref.WeakSet()
 
 
+def _ship_class(spark: SparkSession, bytecode: bytes) -> None:
+    """Add the class to the whole application, in a jar that lasts as long as the application.
+
+    A session's own artifacts would not do: Spark deletes them along with any clone of the session.
+    """
+    folder = f"file:{SparkFiles.getRootDirectory()}" if is_local(spark) else shared_folder(spark)
+    path = f"{folder}/{_CLASS}.jar"
+    if not exists(spark, path):
+        jar = io.BytesIO()
+        with zipfile.ZipFile(jar, "w") as archive:
+            archive.writestr(f"{_CLASS}.class", bytecode)
+        write_new_file(spark, path, jar.getvalue())
+        spark._jsc.addJar(path)
+
+
 def _register_decoder(spark: SparkSession) -> None:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(_SOURCE)
-    jar_path = f"{shared_folder(spark)}/{_CLASS}.jar"
-    if not exists(spark, jar_path):
-        jar = io.BytesIO()
-        with zipfile.ZipFile(jar, "w") as archive:
-            archive.writestr(zipfile.ZipInfo(f"{_CLASS}.class"), compiler.getBytecodes()[_CLASS])
-        write_new_file(spark, jar_path, jar.getvalue())
-        spark._jsc.addJar(jar_path)
+    _ship_class(spark, compiler.getBytecodes()[_CLASS])
     decoder = compiler.getClassLoader().loadClass(_CLASS).newInstance()
     result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(BITMAP)
     spark._jsparkSession.udf().register(_FUNCTION, decoder, result_type)

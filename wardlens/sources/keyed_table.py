@@ -17,6 +17,9 @@ class KeyedTable:
     A version costs as much as its changes, not as much as the table. Writing a version again
     replaces it, so a replayed batch does no harm. Every ``snapshot_every``-th version holds the
     whole table, which bounds what a reader must merge; older folders are no longer read.
+
+    With ``precedence``, a key's row with the highest value in that column wins whenever it was
+    written, so a writer need not look at the stored rows first.
     """
 
     def __init__(
@@ -25,12 +28,14 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        precedence: str = "_version",
         snapshot_every: int = 16,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self.precedence = precedence
         self.snapshot_every = snapshot_every
 
     def _path(self, version: int) -> str:
@@ -41,12 +46,17 @@ class KeyedTable:
         marker = last_match(self.spark, self.folder, f"*/{SUCCESS_MARKER}")
         return int(marker.split("/")[-2]) if marker else -1
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest.
+
+        ``among`` holds wanted values of some key columns; only their rows are then merged.
+        """
         version = self.latest_version() if version is None else version
         if version < 0:
             return small_table(self.spark, [], self.schema)
         rows = self._stored_rows(version)
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
         if version % self.snapshot_every:
             rows = self._newest(rows)
         return rows.drop("_version", "_deleted")
@@ -70,4 +80,4 @@ class KeyedTable:
         return reader.parquet(*map(self._path, range(snapshot, version + 1)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return dedup_by_key(rows, self.keys, [F.desc("_version")]).where(~F.col("_deleted"))
+        return dedup_by_key(rows, self.keys, [F.desc(self.precedence)]).where(~F.col("_deleted"))

@@ -1,15 +1,17 @@
 """Hourly cells, series and summaries that follow the event logs. Stays and cohort are fixed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.clinical import HOURS, LAB_ITEMS, LOG_ITEMS
-from wardlens.functions.numbers import nan_to_num
+from wardlens.clinical import LAB_ITEMS, LOG_ITEMS
 from wardlens.operators.events import (
     CELL,
     CELL_SCHEMA,
+    attach_anchor,
+    channel_readings,
+    filter_horizon,
     first_day_events,
     last_per_cell,
     merge_cells,
@@ -17,9 +19,9 @@ from wardlens.operators.events import (
 )
 from wardlens.operators.features import normalise_cells
 from wardlens.operators.groups import distinct_keys
-from wardlens.operators.series import cell_rows, summarise_hours
+from wardlens.operators.series import cell_rows, channel_summary
 from wardlens.plans.inputs import intensive_care_xrays
-from wardlens.session import materialize
+from wardlens.session import checkpoint, materialize
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.outputs import Outputs
@@ -31,15 +33,26 @@ SUMMARY_SCHEMA = """
 
 
 def cell_table(outputs: Outputs) -> KeyedTable:
-    """The stored cells of a job."""
-    return KeyedTable(outputs.spark, outputs.path("cells"), CELL_SCHEMA, CELL)
+    """The stored cells of a job, in which the highest ``seq`` wins whenever it arrives."""
+    return KeyedTable(outputs.spark, outputs.path("cells"), CELL_SCHEMA, CELL, precedence="seq")
+
+
+def _follow_logs(
+    source: Delivery,
+    feed: Feed,
+    outputs: Outputs,
+    logs: Sequence[str],
+    members: DataFrame | None,
+    store: Callable[[int, DataFrame], None],
+) -> None:
+    """Reduce each batch of the logs to its own cells, and pass them to ``store``."""
+    anchors = materialize(stay_anchors(source["stays"], members))
 
+    def store_cells(number: int, readings: DataFrame) -> None:
+        store(number, last_per_cell(filter_horizon(attach_anchor(readings, anchors))))
 
-def _arriving_events(
-    source: Delivery, feed: Feed, logs: Sequence[str], members: DataFrame | None
-) -> DataFrame:
-    anchors = materialize(stay_anchors(source["stays"], members))
-    return first_day_events({log: feed.read(source.spark, log) for log in logs}, anchors)
+    arriving = channel_readings({log: feed.read(source.spark, log) for log in logs})
+    feed.run(arriving, outputs, store_cells)
 
 
 def stream_vital_cells(
@@ -47,10 +60,8 @@ def stream_vital_cells(
 ) -> DataFrame:
     """Keep each candidate's hourly vital signs in ``cells`` current with the bedside log."""
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "vital-stream")
-    cells = cell_table(outputs)
-    members = distinct_keys(intensive_care_xrays(source))
-    events = _arriving_events(source, feed, ["chart_events"], members)
-    feed.run(last_per_cell(events), outputs, lambda batch, number: cells.write(number, batch))
+    cells, members = cell_table(outputs), distinct_keys(intensive_care_xrays(source))
+    _follow_logs(source, feed, outputs, ["chart_events"], members, cells.write)
     return cells.read()
 
 
@@ -63,19 +74,18 @@ def stream_lab_series(
     batch of a running feed, and once at the end when only catching up.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "lab-stream")
-    cells = cell_table(outputs)
-    members = materialize(distinct_keys(intensive_care_xrays(source)))
+    cells, members = cell_table(outputs), materialize(distinct_keys(intensive_care_xrays(source)))
 
     def publish() -> DataFrame:
         grid, _ = normalise_cells(cells.read(), members, [len(LAB_ITEMS)])
         return outputs.table("labs", grid)
 
-    def store(batch: DataFrame, number: int) -> None:
-        cells.write(number, batch)
+    def store(number: int, arrived: DataFrame) -> None:
+        cells.write(number, arrived)
         if feed.interval:
             publish()
 
-    feed.run(last_per_cell(_arriving_events(source, feed, ["lab_events"], members)), outputs, store)
+    _follow_logs(source, feed, outputs, ["lab_events"], members, store)
     return cell_rows(publish())
 
 
@@ -84,21 +94,20 @@ def stream_channel_summary(
 ) -> DataFrame:
     """Keep each patient's first-day statistics per channel in ``summaries`` current with both logs.
 
-    The state holds each hour's winner, so a replaced reading leaves no trace in the statistics.
+    The channels that a batch touches are summarised anew from their stored ``cells``, so a replaced
+    reading leaves no trace.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "summary-stream")
-    keys = ["subject_id", "channel"]
+    cells, keys = cell_table(outputs), ["subject_id", "channel"]
     summaries = KeyedTable(spark, outputs.path("summaries"), SUMMARY_SCHEMA, keys)
-    winners = [
-        F.max_by("value", F.when(F.col("hour") == hour, F.col("seq"))) for hour in range(HOURS)
-    ]
-    channels = (
-        _arriving_events(source, feed, list(LOG_ITEMS), None)
-        .withColumn("value", nan_to_num(F.col("valuenum")))
-        .groupBy(keys)
-        .agg(F.array(*winners).alias("hours"))
-    )
-    feed.run(summarise_hours(channels), outputs, lambda rows, number: summaries.write(number, rows))
+
+    def store(number: int, arrived: DataFrame) -> None:
+        arrived = checkpoint(arrived)
+        cells.write(number, arrived)
+        affected = cells.read(number, among=arrived.select(keys))
+        summaries.write(number, channel_summary(affected))
+
+    _follow_logs(source, feed, outputs, list(LOG_ITEMS), None, store)
     return summaries.read()
 
 

@@ -39,18 +39,14 @@ class Feed:
         return text.select([convert_field(field) for field in declared])
 
     def run(
-        self,
-        stream: DataFrame,
-        outputs: Outputs,
-        store: Callable[[DataFrame, int], None],
-        mode: str = "update",
+        self, stream: DataFrame, outputs: Outputs, store: Callable[[int, DataFrame], None]
     ) -> None:
-        """Pass each batch and its number to ``store``. After a stop the last batch may repeat."""
+        """Pass each batch's number and rows to ``store``. After a stop the last may repeat."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.outputMode(mode)
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", outputs.path("checkpoint"))
-            .foreachBatch(store)
+            .foreachBatch(lambda batch, number: store(number, batch))
             .trigger(**trigger)
             .start()
         )

@@ -41,12 +41,12 @@ def stream_curated_images(
     table = KeyedTable(spark, outputs.path("curated_images"), CURATED_SCHEMA, keys)
     metadata = materialize(restrict_to_cohort(source["image_metadata"], source["stays"]))
 
-    def store(batch: DataFrame, number: int) -> None:
-        stored = checkpoint(restrict_to_cohort(table.read(number - 1), batch))
+    def store(number: int, batch: DataFrame) -> None:
+        stored = checkpoint(table.read(number - 1, among=batch.select("subject_id")))
         curated = checkpoint(curate_images(stored.drop("study_rank").unionByName(batch)))
         table.write(number, curated, deletes=stored.join(curated, keys, "left_anti"))
 
-    feed.run(join_metadata(_arriving_xrays(spark, feed), metadata), outputs, store, "append")
+    feed.run(join_metadata(_arriving_xrays(spark, feed), metadata), outputs, store)
     return table.read()
 
 
@@ -73,10 +73,10 @@ def stream_image_scores(
     metadata = materialize(source["image_metadata"])
     network = load_tensors(source["saved_models"], "image")
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(number: int, batch: DataFrame) -> None:
         scored = score_bitmaps(decode_files(widen(batch, "image_path")), network)
         known = checkpoint(join_metadata(scored, metadata))
-        stored = restrict_to_cohort(table.read(number - 1), known)
+        stored = table.read(number - 1, among=known.select("subject_id"))
         patients = _combine_scores(stored.unionByName(patient_image_scores(known)))
         unreadable = known.where(F.col(LABELS[0]).isNull()).select("image_path")
         run_together(
@@ -85,5 +85,5 @@ def stream_image_scores(
             lambda: outputs.report(f"unreadable_images/{number:010d}", unreadable),
         )
 
-    feed.run(_arriving_xrays(spark, feed, "file_bytes"), outputs, store, "append")
+    feed.run(_arriving_xrays(spark, feed, "file_bytes"), outputs, store)
     return table.read()

@@ -1,10 +1,11 @@
 """Fused predictions and quality figures that follow the base models' scores as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.models.fusion import FusionModel, score_fusion
 from wardlens.operators.labels import entity_labels
-from wardlens.operators.metrics import DEFAULT_THRESHOLD, classification_metrics
+from wardlens.operators.metrics import CONFUSION_CELLS, DEFAULT_THRESHOLD, confusion_counts, rates
 from wardlens.operators.scores import (
     apply_thresholds,
     final_scores,
@@ -35,7 +36,7 @@ def stream_predictions(
     table = KeyedTable(spark, outputs.path("predictions"), PREDICTIONS_SCHEMA, keys)
     model = FusionModel.from_table(source["saved_models"])
 
-    def store(stacked: DataFrame, number: int) -> None:
+    def store(number: int, stacked: DataFrame) -> None:
         scored = score_fusion(stacked, model.forests).drop("log_odds")
         table.write(number, apply_thresholds(scored, model.thresholds, "probability"))
 
@@ -52,8 +53,14 @@ def stream_confusion_counts(
     keys = ["model_name", "label"]
     table = KeyedTable(spark, outputs.path("confusion_counts"), COUNTS_SCHEMA, keys)
     patients = materialize(entity_labels(source["study_labels"]))
-    scores = final_scores(feed.read(spark, "model_scores"))
-    decided = apply_thresholds(labelled_cases(scores, patients, ["model_name"]), DEFAULT_THRESHOLD)
-    counts = classification_metrics(decided, keys).select(*keys, "tn", "fp", "fn", "tp", "f1")
-    feed.run(counts, outputs, lambda batch, number: table.write(number, batch))
+    cells = list(CONFUSION_CELLS)
+
+    def store(number: int, scores: DataFrame) -> None:
+        cases = labelled_cases(scores, patients, ["model_name"])
+        added = confusion_counts(apply_thresholds(cases, DEFAULT_THRESHOLD), keys)
+        parts = table.read(number - 1).select(*keys, *cells).unionByName(added)
+        totals = parts.groupBy(keys).agg(*[F.sum(cell).alias(cell) for cell in cells])
+        table.write(number, totals.withColumn("f1", rates()["f1"]))
+
+    feed.run(final_scores(feed.read(spark, "model_scores")).drop("dicom_id"), outputs, store)
     return table.read()
