@@ -251,8 +251,8 @@ def test_reports_gather_cards_predictions_and_explanations(spark, awkward):
     for row in fusion.serve_predictions(spark, awkward).collect():
         if row.subject_id in reports:
             names = [top.input_name for top in strongest_first if top[:2] == row[:2]]
-            expected = (row.probability, row.threshold, row.decision, row.y, names)
-            assert reports[row.subject_id].findings[row.label] == expected
+            expected = (row.label, row.probability, row.threshold, row.decision, row.y, names)
+            assert expected in reports[row.subject_id].findings
 
 
 def test_saved_networks_feed_the_saved_fusion_model(spark, awkward, model, tmp_path):

@@ -134,10 +134,12 @@ def test_exports_stay_inside_their_folder(spark, tmp_path, path):
         export_files(files, "p", f"{tmp_path}/inner")
 
 
-def test_relocating_twice_leaves_the_same_copies(spark, awkward, tmp_path):
+@pytest.mark.parametrize("delivery", ["awkward", "awkward_raw"])
+def test_relocating_twice_leaves_the_same_copies(spark, request, delivery, tmp_path):
+    folder = request.getfixturevalue(delivery)
     sources = {path: content for path, _, content in awkward_tables()["image_files"]}
     for _ in range(2):
-        for record in ingest.relocate_images(spark, awkward, tmp_path).collect():
+        for record in ingest.relocate_images(spark, folder, tmp_path).collect():
             assert (tmp_path / record.full_path).read_bytes() == sources[record.source_path]
         assert sum(path.is_file() for path in tmp_path.rglob("*")) == 16
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def columns_to_array(columns: Sequence[str]) -> Column:
     """Pack columns, in the given order, into one vector of doubles."""
-    return F.array(*[F.col(name).cast("double") for name in columns])
+    return F.array(*columns).cast("array<double>")
 
 
 def array_mean(values: Column) -> Column:

@@ -67,9 +67,8 @@ def select_features(
 
 def array_to_columns(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Replace a vector by one named column per element."""
-    vector = F.col(column)
-    others = [name for name in df.columns if name != column]
-    return df.select(*others, *[vector[i].alias(name) for i, name in enumerate(names)])
+    elements = [f"`{column}`[{place}] AS `{name}`" for place, name in enumerate(names)]
+    return df.selectExpr("*", *elements).drop(column)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

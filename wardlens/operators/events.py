@@ -92,7 +92,7 @@ def last_per_cell(
 
 
 def first_day_events(logs: Logs, anchors: DataFrame, items: LogItems = LOG_ITEMS) -> DataFrame:
-    """The usable readings of the first day in intensive care. The logs may be streams."""
+    """The usable readings of the first day in intensive care."""
     return filter_horizon(attach_anchor(channel_readings(logs, items), anchors))
 
 

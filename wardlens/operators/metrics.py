@@ -45,7 +45,7 @@ def rates() -> dict[str, Column]:
 
 
 def confusion_counts(decided: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``tn``, ``fp``, ``fn`` and ``tp`` of cases with a ``decision``, which may be a stream."""
+    """``tn``, ``fp``, ``fn`` and ``tp`` of cases with a ``decision``."""
     counts = [
         F.count_if((F.col("y") == y) & (F.col("decision") == decision)).alias(name)
         for name, (y, decision) in CONFUSION_CELLS.items()
@@ -53,11 +53,14 @@ def confusion_counts(decided: DataFrame, groups: Sequence[str]) -> DataFrame:
     return decided.groupBy(*groups).agg(*counts)
 
 
+def _with_rates(counts: DataFrame) -> DataFrame:
+    right, wrong = F.col("tp") + F.col("tn"), F.col("fp") + F.col("fn")
+    return counts.withColumns({"accuracy": ratio_or_zero(right, right + wrong), **rates()})
+
+
 def classification_metrics(decided: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The confusion counts with accuracy, precision, recall and F1; 0 for an empty denominator."""
-    right, wrong = F.col("tp") + F.col("tn"), F.col("fp") + F.col("fn")
-    accuracy = ratio_or_zero(right, right + wrong)
-    return confusion_counts(decided, groups).withColumns({"accuracy": accuracy, **rates()})
+    return _with_rates(confusion_counts(decided, groups))
 
 
 def _areas(curve: DataFrame, groups: Sequence[str], *others: Column) -> DataFrame:
@@ -72,9 +75,9 @@ def _areas(curve: DataFrame, groups: Sequence[str], *others: Column) -> DataFram
     )
 
 
-def score_curve(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
+def score_curve(cases: DataFrame, groups: Sequence[str], *others: Column) -> DataFrame:
     """Per distinct score: ``pos`` and ``neg`` cases, and ``tp`` and ``fp`` at or above it."""
-    points = cases.groupBy(*groups, "score").agg(*_class_counts())
+    points = cases.groupBy(*groups, "score").agg(*_class_counts(), *others)
     totals = {"tp": F.col("pos"), "fp": F.col("neg")}
     return running_totals(points, groups, [F.desc("score")], totals)
 
@@ -132,11 +135,14 @@ def macro_average(metrics: DataFrame, groups: Sequence[str]) -> DataFrame:
 def evaluation_report(decided: DataFrame, groups: Sequence[str]) -> DataFrame:
     """All classification and ranking metrics per label, with the group's means beside them."""
     by_label = [*groups, "label"]
-    ranking = ranking_metrics(decided, by_label).drop("n_positive", "n_negative")
+    curve = score_curve(decided, by_label, F.max("decision").alias("decision"))
+    cells = [
+        F.sum((F.col("decision") == decision).cast("int") * F.col(["neg", "pos"][y])).alias(name)
+        for name, (y, decision) in CONFUSION_CELLS.items()
+    ]
     labels = Window.partitionBy(*groups)
     return (
-        classification_metrics(decided, by_label)
-        .join(ranking, by_label)
+        _with_rates(_areas(curve, by_label, *cells))
         .withColumn("macro_auroc", F.avg("auroc").over(labels))
         .withColumn("macro_average_precision", F.avg("average_precision").over(labels))
     )

@@ -138,11 +138,11 @@ def _ranked_contributions(explained: DataFrame) -> DataFrame:
 
     They are sorted within the row, so ranking needs no shuffle.
     """
-    entries = [
-        F.struct((-F.col("contributions")[number]).alias("drop"), F.lit(number).alias("input_no"))
-        for number in range(len(FUSION_INPUTS))
-    ]
-    ranked = explained.select("subject_id", "label", F.posexplode(F.sort_array(F.array(*entries))))
+    entries = F.transform(
+        "contributions",
+        lambda value, number: F.struct((-value).alias("drop"), number.alias("input_no")),
+    )
+    ranked = explained.select("subject_id", "label", F.posexplode(F.sort_array(entries)))
     contribution = -F.col("col.drop")
     return ranked.select(
         "subject_id",

@@ -37,8 +37,8 @@ def patient_reports(
 ) -> DataFrame:
     """One record per candidate with all that a screen shows, ready to be looked up by patient.
 
-    Beside the patient's card, ``findings`` maps each label to its probability, threshold, decision,
-    truth and ``risk_drivers``, strongest first. It is null for a patient whom a model skipped.
+    Beside the patient's card, ``findings`` lists each label with its probability, threshold,
+    decision, truth and ``risk_drivers``, strongest first. It is null if a model skipped them.
     """
     cards, predictions, drivers = run_together(
         spark,
@@ -50,7 +50,7 @@ def patient_reports(
     ranked = F.sort_array(F.collect_list(F.struct("driver_rank", "input_name")))
     names = drivers.groupBy(keys).agg(ranked["input_name"].alias("names"))
     risk_drivers = F.coalesce("names", F.array()).alias("risk_drivers")
-    finding = F.struct("probability", "threshold", "decision", "y", risk_drivers)
-    by_label = F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", finding))))
+    finding = F.struct("label", "probability", "threshold", "decision", "y", risk_drivers)
+    by_label = F.sort_array(F.collect_list(finding))
     findings = predictions.join(names, keys, "left").groupBy("subject_id")
     return cards.join(findings.agg(by_label.alias("findings")), "subject_id", "left")

@@ -1,7 +1,7 @@
 """A folder of input data, in whichever form each table was delivered."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +66,14 @@ class Delivery:
         else:
             open_csv(self.spark, path, columns)
 
-    @property
+    @cached_property
     def _has_image_table(self) -> bool:
         return self._find("image_files") is not None
 
+    @cached_property
+    def _tree(self) -> DataFrame:
+        return list_xrays(self.spark, self.image_root).select("image_path")
+
     def _xray_rows(self, *columns: str) -> DataFrame:
         files = self.read("image_files", ["image_path", *columns])
         return files.where(is_xray(F.col("image_path")))
@@ -81,8 +85,17 @@ class Delivery:
         """``image_path`` of every X-ray and, if ``ordered``, its ``seq``; a tree goes by path."""
         if self._has_image_table:
             return self._xray_rows("seq") if ordered else self._xray_rows()
-        paths = list_xrays(self.spark, self.image_root).select("image_path")
-        return assign_index(paths, ["image_path"], "seq") if ordered else paths
+        return assign_index(self._tree, ["image_path"], "seq") if ordered else self._tree
+
+    def xray_bytes(self, without: DataFrame) -> DataFrame:
+        """``image_path`` and ``file_bytes`` of every X-ray but those named in ``without``.
+
+        Where these are few, Spark broadcasts them and the bytes are never shuffled.
+        """
+        unwanted = materialize(without.select("image_path"))
+        if self._has_image_table:
+            return self._xray_contents().join(unwanted, "image_path", "left_anti")
+        return self.with_bytes(self.xray_paths().join(unwanted, "image_path", "left_anti"))
 
     def xray_bitmaps(self) -> DataFrame:
         """``image_path`` and ``bitmap`` of every X-ray, decoded where its bytes are read."""
