@@ -173,3 +173,12 @@ def test_half_written_outputs_are_never_used(spark, tmp_path):
     leave_half_written(tmp_path / "stage")
     assert rows(outputs.stage("stage", lambda: spark.range(1))) == [(0,)]
     assert rows(outputs.stage("stage", pytest.fail)) == [(0,)]
+
+
+@pytest.mark.parametrize("foreign", ["patients.csv", "patients.csv/notes.txt"])
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        Outputs(spark, tmp_path, "test").csv("patients", spark.range(1))
+    assert (tmp_path / foreign).read_text() == "keep me"

@@ -66,6 +66,7 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
             F.sum("n_rows").alias("n_rows"),
             F.count("subject_id").alias("n_patients"),
         )
+        .sortWithinPartitions("stage_no")
     )
 
 

@@ -18,7 +18,7 @@ from wardlens.session import checkpoint, materialize
 MAX_STRATA = 1_000
 
 # Spark's increasing row id holds the partition above this bit and the row number below it.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def sort_rows(df: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -35,7 +35,7 @@ def rank_in_strata(
     """
     ordered = sort_rows(df.withColumn("_stratum", stratum), ["_stratum", *order])
     rows = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    chunk = F.shiftright("_id", _ROW_BITS).cast("int")
+    chunk = F.shiftright("_id", ROW_BITS).cast("int")
 
     most_pieces = len(rows.inputFiles()) + MAX_STRATA
     pieces = (
@@ -54,7 +54,7 @@ def rank_in_strata(
     in_order = (chunk_sizes[number] for number in range(max(chunk_sizes, default=0)))
     chunk_start = F.lit(list(accumulate(in_order, initial=0)))[chunk]
     stratum_starts = dict(zip(stratum_sizes, accumulate(stratum_sizes.values(), initial=0)))
-    position = chunk_start + F.col("_id") % 2**_ROW_BITS
+    position = chunk_start + F.col("_id") % 2**ROW_BITS
     rank = position - map_category(F.col("_stratum"), stratum_starts)
     return rows.withColumn(name, rank).drop("_stratum", "_id"), dict(stratum_sizes)
 

@@ -80,8 +80,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a compute-heavy step should be cut into."""
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still grow, so there the configured width of shuffles counts as well.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return cores if is_local(spark) else max(cores, shuffle_partitions)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 from wardlens.functions.numbers import nan_to_null
 from wardlens.functions.times import parse_timestamp
 from wardlens.operators.columns import require_columns
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.ordering import ROW_BITS
 from wardlens.session import materialize, small_table
+from wardlens.sources.filesystem import check_replaceable
 from wardlens.sources.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 POSITION = "seq"
+_MOST_BROADCAST_FILES = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -44,7 +46,7 @@ def scan_csv(
 
     Columns are found by name, so the files may hold more of them and in any order. Empty text
     and NaN become null. A missing column, a value that does not fit its type, or a null in a
-    ``not null`` column fails the job. Where the files have no ``seq``, it is the record's position.
+    ``not null`` column fails the job. Where the files have no ``seq``, it follows their order.
     """
     declared = StructType.fromDDL(schema)
     columns = list(columns or declared.names)
@@ -52,7 +54,7 @@ def scan_csv(
     fields = [convert_field(declared[name]) for name in columns if name in text.columns]
     if len(fields) == len(columns):
         return text.select(fields)
-    return _number_records(text, fields).select(columns)
+    return _in_file_order(text, fields).select(columns)
 
 
 def convert_field(field: StructField) -> Column:
@@ -71,33 +73,45 @@ def convert_field(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def _number_records(text: DataFrame, fields: Sequence[Column]) -> DataFrame:
-    """Add each record's gap-free position over all files, taken in the order of their names.
+def _in_file_order(text: DataFrame, fields: Sequence[Column]) -> DataFrame:
+    """Add a ``seq`` that grows through the files, taken in the order of their names.
 
-    A file is never split, so its records get consecutive ids. The files are parsed once, and the
-    ids are then shifted by one offset per file; the records themselves are not sorted.
+    A file is never split, so its records get consecutive row numbers. The file's rank goes into
+    the bits above them, which takes no sort and no second pass.
     """
-    file = F.col("_metadata.file_path").alias("_file")
-    records = materialize(text.select(*fields, file, F.monotonically_increasing_id().alias("_id")))
-    # One row per file is collected, which is no more than Spark's own list of the input files.
-    files = records.groupBy("_file").agg(F.count("*"), F.min("_id")).collect()
-    shifts, position = [], 0
-    for path, size, first_id in sorted(files, key=lambda row: unquote(row[0])):
-        shifts.append((path, position - first_id))
-        position += size
-    shift_table = small_table(text.sparkSession, shifts, "_file string, _shift bigint")
-    shifted = lookup_join(records, shift_table, ["_file"])
-    return shifted.withColumn(POSITION, F.col("_id") + F.col("_shift"))
+    files = sorted(text.inputFiles(), key=unquote)
+    ranks = small_table(text.sparkSession, enumerate(files), "_rank bigint, _file string")
+    if len(files) <= _MOST_BROADCAST_FILES:
+        ranks = F.broadcast(ranks)
+    row = (F.monotonically_increasing_id() % 2**ROW_BITS).alias("_row")
+    records = text.select(*fields, F.input_file_name().alias("_file"), row).join(ranks, "_file")
+    return records.withColumn(POSITION, F.shiftleft("_rank", ROW_BITS) + F.col("_row"))
 
 
 def scan_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """A bedside or laboratory log as typed records in file order; bad times become null."""
-    log = scan_csv(spark, path, INPUT_SCHEMAS["chart_events"], REQUIRED_COLUMNS["chart_events"])
-    return log.withColumn("charttime", parse_timestamp(F.col("charttime")))
+    """A bedside or laboratory log as typed records; an invalid time becomes null.
+
+    ``seq`` is each record's position over all files, from 0 without gaps. The files are parsed
+    once, and one count per file then tells by how much to shift its records.
+    """
+    declared = StructType.fromDDL(INPUT_SCHEMAS["chart_events"])
+    columns = [name for name in REQUIRED_COLUMNS["chart_events"] if name != POSITION]
+    fields = [convert_field(declared[name]) for name in columns]
+    log = _in_file_order(open_csv(spark, path, columns), fields).select(POSITION, *columns, "_rank")
+    records = materialize(log.withColumn("charttime", parse_timestamp(F.col("charttime"))))
+
+    files = records.groupBy("_rank").agg(F.count("*"), F.min(POSITION))
+    shifts, position = [], 0
+    for rank, size, first in sorted(files.collect()):
+        shifts.append((rank, position - first))
+        position += size
+    shifted = records.join(small_table(spark, shifts, "_rank bigint, _shift bigint"), "_rank")
+    return shifted.select((F.col(POSITION) + F.col("_shift")).alias(POSITION), *columns)
 
 
 def sink_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a folder of CSV files in place of an earlier one. A list becomes one JSON field."""
+    check_replaceable(df.sparkSession, path)
     lists = [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]
     flat = df.withColumns({name: F.to_json(name) for name in lists})
     flat.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite", compression=compression)

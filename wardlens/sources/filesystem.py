@@ -36,6 +36,19 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is free or holds nothing but a table as Spark writes it."""
+    storage, located = _locate(spark, path)
+    if not storage.exists(located):
+        return
+    everything, written = (
+        len(storage.globStatus(_locate(spark, f"{path}/{names}")[1]))
+        for names in ("*", "{part-*,part=*,_*,.*}")
+    )
+    if everything > written or storage.getFileStatus(located).isFile():
+        raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced.")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     storage, located = _locate(spark, path)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import require_columns
-from wardlens.sources.filesystem import exists
+from wardlens.sources.filesystem import check_replaceable, exists
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of an earlier one, and return a scan of what was written."""
+    check_replaceable(df.sparkSession, path)
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
