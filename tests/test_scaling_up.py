@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from tests.made_up import NOON
 from tests.sessions import settings
-from wardlens.operators.cohort import curate_images
+from wardlens.operators.cohort import curate_images, join_admissions
 from wardlens.operators.events import ADMISSION, first_day_events, last_per_cell, stay_anchors
 from wardlens.operators.ordering import assign_index
 from wardlens.plans import cohort, evaluation, events, sampling, series
@@ -53,6 +54,19 @@ def test_a_patient_with_a_third_of_all_events_is_split_over_tasks(spark, execute
     assert "skew=true" in plan and "partial_max_by" in plan
 
 
+def test_many_images_times_many_admissions_are_shared_among_tasks(spark):
+    images = with_hot_subject(spark, 150).withColumnRenamed("id", "image")
+    admissions = with_hot_subject(spark, 6000).withColumnRenamed("id", "hadm_id")
+    admissions = admissions.where("subject_id < 100")
+    with settings(spark, AS_IF_HUGE):
+        joined = join_admissions(images, admissions)
+        tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts().max() < len(tasks) / 4
+    plain = images.join(admissions, "subject_id", "left")
+    assert_same(joined, plain)
+    assert_same(join_admissions(images, admissions, block_size=1), plain)
+
+
 def test_curation_limits_a_patients_rows_before_each_shuffle(spark, executed_plan):
     images = with_hot_subject(spark, 3000).withColumns(
         {"study_id": F.col("id") % 7, "image_path": F.col("id").cast("string")}
