@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from tests.compare import rows, run_sql
-from tests.made_up import awkward_tables
+from tests.made_up import awkward_tables, bitmap_file
 from wardlens.clinical import LABELS
 from wardlens.models import tensors
-from wardlens.models.inference import OnnxModel, embed_batch, score_batch
+from wardlens.models.inference import embed_batch
 from wardlens.operators.joins import MissingMembersError
-from wardlens.plans import scoring, series_sql
+from wardlens.plans import images, scoring, series_sql
 from wardlens.session import small_table
 
 
@@ -55,31 +55,47 @@ def test_results_stay_with_their_rows_across_blocks_and_nulls(spark):
 
 
 def onnx_matrix_product(weights: np.ndarray) -> bytes:
-    """An ONNX file that multiplies its input by the weights, written field by field."""
+    """An ONNX file that flattens each input and multiplies it by the weights, field by field."""
+
+    def varint(value):
+        return bytes([value]) if value < 128 else bytes([value % 128 + 128]) + varint(value >> 7)
 
     def field(number, value):
         if isinstance(value, int):
-            return bytes([number << 3, value])
-        size = [len(value)] if len(value) < 128 else [len(value) % 128 + 128, len(value) // 128]
-        return bytes([number << 3 | 2, *size]) + value
+            return varint(number << 3) + varint(value)
+        return varint(number << 3 | 2) + varint(len(value)) + value
 
     def floats(name):
         return field(1, name) + field(2, field(1, field(1, 1)))
 
-    node = field(1, b"x") + field(1, b"w") + field(2, b"y") + field(4, b"MatMul")
+    flatten = field(1, b"x") + field(2, b"flat") + field(4, b"Flatten")
+    multiply = field(1, b"flat") + field(1, b"w") + field(2, b"y") + field(4, b"MatMul")
     shape = b"".join(field(1, size) for size in weights.shape)
     constant = shape + field(2, 1) + field(8, b"w") + field(9, weights.astype("<f4").tobytes())
-    graph = field(1, node) + field(2, b"g") + field(5, constant)
+    graph = field(1, flatten) + field(1, multiply) + field(2, b"g") + field(5, constant)
     graph += field(11, floats(b"x")) + field(12, floats(b"y"))
     return field(1, 8) + field(7, graph) + field(8, field(2, 13))
 
 
-def test_an_exported_network_scores_every_row(spark):
+def test_an_exported_network_scores_series(spark, awkward, tmp_path):
+    pytest.importorskip("onnxruntime")
+    weights, path = np.random.default_rng(0).normal(0, 0.1, (192, 4)), tmp_path / "network.onnx"
+    path.write_bytes(onnx_matrix_product(weights))
+    scoring.score_sequence_network(spark, awkward, tmp_path, onnx_file=str(path))
+    cells = run_sql(awkward, f"FROM ({series_sql.COHORT_CELLS}) ORDER BY ALL")["value"].to_numpy()
+    scores = np.array(rows(spark.read.parquet(f"{tmp_path}/sequence_scores")))[:, 1:]
+    np.testing.assert_allclose(scores, sigmoid(cells.reshape(5, 192) @ weights), atol=1e-5)
+
+
+def test_an_exported_network_scores_images(spark, deliver, tmp_path):
     pytest.importorskip("onnxruntime")
-    weights, inputs = np.random.default_rng(0).normal(size=(2, 4, 4))
-    table = small_table(spark, enumerate(inputs), "id int, x array<double>")
-    scored = rows(score_batch(table, OnnxModel(onnx_matrix_product(weights)), "x"))
-    np.testing.assert_allclose(np.array(scored)[:, 1:], sigmoid(inputs @ weights), atol=1e-6)
+    colour_means, path = np.eye(3, 4).repeat(224 * 224, axis=0) / 224**2, tmp_path / "network.onnx"
+    path.write_bytes(onnx_matrix_product(colour_means))
+    red = bitmap_file(np.uint8([[[255, 0, 0]]]))
+    folder = deliver(image_files=[("red.jpg", 0, red)], image_metadata=[("red", 1, 1, None)])
+    (scores,) = rows(images.score_images(spark, folder, onnx_file=str(path)).select(*LABELS))
+    expected = np.array([(1 - 0.485) / 0.229, -0.456 / 0.224, -0.406 / 0.225, 0])
+    np.testing.assert_allclose(scores, sigmoid(expected), atol=1e-3)
 
 
 def test_tensors_survive_their_table_and_are_size_checked(spark, monkeypatch):

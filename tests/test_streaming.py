@@ -1,11 +1,15 @@
 """Streams end with their batch counterpart's table, across restarts and replayed batches."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, rows, run_sql
 from tests.made_up import at, awkward_tables, write_csv
+from wardlens.operators.series import cell_rows
 from wardlens.plans import cohort_sql, evaluation_sql, events_sql, fusion_sql, series_sql
 from wardlens.plans.images import score_images
 from wardlens.sources.keyed_table import KeyedTable
@@ -66,6 +70,28 @@ def test_csv_files_can_arrive_too(spark, awkward, tmp_path):
     assert_same(result, run_sql(awkward, VITAL_CELLS).select(result.columns))
 
 
+def test_a_running_feed_publishes_after_each_batch(spark, awkward, tmp_path):
+    log = pq.read_table(awkward / "lab_events.parquet")
+    arrive(tmp_path, "lab_events", log[:25])
+    feed = Feed(str(tmp_path), interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(events.stream_lab_series, spark, awkward, feed, tmp_path / "out")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            pq.write_table(log[25:], tmp_path / "late.parquet")
+            (tmp_path / "lab_events" / "late.parquet").hardlink_to(tmp_path / "late.parquet")
+            while not (tmp_path / "out" / "checkpoint" / "commits" / "1").exists():
+                query.processAllAvailable()
+            published = cell_rows(spark.read.parquet(f"{tmp_path}/out/labs"))
+            assert_same(published, run_sql(awkward, series_sql.LABS))
+        finally:
+            query.stop()
+        assert job.result().count() == 5 * 72
+
+
 def test_a_late_lower_study_pushes_out_the_highest(spark, awkward, tmp_path):
     files = pq.read_table(awkward / "image_files.parquet")
     highest_first = files.filter([path.startswith("p7/") for path in files[0].to_pylist()])

@@ -70,13 +70,12 @@ def score_batch(df: DataFrame, model: Model, input_column: str, block_rows: int
 class OnnxModel:
     """A network exported to ONNX, for :func:`embed_batch` and :func:`score_batch`.
 
-    Its first input takes a block of single-precision rows, reshaped to ``row_shape`` if given.
+    Its first input takes a block of single-precision rows, and its first output is the result.
     Executors need the ``onnxruntime`` package.
     """
 
-    def __init__(self, content: bytes, row_shape: tuple[int, ...] | None = None):
+    def __init__(self, content: bytes):
         self.content = content
-        self.row_shape = row_shape
         self._session = None
 
     def __getstate__(self) -> dict:
@@ -89,5 +88,5 @@ class OnnxModel:
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
             self._session = onnxruntime.InferenceSession(self.content, options)
-        rows = inputs.astype(np.float32).reshape(-1, *self.row_shape or inputs.shape[1:])
+        rows = inputs.astype(np.float32)
         return self._session.run(None, {self._session.get_inputs()[0].name: rows})[0]

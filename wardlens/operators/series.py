@@ -110,7 +110,9 @@ def concat_channels(first: DataFrame, second: DataFrame) -> DataFrame:
     right = second.select("subject_id", F.col("series").alias("right"))
     hours = F.zip_with("left", "right", lambda one, other: F.concat(one, other))
     joined = hours.cast("array<array<double>>")
-    return left.join(right, "subject_id").select("subject_id", joined.alias("series"))
+    # Padded series compress so well that their size on disk is no guide to a safe broadcast.
+    both = left.join(right.hint("merge"), "subject_id")
+    return both.select("subject_id", joined.alias("series"))
 
 
 def cell_rows(grid: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.clinical import LABELS
-from wardlens.models.sequence import embed_series, score_recurrent
+from wardlens.models.inference import OnnxModel
+from wardlens.models.sequence import embed_series, recurrent_network, score_series
 from wardlens.models.static import score_static
 from wardlens.models.tensors import load_tensors
 from wardlens.operators.cohort import join_demographics, join_first_conditions
@@ -21,8 +22,9 @@ from wardlens.operators.scores import (
 )
 from wardlens.plans.inputs import flagged_admissions, intensive_care_xrays
 from wardlens.plans.series import cohort_series
-from wardlens.session import materialize, run_together
+from wardlens.session import materialize
 from wardlens.sources.delivery import Delivery
+from wardlens.sources.filesystem import read_bytes
 from wardlens.sources.outputs import Outputs
 
 
@@ -44,19 +46,17 @@ def score_static_network(
     return _score_rows(outputs.table("static_scores", scores))
 
 
-def _series_and_network(source: Delivery, features: DataFrame | None) -> list:
-    return run_together(
-        source.spark,
-        lambda: cohort_series(source)[0] if features is None else features,
-        lambda: load_tensors(source["saved_models"], "sequence"),
-    )
+def _series(source: Delivery, features: DataFrame | None) -> DataFrame:
+    return cohort_series(source)[0] if features is None else features
 
 
 def embed_sequences(
     spark: SparkSession, data_dir: str, features: DataFrame | None = None
 ) -> DataFrame:
     """Each patient's series pooled into one vector by the saved recurrent network."""
-    return embed_series(*_series_and_network(Delivery(spark, data_dir), features))
+    source = Delivery(spark, data_dir)
+    tensors = load_tensors(source["saved_models"], "sequence")
+    return embed_series(_series(source, features), tensors)
 
 
 def score_sequence_network(
@@ -64,10 +64,18 @@ def score_sequence_network(
     data_dir: str,
     output_dir: str | None = None,
     features: DataFrame | None = None,
+    onnx_file: str | None = None,
 ) -> DataFrame:
-    """Each patient's scores under the saved recurrent network. Writes ``sequence_scores``."""
-    scores = score_recurrent(*_series_and_network(Delivery(spark, data_dir), features))
-    outputs = Outputs(spark, output_dir, "sequence-scores")
+    """Each patient's scores under the saved recurrent network. Writes ``sequence_scores``.
+
+    ``onnx_file`` names another network, from 24 by 8 series to four log-odds.
+    """
+    source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "sequence-scores")
+    if onnx_file is None:
+        network = recurrent_network(load_tensors(source["saved_models"], "sequence"))
+    else:
+        network = OnnxModel(read_bytes(spark, onnx_file))
+    scores = score_series(_series(source, features), network)
     return _score_rows(outputs.table("sequence_scores", scores))
 
 

@@ -10,6 +10,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LARGEST_FILE = 2**29
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,8 +51,10 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+    """The content of a file that is small enough to be held in memory and sent to tasks."""
     storage, located = _locate(spark, path)
+    if storage.getFileStatus(located).getLen() > _LARGEST_FILE:
+        raise ValueError(f"{path} is larger than {_LARGEST_FILE} bytes.")
     stream = storage.open(located)
     try:
         return bytes(stream.readAllBytes())
