@@ -1,7 +1,4 @@
-"""The Spark session of the tests, and a way to change its settings for one test."""
-
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+"""The Spark session of the tests."""
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,18 +23,3 @@ def start_session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("OFF")
     return spark
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

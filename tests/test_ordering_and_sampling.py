@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import rows
-from tests.sessions import MANY_PARTITIONS, settings
+from tests.sessions import MANY_PARTITIONS
 from wardlens.operators.ordering import assign_index, rank_in_strata, running_totals, sort_rows
 from wardlens.operators.sampling import (
     balance_classes,
@@ -18,7 +18,7 @@ from wardlens.operators.sampling import (
     split_three_way,
 )
 from wardlens.plans import sampling
-from wardlens.session import small_table
+from wardlens.session import settings, small_table
 
 few_examples = hypothesis.settings(max_examples=6, deadline=None, database=None, derandomize=True)
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from wardlens.plans import (
     serving,
     training,
 )
-from wardlens.session import build_session
+from wardlens.session import ScratchScope, build_session
 from wardlens.sources.delimited import scan_csv
 from wardlens.sources.schemas import IMAGE_TABLE
 from wardlens.streaming import events as event_streams
@@ -37,11 +38,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and a delivery, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -90,19 +91,21 @@ def _argument(spark: SparkSession, given: argparse.Namespace, name: str, kind: t
     return scan_csv(spark, value, IMAGE_TABLE, None if name == "images" else ["subject_id"])
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run the job that the arguments name, one of those that ``modules`` define."""
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         _add_job(commands, name, job)
     given = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
-    spark, job = build_session(), jobs()[given.job]
+    spark, job = build_session(), jobs(modules)[given.job]
     options = {each.name: _argument(spark, given, each.name, kind) for each, kind in _options(job)}
-    result = job(spark, given.data_dir, **options)
-    if given.result:
-        result.write.parquet(given.result)
-    else:
-        result.show()
+    with ScratchScope():
+        result = job(spark, given.data_dir, **options)
+        if given.result:
+            result.write.parquet(given.result)
+        else:
+            result.show()

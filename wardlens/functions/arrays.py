@@ -1,11 +1,16 @@
 """Short numeric arrays inside one row, such as a feature vector or the hours of a channel."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if the body uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def columns_to_array(columns: Sequence[str]) -> Column:
     """Pack columns, in the given order, into one vector of doubles."""
     return F.array(*columns).cast("array<double>")

@@ -15,6 +15,22 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "The tab
         raise ValueError(f"{table} lacks the required columns: {', '.join(missing)}.")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the table's columns has, in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have the same names."""
+    helper = unused_name(df, "_fields")
+    packed = df.withColumn(helper, struct)
+    names = packed.schema[helper].dataType.names
+    return packed.withColumns({name: F.col(helper)[name] for name in names}).drop(helper)
+
+
 def extended_schema(df: DataFrame, added: str) -> StructType:
     """The table's schema followed by further columns."""
     return StructType([*df.schema, *StructType.fromDDL(added)])

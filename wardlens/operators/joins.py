@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.columns import fill_missing
+from wardlens.operators.columns import fill_missing, unused_name
 from wardlens.operators.groups import distinct_keys
 
 _NAMED_IN_ERRORS = 20
@@ -26,11 +26,9 @@ def lookup_join(
     an aggregate or join next to it. Joining on the keys' hash as well gives this join a
     partitioning of its own, so the split always applies.
     """
-    route = F.hash(*keys)
-    joined = facts.withColumn("_route", route).join(
-        lookup.withColumn("_route", route), [*keys, "_route"], how
-    )
-    return joined.drop("_route")
+    name, route = unused_name(facts, "_route"), F.hash(*keys)
+    joined = facts.withColumn(name, route).join(lookup.withColumn(name, route), [*keys, name], how)
+    return joined.drop(name)
 
 
 def restrict_to_cohort(df: DataFrame, members: DataFrame | None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlens.sources.filesystem import OwnPath
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,15 +30,34 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# The scratch tables of each open scope, innermost last.
+_scopes: ContextVar[tuple[list[OwnPath], ...]] = ContextVar("scopes", default=())
+
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's preferred settings. The jobs run on any other session too."""
     builder = SparkSession.builder.appName("wardlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -65,11 +88,48 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it survives the loss of executors.
 
     It is kept as Parquet, so later steps read only the columns they need, and Spark chooses their
-    joins by the table's measured size.
+    joins by the table's measured size. It lasts until the enclosing :class:`ScratchScope` ends, or
+    else until the application does.
     """
-    path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = OwnPath(spark, new_folder(spark, "table"))
+    try:
+        df.write.parquet(folder.path, compression="zstd")
+    finally:
+        if scopes := _scopes.get():
+            scopes[-1].append(folder)
+        else:
+            folder.remove_at_exit()
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose queries free their shuffle files as they end, not when garbage is collected."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a table whose shuffles are too large to leave lying about."""
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df)
+
+
+class ScratchScope:
+    """A block at whose end the tables that :func:`materialize` made inside it are deleted."""
+
+    def __enter__(self) -> Self:
+        self._outside, self._tables = copy_context(), []
+        self._token = _scopes.set((*_scopes.get(), self._tables))
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a result that is still needed after the block."""
+        return self._outside.run(materialize, df)
+
+    def __exit__(self, *error) -> None:
+        _scopes.reset(self._token)
+        for table in self._tables:
+            table.remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -107,7 +167,8 @@ def widen(scan: DataFrame, key: str) -> DataFrame:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -24,6 +24,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(located)
 
 
+class OwnPath:
+    """A path that this run found unused and then fills. The library deletes nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._storage, self._located = _locate(spark, path)
+        if self._storage.exists(self._located):
+            raise FileExistsError(f"{path} is already in use.")
+
+    def remove(self) -> None:
+        self._storage.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        """Have what is there now deleted when the application's process ends."""
+        self._storage.deleteOnExit(self._located)
+
+
 def full_url(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every machine."""
     storage, located = _locate(spark, path)
