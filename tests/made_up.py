@@ -192,6 +192,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (997, 7, 0.0, 0.0, 0.0, 0.0),
         ],
         "model_scores": _scores(),
+        "series_scales": [("labs", 1.0, 4.0), ("vitals", 20.0, 40.0)],
     }
 
 
@@ -231,7 +232,7 @@ def write_raw_delivery(source: Path, folder: Path) -> Path:
                 path = folder / "images" / file["image_path"]
                 path.parent.mkdir(parents=True, exist_ok=True)
                 path.write_bytes(file["file_bytes"])
-        elif name == "saved_models":
+        elif name in ("saved_models", "series_scales"):
             pq.write_table(table, folder / f"{name}.parquet")
         elif "seq" in table.column_names:
             write_csv(table.sort_by("seq").drop_columns("seq"), folder / f"{name}.csv.gz")
@@ -240,27 +241,34 @@ def write_raw_delivery(source: Path, folder: Path) -> Path:
     return folder
 
 
-def jpeg_file(blocks: np.ndarray) -> bytes:
-    """A grey baseline JPEG of flat 8 by 8 blocks with the given levels, which decodes exactly."""
+def jpeg_segment(marker: int, body: bytes) -> bytes:
+    return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
 
-    def segment(marker: int, body: bytes) -> bytes:
-        return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
 
-    bits = ""
-    for step in np.diff(blocks.ravel().astype(int), prepend=128).tolist():
+def jpeg_file(blocks: np.ndarray, claimed_size: tuple[int, int] | None = None) -> bytes:
+    """A baseline JPEG of flat 8 by 8 blocks, which decodes exactly.
+
+    A block has one grey level, or three for luma and the blue and red differences.
+    """
+    blocks, bits = np.atleast_3d(blocks).astype(int), []
+    planes = range(1, blocks.shape[2] + 1)
+    for step in np.diff(blocks.reshape(-1, len(planes)), axis=0, prepend=128).ravel().tolist():
         size = abs(step).bit_length()
         amplitude = format(step if step > 0 else step + 2**size - 1, f"0{size}b") if size else ""
-        bits += f"{size:04b}{amplitude}0"
+        bits.append(f"{size:04b}{amplitude}0")
+    bits = "".join(bits)
     bits += "1" * (-len(bits) % 8)
-    height, width = (8 * count for count in blocks.shape)
+    height, width = claimed_size or (8 * count for count in blocks.shape[:2])
+    frame = struct.pack(">BHHB", 8, height, width, len(planes))
+    scan = b"".join(bytes([plane, 0]) for plane in planes)
     return b"".join(
         [
             b"\xff\xd8",
-            segment(0xDB, bytes([0] + [8] * 64)),
-            segment(0xC0, struct.pack(">BHH4B", 8, height, width, 1, 1, 0x11, 0)),
-            segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12)])),
-            segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
-            segment(0xDA, bytes([1, 1, 0, 0, 63, 0])),
+            jpeg_segment(0xDB, bytes([0] + [8] * 64)),
+            jpeg_segment(0xC0, frame + b"".join(bytes([plane, 0x11, 0]) for plane in planes)),
+            jpeg_segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12)])),
+            jpeg_segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
+            jpeg_segment(0xDA, bytes([len(planes)]) + scan + bytes([0, 63, 0])),
             int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00"),
             b"\xff\xd9",
         ]

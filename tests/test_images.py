@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, read_report, rows
-from tests.made_up import bitmap_file, jpeg_file
+from tests.made_up import bitmap_file, jpeg_file, jpeg_segment
 from wardlens.clinical import LABELS
 from wardlens.operators import images as operators
 from wardlens.plans import images
@@ -108,12 +108,35 @@ def test_whole_tensors_and_their_statistics(spark, gallery, tensors):
             np.testing.assert_allclose(planes[path, colour], expected, atol=1e-4)
 
 
-def test_shrinking_first_changes_tensors_by_half_a_level_at_most(spark, gallery, tensors):
-    shrunk = operators.shrink_images(Delivery(spark, gallery).xray_bitmaps())
-    large = shrunk.where("image_path = 'large.jpg'")
-    assert large.first().bitmap[:3] == (224, 100, 3)
-    tensor = operators.preprocess_images(large).first().tensor
-    np.testing.assert_allclose(tensor, tensors["large.jpg"].ravel(), atol=0.51 / 255 / 0.224)
+def test_large_images_leave_the_decoder_already_shrunk(spark, gallery):
+    large = Delivery(spark, gallery).xray_bitmaps().where("image_path = 'large.jpg'").first().bitmap
+    assert (*large[:3], len(large.levels)) == (224, 100, 3, 2 * 224 * 100 * 3)
+    assert (large.full_height, large.full_width) == (500, 100)
+
+
+def decoded_by_name(spark, deliver, **files):
+    folder = deliver(image_files=[(f"{name}.jpg", 0, content) for name, content in files.items()])
+    return {row[0][:-4]: row[1:] for row in rows(images.decode_images(spark, folder))}
+
+
+def test_a_colour_profile_is_not_applied(spark, deliver):
+    colours = spark._jvm.java.awt.color
+    linear = bytes(colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData())
+    plain = jpeg_file(np.tile([100, 90, 160], (2, 3, 1)))
+    tagged = plain[:2] + jpeg_segment(0xE2, b"ICC_PROFILE\0\1\1" + linear) + plain[2:]
+    decoded = decoded_by_name(spark, deliver, plain=plain, tagged=tagged)
+    assert decoded["plain"] == decoded["tagged"] == (True, 24, 16, 145, 90, 33)
+
+
+def test_huge_images_are_decoded_in_strips_whether_real_or_only_claimed(spark, deliver):
+    stripes = np.repeat(np.arange(600) % 251, 520).reshape(600, 520)
+    # These two headers are false on purpose: the files hold only a few blocks.
+    colours = np.dstack([BLOCKS] * 3)
+    claims = {f"n{side}": jpeg_file(colours, (side, side)) for side in (26_000, 65_000)}
+    decoded = decoded_by_name(spark, deliver, real=jpeg_file(stripes), **claims)
+    assert decoded["real"] == (True, 4160, 4800, *[pytest.approx(stripes.mean())] * 3)
+    for side in (26_000, 65_000):
+        assert decoded[f"n{side}"] == (True, side, side, *[pytest.approx(128, abs=0.1)] * 3)
 
 
 def test_augmentation_matches_its_reported_draws(spark, gallery):

@@ -3,18 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_WHOLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_FRACTION = r"(\.\d{1,9})?"
 
 
-def parse_timestamp(text: Column, strict: bool = False) -> Column:
+def parse_timestamp(
+    text: Column, strict: bool = False, complaint: str = "Unreadable time: "
+) -> Column:
     """Read text that is exactly ``yyyy-MM-dd HH:mm:ss`` and a real date and time.
 
-    Other text becomes null or, with ``strict``, fails the job. Null stays null.
+    Other text becomes null. With ``strict`` it fails the job with the ``complaint`` instead, and a
+    fraction of a second is allowed. Null stays null.
     """
-    parsed = F.when(text.rlike(_WHOLE_TIME), text.try_cast("timestamp_ntz"))
+    form = _WHOLE_TIME + _FRACTION * strict + r"\z"
+    parsed = F.when(text.rlike(form), text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
-    failure = F.raise_error(F.concat(F.lit("Unreadable time: "), text))
+    failure = F.raise_error(F.concat(F.lit(complaint), text))
     return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 
 

@@ -11,6 +11,11 @@ from wardlens.operators.groups import distinct_keys
 
 _NAMED_IN_ERRORS = 20
 
+_MOST_LISTED_KEYS = 1_000
+
+# The filter of a large set of keys has at most this many rows of 64 bits, or about 100 MB.
+_FILTER_WORDS = 2**22
+
 
 class MissingMembersError(ValueError):
     """A table has no row for some members of the cohort."""
@@ -31,6 +36,23 @@ def lookup_join(
     return joined.drop(name)
 
 
+def prefilter(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most of the rows whose key is not in ``wanted``, and none that is, without a shuffle.
+
+    A few keys become a condition that reaches the file scan. More become a one-hash Bloom filter,
+    which has a fixed greatest size and can therefore always be broadcast.
+    """
+    keys = wanted.select(key).take(_MOST_LISTED_KEYS + 1)
+    if len(keys) <= _MOST_LISTED_KEYS:
+        return df.where(F.col(key).isin([value for (value,) in keys]))
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _FILTER_WORDS)
+    place = F.pmod(F.xxhash64(key), 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return df.join(F.broadcast(words), is_set, "left_semi")
+
+
 def restrict_to_cohort(df: DataFrame, members: DataFrame | None) -> DataFrame:
     """Keep the rows of subjects that occur in ``members``; all rows if it is None."""
     if members is None:
@@ -38,6 +60,24 @@ def restrict_to_cohort(df: DataFrame, members: DataFrame | None) -> DataFrame:
     return lookup_join(df, distinct_keys(members), ["subject_id"], "left_semi")
 
 
+def count_unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row on the source's records: all, those that lack a key part, and those without a match.
+
+    Both sides are reduced to their keys first, so neither a hot key nor several matches matter.
+    """
+    parts = [F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys]
+    has_key, n_rows = ~F.array_contains(F.array(*parts), ""), F.col("count")
+    unmatched = has_key & F.isnull("_found")
+    found = distinct_keys(target, keys).withColumn("_found", F.lit(True))
+    totals = source.groupBy(*keys).count().join(found, list(keys), "left").agg(
+        F.sum(n_rows).alias("n_rows"),
+        F.sum(F.when(~has_key, n_rows)).alias("n_no_key"),
+        F.sum(F.when(unmatched, n_rows)).alias("n_unmatched"),
+        F.count_if(unmatched).alias("n_unmatched_keys"),
+    )
+    return totals.fillna(0)
+
+
 def fail_on_members(missing: DataFrame, what: str) -> None:
     """Raise, naming the lowest ids, if the table of missing members has any row."""
     lowest = distinct_keys(missing).orderBy("subject_id").take(_NAMED_IN_ERRORS)

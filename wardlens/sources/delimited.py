@@ -5,7 +5,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from wardlens.functions.numbers import nan_to_null
 from wardlens.functions.times import parse_timestamp
@@ -60,11 +67,13 @@ def scan_csv(
 def convert_field(field: StructField) -> Column:
     """The text column named like ``field``, as a checked value of the field's type."""
     text = value = F.col(field.name)
+    complaint = f"Column {field.name} must be {field.dataType.simpleString()}, not: "
     if isinstance(field.dataType, ArrayType):
         value = F.from_json(text, field.dataType, {"mode": "FAILFAST"})
+    elif isinstance(field.dataType, TimestampNTZType):
+        value = parse_timestamp(text, strict=True, complaint=complaint)
     elif not isinstance(field.dataType, StringType):
-        complaint = F.lit(f"Column {field.name} must be {field.dataType.simpleString()}, not: ")
-        misfit = F.when(text.isNotNull(), F.raise_error(F.concat(complaint, text)))
+        misfit = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(complaint), text)))
         value = F.coalesce(text.try_cast(field.dataType), misfit)
     if isinstance(field.dataType, DoubleType):
         value = nan_to_null(value)

@@ -1,54 +1,85 @@
-"""A folder of input data, in whichever form each table was delivered."""
+"""Input data, wherever and in whichever form each table was delivered."""
 
-from collections.abc import Sequence
+import json
+import posixpath
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlens.clinical import LOG_ITEMS
 from wardlens.functions.paths import is_xray
 from wardlens.operators.columns import require_columns
-from wardlens.operators.images import shrink_images
+from wardlens.operators.joins import prefilter
 from wardlens.operators.ordering import assign_index
 from wardlens.session import materialize, run_together, widen
 from wardlens.sources.delimited import open_csv, scan_csv
 from wardlens.sources.files import load_files
-from wardlens.sources.filesystem import exists
+from wardlens.sources.filesystem import exists, read_bytes
 from wardlens.sources.images import decode_files, list_xrays, scan_images
 from wardlens.sources.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
+IMAGE_TREE = "images"
 _ENDINGS = (".parquet", ".csv.gz", ".csv")
 
 
 class Delivery:
-    """Reads the input tables of a job from one folder.
+    """Reads the input tables of a job.
 
-    A table is a file or folder named ``<table>.parquet``, ``<table>.csv.gz`` or ``<table>.csv``.
-    X-rays are either the rows of the table ``image_files`` or the files of a tree named ``images``.
+    ``location`` is usually a folder. A table in it is a file or folder named ``<table>.parquet``,
+    ``<table>.csv.gz`` or ``<table>.csv``. X-rays are either the rows of the table ``image_files``
+    or the files of a tree named ``images``.
+
+    Sources that lie apart, or have other names, are given as a mapping from those names to paths,
+    or as a ``.json`` file with such a mapping, whose paths may be relative to it. Such a path is
+    read as CSV unless it ends in ``.parquet``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, location: str | Mapping[str, str]):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.image_root = f"{self.folder}/images"
+        if isinstance(location, Mapping):
+            self.location = {name: str(path).rstrip("/") for name, path in location.items()}
+        elif str(location).endswith(".json"):
+            base, listed = posixpath.dirname(location), json.loads(read_bytes(spark, str(location)))
+            self.location = {
+                name: (path if urlsplit(path).scheme else posixpath.join(base, path)).rstrip("/")
+                for name, path in listed.items()
+            }
+        else:
+            self.location = str(location).rstrip("/")
+
+    def _places(self, name: str) -> list[str]:
+        if isinstance(self.location, dict):
+            return [self.location[name]] if name in self.location else []
+        endings = [""] if name == IMAGE_TREE else _ENDINGS
+        return [f"{self.location}/{name}{ending}" for ending in endings]
 
     def _find(self, name: str) -> str | None:
-        paths = (f"{self.folder}/{name}{ending}" for ending in _ENDINGS)
-        return next((path for path in paths if exists(self.spark, path)), None)
+        return next((path for path in self._places(name) if exists(self.spark, path)), None)
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
+        """Where a table, or the image tree, lies."""
         path = self._find(name)
         if path is None:
-            raise FileNotFoundError(f"{self.folder} has no table {name} ({', '.join(_ENDINGS)}).")
+            tried = " or ".join(self._places(name)) or "no path was given"
+            raise FileNotFoundError(f"The source {name} is missing: {tried}.")
         return path
 
+    @property
+    def image_root(self) -> str:
+        return self.path(IMAGE_TREE)
+
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """Some or all columns of a table, with their declared types."""
-        path = self.path(name)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).select(*columns or "*")
-        return scan_csv(self.spark, path, INPUT_SCHEMAS[name], columns)
+        """Some or all columns of a table as declared, except that a landed log keeps its times."""
+        path, schema = self.path(name), INPUT_SCHEMAS[name]
+        if not path.endswith(".parquet"):
+            return scan_csv(self.spark, path, schema, columns)
+        if name in LOG_ITEMS and ("charttime", "timestamp_ntz") in self._untyped(path).dtypes:
+            schema = schema.replace("charttime string", "charttime timestamp_ntz")
+        return self.spark.read.schema(schema).parquet(path).select(*columns or "*")
 
     def __getitem__(self, name: str) -> DataFrame:
         """The columns of a table that the jobs rely on."""
@@ -60,11 +91,24 @@ class Delivery:
 
     def _check(self, name: str) -> None:
         path = self.path(name)
-        columns = REQUIRED_COLUMNS.get(name, ())
+        required = REQUIRED_COLUMNS.get(name, ())
+        if not path.endswith(".parquet"):
+            required = [column for column in required if column != "seq"]
+        require_columns(self._untyped(path), required, f"The source {name} at {path}")
+
+    def _untyped(self, path: str) -> DataFrame:
+        is_parquet = path.endswith(".parquet")
+        return self.spark.read.parquet(path) if is_parquet else open_csv(self.spark, path, [])
+
+    def read_in_order(self, name: str) -> DataFrame:
+        """All declared columns that a table has and, if it is CSV, each record's ``seq``."""
+        path, declared = self.path(name), StructType.fromDDL(INPUT_SCHEMAS[name])
+        delivered = self._untyped(path).columns
+        columns = [column for column in declared.names if column in delivered]
         if path.endswith(".parquet"):
-            require_columns(self.spark.read.parquet(path), columns, path)
-        else:
-            open_csv(self.spark, path, columns)
+            return self.read(name, columns)
+        schema = INPUT_SCHEMAS[name] + ("" if "seq" in declared.names else ", seq bigint")
+        return scan_csv(self.spark, path, schema, list(dict.fromkeys([*columns, "seq"])))
 
     @cached_property
     def _has_image_table(self) -> bool:
@@ -103,18 +147,23 @@ class Delivery:
             return decode_files(self._xray_contents())
         return scan_images(self.spark, self.image_root)
 
+    def _wanted_contents(self, records: DataFrame) -> DataFrame:
+        return prefilter(self._xray_contents(), records, "image_path")
+
     def with_bytes(self, records: DataFrame) -> DataFrame:
         """Add ``file_bytes`` to records with an ``image_path``; those without a file go."""
-        if self._has_image_table:
-            return self._xray_contents().join(materialize(records), "image_path")
-        return load_files(records, "image_path", self.image_root)
+        if not self._has_image_table:
+            return load_files(records, "image_path", self.image_root)
+        records = materialize(records)
+        return self._wanted_contents(records).join(records, "image_path")
 
     def with_bitmaps(self, records: DataFrame) -> DataFrame:
-        """Add a ``bitmap`` no larger than the networks need; records without a file go.
+        """Add ``bitmap`` to records with an ``image_path``; those without a file go.
 
-        From a tree only the named files are read. Rows of a table are shrunk before they are
-        joined, so that full-size images never cross the network.
+        From a tree only the named files are read. The rows of a table are filtered, decoded and
+        shrunk where they are read, so only small bitmaps can ever cross the network.
         """
-        if self._has_image_table:
-            return shrink_images(self.xray_bitmaps()).join(materialize(records), "image_path")
-        return shrink_images(decode_files(self.with_bytes(records)))
+        if not self._has_image_table:
+            return decode_files(self.with_bytes(records))
+        records = materialize(records)
+        return decode_files(self._wanted_contents(records)).join(records, "image_path")

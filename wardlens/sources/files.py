@@ -89,7 +89,9 @@ def load_files(df: DataFrame, path_column: str, root: str) -> DataFrame:
                     yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    loaded = spread(df, path_column).mapInArrow(load, extended_schema(df, "file_bytes binary"))
+    # In path order, a table written from these rows can later skip row groups by path.
+    in_order = spread(df, path_column).sortWithinPartitions(path_column)
+    loaded = in_order.mapInArrow(load, extended_schema(df, "file_bytes binary"))
     return loaded.where(F.col("file_bytes").isNotNull())
 
 

@@ -2,7 +2,8 @@
 
 Spark's ``image`` source decodes with the JDK's ImageIO, but it only accepts a list of files, not a
 binary column, and pays several milliseconds of set-up per file. The same codec is therefore
-called here through a one-method Java UDF, which works on bytes from a table, a stream or a tree.
+called through the Java UDF in ``WardlensDecodeImage.java``, which works on bytes from a table, a
+stream or a tree, and shrinks an image while decoding it, so that no full-size bitmap becomes a row.
 It is compiled on first use by the compiler that ships with Spark, so there is nothing to install.
 """
 
@@ -10,77 +11,49 @@ import io
 import threading
 import weakref
 import zipfile
+from collections.abc import Mapping
+from importlib import resources
 
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.paths import XRAY_SUFFIX
-from wardlens.session import is_local, shared_folder
+from wardlens.session import shared_folder
 from wardlens.sources.files import load_files, scan_file_manifest
 from wardlens.sources.filesystem import exists, write_new_file
 
-# ``levels`` runs row by row, with one byte per pixel for grey and three (red first) for colour.
-BITMAP = "height int, width int, planes int, levels binary"
+# A bitmap is at most 224 pixels a side. ``levels`` runs row by row in 256ths of a level, as 16-bit
+# little-endian numbers: one per pixel for grey, three (red first) for colour. The other fields
+# describe the image before it was shrunk.
+BITMAP = """
+    height int, width int, planes int, levels binary,
+    full_height int, full_width int, mean_red double, mean_green double, mean_blue double"""
 
 _FUNCTION = "wardlens_decode_image"
 _CLASS = "WardlensDecodeImage"
-_SOURCE = """
-import java.awt.image.BufferedImage;
-import java.awt.image.Raster;
-import java.io.ByteArrayInputStream;
-import javax.imageio.ImageIO;
-import javax.imageio.stream.MemoryCacheImageInputStream;
-import org.apache.spark.sql.RowFactory;
-import org.apache.spark.sql.api.java.UDF1;
-
-public class WardlensDecodeImage implements UDF1 {
-    public Object call(Object content) {
-        BufferedImage image;
-        try {
-            ByteArrayInputStream bytes = new ByteArrayInputStream((byte[]) content);
-            image = ImageIO.read(new MemoryCacheImageInputStream(bytes));
-        } catch (Exception damaged) {
-            return null;
-        }
-        if (image == null) {
-            return null;
-        }
-        int width = image.getWidth(), height = image.getHeight(), type = image.getType();
-        if (type != BufferedImage.TYPE_BYTE_GRAY && type != BufferedImage.TYPE_3BYTE_BGR) {
-            int[] colours = image.getRGB(0, 0, width, height, null, 0, width);
-            image = new BufferedImage(width, height, BufferedImage.TYPE_3BYTE_BGR);
-            image.setRGB(0, 0, width, height, colours, 0, width);
-        }
-        Raster raster = image.getRaster();
-        Object levels = raster.getDataElements(0, 0, width, height, null);
-        return RowFactory.create(new Object[] {height, width, raster.getNumBands(), levels});
-    }
-}
-"""
 _registering = threading.Lock()
 _sessions_with_decoder = weakref.WeakSet()
 
 
-def _ship_class(spark: SparkSession, bytecode: bytes) -> None:
-    """Add the class to the whole application, in a jar that lasts as long as the application.
+def _ship_classes(spark: SparkSession, bytecodes: Mapping[str, bytes]) -> None:
+    """Add the classes to the whole application, in a jar that lasts as long as the application.
 
     A session's own artifacts would not do: Spark deletes them along with any clone of the session.
     """
-    folder = f"file:{SparkFiles.getRootDirectory()}" if is_local(spark) else shared_folder(spark)
-    path = f"{folder}/{_CLASS}.jar"
+    path = f"{shared_folder(spark)}/{_CLASS}.jar"
     if not exists(spark, path):
         jar = io.BytesIO()
         with zipfile.ZipFile(jar, "w") as archive:
-            archive.writestr(f"{_CLASS}.class", bytecode)
+            for name, bytecode in bytecodes.items():
+                archive.writestr(f"{name}.class", bytecode)
         write_new_file(spark, path, jar.getvalue())
         spark._jsc.addJar(path)
 
 
 def _register_decoder(spark: SparkSession) -> None:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(_SOURCE)
-    _ship_class(spark, compiler.getBytecodes()[_CLASS])
+    compiler.cook(resources.files(__package__).joinpath(f"{_CLASS}.java").read_text())
+    _ship_classes(spark, compiler.getBytecodes())
     decoder = compiler.getClassLoader().loadClass(_CLASS).newInstance()
     result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(BITMAP)
     spark._jsparkSession.udf().register(_FUNCTION, decoder, result_type)
@@ -89,7 +62,8 @@ def _register_decoder(spark: SparkSession) -> None:
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``bitmap``, which is null where the bytes hold no image.
 
-    A file that is cut off after its header is decoded as far as it goes.
+    A file that is cut off after its header is decoded as far as it goes, however large it claims to
+    be. Colour profiles are not applied.
     """
     spark = files.sparkSession
     with _registering:

@@ -41,6 +41,7 @@ INPUT_SCHEMAS = {
         subject_id bigint not null, model_name string not null, epoch_no int, dicom_id string,
         {typed(LABELS, "double")}""",
     "saved_models": "tensor_name string not null, dims array<int>, weights array<double>",
+    "series_scales": "series_name string not null, mean_value double, std_value double",
 }
 
 REGISTERS = (
