@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, rows, run_sql
-from tests.made_up import at, awkward_tables, write_csv
+from tests.made_up import as_table, at, awkward_tables, jpeg_file, write_csv
 from wardlens.operators.series import cell_rows
 from wardlens.plans import cohort_sql, evaluation_sql, events_sql, fusion_sql, series_sql
 from wardlens.plans.images import score_images
-from wardlens.sources.keyed_table import KeyedTable
+from wardlens.sources.keyed_table import KeyedTable, SnapshotTable
 from wardlens.streaming import events, images, scores
 from wardlens.streaming.feed import Feed
 
@@ -61,6 +61,16 @@ def test_stream_equals_batch_after_a_crash(spark, awkward, tmp_path, monkeypatch
     result = job(spark, awkward, feed, output)
     expected = run_sql(awkward, sql) if sql else score_images(spark, awkward)
     assert_same(result, expected.select(result.columns))
+    if job is scores.stream_predictions:
+        assert "RocksDBStateStoreProvider" in (output / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_file_that_claims_a_huge_size_does_not_stop_the_stream(spark, awkward, tmp_path):
+    # The header is false on purpose for this test.
+    claim = jpeg_file(np.full((2, 2, 3), 90), (26_000, 26_000))
+    arrive(tmp_path, "image_files", as_table("image_files", [("a.jpg", 0, claim)]))
+    result = images.stream_image_scores(spark, awkward, Feed(str(tmp_path)))
+    assert rows(result.select("subject_id", "n_images", "n_unreadable")) == [(1, 1, 0)]
 
 
 def test_csv_files_can_arrive_too(spark, awkward, tmp_path):
@@ -85,7 +95,7 @@ def test_a_running_feed_publishes_after_each_batch(spark, awkward, tmp_path):
             (tmp_path / "lab_events" / "late.parquet").hardlink_to(tmp_path / "late.parquet")
             while not (tmp_path / "out" / "checkpoint" / "commits" / "1").exists():
                 query.processAllAvailable()
-            published = cell_rows(spark.read.parquet(f"{tmp_path}/out/labs"))
+            published = cell_rows(SnapshotTable(spark, f"{tmp_path}/out/labs").read())
             assert_same(published, run_sql(awkward, series_sql.LABS))
         finally:
             query.stop()
@@ -123,4 +133,4 @@ def test_merging_deliveries_names_each_action_and_can_be_repeated(spark, deliver
     assert merge(second, 1) == expected
     assert merge(second, 1) == expected
     assert [row[:2] for row in merge(first, 2)] == [row[:2] for row in expected]
-    assert spark.read.parquet(f"{tmp_path}/cells/0000000002").isEmpty()
+    assert not list(tmp_path.glob("cells/0000000002/**/*.parquet"))

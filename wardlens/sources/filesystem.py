@@ -4,6 +4,9 @@ The application reaches storage through Hadoop, with the same credentials as Spa
 Python tasks have no JVM at hand, so they use Arrow's file systems.
 """
 
+from collections.abc import Sequence
+from copy import copy
+from typing import Self
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -28,17 +31,24 @@ class OwnPath:
     """A path that this run found unused and then fills. The library deletes nothing else."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._storage, self._located = _locate(spark, path)
-        if self._storage.exists(self._located):
+        if exists(spark, path):
             raise FileExistsError(f"{path} is already in use.")
+        self.spark, self.path = spark, path
+
+    def inside(self, name: str) -> Self:
+        """One of the files or folders that this run has put into the path."""
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     def remove(self) -> None:
-        self._storage.delete(self._located, True)
+        storage, located = _locate(self.spark, self.path)
+        storage.delete(located, True)
 
     def remove_at_exit(self) -> None:
         """Have what is there now deleted when the application's process ends."""
-        self._storage.deleteOnExit(self._located)
+        storage, located = _locate(self.spark, self.path)
+        storage.deleteOnExit(located)
 
 
 def full_url(spark: SparkSession, path: str) -> str:
@@ -47,11 +57,20 @@ def full_url(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(located).toString()
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The path that sorts last among those in a folder that match a glob pattern, if any does."""
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     storage, located = _locate(spark, f"{folder}/{pattern}")
-    matches = storage.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return storage.globStatus(located) or []
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, in order."""
+    return [found.getPath().toString() for found in _glob(spark, folder, pattern)]
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of :func:`matches`, if there is any, without fetching the others."""
+    found = _glob(spark, folder, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -59,10 +78,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     storage, located = _locate(spark, path)
     if not storage.exists(located):
         return
-    everything, written = (
-        len(storage.globStatus(_locate(spark, f"{path}/{names}")[1]))
-        for names in ("*", "{part-*,part=*,_*,.*}")
-    )
+    everything, written = (len(_glob(spark, path, each)) for each in ("*", "{part-*,part=*,_*,.*}"))
     if everything > written or storage.getFileStatus(located).isFile():
         raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced.")
 

@@ -1,25 +1,52 @@
-"""A Parquet table that takes upserts and deletes, for jobs that keep a result current."""
+"""Parquet tables that jobs keep current: one takes upserts and deletes, one whole snapshots.
 
-from collections.abc import Sequence
+In both, a new version goes into a new folder and becomes visible only when it is complete, so a
+reader always finds the last whole one. Superseded files expire one version later, if this run wrote
+them. What earlier runs wrote is never deleted.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import posixpath
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.groups import dedup_by_key
 from wardlens.session import small_table
-from wardlens.sources.filesystem import last_match
-from wardlens.sources.parquet import SUCCESS_MARKER, is_complete, write_table
+from wardlens.sources.filesystem import (
+    OwnPath,
+    check_replaceable,
+    exists,
+    last_match,
+    matches,
+    read_bytes,
+    write_new_file,
+)
+from wardlens.sources.parquet import SUCCESS_MARKER, write_table
+
+_CONTENTS = "_contents.json"
+
+# Per bucket, the versions whose folders hold its current rows.
+Contents = list[list[int]]
+
+
+def _latest_version(spark: SparkSession, folder: str, marker: str) -> int:
+    found = last_match(spark, folder, f"*/{marker}")
+    return int(found.split("/")[-2]) if found else -1
 
 
 class KeyedTable:
-    """Numbered folders of changed rows; a reader takes each key's newest row.
+    """Numbered folders of changed rows, partitioned by a hash bucket of the first key.
 
-    A version costs as much as its changes, not as much as the table. Writing a version again
-    replaces it, so a replayed batch does no harm. Every ``snapshot_every``-th version holds the
-    whole table, which bounds what a reader must merge; older folders are no longer read.
+    A reader takes each key's newest row, and opens only the buckets that it asks for. A bucket
+    that has been changed ``merge_after`` times is merged into one piece by the next version, so
+    buckets that nothing touches are never read or written again. Writing the latest version again
+    replaces it, and writing an older one changes nothing, so a replayed batch does no harm.
 
     With ``precedence``, a key's row with the highest value in that column wins whenever it was
-    written, so a writer need not look at the stored rows first.
+    written, so a writer need not look at the stored rows first. ``buckets`` only applies to a new
+    table.
     """
 
     def __init__(
@@ -29,55 +56,115 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: str = "_version",
-        snapshot_every: int = 16,
+        buckets: int = 16,
+        merge_after: int = 16,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self.precedence = precedence
-        self.snapshot_every = snapshot_every
+        self.buckets = buckets
+        self.merge_after = merge_after
+        self._own_pieces: dict[tuple[int, int], OwnPath] = {}
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/{version:010d}"
+    def _path(self, version: int, bucket: int | None = None) -> str:
+        return f"{self.folder}/{version:010d}" + ("" if bucket is None else f"/part={bucket}")
+
+    def _contents(self, version: int) -> Contents:
+        if version < 0:
+            return [[] for _ in range(self.buckets)]
+        if not exists(self.spark, f"{self._path(version)}/{_CONTENTS}"):
+            raise ValueError(f"{self.folder} lacks version {version}.")
+        return json.loads(read_bytes(self.spark, f"{self._path(version)}/{_CONTENTS}"))
+
+    def _bucket(self, contents: Contents) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), len(contents))
 
     def latest_version(self) -> int:
         """The newest version that was written completely, or -1."""
-        marker = last_match(self.spark, self.folder, f"*/{SUCCESS_MARKER}")
-        return int(marker.split("/")[-2]) if marker else -1
+        return _latest_version(self.spark, self.folder, _CONTENTS)
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest.
+        """The rows as of the latest version or, if given, of the one before it.
 
-        ``among`` holds wanted values of some key columns; only their rows are then merged.
+        ``among`` holds wanted values of the first key and maybe others; only their rows are read.
         """
-        version = self.latest_version() if version is None else version
-        if version < 0:
-            return small_table(self.spark, [], self.schema)
-        rows = self._stored_rows(version)
-        if among is not None:
+        contents = self._contents(self.latest_version() if version is None else version)
+        if among is None or not any(contents):
+            rows = self._stored_rows(contents, range(len(contents)))
+        else:
+            wanted = among.select(self._bucket(contents)).distinct().collect()
+            rows = self._stored_rows(contents, [bucket for (bucket,) in wanted])
             rows = rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns)
-        if version % self.snapshot_every:
-            rows = self._newest(rows)
-        return rows.drop("_version", "_deleted")
+        return self._newest(rows).drop("_version", "_deleted")
 
     def write(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Record new or changed rows, and keys to remove, as the version after ``version - 1``."""
-        if version > 0 and not is_complete(self.spark, self._path(version - 1)):
-            raise ValueError(f"{self.folder} lacks version {version - 1}.")
+        if version < self.latest_version():
+            return
+        before, path = self._contents(version - 1), self._path(version)
         rows = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None and version > 0:
+        if deletes is not None:
             gone = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        if version > 0 and version % self.snapshot_every == 0:
-            rows = self._newest(rows.unionByName(self._stored_rows(version - 1)))
-        write_table(rows, self._path(version))
+        due = [bucket for bucket, pieces in enumerate(before) if len(pieces) >= self.merge_after]
+        if due:
+            rows = self._newest(rows.unionByName(self._stored_rows(before, due)))
+
+        check_replaceable(self.spark, path)
+        own = None if exists(self.spark, path) else OwnPath(self.spark, path)
+        writer = rows.withColumn("part", self._bucket(before)).hint("rebalance", "part").write
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")
 
-    def _stored_rows(self, version: int) -> DataFrame:
-        snapshot = version - version % self.snapshot_every
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
-        return reader.parquet(*map(self._path, range(snapshot, version + 1)))
+        after = [[] if bucket in due else list(pieces) for bucket, pieces in enumerate(before)]
+        for name in map(posixpath.basename, matches(self.spark, path, "part=*")):
+            bucket = int(name.removeprefix("part="))
+            after[bucket].append(version)
+            if own:
+                self._own_pieces[version, bucket] = own.inside(name)
+        write_new_file(self.spark, f"{path}/{_CONTENTS}", json.dumps(after).encode())
+        self._expire(before, after)
+
+    def _expire(self, *in_use: Contents) -> None:
+        for version, bucket in list(self._own_pieces):
+            if not any(version in contents[bucket] for contents in in_use):
+                self._own_pieces.pop((version, bucket)).remove()
+
+    def _stored_rows(self, contents: Contents, buckets: Iterable[int]) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean, _version bigint"
+        paths = [self._path(version, bucket) for bucket in buckets for version in contents[bucket]]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return dedup_by_key(rows, self.keys, [F.desc(self.precedence)]).where(~F.col("_deleted"))
+
+
+class SnapshotTable:
+    """A table that is published as a whole, each time into the next numbered folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._own_snapshots: list[OwnPath] = []
+
+    def read(self) -> DataFrame:
+        """The latest complete snapshot."""
+        version = _latest_version(self.spark, self.folder, SUCCESS_MARKER)
+        if version < 0:
+            raise FileNotFoundError(f"Nothing has been published in {self.folder}.")
+        return self.spark.read.parquet(f"{self.folder}/{version:010d}")
+
+    def publish(self, df: DataFrame) -> DataFrame:
+        """Make a table the latest snapshot, and return a scan of it."""
+        begun = last_match(self.spark, self.folder, "[0-9]" * 10)
+        version = int(posixpath.basename(begun)) + 1 if begun else 0
+        snapshot = OwnPath(self.spark, f"{self.folder}/{version:010d}")
+        published = write_table(df, snapshot.path)
+        self._own_snapshots.append(snapshot)
+        while len(self._own_snapshots) > 2:
+            self._own_snapshots.pop(0).remove()
+        return published

@@ -23,7 +23,7 @@ from wardlens.operators.series import cell_rows, channel_summary
 from wardlens.plans.inputs import intensive_care_xrays
 from wardlens.session import checkpoint, materialize
 from wardlens.sources.delivery import Delivery
-from wardlens.sources.keyed_table import KeyedTable
+from wardlens.sources.keyed_table import KeyedTable, SnapshotTable
 from wardlens.sources.outputs import Outputs
 from wardlens.streaming.feed import Feed
 
@@ -71,14 +71,16 @@ def stream_lab_series(
     """Keep the candidates' raw lab cells, and publish the whole normalised series as ``labs``.
 
     One new reading shifts the mean of all, so the series is published anew as a whole: after every
-    batch of a running feed, and once at the end when only catching up.
+    batch of a running feed, and once at the end when only catching up. Readers open it as a
+    :class:`SnapshotTable`, which has the previous snapshot until the new one is whole.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "lab-stream")
     cells, members = cell_table(outputs), materialize(distinct_keys(intensive_care_xrays(source)))
+    snapshots = SnapshotTable(spark, outputs.path("labs"))
 
     def publish() -> DataFrame:
         grid, _ = normalise_cells(cells.read(), members, [len(LAB_ITEMS)])
-        return outputs.table("labs", grid)
+        return snapshots.publish(grid)
 
     def store(number: int, arrived: DataFrame) -> None:
         cells.write(number, arrived)

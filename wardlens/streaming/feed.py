@@ -6,10 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.session import ScratchScope, settings
 from wardlens.sources.delimited import READ_OPTIONS, convert_field
 from wardlens.sources.outputs import Outputs
 from wardlens.sources.schemas import INPUT_SCHEMAS, typed
 
+# State grows with the patients, so it is kept on the executors' disks instead of their heaps.
+STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -43,13 +52,19 @@ class Feed:
     ) -> None:
         """Pass each batch's number and rows to ``store``. After a stop the last may repeat."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", outputs.path("checkpoint"))
-            .foreachBatch(lambda batch, number: store(number, batch))
-            .trigger(**trigger)
-            .start()
-        )
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            with ScratchScope():
+                store(number, batch)
+
+        with settings(stream.sparkSession, STATE_OFF_HEAP):
+            query = (
+                stream.writeStream.outputMode("update")
+                .option("checkpointLocation", outputs.path("checkpoint"))
+                .foreachBatch(store_batch)
+                .trigger(**trigger)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:
