@@ -9,6 +9,7 @@ LABELS = ("pneumonia", "pleural_effusion", "edema", "consolidation")
 VITAL_ITEMS = {"hr": 211, "rr": 615, "temp": 678, "sbp": 220050, "dbp": 220051}
 LAB_ITEMS = {"wbc": 51300, "neutrophils": 51256, "crp": 50889}
 LOG_ITEMS = {"chart_events": VITAL_ITEMS, "lab_events": LAB_ITEMS}
+SERIES_LOGS = {"vitals": "chart_events", "labs": "lab_events"}
 CHANNELS = (*VITAL_ITEMS, *LAB_ITEMS)
 HOURS = 24
 

@@ -18,6 +18,7 @@ from wardlens.operators.series import (
     ChannelScale,
     densify,
     fit_scales,
+    series_only,
     series_summary,
     summary_features,
     zscore_global,
@@ -47,11 +48,20 @@ def normalise_cells(
 
 
 def build_series(
-    logs: Logs, stays: DataFrame, cohort: DataFrame, items: LogItems = LOG_ITEMS
+    logs: Logs,
+    stays: DataFrame,
+    cohort: DataFrame,
+    items: LogItems = LOG_ITEMS,
+    scales: list[ChannelScale] | None = None,
 ) -> tuple[DataFrame, list[ChannelScale]]:
-    """Each cohort member's first day in intensive care, normalised per log; and the statistics."""
+    """Each cohort member's first day in intensive care, normalised per log; and the statistics.
+
+    They are fitted to the cohort unless ``scales`` are given.
+    """
     members = materialize(distinct_keys(cohort))
     cells = last_per_cell(first_day_events(logs, stay_anchors(stays, members), items))
+    if scales is not None:
+        return zscore_global(densify(cells, members, len(scales)), scales), scales
     return normalise_cells(cells, members, [len(items[log]) for log in logs])
 
 
@@ -64,7 +74,7 @@ def feature_table(
     """
     labelled = align_to_spine(patients.select("subject_id", *LABELS), cohort, "patient row")
     with_image = lookup_or_default(labelled, first_curated_path(images), "image_path", "")
-    summarised = summary_features(series.select("subject_id", "series"))
+    summarised = summary_features(series_only(series))
     table = align_to_spine(summarised, with_image, "series")
     return array_to_columns(table, "features", FEATURE_COLUMNS)
 

@@ -94,25 +94,35 @@ def scale_of(scales: Sequence[ChannelScale], channel: Column) -> tuple[Column, C
 
 
 def zscore_global(grid: DataFrame, scales: Sequence[ChannelScale]) -> DataFrame:
-    """Add ``series``: the zero-filled readings, normalised with the given statistics."""
+    """Add ``series``: the zero-filled readings, normalised with the given statistics.
+
+    ``padding`` holds what a gap becomes in each channel, so that it can be told from a reading.
+    """
 
     def normalise(value: Column, channel: Column) -> Column:
         mean, std = scale_of(scales, channel)
         return (or_zero(value) - mean) / (std + _EPSILON)
 
     series = F.transform("readings", lambda hour: F.transform(hour, normalise))
-    return grid.withColumn("series", series)
+    gaps = F.array_repeat(F.lit(None).cast("double"), len(scales))
+    return grid.withColumns({"series": series, "padding": F.transform(gaps, normalise)})
+
+
+def series_only(grid: DataFrame) -> DataFrame:
+    """``subject_id``, ``series`` and, if the series is normalised, its ``padding``."""
+    return grid.select("subject_id", "series", *{"padding"}.intersection(grid.columns))
 
 
 def concat_channels(first: DataFrame, second: DataFrame) -> DataFrame:
     """Join two tables of ``series`` by patient, the second's channels following the first's."""
-    left = first.select("subject_id", F.col("series").alias("left"))
-    right = second.select("subject_id", F.col("series").alias("right"))
-    hours = F.zip_with("left", "right", lambda one, other: F.concat(one, other))
-    joined = hours.cast("array<array<double>>")
+    left, right = series_only(first).alias("left"), series_only(second).alias("right")
+    hours = F.zip_with("left.series", "right.series", lambda one, other: F.concat(one, other))
+    columns = [hours.cast("array<array<double>>").alias("series")]
+    if "padding" in left.columns and "padding" in right.columns:
+        padding = F.concat("left.padding", "right.padding").cast("array<double>")
+        columns.append(padding.alias("padding"))
     # Padded series compress so well that their size on disk is no guide to a safe broadcast.
-    both = left.join(right.hint("merge"), "subject_id")
-    return both.select("subject_id", joined.alias("series"))
+    return left.join(right.hint("merge"), "subject_id").select("subject_id", *columns)
 
 
 def cell_rows(grid: DataFrame) -> DataFrame:

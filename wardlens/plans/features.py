@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.clinical import LABELS, SEED
+from wardlens.clinical import LABELS, SEED, SERIES_LOGS
 from wardlens.operators.columns import array_to_columns
 from wardlens.operators.features import FEATURE_COLUMNS, display_cards, feature_table
 from wardlens.operators.groups import distinct_keys
@@ -15,7 +15,8 @@ from wardlens.plans.sampling import draw_patients
 from wardlens.plans.series import cohort_series
 from wardlens.session import materialize, run_together
 from wardlens.sources.delivery import Delivery
-from wardlens.sources.files import export_files
+from wardlens.sources.files import export_files, scan_file_manifest
+from wardlens.sources.filesystem import exists
 from wardlens.sources.outputs import Outputs
 from wardlens.sources.parquet import scan_tensor, sink_tensor
 
@@ -42,11 +43,14 @@ def build_feature_table(
     if series_dir is None:
         series, _ = cohort_series(source, cohort=members)
     else:
-        vitals, labs = (scan_tensor(spark, f"{series_dir}/{name}") for name in ("vitals", "labs"))
+        vitals, labs = (
+            scan_tensor(spark, f"{series_dir}/{name}", columns=["series", "padding"])
+            for name in SERIES_LOGS
+        )
         series = concat_channels(vitals, labs)
     curated = xrays if images is None else images
     table = feature_table(members, entity_labels(xrays), series, curated)
-    return Outputs(spark, output_dir, "features").table("features", table).drop("series")
+    return Outputs(spark, output_dir, "features").table("features", table).drop("series", "padding")
 
 
 def patient_cards(
@@ -77,6 +81,7 @@ def build_extract(
 
     The bundle holds ``extract.csv``, ``series`` and ``images/<patient_id>.jpg``. A drawn patient
     whose file is missing is left out of all three, which leaves a gap in ``patient_id``.
+    An output folder is refused if it holds X-rays that the new bundle would not replace.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "extract")
 
@@ -95,11 +100,22 @@ def build_extract(
     return write_extract(materialize(drawn), source, outputs)
 
 
+def _refuse_other_images(outputs: Outputs, files: DataFrame) -> None:
+    """Keep an earlier bundle's patients from being handed on along with the new ones."""
+    folder = outputs.path("images")
+    if exists(outputs.spark, folder):
+        present = scan_file_manifest(outputs.spark, folder)
+        present = present.select(F.concat(F.lit("images/"), "path").alias("image_path"))
+        if not present.join(files, "image_path", "left_anti").isEmpty():
+            raise FileExistsError(f"{folder} holds other X-rays. Choose a new output folder.")
+
+
 def write_extract(drawn: DataFrame, source: Delivery, outputs: Outputs) -> DataFrame:
     """Write the bundle for feature rows that have a ``patient_id`` and an ``original_idx``."""
     files = source.with_bytes(drawn.select("patient_id", "image_path"))
-    target = F.format_string("images/%d.jpg", "patient_id")
-    copies = export_files(files.withColumn("image_path", target), "image_path", outputs.folder)
+    files = files.withColumn("image_path", F.format_string("images/%d.jpg", "patient_id"))
+    _refuse_other_images(outputs, files)
+    copies = export_files(files, "image_path", outputs.folder)
 
     bundled = drawn.withColumnRenamed("image_path", "source_path").join(copies, "patient_id")
     leading = ["patient_id", "original_idx", "subject_id", "source_path", "image_path", "n_bytes"]

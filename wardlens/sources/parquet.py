@@ -27,14 +27,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def sink_tensor(
     df: DataFrame, path: str, keys: Sequence[str] = ("subject_id",), column: str = "series"
 ) -> None:
-    """Store one single-precision array of hours by channels per key."""
-    write_table(df.select(*keys, F.col(column).cast("array<array<float>>")), path)
+    """Store one single-precision array of hours by channels per key, with any ``padding``."""
+    padding = [F.col("padding").cast("array<float>")] if "padding" in df.columns else []
+    write_table(df.select(*keys, F.col(column).cast("array<array<float>>"), *padding), path)
 
 
 def scan_tensor(
-    spark: SparkSession, path: str, keys: Sequence[str] = ("subject_id",), column: str = "series"
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str] = ("subject_id",),
+    columns: Sequence[str] = ("series",),
 ) -> DataFrame:
     """Load the keyed arrays that :func:`sink_tensor` stored."""
     stored = spark.read.parquet(path)
-    require_columns(stored, [*keys, column], path)
-    return stored.select(*keys, column)
+    require_columns(stored, [*keys, *columns], path)
+    return stored.select(*keys, *columns)
