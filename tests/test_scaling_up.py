@@ -11,9 +11,13 @@ from tests.compare import assert_same
 from tests.made_up import NOON
 from wardlens.operators.cohort import curate_images, join_admissions
 from wardlens.operators.events import ADMISSION, first_day_events, last_per_cell, stay_anchors
+from wardlens.operators.joins import prefilter
+from wardlens.operators.labels import join_labels
 from wardlens.operators.ordering import assign_index
 from wardlens.plans import cohort, evaluation, events, sampling, series
+from wardlens.plans.inputs import flagged_admissions, known_xrays
 from wardlens.session import materialize, settings, shared_folder
+from wardlens.sources.delivery import Delivery
 
 # Nothing fits a broadcast, and partitions count as large at a few kilobytes.
 AS_IF_HUGE = {
@@ -57,13 +61,64 @@ def test_many_images_times_many_admissions_are_shared_among_tasks(spark):
     images = with_hot_subject(spark, 150).withColumnRenamed("id", "image")
     admissions = with_hot_subject(spark, 6000).withColumnRenamed("id", "hadm_id")
     admissions = admissions.where("subject_id < 100")
+    patients = spark.range(500).toDF("subject_id")
     with settings(spark, AS_IF_HUGE):
-        joined = join_admissions(images, admissions)
+        joined = join_admissions(images, admissions, patients)
         tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
     assert tasks.value_counts().max() < len(tasks) / 4
     plain = images.join(admissions, "subject_id", "left")
     assert_same(joined, plain)
-    assert_same(join_admissions(images, admissions, block_size=1), plain)
+    assert_same(join_admissions(images, admissions, patients, block_size=1), plain)
+
+
+def test_the_image_table_shuffles_its_images_four_times(spark, small):
+    source = Delivery(spark, small)
+    admissions = materialize(flagged_admissions(source))
+    with settings(spark, AS_IF_HUGE):
+        xrays = join_labels(known_xrays(source), source["study_labels"])
+        plan = cohort.image_table(source, xrays, admissions)._jdf.queryExecution().executedPlan()
+    waiting, shuffled = [plan.initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled.append("image_path" in node.schema().fieldNames())
+    assert sum(shuffled) == 4 and len(shuffled) <= 14
+
+
+def test_a_patient_with_a_third_of_all_images_keeps_their_whole_list(spark, deliver, tmp_path):
+    subjects = [0 if n % 3 == 0 else n % 200 for n in range(6_000)]
+    folder = deliver(
+        image_files=[(f"{n}.jpg", n, b"") for n in range(6_000)],
+        image_metadata=[(str(n), subject, n, None) for n, subject in enumerate(subjects)],
+        stays=[(n, n, n, NOON, None, n) for n in range(200)],
+        admissions=[(n, 0, NOON, 0, n) for n in range(70)],
+        study_labels=[(0, 0, 1.0, None, None, None)],
+    )
+    with settings(spark, AS_IF_HUGE):
+        hot = cohort.build_cohort(spark, folder, tmp_path).where("subject_id = 0").first()
+    own = [f"{n}.jpg" for n, subject in enumerate(subjects) if subject == 0]
+    assert hot.image_paths == [path for path in own for _ in range(70)]
+    assert spark.read.csv(f"{tmp_path}/images.csv", header=True).count() == 6_000 + 69 * len(own)
+
+
+def test_a_few_wanted_images_are_named_in_the_scan(spark, small, executed_plan):
+    source = Delivery(spark, small)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(source.with_bytes(source.xray_paths().limit(20)))
+    assert re.search(r"file_bytes.*PushedFilters: .*In\(image_path", plan)
+
+
+def test_many_wanted_images_are_filtered_below_the_decoder(spark, medium, executed_plan):
+    source = Delivery(spark, medium)
+    wanted = materialize(source.xray_paths().limit(1_100))
+    with settings(spark, AS_IF_HUGE):
+        bitmaps = source.with_bitmaps(wanted)
+        plan = executed_plan(bitmaps)
+    from_decoder_to_scan = plan.partition("decode_image")[2].partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", from_decoder_to_scan)
+    assert_same(prefilter(source.xray_paths(), wanted, "image_path"), wanted)
+    assert_same(bitmaps.select("image_path"), wanted)
 
 
 def test_curation_limits_a_patients_rows_before_each_shuffle(spark, executed_plan):

@@ -50,21 +50,25 @@ def join_demographics(df: DataFrame, patients: DataFrame) -> DataFrame:
     return lookup_join(df, demographics(patients), ["subject_id"], "left")
 
 
-def join_admissions(images: DataFrame, admissions: DataFrame, block_size: int = 64) -> DataFrame:
+def join_admissions(
+    images: DataFrame, admissions: DataFrame, patients: DataFrame, block_size: int = 64
+) -> DataFrame:
     """Repeat each image once per admission of its patient, and once if there is none.
 
+    ``patients`` has one row per patient whose images are kept, and its columns are added to them.
+
     Spark sizes tasks by their input and cannot see this join's output grow. A patient with many
     admissions therefore has them salted into blocks, each of which meets the images on its own.
+    The number of blocks travels with the patient's row, so it costs the images no extra join.
     """
     n_admissions, n_blocks = F.col("n_admissions"), F.coalesce("_blocks", F.lit(1))
     crowded = _admission_counts(admissions).where(n_admissions > block_size)
     crowded = crowded.select("subject_id", F.ceil(n_admissions / block_size).alias("_blocks"))
 
-    def salted(df: DataFrame, block: Column) -> DataFrame:
-        return lookup_join(df, crowded, ["subject_id"], "left").withColumn("_block", block)
-
-    every_block = salted(images, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    one_block = salted(admissions.drop("seq"), F.pmod(F.xxhash64("hadm_id"), n_blocks))
+    every_block = lookup_join(images, patients.join(crowded, "subject_id", "left"), ["subject_id"])
+    every_block = every_block.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    one_block = lookup_join(admissions.drop("seq"), crowded, ["subject_id"], "left")
+    one_block = one_block.withColumn("_block", F.pmod(F.xxhash64("hadm_id"), n_blocks))
     joined = lookup_join(every_block, one_block.drop("_blocks"), ["subject_id", "_block"], "left")
     empty_block = F.col("_blocks").isNotNull() & F.col("hadm_id").isNull()
     return joined.where(~empty_block).drop("_block", "_blocks")
