@@ -3,10 +3,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, macro_auroc, pairwise_auroc, read_report, rows, run_sql
+from tests.made_up import awkward_tables
 from wardlens.clinical import FUSION_INPUTS, LABELS
-from wardlens.models.boosting import Boosting, fit_forests
+from wardlens.models.boosting import Boosting, fit_forests, to_forest
 from wardlens.models.forest import Explainer, Forest
 from wardlens.models.fusion import FusionModel
 from wardlens.plans import fusion, scoring, scoring_sql, serving
@@ -119,32 +122,6 @@ def test_patients_without_all_scores_are_reported(spark, awkward, tmp_path):
     assert report.values.tolist() == [[9, '["image_pleural_effusion","image_edema"]']]
 
 
-def boost_directly(inputs, y, settings):
-    """Training log-odds of sequential boosting that tries every cut at every node."""
-
-    def grow(members, depth):
-        def worth(part):
-            return slope[part].sum() ** 2 / (cover[part].sum() + 1)
-
-        lefts = [members & (column < cut) for column in inputs.T for cut in np.unique(column)]
-        options = [
-            (worth(left) + worth(members & ~left) - worth(members), left)
-            for left in lefts
-            if depth and min(cover[left].sum(), cover[members & ~left].sum()) >= 1
-        ]
-        gain, left = max(options, key=lambda option: option[0], default=(0, None))
-        if gain <= 1e-6:
-            return members * -settings.rate * slope[members].sum() / (cover[members].sum() + 1)
-        return grow(left, depth - 1) + grow(members & ~left, depth - 1)
-
-    log_odds = np.full(len(y), np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
-    for _ in range(settings.trees):
-        p = 1 / (1 + np.exp(-log_odds))
-        slope, cover = p - y, p * (1 - p)
-        log_odds += grow(np.ones(len(y), bool), settings.depth)
-    return log_odds
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up patients whose findings follow a sum, a product, nothing at all, or never occur."""
@@ -158,32 +135,32 @@ def planted(spark):
     return table, inputs, truth
 
 
-def test_sharded_boosting_equals_sequential_boosting(planted):
-    table, inputs, truth = planted
-    settings = Boosting(trees=6, depth=3, rate=0.3, row_share=1, input_share=1)
-    for y, forest in zip(truth.T, fit_forests(table, 5, settings).values()):
-        np.testing.assert_allclose(forest.log_odds(inputs), boost_directly(inputs, y, settings))
-        explained = Explainer(forest).contributions(inputs).sum(axis=1) + forest.base_value
-        np.testing.assert_allclose(explained, forest.log_odds(inputs))
+@pytest.mark.parametrize("n_rows", [12, 3000], ids=["incomplete trees", "full trees"])
+def test_a_converted_forest_gives_the_boosters_probabilities(spark, planted, n_rows):
+    table = planted[0].where(f"subject_id < {n_rows}")
+    features = array_to_vector(F.col("inputs"))
+    model = Boosting(trees=8).classifier("pneumonia", 1).fit(table.withColumn("features", features))
+    forest = to_forest(spark, model)
+    assert (forest.cover == 0).any() or n_rows == 3000
 
+    # Thresholds lie halfway between whole inputs, so many of these lie exactly on one.
+    inputs = np.random.default_rng(1).integers(-1, 12, (500, 5)) / 2
+    probes = small_table(spark, zip(inputs), "inputs array<double>")
+    probes = probes.withColumn("features", features)
+    expected = [row.probability[1] for row in model.transform(probes).collect()]
+    np.testing.assert_allclose(1 / (1 + np.exp(-forest.log_odds(inputs))), expected, atol=1e-12)
+    explained = Explainer(forest).contributions(inputs).sum(axis=1) + forest.base_value
+    np.testing.assert_allclose(explained, forest.log_odds(inputs), atol=1e-12)
 
-def test_growing_trees_in_steps_loses_nothing_on_held_out_rows(planted):
-    table, inputs, truth = planted
-    settings = Boosting(trees=65, depth=2, input_share=1)
-    forests = fit_forests(table.where("subject_id < 2000"), 5, settings)
-    forest, y = forests["pneumonia"], truth[:, 0]
-    assert len(forest.leaf) == 65
-
-    def loss(log_odds, y):
-        return np.logaddexp(0, (1 - 2 * y) * log_odds).mean()
 
-    sequential = boost_directly(inputs[:2000], y[:2000], settings)
-    stepped = forest.log_odds(inputs)
-    assert loss(stepped[:2000], y[:2000]) == pytest.approx(loss(sequential, y[:2000]), rel=0.03)
-    best_possible = pairwise_auroc(y[2000:], inputs[2000:, :2].sum(axis=1))
-    assert pairwise_auroc(y[2000:], stepped[2000:]) > best_possible - 0.01
-    first_covers = forest.cover[:10].sum(axis=1) / (2000 * y[:2000].var())
-    assert len(set(first_covers)) > 5 and np.allclose(first_covers, 0.8, atol=0.03)
+def test_forests_learn_repeat_and_cope_with_a_label_that_never_occurs(planted):
+    table, inputs, truth = planted
+    train, y = table.where("subject_id < 2000"), truth[2000:, 0]
+    forests = fit_forests(train, FEW_TREES)
+    best_possible = pairwise_auroc(y, inputs[2000:, :2].sum(axis=1))
+    assert pairwise_auroc(y, forests["pneumonia"].log_odds(inputs[2000:])) > best_possible - 0.02
+    np.testing.assert_allclose(forests["consolidation"].log_odds(inputs), np.log(0.5 / 2000.5))
+    np.testing.assert_equal(fit_forests(train.repartition(5), FEW_TREES), forests)
 
 
 def test_fusion_learns_and_its_bundle_serves(spark, medium, tmp_path):
@@ -247,11 +224,12 @@ def test_linear_heads_reach_the_minimum(spark, request, delivery, n_labels):
 def test_reports_gather_cards_predictions_and_explanations(spark, awkward):
     reports = {row.subject_id: row for row in serving.patient_reports(spark, awkward).collect()}
     assert set(reports) == {1, 2, 3, 4, 7}
+    assert (reports[2].image_path, reports[7].image_path) == ("d.jpg", "p7/m6.jpg")
     strongest_first = fusion.top_risk_drivers(spark, awkward).orderBy("driver_rank").collect()
     for row in fusion.serve_predictions(spark, awkward).collect():
         if row.subject_id in reports:
-            names = [top.input_name for top in strongest_first if top[:2] == row[:2]]
-            expected = (row.label, row.probability, row.threshold, row.decision, row.y, names)
+            drivers = [top[-2:] for top in strongest_first if top[:2] == row[:2]]
+            expected = (row.label, row.probability, row.threshold, row.decision, row.y, drivers)
             assert expected in reports[row.subject_id].findings
 
 
@@ -267,3 +245,11 @@ def test_saved_networks_feed_the_saved_fusion_model(spark, awkward, model, tmp_p
         parts = [part.loc[row.subject_id, list(LABELS)] for part in (sequence, static, image * 2.5)]
         inputs = np.concatenate(parts)[None]
         assert row.log_odds == pytest.approx(model.forests[row.label].log_odds(inputs)[0])
+    assert image.n_images.to_dict() == {1: 2, 2: 1, 3: 1, 4: 0, 7: 5}
+
+
+def test_a_patient_gets_the_same_prediction_alone_as_among_others(spark, awkward, deliver):
+    tables = awkward_tables()
+    alone = deliver(**tables | {"stays": [stay for stay in tables["stays"] if stay[1] == 1]})
+    among_others = serving.predict_with_saved_networks(spark, awkward).where("subject_id = 1")
+    assert_same(serving.predict_with_saved_networks(spark, alone), among_others, tolerance=1e-12)

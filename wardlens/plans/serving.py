@@ -1,30 +1,104 @@
 """Jobs that chain scoring, fusion and explanation into what an application shows."""
 
+from collections.abc import Callable
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.clinical import BASE_MODELS, LOG_ITEMS, SERIES_LOGS
+from wardlens.models.image import patient_image_scores, score_bitmaps
+from wardlens.models.sequence import recurrent_network, score_sequence_model, score_series
+from wardlens.models.static import score_static
+from wardlens.models.tensors import load_tensors
+from wardlens.operators.cohort import (
+    curate_images,
+    first_curated_path,
+    join_demographics,
+    join_first_conditions,
+)
+from wardlens.operators.features import build_series
+from wardlens.operators.groups import distinct_keys
+from wardlens.operators.series import ChannelScale
 from wardlens.plans.features import patient_cards
 from wardlens.plans.fusion import serve_predictions, top_risk_drivers
-from wardlens.plans.images import score_images
-from wardlens.plans.scoring import score_sequence_network, score_static_network
-from wardlens.session import run_together
+from wardlens.plans.inputs import event_logs, flagged_admissions, intensive_care_xrays
+from wardlens.plans.series import load_scales
+from wardlens.session import materialize, run_together
+from wardlens.sources.delivery import Delivery
 from wardlens.sources.outputs import Outputs
 
+Scorer = Callable[[DataFrame], DataFrame]
+
+
+class _BaseModels(NamedTuple):
+    """The three models, and the statistics by which the sequence model's series are normalised."""
+
+    scales: list[ChannelScale]
+    sequence: Scorer
+    static: Scorer
+    image: Scorer
+
+
+def _delivered_models(source: Delivery) -> _BaseModels:
+    sequence, static, image = (load_tensors(source["saved_models"], name) for name in BASE_MODELS)
+    saved = source["series_scales"].where(F.col("series_name").isin(*SERIES_LOGS))
+    by_series = {name: statistics for name, *statistics in saved.take(len(SERIES_LOGS))}
+    if missing := [name for name in SERIES_LOGS if name not in by_series]:
+        raise ValueError(f"series_scales lacks the statistics of {', '.join(missing)}.")
+    per_channel = [by_series[name] for name, log in SERIES_LOGS.items() for _ in LOG_ITEMS[log]]
+    return _BaseModels(
+        [ChannelScale(channel, *statistics) for channel, statistics in enumerate(per_channel)],
+        partial(score_series, network=recurrent_network(sequence)),
+        partial(score_static, tensors=static),
+        partial(score_bitmaps, tensors=image),
+    )
+
+
+def _trained_models(spark: SparkSession, run_dir: str) -> _BaseModels:
+    sequence, static, image = (
+        load_tensors(spark.read.parquet(f"{run_dir}/{name}_model"), name) for name in BASE_MODELS
+    )
+    per_series = [sorted(load_scales(spark, f"{run_dir}/{name}_scales")) for name in SERIES_LOGS]
+    return _BaseModels(
+        [scale._replace(channel=number) for number, scale in enumerate(chain(*per_series))],
+        partial(score_sequence_model, tensors=sequence),
+        partial(score_static, tensors=static, impute=True),
+        partial(score_bitmaps, tensors=image),
+    )
+
 
 def predict_with_saved_networks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
 ) -> DataFrame:
-    """From readings, registers and pixels to fused decisions, using saved models only.
+    """From readings, registers and curated X-rays to fused decisions, using saved models only.
 
-    Nothing is fitted, and no earlier scores are needed. A candidate whom one of the three networks
-    cannot score has no rows. Writes each network's scores.
+    The models and the series' statistics are the delivery's ``saved_models`` and ``series_scales``,
+    or those that ``raw_files_to_predictions`` left in ``run_dir``. Nothing is fitted, so a patient
+    gets the same prediction whoever else is in the delivery. A candidate whom one of the three
+    models cannot score has no rows. Writes each model's scores.
     """
-    folder = Outputs(spark, output_dir, "inference").folder
-    networks = score_sequence_network, score_static_network, score_images
-    run_together(spark, *[partial(score, spark, data_dir, folder) for score in networks])
-    return serve_predictions(spark, data_dir, scores_dir=folder)
+    source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "inference")
+    models = _delivered_models(source) if run_dir is None else _trained_models(spark, run_dir)
+    xrays = materialize(intensive_care_xrays(source))
+
+    def sequence() -> DataFrame:
+        grid, _ = build_series(event_logs(source), source["stays"], xrays, scales=models.scales)
+        return outputs.table("sequence_scores", models.sequence(grid))
+
+    def static() -> DataFrame:
+        patients = join_demographics(distinct_keys(xrays), source["patients"])
+        patients = join_first_conditions(patients, flagged_admissions(source))
+        return outputs.table("static_scores", models.static(patients))
+
+    def image() -> DataFrame:
+        bitmaps = source.with_bitmaps(curate_images(xrays).select("subject_id", "image_path"))
+        return outputs.table("image_scores", patient_image_scores(models.image(bitmaps)))
+
+    run_together(spark, sequence, static, image)
+    return serve_predictions(spark, data_dir, run_dir and f"{run_dir}/fusion_model", outputs.folder)
 
 
 def patient_reports(
@@ -37,8 +111,9 @@ def patient_reports(
 ) -> DataFrame:
     """One record per candidate with all that a screen shows, ready to be looked up by patient.
 
-    Beside the patient's card, ``findings`` lists each label with its probability, threshold,
-    decision, truth and ``risk_drivers``, strongest first. It is null if a model skipped them.
+    Beside the patient's card and the ``image_path`` of their X-ray, ``findings`` lists each label
+    with its probability, threshold, decision and truth, and its ``risk_drivers`` with their
+    contributions to the log-odds, strongest first. It is null if a model skipped the patient.
     """
     cards, predictions, drivers = run_together(
         spark,
@@ -46,11 +121,15 @@ def patient_reports(
         partial(serve_predictions, spark, data_dir, model_dir, scores_dir, requests),
         partial(top_risk_drivers, spark, data_dir, model_dir, scores_dir, requests),
     )
+    if features is None:
+        features = first_curated_path(intensive_care_xrays(Delivery(spark, data_dir)))
+    cards = cards.join(features.select("subject_id", "image_path"), "subject_id")
+
     keys = ["subject_id", "label"]
-    ranked = F.sort_array(F.collect_list(F.struct("driver_rank", "input_name")))
-    names = drivers.groupBy(keys).agg(ranked["input_name"].alias("names"))
-    risk_drivers = F.coalesce("names", F.array()).alias("risk_drivers")
+    entry = F.struct("driver_rank", F.struct("input_name", "contribution").alias("shown"))
+    ranked = drivers.groupBy(keys).agg(F.sort_array(F.collect_list(entry))["shown"].alias("ranked"))
+    risk_drivers = F.coalesce("ranked", F.array()).alias("risk_drivers")
     finding = F.struct("label", "probability", "threshold", "decision", "y", risk_drivers)
     by_label = F.sort_array(F.collect_list(finding))
-    findings = predictions.join(names, keys, "left").groupBy("subject_id")
+    findings = predictions.join(ranked, keys, "left").groupBy("subject_id")
     return cards.join(findings.agg(by_label.alias("findings")), "subject_id", "left")
