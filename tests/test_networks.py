@@ -11,6 +11,7 @@ from wardlens.models.inference import embed_batch
 from wardlens.operators.joins import MissingMembersError
 from wardlens.plans import images, scoring, series_sql
 from wardlens.session import small_table
+from wardlens.sources.schemas import typed
 
 
 def sigmoid(values):
@@ -116,3 +117,38 @@ def test_strict_alignment_names_skipped_members(spark, awkward, deliver):
     skipping = deliver(stays=tables["stays"], model_scores=scores)
     with pytest.raises(MissingMembersError, match="2 cohort members .* among them 2, 7"):
         scoring.align_scores(spark, skipping, strict=True)
+
+
+def test_written_scores_are_checked_against_a_written_cohort(spark, awkward, tmp_path):
+    full, schema = [0.5] * 4, f"subject_id bigint, {typed(LABELS, 'double')}"
+    tables = {
+        "sequence": [(1, *full), (2, *full), (3, *full), (9, *[None] * 4)],
+        "static": [(1, *full), (2, *full[:3], np.nan), (3, *full)],
+        "image": [(1, *full), (2, *full), (8, *full)],
+    }
+    for name, records in tables.items():
+        small_table(spark, records, schema).write.parquet(f"{tmp_path}/{name}_scores")
+    members = small_table(spark, enumerate([3, 1, 2, 4]), "row_idx bigint, subject_id bigint")
+    members.write.parquet(f"{tmp_path}/subject_ids")
+    paths = [f"{tmp_path}/subject_ids", *(f"{tmp_path}/{name}_scores" for name in tables)]
+
+    assert rows(scoring.check_cohort_scores(spark, awkward, *paths)) == [
+        (1, 1, True, True, True, "ready"),
+        (2, 2, True, False, True, "incomplete"),
+        (3, 0, True, True, False, "incomplete"),
+        (4, 3, False, False, False, "incomplete"),
+        (8, None, False, False, True, "outsider"),
+        (9, None, False, False, False, "outsider"),
+    ]
+    with pytest.raises(MissingMembersError, match="among them 2, 3, 4"):
+        scoring.check_cohort_scores(spark, awkward, *paths, strict=True)
+    with pytest.raises(MissingMembersError, match="among them 2, 3, 4"):
+        scoring.align_scores(spark, awkward, strict=True, scores_dir=tmp_path, cohort=members)
+
+
+def test_the_check_can_first_build_the_cohort_and_its_scores(spark, awkward):
+    checked = scoring.check_cohort_scores(spark, awkward).toPandas().set_index("subject_id")
+    assert set(checked.index) == {1, 2, 3, 4, 6, 7} and checked.row_idx.count() == 4
+    assert set(checked.index[checked.has_static]) == {1, 7}
+    assert set(checked.index[~checked.has_image]) == {4}
+    assert list(checked.status[[1, 2, 6]]) == ["ready", "incomplete", "outsider"]

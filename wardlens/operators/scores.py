@@ -65,6 +65,24 @@ def align_model_scores(scores: DataFrame, spine: DataFrame, strict: bool = False
     return aligned
 
 
+def score_readiness(scores: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per subject of the cohort or of any score table: which models scored them, and a ``status``.
+
+    A member is 'ready' with all four scores of each model, else 'incomplete'. Others are
+    'outsider' and have no ``row_idx``.
+    """
+    usable = nan_to_null(sum(map(F.col, LABELS))).isNotNull()
+    flags = {f"has_{name}": usable & F.col("model_name").eqNullSafe(name) for name in BASE_MODELS}
+    is_ready = F.least(*flags)
+    status = F.when(F.isnull("row_idx"), "outsider").when(is_ready, "ready").otherwise("incomplete")
+    return (
+        scores.unionByName(cohort.select("subject_id", "row_idx"), allowMissingColumns=True)
+        .groupBy("subject_id")
+        .agg(F.min("row_idx").alias("row_idx"), *[F.bool_or(flags[n]).alias(n) for n in flags])
+        .withColumn("status", status)
+    )
+
+
 def _all_present(columns: Sequence[str]) -> Column:
     return sum(map(F.col, columns)).isNotNull()
 

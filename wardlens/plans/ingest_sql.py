@@ -1,6 +1,8 @@
-"""What the jobs that move and export X-rays return, in DuckDB SQL."""
+"""What the jobs that take in sources and move or export X-rays return, in DuckDB SQL."""
 
-from wardlens.plans.cohort_sql import KNOWN_XRAYS
+from wardlens.plans.cohort_sql import KNOWN_XRAYS, XRAY_FILES
+from wardlens.plans.ingest import LINKS
+from wardlens.plans.sql_text import each
 
 RELOCATED_IMAGES = f"""
 SELECT 'images/' || base_name AS full_path, image_path AS source_path, dicom_id, subject_id,
@@ -15,3 +17,20 @@ SELECT subject_id, anchor_age AS age, count(*)::INT AS n_images,
 FROM ({KNOWN_XRAYS}) LEFT JOIN patients USING (subject_id)
 GROUP BY subject_id, anchor_age
 """
+
+
+def _link_counts(origin: str, target: str, keys: tuple[str, ...]) -> str:
+    return f"""
+    SELECT '{origin}' AS source_table, '{target}' AS target_table, count(*) AS n_rows,
+           count(*) FILTER (NOT has_key) AS n_no_key,
+           count(*) FILTER (has_key AND NOT found) AS n_unmatched,
+           count(DISTINCT ({each("{0}", keys)})) FILTER (has_key AND NOT found) AS n_unmatched_keys
+    FROM (
+        SELECT *, {each("coalesce({0}::VARCHAR, '') != ''", keys, " AND ")} AS has_key,
+               EXISTS (FROM {target} t WHERE {each("t.{0} = s.{0}", keys, " AND ")}) AS found
+        FROM {f"({XRAY_FILES})" if origin == "image_files" else origin} s
+    )
+    """
+
+
+UNMATCHED_RECORDS = " UNION ALL ".join(_link_counts(*link) for link in LINKS)

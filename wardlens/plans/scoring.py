@@ -1,9 +1,12 @@
 """Jobs that apply the saved patient-level networks and line their scores up for fusion."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.clinical import LABELS
+from wardlens.clinical import BASE_MODELS, LABELS
 from wardlens.models.inference import OnnxModel
 from wardlens.models.sequence import embed_series, recurrent_network, score_series
 from wardlens.models.static import score_static
@@ -11,6 +14,7 @@ from wardlens.models.tensors import load_tensors
 from wardlens.operators.cohort import join_demographics, join_first_conditions
 from wardlens.operators.columns import array_to_columns
 from wardlens.operators.groups import distinct_keys, pool_sequence
+from wardlens.operators.joins import fail_on_members
 from wardlens.operators.labels import per_label
 from wardlens.operators.ordering import assign_index
 from wardlens.operators.scores import (
@@ -19,10 +23,14 @@ from wardlens.operators.scores import (
     fully_scored,
     gather_scores,
     left_out,
+    name_scores,
+    score_readiness,
 )
-from wardlens.plans.inputs import flagged_admissions, intensive_care_xrays
+from wardlens.plans.cohort import build_cohort
+from wardlens.plans.images import score_images
+from wardlens.plans.inputs import base_scores, flagged_admissions, intensive_care_xrays
 from wardlens.plans.series import cohort_series
-from wardlens.session import materialize
+from wardlens.session import materialize, run_together
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.filesystem import read_bytes
 from wardlens.sources.outputs import Outputs
@@ -88,17 +96,66 @@ def pool_image_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return array_to_columns(pooled.withColumnRenamed("n_vectors", "n_images"), "pooled", names)
 
 
-def align_scores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each model's scores for every intensive-care patient, in id order, with the gaps shown.
+def _numbered(cohort: DataFrame) -> DataFrame:
+    """A cohort's members with their ``row_idx``, by id if it has none."""
+    if "row_idx" in cohort.columns:
+        return cohort.select("row_idx", "subject_id").dropna()
+    return assign_index(distinct_keys(cohort), ["subject_id"])
+
 
-    With ``strict``, a patient whom a model skipped is an error.
+def align_scores(
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    scores_dir: str | None = None,
+    cohort: DataFrame | None = None,
+) -> DataFrame:
+    """Each model's scores for every cohort member, in the cohort's order, with the gaps shown.
+
+    The cohort defaults to all intensive-care patients by id, and the scores to the delivery's own.
+    With ``strict``, a member whom a model skipped is an error.
     """
     source = Delivery(spark, data_dir)
-    spine = assign_index(distinct_keys(source["stays"]), ["subject_id"])
-    aligned = align_model_scores(final_scores(source["model_scores"]), spine, strict)
+    spine = _numbered(source["stays"] if cohort is None else cohort)
+    aligned = align_model_scores(base_scores(source, scores_dir), spine, strict)
     return aligned.select("row_idx", "model_name", "subject_id", *LABELS, "complete")
 
 
+def check_cohort_scores(
+    spark: SparkSession,
+    data_dir: str,
+    cohort_path: str | None = None,
+    sequence_path: str | None = None,
+    static_path: str | None = None,
+    image_path: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Before fusion, show which cohort members each model has scored and who is scored in vain.
+
+    The paths name the ``subject_ids`` of the cohort job and the tables that the scoring or training
+    jobs wrote. One that is left out is first written from the delivery, with the saved networks.
+    With ``strict``, an incomplete member is an error that names them.
+    """
+    outputs = Outputs(spark, None, "score-check")
+
+    def written(path: str | None, job: Callable, name: str) -> DataFrame:
+        if path is None:
+            job(spark, data_dir, outputs.folder)
+        return spark.read.parquet(path or outputs.path(name))
+
+    cohort, *tables = run_together(
+        spark,
+        partial(written, cohort_path, build_cohort, "subject_ids"),
+        partial(written, sequence_path, score_sequence_network, "sequence_scores"),
+        partial(written, static_path, score_static_network, "static_scores"),
+        partial(written, image_path, score_images, "image_scores"),
+    )
+    checked = score_readiness(name_scores(dict(zip(BASE_MODELS, tables))), _numbered(cohort))
+    if strict:
+        fail_on_members(checked.where("status = 'incomplete'"), "complete scores")
+    return checked
+
+
 def stack_and_report(scores: DataFrame, outputs: Outputs) -> DataFrame:
     """Stack model scores, and report the patients who are left out for lack of some."""
     gathered = materialize(gather_scores(scores))
