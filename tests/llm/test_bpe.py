@@ -76,13 +76,15 @@ def test_a_vocabulary_must_cover_all_bytes():
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
-    assert bpe.decode(bpe.encode(corpus.documents(spark, []), vocabulary), vocabulary).collect() == []
+    encoded = bpe.encode(corpus.documents(spark, []), vocabulary)
+    assert bpe.decode(encoded, vocabulary).collect() == []
 
 
 def test_job_digests_match_the_library(spark, small, vocabulary):
     encode, expected = library_encoder(vocabulary.ranks), set()
     for doc in corpus.stored_rows(small, "documents"):
         ids = encode(doc["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"]))
+        listed = ",".join(map(str, ids))
+        digests = (sha256(text.encode()).hexdigest() for text in (listed, doc["text"]))
         expected.add((doc["doc_id"], len(ids), *digests))
     assert set(rows(jobs.token_digests(spark, str(small)))) == expected

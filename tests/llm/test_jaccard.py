@@ -65,7 +65,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
     while len(texts) < 260:
         words = draw.choice(texts).split()
         at = draw.randint(0, len(words))
-        words[at : at + draw.randint(0, 6)] = corpus.prose(draw.randint(0, 9), draw.randint(0, 4)).split()
+        inserted = corpus.prose(draw.randint(0, 9), draw.randint(0, 4))
+        words[at : at + draw.randint(0, 6)] = inserted.split()
         texts.append(" ".join(words))
     draw.shuffle(texts)
     expected = compare_all_pairs(texts, similarity)

@@ -56,7 +56,7 @@ def test_short_and_long_texts_are_accepted_and_foreign_ones_rejected(model):
 
 
 def test_a_cluster_of_mislabelled_texts_does_not_claim_its_true_language(spark):
-    rows = [(corpus.prose(n, 60, letters), lang) for lang, letters in LETTERS[:2] for n in range(40)]
+    rows = [(corpus.prose(n, 60, some), lang) for lang, some in LETTERS[:2] for n in range(40)]
     rows += [(corpus.prose(n, 2_000, "abcdef"), "bb") for n in range(100, 103)]
     for seed in range(3):
         training = language.Training(clusters=8, seed=seed)

@@ -87,7 +87,8 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, given):
 def test_job_meets_its_targets_and_repeats_under_other_partitions(spark, small):
     result = jobs.mix_sources(spark, str(small))
     plan = result.toPandas()
-    sizes = {doc["doc_id"]: len(doc["text"].split()) for doc in corpus.stored_rows(small, "documents")}
+    docs = corpus.stored_rows(small, "documents")
+    sizes = {doc["doc_id"]: len(doc["text"].split()) for doc in docs}
     assert dict(zip(plan.doc_id, plan["size"])) == sizes
     assert plan.taken.between(0, 2 * plan["size"]).all()
     assert plan.groupby("source").target.max().sum() == pytest.approx(1.5 * sum(sizes.values()))

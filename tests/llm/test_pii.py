@@ -52,7 +52,8 @@ FRAGMENTS = [*"a@.-+_ (1)0é", "b@c.d", "1.2.3", "255", "256", CARD, "+1 212 555
 @settings(max_examples=2_000, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_four_common_kinds_equal_their_plain_patterns(text):
-    assert [span[:3] for span in pii.find_spans(text) if span[0] in PLAIN_RULES] == plain_spans(text)
+    common = [span[:3] for span in pii.find_spans(text) if span[0] in PLAIN_RULES]
+    assert common == plain_spans(text)
 
 
 @pytest.mark.parametrize(

@@ -25,7 +25,7 @@ def clustered(n_rows: int) -> np.ndarray:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(0, 10**6), st.integers(1, 150), st.integers(1, 4), st.sampled_from([0, 1, 9, 10**9]))
+@given(st.integers(0), st.integers(1, 150), st.integers(1, 4), st.sampled_from([0, 1, 9, 10**9]))
 def test_tree_search_equals_sorting_also_with_ties_and_copies(seed, n_rows, width, largest):
     vectors = np.random.default_rng(seed).integers(-largest, largest + 1, (n_rows, width))
     tree = MTree(np.arange(n_rows), vectors, page_size=4)
@@ -62,7 +62,8 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
     vectors = np.random.default_rng(2).integers(-2, 3, (400, 3))
     table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
     table = corpus.with_clashing_columns(table)
-    found = top_k(table.where("vec_id % 20 = 0"), table, 7, shard_rows=90, block_rows=6, page_size=8)
+    queries = table.where("vec_id % 20 = 0")
+    found = top_k(queries, table, 7, shard_rows=90, block_rows=6, page_size=8)
     assert sorted(rows(found)) == [
         (row, rank, *hit)
         for row in range(0, 400, 20)

@@ -69,14 +69,14 @@ def test_mined_rules_and_verdicts_equal_counting_every_combination(spark):
     labelled = small_table(spark, [*urls, ("http://1/free", None)], LABELS).repartition(3)
     mined = url_filter.mine_rules(labelled, Mining(min_support=0.02, min_confidence=0.6))
     assert expected == {
-        (tuple(token[5:] for token in rule.antecedent), rule.verdict): (rule.confidence, rule.support)
-        for rule in mined.collect()
+        (tuple(token[5:] for token in row.antecedent), row.verdict): (row.confidence, row.support)
+        for row in mined.collect()
     }
     assert expected[("bets", "free"), BLOCK][0] == 1
 
     for row in url_filter.judge_urls(labelled, mined, default="unsure").collect():
         has = set(re.findall("[a-z]+", row.path))
-        fits = [(*merit, verdict) for (some, verdict), merit in expected.items() if set(some) <= has]
+        fits = [(*merit, label) for (some, label), merit in expected.items() if set(some) <= has]
         assert row.verdict == max(fits, default=["unsure"])[-1]
 
 

@@ -37,7 +37,9 @@ def test_http_bodies_with_extensions_trailers_and_folded_fields():
     assert warc_format.http_payload(b"HTTP/1.1 200 OK\r\n\r\n" + body) == body
 
 
-@pytest.mark.parametrize("body", [b"", b"zz\r\n", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"f" * 40 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"zz\r\n", b"5\r\nabc", b"1\r\nab\r\n0\r\n\r\n", b"f" * 40 + b"\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(warc_format.FormatError):
         warc_format.unframe_chunks(body)
@@ -49,7 +51,8 @@ def test_pages_round_trip_through_many_segments(spark, tmp_path):
     given += [(None, None, "no id"), (50, "http://x/a b\r\nWARC-Type: é", "y" * 500)] * 2
     pages = corpus.with_clashing_columns(small_table(spark, given, PAGES)).repartition(3)
     folder = tmp_path / "my archives"
-    written = warc.write_archives(pages, str(folder), warc.Layout(chunk_bytes=37, segment_bytes=200))
+    layout = warc.Layout(chunk_bytes=37, segment_bytes=200)
+    written = warc.write_archives(pages, str(folder), layout)
 
     stored = [gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz")]
     records = list(warc_format.parse_records(io.BytesIO(b"".join(stored))))
@@ -68,9 +71,8 @@ def test_segments_meet_across_files_and_faults_are_named(spark, tmp_path):
     payload = bytes(range(256)) * 3
     block = warc_format.HTTP_HEAD + warc_format.frame_chunks(payload, 50)
     # All records but the first are damaged on purpose, for this test.
-    good, gap, headless, unfinished, short, double = (
-        segments(name, block) for name in ("good", "gap", "headless", "unfinished", "short", "double")
-    )
+    names = "good", "gap", "headless", "unfinished", "short", "double"
+    good, gap, headless, unfinished, short, double = (segments(name, block) for name in names)
     short[-1] = short[-1].replace(b"Total-Length: ", b"Total-Length: 1")
     double.append(segments("double", block[::-1])[2])
     faulty = [*gap[:3], *gap[4:], *headless[1:], *unfinished[:-1], *short, *double]

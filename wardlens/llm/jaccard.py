@@ -38,7 +38,9 @@ FRAGMENT_BITS = 56
 PART_ROWS = 1_000
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PROFILE = "n_shingles long, set_key binary, n_shared long, prefix array<long>, segments array<array<long>>"
+_PROFILE = """
+    n_shingles long, set_key binary, n_shared long,
+    prefix array<long>, segments array<array<long>>"""
 
 
 @dataclass(frozen=True)

@@ -111,7 +111,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def judge_page_urls(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def judge_page_urls(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None
+) -> DataFrame:
     """Allow or block every page by the site rules, and by mined rules where none of them fits.
 
     ``labels`` has ``url`` and ``verdict``. Without it, the pages that the site rules decide are the

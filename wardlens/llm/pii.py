@@ -183,7 +183,7 @@ def find_spans(text: str, detectors: Sequence[Detector] = DETECTORS) -> list[Spa
 
 
 def mask_spans(text: str, spans: Sequence[Span]) -> str:
-    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans share the first's mask."""
+    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans share one mask."""
     parts, done = [], 0
     for kind, start, end, _ in spans:
         if start >= done:
@@ -208,7 +208,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame, text: str = "text", detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """Like :func:`find_personal_data`, and also add ``redacted``, the text with its spans masked."""
+    """Like :func:`find_personal_data`, and add ``redacted``, the text with its spans masked."""
 
     def redact(content: str) -> tuple[list[Span], str]:
         spans = find_spans(content, detectors)

@@ -113,14 +113,12 @@ def _propose(cases: DataFrame, least: float, total: int, max_tokens: int) -> Dat
     telling = F.struct((-F.col("agreeing") / F.col("uses")).alias("doubt"), "uses", "token")
     chosen = F.slice(F.sort_array(F.collect_list(telling))["token"], 1, max_tokens)
     baskets = lookup_join(occurrences, frequent, ["token"]).groupBy("case", "verdict", "n")
-    baskets = materialize(
-        baskets.agg(chosen.alias("chosen")).select(
-            F.explode(F.array_repeat(F.array_append("chosen", F.col("verdict")), "n")).alias("items")
-        )
-    )
+    repeated = F.array_repeat(F.array_append("chosen", F.col("verdict")), "n")
+    baskets = baskets.agg(chosen.alias("chosen")).select(F.explode(repeated).alias("items"))
 
     # Half a case of slack keeps rounding from losing the sets that just reach the support.
-    itemsets = FPGrowth(minSupport=min((least - 0.5) / max(total, 1), 1.0)).fit(baskets)
+    support = min((least - 0.5) / max(total, 1), 1.0)
+    itemsets = FPGrowth(minSupport=support).fit(materialize(baskets))
     parted = itemsets.freqItemsets.select(
         F.sort_array(F.filter("items", lambda item: item.contains(":"))).alias("antecedent"),
         F.explode(F.filter("items", lambda item: ~item.contains(":"))).alias("verdict"),
@@ -159,7 +157,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
             .select("fit.*", "support", "confidence")
         )
         redundant = _match(rules.withColumn("tokens", F.col("antecedent")), rules).where(
-            "fit.antecedent != antecedent AND fit.verdict = verdict AND fit.confidence >= confidence"
+            (F.col("fit.antecedent") != F.col("antecedent"))
+            & (F.col("fit.verdict") == F.col("verdict"))
+            & (F.col("fit.confidence") >= F.col("confidence"))
         )
         return scratch.keep(rules.subtract(redundant.select(rules.columns)))
 

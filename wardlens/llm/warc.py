@@ -79,8 +79,8 @@ def _plan_records(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         F.sha1(utf8("html")).alias("digest"),
     )
     name = F.md5(F.format_string("%s %s %s", "page_id", "digest", "url"))
-    as_uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    records = described.withColumn("record_id", as_uuid)
+    urn = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    records = described.withColumn("record_id", urn)
 
     large = records.where(F.length("payload") >= revisit_bytes)
     large = materialize(large.select("digest", "page_id", "record_id"))
@@ -203,14 +203,14 @@ def reassemble(records: DataFrame) -> DataFrame:
     under the same number, or their lengths do not add up to the stated total, ``block`` is null
     and ``problem`` says why. A record that was stored several times comes back as often.
     """
-    is_first = F.col("segment") == 1
+    is_first, part = F.col("segment") == 1, F.struct("segment", "total_length", "block")
     groups = (
         records.where(F.col("segment").isNotNull())
         .groupBy(F.coalesce("origin_id", "record_id").alias("origin"))
         .agg(
             F.min(F.when(is_first, F.struct(*_HEADER))).alias("header"),
             F.count_if(is_first).alias("copies"),
-            F.sort_array(F.collect_set(F.struct("segment", "total_length", "block"))).alias("parts"),
+            F.sort_array(F.collect_set(part)).alias("parts"),
         )
         .withColumn("problem", _segment_problem(F.col("parts")))
     )
