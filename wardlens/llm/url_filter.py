@@ -18,7 +18,7 @@ from wardlens.functions.arrays import let
 from wardlens.llm.texts import text_or_empty
 from wardlens.operators.columns import unused_name
 from wardlens.operators.joins import lookup_join
-from wardlens.session import ScratchScope, materialize
+from wardlens.session import ScratchScope, materialize, spread
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -114,11 +114,11 @@ def _propose(cases: DataFrame, least: float, total: int, max_tokens: int) -> Dat
     chosen = F.slice(F.sort_array(F.collect_list(telling))["token"], 1, max_tokens)
     baskets = lookup_join(occurrences, frequent, ["token"]).groupBy("case", "verdict", "n")
     repeated = F.array_repeat(F.array_append("chosen", F.col("verdict")), "n")
-    baskets = baskets.agg(chosen.alias("chosen")).select(F.explode(repeated).alias("items"))
+    baskets = spread(baskets.agg(chosen.alias("chosen")), "case")
 
     # Half a case of slack keeps rounding from losing the sets that just reach the support.
     support = min((least - 0.5) / max(total, 1), 1.0)
-    itemsets = FPGrowth(minSupport=support).fit(materialize(baskets))
+    itemsets = FPGrowth(minSupport=support).fit(baskets.select(F.explode(repeated).alias("items")))
     parted = itemsets.freqItemsets.select(
         F.sort_array(F.filter("items", lambda item: item.contains(":"))).alias("antecedent"),
         F.explode(F.filter("items", lambda item: ~item.contains(":"))).alias("verdict"),
