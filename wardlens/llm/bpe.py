@@ -5,7 +5,7 @@ Both directions are maps over the rows, without a shuffle. Only the vocabulary i
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,7 +16,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.texts import map_slices, map_texts
+from wardlens.llm.texts import map_slices, utf8
+from wardlens.operators.columns import with_fields
 from wardlens.sources.filesystem import read_bytes
 
 # The pieces that are encoded separately: contractions, letters, digits, other signs, white space.
@@ -24,8 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NO_RANK = 2**31
 
-# Each Python worker remembers the ids of this many pieces of up to this length, about 150 MB.
-CACHED_PIECES = 1_000_000
+# Each Python worker remembers the ids of this many pieces of up to this length, about 100 MB.
+CACHED_PIECES = 650_000
 CACHED_CHARS = 32
 
 
@@ -93,43 +94,39 @@ def encode_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text. No token is special.
-
-    A null or empty text gets no ids, and repeated rows are each encoded. Letters and digits are
-    those of the Unicode version that the installed ``regex`` package knows.
-    """
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
     split = regex.compile(vocabulary.pattern)
     # A worker keeps a broadcast value between tasks, and with it the pieces that it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), {}))
+    shared = spark.sparkContext.broadcast((dict(vocabulary.ranks), {}))
 
-    def encode_text(content: str) -> np.ndarray:
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
         ranks, known = shared.value
 
         def learn(piece: str) -> bytes:
             ids = array("i", encode_piece(piece.encode(), ranks)).tobytes()
             if len(known) >= CACHED_PIECES:
-                known.clear()
+                # Frequent pieces are met early, so the newest are the ones to forget.
+                for _ in range(CACHED_PIECES // 4):
+                    known.popitem()
             if len(piece) <= CACHED_CHARS:
                 known[piece] = ids
             return ids
 
-        packed = [known.get(piece) or learn(piece) for piece in split.findall(content)]
-        return np.frombuffer(b"".join(packed), np.int32)
+        def encode_text(raw: bytes) -> np.ndarray:
+            pieces = split.findall(raw.decode(errors="replace"))
+            packed = [known.get(piece) or learn(piece) for piece in pieces]
+            return np.frombuffer(b"".join(packed), np.int32)
 
-    return docs.withColumn("token_ids", map_texts(text, encode_text, "array<int>"))
+        return pa.array([encode_text(raw) for raw in texts.to_pylist()], pa.list_(pa.int32()))
 
+    return encode_texts
 
-def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that a row's ids stand for.
 
-    They need not be valid UTF-8 unless the ids encode a whole text. The result is null if the list
-    is null or holds a null or an id that the vocabulary lacks.
-    """
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_id) + 1
     tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(tokens)
 
     def decode_lists(lists: pa.ListArray) -> pa.Array:
         flat = lists.flatten().fill_null(unknown).to_numpy()
@@ -137,4 +134,36 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
         offsets = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0))].astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
-    return docs.withColumn("decoded", map_slices(F.col(ids), decode_lists, "binary"))
+    return decode_lists
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids``, the encoding of each whole text. No token is special.
+
+    A null or empty text gets no ids, and repeated rows are each encoded. Letters and digits are
+    those of the Unicode version that the installed ``regex`` package knows.
+    """
+    ids = map_slices(utf8(text), _encoder(docs.sparkSession, vocabulary), "array<int>")
+    return docs.withColumn("token_ids", ids)
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the bytes that a row's ids stand for.
+
+    They need not be valid UTF-8 unless the ids encode a whole text. The result is null if the list
+    is null or holds a null or an id that the vocabulary lacks.
+    """
+    decoded = map_slices(F.col(ids), _decoder(docs.sparkSession, vocabulary), "binary")
+    return docs.withColumn("decoded", decoded)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    to_ids, to_bytes = (make(docs.sparkSession, vocabulary) for make in (_encoder, _decoder))
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["token_ids", "decoded"])
+
+    fields = "struct<token_ids: array<int>, decoded: binary>"
+    return with_fields(docs, map_slices(utf8(text), both, fields))

@@ -43,7 +43,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
     """Encode and decode every document; report its number of tokens and digests of both results."""
     vocabulary = load_vocabulary(spark, ranks_file)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256_of_list(F.col("token_ids")).alias("ids_sha256"),
