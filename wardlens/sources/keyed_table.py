@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.groups import dedup_by_key
-from wardlens.session import small_table
+from wardlens.session import small_table, task_slots
 from wardlens.sources.filesystem import (
     OwnPath,
     check_replaceable,
@@ -45,8 +45,8 @@ class KeyedTable:
     replaces it, and writing an older one changes nothing, so a replayed batch does no harm.
 
     With ``precedence``, a key's row with the highest value in that column wins whenever it was
-    written, so a writer need not look at the stored rows first. ``buckets`` only applies to a new
-    table.
+    written, so a writer need not look at the stored rows first. A new table gets ``buckets``
+    buckets, by default one per task slot, and keeps that number.
     """
 
     def __init__(
@@ -56,7 +56,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: str = "_version",
-        buckets: int = 16,
+        buckets: int | None = None,
         merge_after: int = 16,
     ):
         self.spark = spark
@@ -64,7 +64,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.precedence = precedence
-        self.buckets = buckets
+        self.buckets = buckets or task_slots(spark)
         self.merge_after = merge_after
         self._own_pieces: dict[tuple[int, int], OwnPath] = {}
 
