@@ -6,7 +6,7 @@ kept per class of similar lengths, and a string probes it with the few substring
 segment. What it meets there is verified by a banded bit-parallel edit distance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from xxhash import xxh3_64_intdigest
 
-from wardlens.llm.texts import SLICE_ROWS, map_texts
+from wardlens.llm.texts import SLICE_ROWS, map_slices
 from wardlens.operators.columns import with_fields
 from wardlens.operators.joins import lookup_join
 from wardlens.session import settle
@@ -27,14 +26,13 @@ from wardlens.session import settle
 TILE_ROWS = 1_000
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_KEYS = "struct<segments: array<long>, probes: array<long>, sketch: long>"
 
 
 def edit_distance_within(one: str, other: str, limit: int) -> int | None:
     """The Levenshtein distance in code points if it is at most ``limit``, else None.
 
     This is Hyyrö's diagonal form of Myers' algorithm. The ``2 * limit + 1`` cells of a column that
-    lie in the band are held as bit vectors of differences, and the band moves down a row per column.
+    lie in the band are bit vectors of differences, and the band moves down a row per column.
     """
     longer, shorter = sorted((one, other), key=len, reverse=True)
     distance = len(longer) - len(shorter)
@@ -72,12 +70,30 @@ def length_class(length: int) -> int:
     return length >> dropped << dropped
 
 
+def _laid_end_to_end(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all strings, and the offsets at which each starts and the last ends."""
+    codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    return codes, np.cumsum([0, *map(len, strings)])
+
+
+def _hash_ranges(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The polynomial hash of each range of code points, from one running sum over all of them."""
+    powers = np.full(len(codes) + 1, _ODD_MULTIPLIER)
+    np.cumprod(powers, out=powers)
+    inverse = np.uint64(pow(int(_ODD_MULTIPLIER), -len(codes), 2**64))
+    to_origin = powers[len(codes) - starts] * inverse
+    powers[1:] *= codes
+    sums = np.cumsum(powers, out=powers)
+    return (sums[stops] - sums[starts]) * to_origin
+
+
 class Partition:
-    """The index keys and probe keys of strings with at least ``min_chars`` characters.
+    """The keys under which strings are indexed, and with which they probe the index.
 
     The first half of the segments is placed from a string's start and the rest from its end. Some
     untouched segment ``i`` has at most ``i`` edits before it and ``max_edits - i`` after it, which
-    bounds how far it can have moved from its end of the string.
+    bounds how far it can have moved from its end of the string. A string of fewer than
+    ``min_chars`` characters has only itself as a key.
     """
 
     def __init__(self, max_edits: int, min_chars: int):
@@ -86,7 +102,7 @@ class Partition:
         self.max_edits, self.min_chars = max_edits, min_chars
         self._layouts = {}
 
-    def _cuts(self, length: int, size_class: int, moved: bool) -> Iterator[tuple[slice, int]]:
+    def _cuts(self, length: int, size_class: int, moved: bool) -> Iterator[tuple[int, int, int]]:
         n_segments = self.max_edits + 1
         width = size_class // n_segments
         for before in range(n_segments):
@@ -94,28 +110,42 @@ class Partition:
             home = before * width if before <= after else length - (after + 1) * width
             slack = min(before, after) * moved
             for start in range(max(home - slack, 0), min(home + slack, length - width) + 1):
-                yield slice(4 * start, 4 * (start + width)), size_class * n_segments + before
-
-    def _layout(self, length: int) -> list[tuple[slice, int]]:
-        """Where the probes lie in a string's UTF-32 form, and their seeds; own segments first."""
-        if length not in self._layouts:
-            partners = range(max(length - self.max_edits, self.min_chars), length + self.max_edits + 1)
-            probes = [self._cuts(length, each, True) for each in sorted({*map(length_class, partners)})]
-            own = self._cuts(length, length_class(length), False)
-            self._layouts[length] = list(dict.fromkeys(chain(own, *probes)))
-        return self._layouts[length]
-
-    def probes(self, string: str) -> list[int]:
-        """Unsigned 64-bit keys, of which the first ``max_edits + 1`` are the string's segments."""
-        wide = memoryview(string.encode("utf-32-le"))
-        return [xxh3_64_intdigest(wide[cut], seed) for cut, seed in self._layout(len(string))]
-
-
-def bigram_sketch(string: str) -> np.uint64:
-    """The parity of a string's character pairs in 64 bins. An edit changes at most four bits."""
-    codes = np.frombuffer(string.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    bins = (codes[:-1] << 21 | codes[1:]) * _ODD_MULTIPLIER >> 58
-    return np.bitwise_xor.reduce(np.uint64(1) << bins)
+                yield start, start + width, size_class * n_segments + before
+
+    def _layout(self, length: int) -> np.ndarray:
+        """Start, stop and index number of each substring to probe with; own segments first."""
+        if length < self.min_chars:
+            return np.array([(0, length, 0)])
+        partners = range(max(length - self.max_edits, self.min_chars), length + self.max_edits + 1)
+        probes = [self._cuts(length, each, True) for each in sorted({*map(length_class, partners)})]
+        own = self._cuts(length, length_class(length), False)
+        return np.array(list(dict.fromkeys(chain(own, *probes))))
+
+    def probes(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The unsigned 64-bit keys of all strings, and the offsets at which each string's begin.
+
+        The first ``max_edits + 1`` keys of a string are its own segments.
+        """
+        codes, borders = _laid_end_to_end(strings)
+        for length in {*map(len, strings)} - self._layouts.keys():
+            self._layouts[length] = self._layout(length)
+        layouts = [self._layouts[len(string)] for string in strings]
+        offsets = np.cumsum([0, *map(len, layouts)])
+        starts, stops, indexes = np.concatenate(layouts or [np.empty((0, 3), np.int64)]).T
+        origins = borders[:-1].repeat(np.diff(offsets))
+        keys = _hash_ranges(codes, origins + starts, origins + stops) + indexes.astype(np.uint64)
+        for shift in (32, 29):
+            keys = (keys ^ keys >> shift) * _ODD_MULTIPLIER
+        return keys, offsets
+
+
+def bigram_sketches(strings: Sequence[str]) -> np.ndarray:
+    """The parity of each string's character pairs in 64 bins. An edit changes at most four bits."""
+    codes, borders = _laid_end_to_end(strings)
+    bins = (codes.astype(np.uint64) << 21 | np.roll(codes, -1)) * _ODD_MULTIPLIER >> 58
+    bits = np.uint64(1) << bins
+    bits[borders[1:] - 1] = 0
+    return np.bitwise_xor.reduceat(bits, borders[:-1])
 
 
 def _search_tile(rows: list[dict], max_edits: int) -> Iterator[dict]:
@@ -180,14 +210,21 @@ def earliest_close_strings(
     """
     partition = Partition(max_edits, min_chars)
 
-    def describe(string: str) -> tuple:
-        if len(string) < min_chars:
-            return [], [], 0
-        keys = np.array(list(dict.fromkeys(partition.probes(string))), np.uint64).view(np.int64)
-        return keys[: max_edits + 1], keys, bigram_sketch(string).astype(np.int64)
+    def describe(encoded: pa.Array) -> pa.Array:
+        decoded = [raw.decode(errors="replace") for raw in encoded.to_pylist()]
+        keys, offsets = partition.probes(decoded)
+        probes = pa.ListArray.from_arrays(offsets.astype(np.int32), keys.view(np.int64))
+        sketches = bigram_sketches(decoded).view(np.int64)
+        return pa.StructArray.from_arrays([probes, sketches], ["probes", "sketch"])
 
-    numbered = strings.select("place", "string", F.monotonically_increasing_id().alias("id"))
-    keyed = settle(with_fields(numbered, map_texts("string", describe, _KEYS)))
+    described = map_slices(
+        F.col("string").cast("binary"), describe, "struct<probes: array<long>, sketch: long>"
+    )
+    long_enough = strings.where(F.length("string") >= min_chars)
+    numbered = long_enough.select("place", "string", F.monotonically_increasing_id().alias("id"))
+    keyed = settle(with_fields(numbered, described)).withColumns(
+        {"segments": F.slice("probes", 1, max_edits + 1), "probes": F.array_distinct("probes")}
+    )
     contents = keyed.select("id", "place", F.col("string").cast("binary"), "sketch")
     tiles = lookup_join(_tiles(keyed, tile_rows), contents, ["id"]).drop("id")
     schema = keyed.select("place", F.col("place").alias("earlier"), F.lit(0).alias("edits")).schema

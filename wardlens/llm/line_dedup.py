@@ -5,13 +5,10 @@ that only the rest become rows. Exact copies among those are then reduced to one
 distinct lines go through the edit join.
 """
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from wardlens.functions.arrays import let
 from wardlens.llm.corpus_counts import CountOf, map_with_counts
@@ -29,20 +26,17 @@ def _lines_with_shared_keys(docs: DataFrame, partition: Partition) -> DataFrame:
     """Every occurrence of a line that has a probe key in common with another, and a few more."""
 
     def cut(texts: list[bytes]) -> tuple[list[tuple[int, int, bytes]], np.ndarray, np.ndarray]:
-        lines, keys, starts = [], array("Q"), array("q")
-        for row, text in enumerate(texts):
-            for number, line in enumerate(map(bytes.strip, text.split(b"\n"))):
-                if line:
-                    lines.append((row, number, line))
-                    starts.append(len(keys))
-                    string = line.decode(errors="replace")
-                    is_short = len(string) < partition.min_chars
-                    keys.extend([xxh3_64_intdigest(line)] if is_short else partition.probes(string))
-        return lines, np.array(keys, np.uint64), np.array(starts, np.int64)
+        lines = [
+            (row, number, line)
+            for row, text in enumerate(texts)
+            for number, line in enumerate(map(bytes.strip, text.split(b"\n")))
+            if line
+        ]
+        return lines, *partition.probes([line.decode(errors="replace") for _, _, line in lines])
 
     def keep_shared(block: pa.Table, count_of: CountOf) -> pa.Table:
-        lines, keys, starts = cut(block["text"].to_pylist())
-        is_shared = np.logical_or.reduceat(count_of(keys) > 1, starts)
+        lines, keys, offsets = cut(block["text"].to_pylist())
+        is_shared = np.logical_or.reduceat(count_of(keys) > 1, offsets[:-1])
         shared = [lines[at] for at in np.flatnonzero(is_shared)]
         rows, numbers, strings = zip(*shared) if shared else ((), (), ())
         return pa.table(
