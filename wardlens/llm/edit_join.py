@@ -23,7 +23,7 @@ from wardlens.operators.joins import lookup_join
 from wardlens.session import settle
 
 # A crowded index bucket is cut into tiles of about this many indexed and probing strings.
-TILE_ROWS = 1_000
+TILE_ROWS = 256
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
