@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
 Each step is an aggregate and a join that adaptive execution can split, so a node with very many
-neighbours never meets them all in one task. The rounds grow with the logarithm of a component's
+neighbours never meets them all in one task. The passes grow with the logarithm of a component's
 size, and each is stored in the shared folder.
 """
 
