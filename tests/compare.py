@@ -10,14 +10,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlens.sources.schemas import INPUT_SCHEMAS
-
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
