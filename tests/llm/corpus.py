@@ -4,8 +4,6 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +50,3 @@ def assert_runs_no_python(df: DataFrame) -> None:
 
 def stored_rows(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
-
-
-def run_corpus_sql(folder: Path, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return pa.table(connection.sql(sql))

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, rows, run_sql
 from tests.llm import corpus
 from wardlens.llm import jobs, jobs_sql
 from wardlens.llm.m_tree import MTree, Page
@@ -88,5 +88,5 @@ def test_no_queries_or_no_candidates_give_no_hits(spark):
 
 
 def test_job_equals_its_sql(spark, medium):
-    expected = corpus.run_corpus_sql(medium, jobs_sql.NEAREST_EMBEDDINGS)
+    expected = run_sql(medium, jobs_sql.NEAREST_EMBEDDINGS)
     assert_same(jobs.nearest_embeddings(spark, str(medium)), expected)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, rows, run_sql
 from tests.llm import corpus
 from wardlens.llm import jobs, jobs_sql, warc, warc_format
 from wardlens.session import small_table
@@ -114,5 +114,5 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 
 def test_job_equals_its_sql(spark, medium):
-    expected = corpus.run_corpus_sql(medium, jobs_sql.ARCHIVED_PAGES)
+    expected = run_sql(medium, jobs_sql.ARCHIVED_PAGES)
     assert_same(jobs.archive_pages(spark, str(medium)), expected)
