@@ -31,8 +31,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> bpe.Vocabulary:
-    """The given rank file, or the multilingual one in the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.load(spark, path or f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
+    """The given rank file, or the multilingual one in the local folder ``TOKENIZER_DIR``."""
+    if path is None:
+        path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{VOCABULARY_FILE}"
+    return bpe.Vocabulary.load(spark, path)
 
 
 def _sha256_of_list(items: Column) -> Column:
