@@ -3,7 +3,7 @@
 Everything here is a column expression: fingerprinting needs no shuffle and no Python.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ GRAM_WORDS = 5
 WINDOW = 8
 
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 _FINGERPRINT = "array<struct<position: int, hash: bigint>>"
@@ -51,25 +51,31 @@ def select_minima(hashes: Column, window: int = WINDOW) -> Column:
     """Position and value of each window's smallest hash, the rightmost on ties, in order.
 
     A hash that wins several windows appears once. Fewer hashes than ``window`` form one window.
+    The winners of two overlapping spans give the winner of their union, so the spans double with
+    each pass over the text, and a hash costs O(log window) comparisons.
     """
 
-    def minima(backwards: Column) -> Column:
-        # Read backwards, the rightmost minimum is the first one, which array_position finds.
-        size = F.size(backwards)
+    def minima(values: Column) -> Column:
+        size = F.size(values)
 
-        def winner(start: Column) -> Column:
-            hashes_in_window = F.slice(backwards, start, window)
-            return start - 2 + F.array_position(hashes_in_window, F.array_min(hashes_in_window))
+        def better(left: Column, right: Column) -> Column:
+            return F.call_function("if", values[right] <= values[left], right, left)
 
-        def entry(place: Column) -> Column:
-            position = (size - 1 - place).cast("int")
-            return F.struct(position.alias("position"), backwards[place].alias("hash"))
+        def widen(step: int, winners: Column) -> Column:
+            return F.zip_with(winners, F.slice(winners, step + 1, size), better)
 
-        starts = F.sequence(F.greatest(size - (window - 1), F.lit(1)), F.lit(1), F.lit(-1))
-        chosen = F.transform(F.array_distinct(F.transform(starts, winner)), entry)
+        def entry(position: Column) -> Column:
+            return F.struct(position.alias("position"), values[position].alias("hash"))
+
+        winners, span = F.sequence(F.lit(0), size - 1), 1
+        while span < window:
+            step = min(span, window - span)
+            winners, span = let(winners, partial(widen, step)), span + step
+        of_whole_windows = F.slice(winners, 1, F.greatest(size - (window - 1), F.lit(1)))
+        chosen = F.transform(F.array_distinct(of_whole_windows), entry)
         return F.when(size > 0, chosen).otherwise(F.array().cast(_FINGERPRINT))
 
-    return let(F.reverse(hashes), minima)
+    return let(hashes, minima)
 
 
 def winnow(text: Column | str, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
