@@ -17,12 +17,16 @@ from wardlens.llm.jaccard import Similarity
 from wardlens.session import settings, small_table
 
 
-def compare_all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple]:
-    sets, n = [], similarity.words
+def shingle_sets(texts: list[str | None], n: int) -> list[set]:
+    sets = []
     for words in ((text or "").encode().lower().split() for text in texts):
         starts = range(max(len(words) - n + 1, 1) if words else 0)
         sets.append({tuple(words[at : at + n]) for at in starts})
-    label = list(range(len(texts)))
+    return sets
+
+
+def compare_all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+    sets, label = shingle_sets(texts, similarity.words), list(range(len(texts)))
     for (one, a), (two, b) in combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= similarity.percent * len(a | b):
             kept, merged = sorted((label[one], label[two]))
@@ -57,8 +61,7 @@ def test_components_of_a_shuffled_chain_a_star_and_loops(spark):
     assert sorted(rows(found)) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=1, percent=70)])
-def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
+def chains_of_edits() -> list[str]:
     draw, passage = random.Random(5), corpus.prose(99, 25)
     texts = [f"{corpus.prose(n, draw.randint(1, 70))} {passage * (n % 2)}" for n in range(12)]
     # Edits of edits make chains, whose ends are linked only through the documents between them.
@@ -69,12 +72,53 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
         words[at : at + draw.randint(0, 6)] = inserted.split()
         texts.append(" ".join(words))
     draw.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=1, percent=70)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
+    texts = chains_of_edits()
     expected = compare_all_pairs(texts, similarity)
     assert 8 < len({row[2] for row in expected}) < 200
     with settings(spark, MANY_PARTITIONS):
         assert groups_of(corpus.documents(spark, texts), similarity, 3) == expected
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(words=1, percent=70)])
+def test_links_equal_a_comparison_of_all_pairs(spark, similarity):
+    long_one = corpus.prose(200, 20_000)
+    texts = [*chains_of_edits(), long_one, long_one + " more", *corpus.ODD_TEXTS * 2]
+    sets = shingle_sets(texts, similarity.words)
+    firsts = [sets.index(each) if each else at for at, each in enumerate(sets)]
+    links = [
+        (one, two, len(a & b), len(a | b))
+        for (one, a), (two, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= similarity.percent * len(a | b)
+    ]
+    between_classes = [link for link in links if all(firsts[end] == end for end in link[:2])]
+    n_links = Counter(end for link in links for end in link[:2])
+    assert 50 < len(between_classes) < len(links)
+
+    docs = corpus.with_clashing_columns(corpus.documents(spark, texts))
+    join = jaccard.similarity_join(docs, similarity, 3)
+    pairs = join.pairs.selectExpr("one.doc_id AS one", "two.doc_id AS two", "n_common", "n_either")
+    members = join.members.selectExpr("doc_id", "n_shingles", "first.doc_id AS first", "n_links")
+    assert sorted(rows(pairs)) == between_classes
+    assert sorted(rows(members)) == [
+        (at, len(each), firsts[at], n_links[at]) for at, each in enumerate(sets)
+    ]
+
+
+def test_listed_pairs_tie_copies_to_their_first_despite_repeated_and_null_ids(spark, tmp_path):
+    words = corpus.prose(1, 104).split()
+    whole, at_threshold, too_short = (" ".join(some) for some in (words, words[:84], words[21:]))
+    texts = [whole, whole, whole, whole, at_threshold, too_short, None, None]
+    docs = corpus.documents(spark, texts, [5, 5, 7, None, 2, 3, 8, 9])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(jobs.similar_pairs(spark, str(tmp_path)))
+    assert Counter(found) == Counter([(2, 5, 0.8), (5, 7, 1.0), (5, None, 1.0)])
+
+
 def test_the_threshold_case_short_odd_and_long_texts(spark):
     words, long_one = corpus.prose(1, 104).split(), corpus.prose(2, 60_000)
     texts = [" ".join(some) for some in (words, words[:84], words[21:])]
@@ -112,6 +156,8 @@ def test_one_row_of_each_group_stays_despite_repeated_and_null_ids(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert groups_of(corpus.documents(spark, [])) == []
+    join = jaccard.similarity_join(corpus.documents(spark, []))
+    assert join.pairs.isEmpty() and join.members.isEmpty()
 
 
 def test_job_equals_its_sql(spark, medium):

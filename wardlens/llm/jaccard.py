@@ -9,9 +9,11 @@ Filters that can lose no link decide which pairs are counted:
 - A document with too many shingles that no other has can link with nothing.
 - Equal sets are reduced to one.
 - Two similar sets share a shingle early in the order, with enough of both left after it.
-- Each set is first tried against only the most central holder of each early shingle. This joins up
-  a group of near copies in linear work. Of all other pairs, only those that are not yet connected
-  are counted.
+
+:func:`similarity_join` counts all pairs that pass and returns every link. Groups need fewer, so
+:func:`find_near_duplicates` first tries each set against only the most central holder of each early
+shingle. This joins up a group of near copies in linear work. Of all other pairs, it counts only
+those that are not yet connected.
 """
 
 from dataclasses import dataclass
@@ -27,7 +29,7 @@ from wardlens.llm.corpus_counts import CountOf, map_with_counts
 from wardlens.llm.texts import DOCUMENT_KEY, arrow_schema, document_key
 from wardlens.operators.columns import unused_name
 from wardlens.operators.joins import lookup_join
-from wardlens.session import ScratchScope, settle
+from wardlens.session import ScratchScope, settle, small_table
 
 # A shingle's rank in the global order is the logarithm of its frequency followed by this many bits
 # of its hash. Ranks that agree above the fragment bits lie in the same fragment.
@@ -55,6 +57,20 @@ class Similarity:
             raise ValueError(f"Shingles need a word, and the percentage must be 1 to 100: {self}.")
 
 
+@dataclass(frozen=True)
+class Join:
+    """All links of a corpus. Documents with equal sets form a class, for which the first stands.
+
+    ``pairs`` has a row for every two linked classes: ``one`` and ``two``, the keys of their first
+    documents in ascending order, and the sizes ``n_common`` and ``n_either`` of their intersection
+    and union. ``members`` has a row per input row: ``document``, ``doc_id``, ``n_shingles``, the
+    key of its class's ``first`` document, and ``n_links``, the number of other rows it links with.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def shingle_set(text: bytes, n_words: int) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of a text's shingles, with A to Z in lower case."""
     words = text.lower().split()
@@ -102,6 +118,19 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return map_with_counts(docs, all_shingles, describe, schema)
 
 
+def _distinct_sets(linkable: DataFrame) -> DataFrame:
+    """One numbered ``node`` per set, with its ``first`` document and its number of ``copies``."""
+    return settle(
+        linkable.groupBy("set_key", F.col("n_shingles").alias("size"), "n_shared")
+        .agg(
+            F.min("document").alias("first"),
+            F.count("*").alias("copies"),
+            *[F.any_value(name).alias(name) for name in ("prefix", "segments")],
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """One row per set and early shingle.
 
@@ -166,7 +195,7 @@ def _unconnected_pairs(entries: DataFrame, roots: DataFrame, part_rows: int) ->
     return _pairs_in_reach(met.where("root = centre.root OR root < other.root"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Count each pair's overlap fragment by fragment, sum it, and keep the similar pairs."""
     segments = sets.select("node", "size", F.explode("segments").alias("segment"))
     segments = segments.withColumn("fragment", F.shiftright(F.col("segment")[0], FRAGMENT_BITS))
@@ -177,10 +206,66 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         partial.groupBy("one", "two", (F.col("one_size") + F.col("two_size")).alias("sizes"))
         .agg(F.sum(F.size(F.array_intersect("one_segment", "two_segment"))).alias("overlap"))
         .where(f"100 * overlap >= {percent} * (sizes - overlap)")
-        .select("one", "two")
     )
 
 
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return _overlaps(pairs, sets, percent).select("one", "two")
+
+
+def _name_pairs(overlaps: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace the nodes of each pair by their first documents."""
+    for end in ("one", "two"):
+        firsts = sets.select("node", "first").toDF(end, f"{end}_first")
+        overlaps = lookup_join(overlaps, firsts, [end])
+    return overlaps.select(
+        F.least("one_first", "two_first").alias("one"),
+        F.greatest("one_first", "two_first").alias("two"),
+        F.col("overlap").alias("n_common"),
+        (F.col("sizes") - F.col("overlap")).alias("n_either"),
+    )
+
+
+def _count_links(overlaps: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per set, the rows that one of its copies links with: the other copies and its partners'."""
+    both_ways = overlaps.select("one", "two").union(overlaps.select("two", "one"))
+    copies = sets.select(F.col("node").alias("two"), "copies")
+    partners = lookup_join(both_ways, copies, ["two"]).groupBy(F.col("one").alias("node"))
+    counted = sets.join(partners.agg(F.sum("copies").alias("partners")), "node", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    return counted.select("set_key", "first", n_links.alias("n_links"))
+
+
+def similarity_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), part_rows: int = PART_ROWS
+) -> Join:
+    """Find every link, with its exact overlap, without expanding copies into pairs.
+
+    Texts and odd rows are read as in :func:`find_near_duplicates`: one that is null or has no word
+    is a class of its own without links, and repeated rows with words link with each other. An empty
+    table gives two empty tables. ``n`` different texts that are all alike have ``n * (n - 1) / 2``
+    links, so prefer :func:`find_near_duplicates` where groups are enough.
+    """
+    with ScratchScope() as scratch:
+        profiles = _profiles(docs, similarity)
+        linkable = profiles.where("set_key IS NOT NULL")
+        sets = _distinct_sets(linkable)
+        entries = _prefix_entries(sets, similarity.percent)
+        no_roots = small_table(docs.sparkSession, [], "node long, root long")
+        candidates = settle(_unconnected_pairs(entries, no_roots, part_rows))
+        overlaps = settle(_overlaps(candidates, sets, similarity.percent))
+
+        linked = lookup_join(linkable, _count_links(overlaps, sets), ["set_key"])
+        alone = profiles.where("set_key IS NULL").withColumns(
+            {"first": F.col("document"), "n_links": F.lit(0)}
+        )
+        columns = ["document", "document.doc_id", "n_shingles", "first", "n_links"]
+        return Join(
+            pairs=scratch.keep(_name_pairs(overlaps, sets)),
+            members=scratch.keep(linked.select(columns).union(alone.select(columns))),
+        )
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), part_rows: int = PART_ROWS
 ) -> DataFrame:
@@ -197,15 +282,7 @@ def find_near_duplicates(
     with ScratchScope() as scratch:
         profiles = _profiles(docs, similarity)
         linkable = profiles.where("set_key IS NOT NULL")
-        sets = settle(
-            linkable.groupBy("set_key", F.col("n_shingles").alias("size"), "n_shared")
-            .agg(
-                F.min("document").alias("first"),
-                F.count("*").alias("copies"),
-                *[F.any_value(name).alias(name) for name in ("prefix", "segments")],
-            )
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        sets = _distinct_sets(linkable)
         entries = _prefix_entries(sets, similarity.percent)
 
         tried = settle(_pairs_with_centres(entries))

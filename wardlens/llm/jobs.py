@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import bpe, jaccard, language, line_dedup, mixing, pii, top_k, url_filter, warc
 from wardlens.llm.url_filter import ALLOW, BLOCK, SiteRule
+from wardlens.llm.winnowing import GRAM_WORDS, WINDOW, fingerprint_documents
 from wardlens.session import materialize, new_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -134,6 +135,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 80)
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def similar_pairs(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """List the pairs of similar documents with their Jaccard similarity.
+
+    Of documents with equal shingles, the first stands for all: the others are paired only with it.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    join = jaccard.similarity_join(docs, jaccard.Similarity(percent=percent))
+    different = join.pairs.select("one.doc_id", "two.doc_id", F.col("n_common") / F.col("n_either"))
+    equal = join.members.where("document != first").select("first.doc_id", "doc_id", F.lit(1.0))
+    names = ("doc_id", "later_doc_id", "similarity")
+    return different.toDF(*names).union(equal.toDF(*names))
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, scale: int = 1_024
 ) -> DataFrame:
@@ -149,3 +163,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
     model = language.fit_languages(docs.where("NOT held_out"))
     return language.identify_languages(docs.drop("lang"), model).drop("text")
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, k: int = GRAM_WORDS, window: int = WINDOW
+) -> DataFrame:
+    """Winnow every document; give its chosen hashes with the positions of their first words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fingerprint_documents(docs, k=k, window=window).drop("text")
