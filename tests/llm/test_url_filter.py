@@ -43,7 +43,8 @@ def test_the_longest_site_rule_decides(spark, no_rules):
     corpus.assert_runs_no_python(judged)
 
 
-def test_mined_rules_and_verdicts_equal_counting_every_combination(spark):
+@pytest.mark.parametrize("tree_tokens", [8, 3, 0])
+def test_mined_rules_and_verdicts_equal_counting_every_combination(spark, tree_tokens):
     draw, words = random.Random(3), ["free", "bets", "news", "shop", "wiki", "pills"]
     cases = []
     for _ in range(400):
@@ -67,7 +68,8 @@ def test_mined_rules_and_verdicts_equal_counting_every_combination(spark):
 
     urls = [("http://1/" + "-".join(chosen), verdict) for chosen, verdict in cases]
     labelled = small_table(spark, [*urls, ("http://1/free", None)], LABELS).repartition(3)
-    mined = url_filter.mine_rules(labelled, Mining(min_support=0.02, min_confidence=0.6))
+    mining = Mining(min_support=0.02, min_confidence=0.6, tree_tokens=tree_tokens)
+    mined = url_filter.mine_rules(labelled, mining)
     assert expected == {
         (tuple(token[5:] for token in row.antecedent), row.verdict): (row.confidence, row.support)
         for row in mined.collect()
@@ -87,6 +89,25 @@ def test_a_very_long_repeated_url_does_not_explode_the_search(spark):
     assert rows(judged.select("url", "verdict")) == rows(labelled)
 
 
+def test_a_very_long_url_with_both_verdicts_gives_only_single_tokens(spark):
+    url = "http://spam.example/" + corpus.prose(1, 1_000).replace(" ", "/")
+    mined = url_filter.mine_rules(small_table(spark, [(url, BLOCK)] * 19 + [(url, ALLOW)], LABELS))
+    assert rows(mined.select(F.size("antecedent"), "confidence").distinct()) == [(1, 0.95)]
+
+
+def test_a_pair_of_tokens_is_found_among_many_that_tell_as_little_alone(spark):
+    site = "http://1/" + "/".join(f"a{letter}" for letter in "abcdefghijklmnopqrstuvwxyz")
+    urls = [(f"{site}/x/y", BLOCK), (f"{site}/x", ALLOW), (f"{site}/y", ALLOW), (site, ALLOW)]
+    (rule,) = url_filter.mine_rules(small_table(spark, urls * 5, LABELS)).collect()
+    assert (rule.antecedent, rule.verdict, rule.support) == (["path:x", "path:y"], BLOCK, 0.25)
+
+
+def test_urls_without_frequent_tokens_do_not_lower_the_support_needed(spark):
+    singles = [(f"http://1/{word}", verdict) for word in "xy" for verdict in (ALLOW, BLOCK)]
+    urls = singles * 3 + [("http://1/x/y", BLOCK)] + [(None, ALLOW)] * 80
+    assert url_filter.mine_rules(small_table(spark, urls, LABELS)).collect() == []
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark, no_rules):
     assert no_rules.collect() == []
     assert url_filter.judge_urls(small_table(spark, [], LABELS), no_rules).collect() == []

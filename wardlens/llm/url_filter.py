@@ -5,13 +5,15 @@ support and confidence are filed in an inverted index by token. Both mining and
 token sets, which many URLs share, and a join brings the verdicts back to the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from math import inf
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import let
@@ -36,15 +38,17 @@ class Mining:
     """Which association rules are kept.
 
     A rule must be right for ``min_support`` of the labelled URLs and at least ``min_count`` of
-    them, and for ``min_confidence`` of those that it fits. A frequent URL with ``n`` tokens has
-    ``2**n`` frequent combinations, so each URL proposes only combinations of its ``max_tokens``
-    most telling frequent tokens. Support and confidence are then counted over all tokens.
+    them, and for ``min_confidence`` of those that it fits.
+
+    FP-growth lists all ``2**n`` combinations of a frequent URL with ``n`` tokens, so URLs with more
+    than ``tree_tokens`` frequent tokens are searched level by level instead. The rules are the same
+    for any value of it.
     """
 
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.9
-    max_tokens: int = 8
+    tree_tokens: int = 8
 
 
 def url_host(url: Column | str) -> Column:
@@ -100,32 +104,98 @@ def _match(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("fit.antecedent", "tokens")) == 0).drop("token")
 
 
-def _propose(cases: DataFrame, least: float, total: int, max_tokens: int) -> DataFrame:
-    """The token combinations that FP-growth finds with one verdict at least ``least`` times."""
-    occurrences = cases.withColumn("token", F.explode("tokens"))
-    frequent = materialize(
-        occurrences.groupBy("token", "verdict")
+def _frequent_tokens(cases: DataFrame, least: float) -> DataFrame:
+    """The tokens that go with one verdict at least ``least`` times, with all their ``uses``."""
+    return materialize(
+        cases.select("verdict", "n", F.explode("tokens").alias("token"))
+        .groupBy("token", "verdict")
         .agg(F.sum("n").alias("n"))
         .groupBy("token")
         .agg(F.sum("n").alias("uses"), F.max("n").alias("agreeing"))
         .where(F.col("agreeing") >= least)
     )
-    telling = F.struct((-F.col("agreeing") / F.col("uses")).alias("doubt"), "uses", "token")
-    chosen = F.slice(F.sort_array(F.collect_list(telling))["token"], 1, max_tokens)
-    baskets = lookup_join(occurrences, frequent, ["token"]).groupBy("case", "verdict", "n")
-    repeated = F.array_repeat(F.array_append("chosen", F.col("verdict")), "n")
-    baskets = spread(baskets.agg(chosen.alias("chosen")), "case")
 
+
+def _baskets(cases: DataFrame, frequent: DataFrame, tree_tokens: int) -> DataFrame:
+    """Each case with only its frequent ``tokens``. It is ``wide`` if they are too many."""
+    occurrences = cases.select("case", "verdict", "n", F.explode("tokens").alias("token"))
+    return materialize(
+        lookup_join(occurrences, frequent, ["token"])
+        .groupBy("case", "verdict", "n")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .withColumn("wide", F.size("tokens") > tree_tokens)
+    )
+
+
+def _with_rarest(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The distinct rows, each with the ``rarest`` token of its ``antecedent``."""
+    members = combinations.withColumn("token", F.explode("antecedent"))
+    rarest = F.min(F.struct("uses", "token"))["token"].alias("rarest")
+    return lookup_join(members, frequent, ["token"]).groupBy(combinations.columns).agg(rarest)
+
+
+def _grow_in_tree(baskets: DataFrame, least: float) -> DataFrame:
+    """The token combinations that FP-growth finds with one verdict at least ``least`` times."""
     # Half a case of slack keeps rounding from losing the sets that just reach the support.
-    support = min((least - 0.5) / max(total, 1), 1.0)
-    itemsets = FPGrowth(minSupport=support).fit(baskets.select(F.explode(repeated).alias("items")))
-    parted = itemsets.freqItemsets.select(
-        F.sort_array(F.filter("items", lambda item: item.contains(":"))).alias("antecedent"),
-        F.explode(F.filter("items", lambda item: ~item.contains(":"))).alias("verdict"),
+    support = min((least - 0.5) / (baskets.agg(F.sum("n")).first()[0] or 1), 1.0)
+    repeated = F.array_repeat(F.array_append("tokens", F.col("verdict")), "n")
+    items = spread(baskets, "case").select(F.explode(repeated).alias("items"))
+    itemsets = FPGrowth(minSupport=support).fit(items).freqItemsets
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    return itemsets.where(F.size(tokens) < F.size("items")).select(tokens.alias("antecedent"))
+
+
+def _add_a_token(met: DataFrame, least: float) -> DataFrame:
+    """The frequent combinations of wide baskets that fit fewer URLs than each of their parts.
+
+    ``met`` has every basket with each combination that it holds. A longer combination is ``open``
+    if its URLs differ both in their verdicts and in their tokens.
+    """
+    added = F.explode(F.array_except("tokens", "fit.antecedent")).alias("token")
+    longer = F.sort_array(F.array_append("fit.antecedent", F.col("token"))).alias("antecedent")
+    blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("n")).otherwise(0))
+    return materialize(
+        met.select("fit", "verdict", "n", "wide", "tokens", F.xxhash64("tokens").alias("token_set"))
+        .select("fit", "verdict", "n", "wide", "token_set", added)
+        .groupBy("fit", "token")
+        .agg(
+            F.sum("n").alias("urls"),
+            F.greatest(blocked, F.sum("n") - blocked).alias("agreeing"),
+            F.max("wide").alias("wide"),
+            (F.min("token_set") != F.max("token_set")).alias("varied"),
+        )
+        .where(F.expr("wide AND urls < fit.urls") & (F.col("agreeing") >= least))
+        .groupBy(longer, "urls", F.expr("varied AND agreeing < urls").alias("open"))
+        .agg(F.count("*").alias("parts"))
+        .where("parts = size(antecedent)")
     )
-    members = lookup_join(parted.withColumn("token", F.explode("antecedent")), frequent, ["token"])
-    rarest = F.min(F.struct("uses", "token"))["token"]
-    return materialize(members.groupBy("antecedent", "verdict").agg(rarest.alias("rarest")))
+
+
+def _grow_by_levels(baskets: DataFrame, frequent: DataFrame, least: float) -> Iterator[DataFrame]:
+    """The combinations in wide baskets that can make a rule, a token longer at each level.
+
+    A combination that is not open cannot gain confidence, and one that fits the same URLs as a part
+    of it adds nothing to that part. Neither grows further, so tokens that always come together are
+    not combined in every way.
+    """
+    if baskets.where("wide").isEmpty():
+        return
+    nothing = F.array().cast("array<string>").alias("antecedent")
+    met = baskets.withColumn("fit", F.struct(nothing, F.lit(inf).alias("urls")))
+    while True:
+        level = _add_a_token(met, least)
+        yield level.select("antecedent")
+        growing = level.where("open").select("antecedent", "urls")
+        if growing.isEmpty():
+            return
+        met = _match(spread(baskets, "case"), _with_rarest(growing, frequent))
+
+
+def _propose(baskets: DataFrame, frequent: DataFrame, least: float) -> DataFrame:
+    """Every combination that can make a rule. It occurs in a wide basket, or only in the others."""
+    found = _grow_in_tree(baskets.where("NOT wide"), least)
+    found = reduce(DataFrame.union, _grow_by_levels(baskets, frequent, least), found)
+    return materialize(_with_rarest(found, frequent))
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -148,13 +218,16 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         total = cases.agg(F.sum("n")).first()[0] or 0
         least = max(mining.min_support * total, mining.min_count, 1)
 
-        right = F.sum(F.when(F.col("verdict") == F.col("fit.verdict"), F.col("n")))
+        frequent = _frequent_tokens(cases, least)
+        baskets = _baskets(cases, frequent, mining.tree_tokens)
+        right = F.col("right")
         rules = materialize(
-            _match(cases, _propose(cases, least, total, mining.max_tokens))
-            .groupBy("fit")
-            .agg((right / max(total, 1)).alias("support"), (right / F.sum("n")).alias("confidence"))
-            .where(F.col("confidence") >= mining.min_confidence)
-            .select("fit.*", "support", "confidence")
+            _match(baskets, _propose(baskets, frequent, least))
+            .groupBy("fit", "verdict")
+            .agg(F.sum("n").alias("right"))
+            .withColumn("confidence", right / F.sum(right).over(Window.partitionBy("fit")))
+            .where((right >= least) & (F.col("confidence") >= mining.min_confidence))
+            .select("fit.*", "verdict", (right / max(total, 1)).alias("support"), "confidence")
         )
         redundant = _match(rules.withColumn("tokens", F.col("antecedent")), rules).where(
             (F.col("fit.antecedent") != F.col("antecedent"))
