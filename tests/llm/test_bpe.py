@@ -1,6 +1,7 @@
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,10 +20,8 @@ def vocabulary(spark):
     return jobs.load_vocabulary(spark)
 
 
-def library_encoder(ranks):
-    encoding = tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+def library_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -49,9 +48,20 @@ def test_segment_tree_merges_like_a_plain_scan(piece, tokens):
     assert bpe.encode_piece(piece.encode(), ranks) == merge_by_scanning(piece.encode(), ranks)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_the_library_classes_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    expected = bytes(library_encoder(BYTES, kind)(everything)).decode()
+    assert not set(bpe.split_pieces(everything, regex.compile(kind))) ^ set(expected)
+
+
+def test_a_pattern_with_groups_still_gives_whole_matches():
+    assert bpe.split_pieces("it's", regex.compile(r"'(s|t)|\p{L}+")) == ["it", "'s"]
+
+
 def test_odd_long_and_repeated_texts_encode_like_the_library_and_decode_back(spark, vocabulary):
     long_ones = ["ab" * 50_000, " " * 20_000 + "x", corpus.prose(1, 20_000)]
-    texts = [*corpus.ODD_TEXTS, *long_ones, "<|endoftext|>", "again", "again"]
+    texts = [*corpus.ODD_TEXTS, *long_ones, "<|endoftext|>", "again", "again", "a\u088f's"]
     docs = corpus.with_clashing_columns(corpus.documents(spark, texts, [None] * len(texts)))
     docs = docs.withColumn("token_ids", F.lit("replaced"))
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)

@@ -4,6 +4,7 @@ Both directions are maps over the rows, without a shuffle. Only the vocabulary i
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -23,6 +24,20 @@ from wardlens.sources.filesystem import read_bytes
 # The pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that are newer than Unicode 16, which tiktoken's splitting follows.
+_NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+
+_NEWER = re.sub(r"\s*(\w+)", lambda at: chr(int(at[1], 16)), f"{_NEWER_LETTERS} {_NEWER_NUMBERS}")
+# Scanning for one wide range and looking back is several times faster than trying all ranges.
+_NEWER_SIGN = re.compile(f"[^\\x00-\\xff](?<=[{_NEWER}])")
+_UNASSIGNED = "\uffff"
+
 NO_RANK = 2**31
 
 # Each Python worker remembers the ids of this many pieces of up to this length, about 100 MB.
@@ -48,6 +63,14 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
 
+def split_pieces(text: str, pattern: "regex.Pattern") -> list[str]:
+    """The matches of a split pattern, with letters and numbers as Unicode 16 defines them."""
+    masked, n_newer = _NEWER_SIGN.subn(_UNASSIGNED, text)
+    if not n_newer and not pattern.groups:
+        return pattern.findall(text)
+    return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+
 def _update(tree: list[int], node: int, key: int) -> None:
     """Set a leaf of a minimum tree, and mend the nodes above it for as long as they change."""
     while node and tree[node] != key:
@@ -113,7 +136,7 @@ def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array]
             return ids
 
         def encode_text(raw: bytes) -> np.ndarray:
-            pieces = split.findall(raw.decode(errors="replace"))
+            pieces = split_pieces(raw.decode(errors="replace"), split)
             packed = [known.get(piece) or learn(piece) for piece in pieces]
             return np.frombuffer(b"".join(packed), np.int32)
 
@@ -141,7 +164,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Add ``token_ids``, the encoding of each whole text. No token is special.
 
     A null or empty text gets no ids, and repeated rows are each encoded. Letters and digits are
-    those of the Unicode version that the installed ``regex`` package knows.
+    those of Unicode 16, as in tiktoken; newer ones count as other signs.
     """
     ids = map_slices(utf8(text), _encoder(docs.sparkSession, vocabulary), "array<int>")
     return docs.withColumn("token_ids", ids)
