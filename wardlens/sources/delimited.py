@@ -19,11 +19,17 @@ from wardlens.functions.times import parse_timestamp
 from wardlens.operators.columns import require_columns
 from wardlens.operators.ordering import ROW_BITS
 from wardlens.session import materialize, small_table
-from wardlens.sources.filesystem import check_replaceable
+from wardlens.sources.filesystem import check_replaceable, stored_bytes
 from wardlens.sources.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
 
 POSITION = "seq"
-_MOST_BROADCAST_FILES = 1_000_000
+_MOST_BROADCAST_PIECES = 1_000_000
+
+# Below this size, looking for records that span lines would cost more than splitting saves.
+SPLIT_BYTES = 2**27
+
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
 
 _DIALECT = {
     "header": True,
@@ -31,16 +37,34 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# A parser that prunes columns would not notice a record with too few or too many fields.
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+READ_OPTIONS = {**_DIALECT, **_STRICT, "multiLine": True}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def open_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether cutting the files between lines gives many more tasks and cuts no record.
+
+    The lines are checked in parallel, up to the first that is not a whole record.
+    """
+    if stored_bytes(spark, path) <= SPLIT_BYTES:
+        return False
+    lines, files = spark.read.text(path), spark.read.text(path, wholetext=True)
+    if lines.rdd.getNumPartitions() <= 2 * files.rdd.getNumPartitions():
+        return False
+    return lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def open_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], split: bool = False
+) -> DataFrame:
     """The files' fields as text, after checking that the header has the given columns.
 
     Only the header is read here. ``Pleural Effusion`` in it is taken as ``pleural_effusion``.
+    With ``split``, several tasks share a plain file, and no record may span lines.
     """
-    text = spark.read.options(**READ_OPTIONS).csv(path)
+    text = spark.read.options(**READ_OPTIONS).csv(path, multiLine=not split)
     text = text.toDF(*[name.strip().lower().replace(" ", "_") for name in text.columns])
     require_columns(text, [name for name in columns if name != POSITION], path)
     return text
@@ -54,14 +78,17 @@ def scan_csv(
     Columns are found by name, so the files may hold more of them and in any order. Empty text
     and NaN become null. A missing column, a value that does not fit its type, or a null in a
     ``not null`` column fails the job. Where the files have no ``seq``, it follows their order.
+
+    Large plain files are read by many tasks each, unless a record spans lines.
     """
     declared = StructType.fromDDL(schema)
     columns = list(columns or declared.names)
-    text = open_csv(spark, path, columns)
+    split = _can_split(spark, path)
+    text = open_csv(spark, path, columns, split)
     fields = [convert_field(declared[name]) for name in columns if name in text.columns]
     if len(fields) == len(columns):
         return text.select(fields)
-    return _in_file_order(text, fields).select(columns)
+    return _in_file_order(text, fields, split).select(columns)
 
 
 def convert_field(field: StructField) -> Column:
@@ -82,18 +109,27 @@ def convert_field(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def _in_file_order(text: DataFrame, fields: Sequence[Column]) -> DataFrame:
+def _in_file_order(text: DataFrame, fields: Sequence[Column], split: bool) -> DataFrame:
     """Add a ``seq`` that grows through the files, taken in the order of their names.
 
-    A file is never split, so its records get consecutive row numbers. The file's rank goes into
-    the bits above them, which takes no sort and no second pass.
+    One task reads each file, or each piece of a split one, so its records get consecutive row
+    numbers. The piece's rank goes into the bits above them, which takes no sort. Where files are
+    cut depends on the size of the cluster, so the records of split files are stored first.
     """
-    files = sorted(text.inputFiles(), key=unquote)
-    ranks = small_table(text.sparkSession, enumerate(files), "_rank bigint, _file string")
-    if len(files) <= _MOST_BROADCAST_FILES:
-        ranks = F.broadcast(ranks)
     row = (F.monotonically_increasing_id() % 2**ROW_BITS).alias("_row")
-    records = text.select(*fields, F.input_file_name().alias("_file"), row).join(ranks, "_file")
+    piece = F.input_file_name().alias("_file"), F.input_file_block_start().alias("_start")
+    records = text.select(*fields, *piece, row)
+    if split:
+        records = materialize(records)
+        pieces = records.select("_file", "_start").distinct().collect()
+    else:
+        pieces = [(file, 0) for file in text.inputFiles()]
+    pieces.sort(key=lambda each: (unquote(each[0]), each[1]))
+    ranked = [(rank, *each) for rank, each in enumerate(pieces)]
+    ranks = small_table(text.sparkSession, ranked, "_rank bigint, _file string, _start bigint")
+    if len(pieces) <= _MOST_BROADCAST_PIECES:
+        ranks = F.broadcast(ranks)
+    records = records.join(ranks, ["_file", "_start"])
     return records.withColumn(POSITION, F.shiftleft("_rank", ROW_BITS) + F.col("_row"))
 
 
@@ -101,12 +137,14 @@ def scan_event_log(spark: SparkSession, path: str) -> DataFrame:
     """A bedside or laboratory log as typed records; an invalid time becomes null.
 
     ``seq`` is each record's position over all files, from 0 without gaps. The files are parsed
-    once, and one count per file then tells by how much to shift its records.
+    once, and one count per file or piece then tells by how much to shift its records.
     """
     declared = StructType.fromDDL(INPUT_SCHEMAS["chart_events"])
     columns = [name for name in REQUIRED_COLUMNS["chart_events"] if name != POSITION]
     fields = [convert_field(declared[name]) for name in columns]
-    log = _in_file_order(open_csv(spark, path, columns), fields).select(POSITION, *columns, "_rank")
+    split = _can_split(spark, path)
+    log = _in_file_order(open_csv(spark, path, columns, split), fields, split)
+    log = log.select(POSITION, *columns, "_rank")
     records = materialize(log.withColumn("charttime", parse_timestamp(F.col("charttime"))))
 
     files = records.groupBy("_rank").agg(F.count("*"), F.min(POSITION))

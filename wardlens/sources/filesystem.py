@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(located)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder; 0 if there is neither."""
+    storage, located = _locate(spark, path)
+    return storage.getContentSummary(located).getLength() if storage.exists(located) else 0
+
+
 class OwnPath:
     """A path that this run found unused and then fills. The library deletes nothing else."""
 
