@@ -1,60 +1,49 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Most lines share no segment with any other. One packed count of all probe keys sets them aside, so
-that only the rest become rows. Exact copies among those are then reduced to one line each, and the
-distinct lines go through the edit join.
+Exact copies are reduced to one line each, and the distinct lines go through an edit join: short
+ones with a fixed number of edits, and longer ones with a number that grows with their length.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import let
-from wardlens.llm.corpus_counts import CountOf, map_with_counts
-from wardlens.llm.edit_join import Partition, earliest_close_strings
-from wardlens.llm.texts import DOCUMENT_KEY, document_key
+from wardlens.llm.edit_join import earliest_close_strings
+from wardlens.llm.relative_edit_join import earliest_matches, earliest_similar_strings
+from wardlens.llm.texts import document_key
 from wardlens.operators.columns import unused_name
 from wardlens.operators.joins import lookup_join
 from wardlens.session import ScratchScope, settle
 
 MAX_EDITS = 3
 MIN_CHARS = 32
+CHARS_PER_EDIT = 10
 
 
-def _lines_with_shared_keys(docs: DataFrame, partition: Partition) -> DataFrame:
-    """Every occurrence of a line that has a probe key in common with another, and a few more."""
-
-    def cut(texts: list[bytes]) -> tuple[list[tuple[int, int, bytes]], np.ndarray, np.ndarray]:
-        lines = [
-            (row, number, line)
-            for row, text in enumerate(texts)
-            for number, line in enumerate(map(bytes.strip, text.split(b"\n")))
-            if line
-        ]
-        return lines, *partition.probes([line.decode(errors="replace") for _, _, line in lines])
-
-    def keep_shared(block: pa.Table, count_of: CountOf) -> pa.Table:
-        lines, keys, offsets = cut(block["text"].to_pylist())
-        is_shared = np.logical_or.reduceat(count_of(keys) > 1, offsets[:-1])
-        shared = [lines[at] for at in np.flatnonzero(is_shared)]
-        rows, numbers, strings = zip(*shared) if shared else ((), (), ())
-        return pa.table(
-            {
-                "document": block["document"].take(pa.array(rows, pa.int64())),
-                "line_no": pa.array(numbers, pa.int32()),
-                "line": pa.array(strings, pa.binary()),
-            }
-        )
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every occurrence of a line that is not blank, without its outer white space."""
+    keyed = docs.select(document_key().alias("document"), "text")
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    bare = F.btrim("line", F.lit(" \t\r\x0b\x0c")).alias("string")
+    return lines.select(F.struct("document", "line_no").alias("place"), bare).where("string != ''")
+
 
-    schema = f"document {DOCUMENT_KEY}, line_no int, line binary"
-    found = map_with_counts(docs, lambda texts: cut(texts)[1], keep_shared, schema)
-    place = F.struct("document", "line_no")
-    return found.select(place.alias("place"), F.col("line").cast("string").alias("string"))
+def _near_copies(
+    strings: DataFrame, max_edits: int, min_chars: int, chars_per_edit: int
+) -> DataFrame:
+    # From this length of its shorter string on, a pair allows more than the fixed number of edits.
+    border = (max_edits + 1) * chars_per_edit
+    short = strings.where(F.length("string") < border + max_edits)
+    fixed = earliest_close_strings(short, max_edits, min_chars)
+    growing = earliest_similar_strings(strings, chars_per_edit, max(border, min_chars))
+    return earliest_matches(fixed.unionByName(growing))
 
 
 def find_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
 ) -> DataFrame:
     """One row per line that repeats an earlier one: its ``place``, the ``earlier`` and ``edits``.
 
@@ -62,11 +51,11 @@ def find_duplicate_lines(
     first copy, and the first copy to the earliest different line that is close enough, if any.
     """
     with ScratchScope() as scratch:
-        lines = _lines_with_shared_keys(docs, Partition(max_edits, min_chars))
+        lines = _lines(docs)
         firsts = settle(
             lines.groupBy("string").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         )
-        near = settle(earliest_close_strings(firsts, max_edits, min_chars))
+        near = settle(_near_copies(firsts, max_edits, min_chars, chars_per_edit))
 
         digest = F.unhex(F.md5("string")).alias("digest")
         copied = firsts.where("copies > 1").select(digest, F.col("place").alias("earlier"))
@@ -84,14 +73,18 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
 ) -> DataFrame:
     """Take repeated lines out of ``text``, and add ``removed_lines`` to say which and why.
 
     Lines end at a line feed and are compared without outer white space. A line goes if an earlier
-    one, by ``doc_id`` and then by position, is equal to it, or is within ``max_edits`` insertions,
-    deletions and substitutions while both have ``min_chars`` characters. It does not matter whether
-    that earlier line stays. Blank lines always stay.
+    one, by ``doc_id`` and then by position, is equal to it, or is close to it while both have
+    ``min_chars`` characters. Close lines differ by at most one insertion, deletion or substitution
+    per ``chars_per_edit`` characters of the shorter, or by ``max_edits`` if that is more. It does
+    not matter whether that earlier line stays. Blank lines always stay.
 
     Every row is returned, and null and empty texts stay as they are. Repeated rows count as one
     document and get the same result. Different texts under one id are ordered by their hashes, and
@@ -105,7 +98,7 @@ def remove_duplicate_lines(
         "edits",
     )
     removals = (
-        find_duplicate_lines(docs, max_edits, min_chars)
+        find_duplicate_lines(docs, max_edits, min_chars, chars_per_edit)
         .groupBy(F.col("place.document").alias(key))
         .agg(F.sort_array(F.collect_list(removal)).alias(removed))
     )

@@ -1,0 +1,284 @@
+"""Finding strings whose edit distance is a small share of their length, by Pass-Join's partition.
+
+A string that allows ``k`` edits is indexed under ``k + m`` disjoint segments, so a close string
+holds ``m`` of them nearly in place. Such segments are short, and a string must probe with all its
+substrings. Those would outweigh the text many times, so the strings themselves travel to tiles of
+similar lengths, and index and probes exist only inside a task. No filter can lose a close pair.
+"""
+
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from wardlens.llm.edit_join import edit_distance_within, length_class
+from wardlens.session import settle, small_table, task_slots
+
+# A tile indexes about this many characters, and is probed by up to four times as many.
+TILE_CHARS = 12_000_000
+
+_PROBES_PER_INDEXED = 4
+_STEP = 2**17
+_LETTER_BINS = 32
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _runs(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive items in runs whose sizes add up to about one step, which bounds the memory."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _STEP, prepend=-1))
+    return (slice(*run) for run in pairwise([*starts, len(sizes)]))
+
+
+def _ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """So many numbers from each start, end to end."""
+    return np.arange(sizes.sum()) + (starts + sizes - np.cumsum(sizes)).repeat(sizes)
+
+
+def _letters(strings: pa.Array) -> np.ndarray:
+    """One byte per code point, and padding. Letters that share a byte only add candidates."""
+    text = "".join(raw.decode(errors="replace") for raw in strings.to_pylist()) + "\0" * 7
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (codes ^ codes >> 8).astype(np.uint8)
+
+
+def _substrings(letters: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` letters from each position, as one number."""
+    return np.ndarray(len(letters) - 7, "<u8", letters, strides=1) << np.uint64(64 - 8 * width)
+
+
+def _letter_counts(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    cells = (np.arange(len(lengths)) * _LETTER_BINS).repeat(lengths)
+    cells += letters[:-7] & _LETTER_BINS - 1
+    counts = np.bincount(cells, minlength=len(lengths) * _LETTER_BINS)
+    return counts.astype(np.int32).reshape(-1, _LETTER_BINS)
+
+
+class SegmentIndex:
+    """The segments of strings of similar lengths, hashed with the zones where they may be found.
+
+    Of ``n = k + m`` segments, ``m`` untouched ones have no more edits on either side than there are
+    segments on that side, which bounds how far they can have moved. Any disjoint segments will do,
+    so those that a string can spare go partly to ``m`` and partly to leaving out its commonest.
+    """
+
+    def __init__(self, strings: pa.Array, lengths: np.ndarray, chars_per_edit: int):
+        self.lengths, self.limits = lengths, lengths // chars_per_edit
+        self.width = min(8, int((lengths // (self.limits + 1)).min()))
+        self.zone = int(self.limits.max()) // 2 + 1
+        available = lengths // self.width
+        self.needed = (available - self.limits + 4) // 3
+        used = self.limits + self.needed
+
+        homes, segments, counts = _ranges(0, available) * self.width, [], []
+        for run in _runs(lengths):
+            letters, origins = _letters(strings[run]), np.cumsum(lengths[run]) - lengths[run]
+            starts = origins.repeat(available[run]) + _ranges(0, available[run]) * self.width
+            segments.append(_substrings(letters, self.width)[starts])
+            counts.append(_letter_counts(letters, lengths[run]))
+        segments, self.letter_counts = np.concatenate(segments), np.concatenate(counts)
+        chosen = self._rarest(segments, available, used)
+        self.segments, homes = segments[chosen], homes[chosen].astype(np.int32)
+
+        owners = np.arange(len(lengths), dtype=np.int32).repeat(used)
+        numbers, limits = _ranges(0, used).astype(np.int32), self.limits[owners]
+        before, after = np.minimum(numbers, limits), np.minimum(used[owners] - 1 - numbers, limits)
+        self.places = np.stack([owners, homes, before, lengths[owners] - homes, after], axis=1)
+        self._fill_buckets(homes - np.minimum(before, after), homes + before)
+
+    @staticmethod
+    def _rarest(segments: np.ndarray, available: np.ndarray, used: np.ndarray) -> np.ndarray:
+        cells = (segments * _ODD_MULTIPLIER >> 64 - len(segments).bit_length()).view(np.int64)
+        ranks = (np.arange(len(used)) << 32).repeat(available) + np.bincount(cells)[cells]
+        firsts = _ranges(np.cumsum(available) - available, used)
+        return np.sort(np.argsort(ranks, kind="stable")[firsts])
+
+    def _buckets(self, substrings: np.ndarray, zones: np.ndarray) -> np.ndarray:
+        keys = substrings * _ODD_MULTIPLIER
+        keys ^= keys >> 32
+        keys += zones.view(np.uint64)
+        keys *= _ODD_MULTIPLIER
+        return (keys >> 64 - self.bits).view(np.int64)
+
+    def _fill_buckets(self, first: np.ndarray, last: np.ndarray) -> None:
+        n_zones = last // self.zone - first // self.zone + 1
+        self.bits, entries = int(n_zones.sum()).bit_length() + 1, []
+        for run in _runs(n_zones):
+            which = np.arange(run.start, run.stop).repeat(n_zones[run])
+            zones = _ranges(first[run] // self.zone, n_zones[run])
+            entries.append(self._buckets(self.segments[which], zones) << 32 | which)
+        entries = np.concatenate(entries)
+        entries.sort()
+        self.entries = entries.astype(np.int32)
+        entries >>= 32
+        self.borders = np.zeros(2**self.bits + 1, np.int32)
+        np.add.at(self.borders[1:], entries, np.int32(1))
+        np.cumsum(self.borders, dtype=np.int32, out=self.borders)
+
+    def candidates(self, strings: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of a given string and of an indexed one, no longer, that may be close to it."""
+        letters, positions = _letters(strings), _ranges(0, lengths)
+        substrings = _substrings(letters, self.width)
+        probers = np.arange(len(lengths)).repeat(lengths)
+        buckets = self._buckets(substrings, positions // self.zone)
+        starts = self.borders.take(buckets)
+        sizes = self.borders[1:].take(buckets) - starts
+        hits = np.flatnonzero(sizes > 0)
+        starts, sizes, found = starts[hits], sizes[hits], [np.empty((2, 0), np.int64)]
+        for run in _runs(sizes):
+            at, met = hits[run].repeat(sizes[run]), self.entries[_ranges(starts[run], sizes[run])]
+            equal = np.flatnonzero(self.segments.take(met) == substrings.take(at))
+            at, (owner, home, before, rest, after) = at[equal], self.places.take(met[equal], 0).T
+            prober, position = probers[at], positions[at]
+            left, right = position - home, lengths[prober] - position - rest
+            in_place = (abs(left) <= before) & (abs(right) <= after) & (left + right >= 0)
+            in_place &= abs(left) + abs(right) <= self.limits.take(owner)
+            found.append(np.unique((prober << 32 | owner)[in_place], return_counts=True))
+
+        pairs, counts = np.concatenate(found, axis=1)
+        pairs, which = np.unique(pairs, return_inverse=True)
+        pairs = pairs[np.bincount(which, counts) >= self.needed[pairs & 0xFFFFFFFF]]
+        prober, owner = pairs >> 32, pairs & 0xFFFFFFFF
+
+        # Each letter that the longer string has in excess takes an edit.
+        own_counts, alike = _letter_counts(letters, lengths), np.empty(len(pairs), bool)
+        for run in _runs(np.full(len(pairs), _LETTER_BINS)):
+            excess = own_counts.take(prober[run], 0) - self.letter_counts.take(owner[run], 0)
+            alike[run] = excess.clip(min=0).sum(axis=1) <= self.limits[owner[run]]
+        return prober[alike], owner[alike]
+
+
+def _distance(one: str, other: str, limit: int) -> int | None:
+    """Narrow bands come first, so that a very long near copy does not pay for the widest."""
+    if limit > 1_024 and (edits := _distance(one, other, limit // 4)) is not None:
+        return edits
+    return edit_distance_within(one, other, limit)
+
+
+def _search_tile(tile: pa.Table, chars_per_edit: int) -> pa.Table:
+    """The first close partner before each row of a tile that is sorted by place."""
+    strings, lengths = tile["string"].combine_chunks(), tile["length"].to_numpy()
+    indexed, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("indexed", "probes"))
+    earliest, distances = np.arange(len(tile)), np.full(len(tile), -1, np.int32)
+
+    def text(row: int) -> str:
+        return strings[row].as_py().decode(errors="replace")
+
+    def keep_first_close(later: int, partners: np.ndarray) -> None:
+        for earlier in partners:
+            limit = int(min(lengths[later], lengths[earlier])) // chars_per_edit
+            if (edits := _distance(text(later), text(earlier), limit)) is not None:
+                earliest[later], distances[later] = earlier, edits
+                return
+
+    if len(indexed) and len(tile) > 1:
+        index = SegmentIndex(strings.take(indexed), lengths[indexed], chars_per_edit)
+        for rows in (probing[run] for run in _runs(lengths[probing])):
+            prober, owner = index.candidates(strings.take(rows), lengths[rows])
+            one, other = rows[prober], indexed[owner]
+            later, earlier = np.maximum(one, other), np.minimum(one, other)
+            pairs = np.unique((later << 32 | earlier)[earlier < earliest[later]])
+            for same in np.split(pairs, np.flatnonzero(np.diff(pairs >> 32, prepend=-1)))[1:]:
+                keep_first_close(same[0] >> 32, same & 0xFFFFFFFF)
+
+    matched, places = np.flatnonzero(distances >= 0), tile["place"]
+    columns = [places.take(matched), places.take(earliest[matched]), distances[matched]]
+    return pa.table(columns, ["place", "earlier", "edits"])
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            runs = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+            yield from ((tile, batch.slice(start, size)) for tile, start, size in zip(*runs))
+
+    for _, same in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in same])
+
+
+def _plan_grids(counts: dict[int, int], chars_per_edit: int, tile_chars: int) -> tuple[list, int]:
+    """The grids that each length visits, and how many characters travel in all.
+
+    A length class has one grid. A string is indexed along a row of its own class's, and probes down
+    a column in each class that can hold a partner of its length or less.
+    """
+    classes = {*map(length_class, counts)}
+    visits, indexed, probing = [], Counter(), Counter()
+    for length, count in counts.items():
+        shortest = length_class(length - length // (chars_per_edit + 1))
+        indexed[length_class(length)] += length * count
+        for each in (each for each in classes if shortest <= each <= length):
+            visits.append((length, each))
+            probing[each] += length * count
+
+    grids, n_tiles, moved = {}, 0, 0
+    for each in sorted(classes):
+        height = indexed[each] // tile_chars + 1
+        width = probing[each] // (tile_chars * _PROBES_PER_INDEXED) + 1
+        grids[each] = n_tiles, width, height
+        n_tiles += width * height
+        moved += probing[each] * height + indexed[each] * (width - 1)
+    return [(length, each == length_class(length), *grids[each]) for length, each in visits], moved
+
+
+def earliest_similar_strings(
+    strings: DataFrame, chars_per_edit: int, min_chars: int, tile_chars: int = TILE_CHARS
+) -> DataFrame:
+    """For each ``string``, the similar one with the smallest ``place`` before its own.
+
+    Similar strings differ by at most one edit per ``chars_per_edit`` characters of the shorter.
+    ``place`` must be unique. The result has ``place``, ``earlier`` and ``edits``, and no row for a
+    string without such a partner. Strings shorter than ``min_chars`` have none and are none.
+    """
+    if chars_per_edit < 2 or min_chars < 1:
+        raise ValueError("An edit needs at least two characters, and a string at least one.")
+    spark = strings.sparkSession
+    valid = F.make_valid_utf8("string")
+    sized = strings.select(
+        "place", valid.cast("binary").alias("string"), F.length(valid).alias("length")
+    )
+    counts = {n: count for n, count in sized.groupBy("length").count().collect() if n >= min_chars}
+    grids, moved = _plan_grids(counts, chars_per_edit, tile_chars)
+    grids = small_table(spark, grids, "length int, own boolean, base long, width long, height long")
+
+    width, height, cell = F.col("width"), F.col("height"), F.col("cell")
+    column, row_start = F.pmod(F.xxhash64("place"), width), F.pmod(F.hash("place"), height) * width
+    down = F.sequence(column, width * height - 1, width)
+    along = F.sequence(row_start, row_start + width - 1)
+    visited = F.when(F.col("own"), F.array_union(down, along)).otherwise(down)
+    tiles = (
+        sized.join(F.broadcast(grids), "length")
+        .withColumn("cell", F.explode(visited))
+        .select(
+            *("place", "string", "length", (F.col("base") + cell).alias("tile")),
+            (cell % width == column).alias("probes"),
+            (F.col("own") & (cell - cell % width == row_start)).alias("indexed"),
+        )
+    )
+    matches = sized.select("place", F.col("place").alias("earlier"), F.lit(0).alias("edits"))
+    matches, schema, layout = matches.limit(0), matches.schema, to_arrow_schema(matches.schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _whole_tiles(batches):
+            yield from _search_tile(tile, chars_per_edit).cast(layout).to_batches()
+
+    # The tiles go in waves, so that only about one copy of the strings lies in shuffle files.
+    total = sum(length * count for length, count in counts.items())
+    n_waves = moved // max(total, task_slots(spark) * tile_chars) + 1
+    n_tasks = max(task_slots(spark), moved // n_waves // tile_chars)
+    for wave in range(n_waves):
+        dealt = tiles.where(F.col("tile") % n_waves == wave).repartition(n_tasks, "tile")
+        in_order = dealt.sortWithinPartitions("tile", "place")
+        matches = matches.union(settle(in_order.mapInArrow(search, schema)))
+    return earliest_matches(matches)
+
+
+def earliest_matches(matches: DataFrame) -> DataFrame:
+    """Of the rows of each ``place``, the one with the smallest ``earlier``."""
+    best = F.min(F.struct("earlier", "edits")).alias("best")
+    return matches.groupBy("place").agg(best).select("place", "best.*")
