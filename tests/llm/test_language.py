@@ -1,5 +1,6 @@
 """The languages here are made up: each is random words over its own letters."""
 
+import random
 from zlib import crc32
 
 import numpy as np
@@ -55,6 +56,20 @@ def test_short_and_long_texts_are_accepted_and_foreign_ones_rejected(model):
         assert found in model.languages and score < 0.1 and rejected
 
 
+def test_an_unlearned_language_of_the_same_alphabet_is_rejected(spark):
+    def text(vocabulary: int, seed: int) -> str:
+        words = corpus.prose(vocabulary, 300, "abcdefghijklmnopqrstuvwxyz").split()
+        return " ".join(random.Random(seed).choices(words, k=150))
+
+    rows = [(text(n, seed), lang) for n, lang in enumerate(["aa", "bb"]) for seed in range(200)]
+    rows += [(text(0, seed), "bb") for seed in range(200, 204)] + rows[:1] * 500
+    fitted = language.fit_languages(small_table(spark, rows, SCHEMA), TRAINING)
+    texts = [text(vocabulary, seed) for vocabulary in range(3) for seed in range(300, 330)]
+    found = language.identify_languages(corpus.documents(spark, texts), fitted).orderBy("doc_id")
+    assert [row.rejected for row in found.collect()] == [False] * 60 + [True] * 30
+    assert not any(language.classify(each, fitted, 0.3)[2] for each in texts)
+
+
 def test_a_cluster_of_mislabelled_texts_does_not_claim_its_true_language(spark):
     rows = [(corpus.prose(n, 60, some), lang) for lang, some in LETTERS[:2] for n in range(40)]
     rows += [(corpus.prose(n, 2_000, "abcdef"), "bb") for n in range(100, 103)]

@@ -2,11 +2,12 @@
 
 A text is a unit vector over hashed letter n-grams. Document frequencies are counted over all
 labelled texts. Each language's centroids come from spherical k-means on a sample of bounded size,
-one task per language. Prediction is a map over the rows, with a model of bounded size.
+one task per language, and its threshold of rejection from all its labelled texts. Prediction is a
+map over the rows, with a model of bounded size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,13 @@ N_FEATURES = 2**FEATURE_BITS
 # A centroid takes 256 kB, so this keeps the collected and broadcast model within 256 MB.
 MAX_CENTROIDS = 1_024
 
+# A threshold lies below a low quantile, which itself would reject that share of any corpus.
+LOW_QUANTILE = 0.01
+MARGIN = 0.8
+
+# No threshold is lower, and a language with too few texts for the quantile gets this one.
+LEAST_LIKENESS = 0.3
+
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERS = "lang string, cluster int, share double, noise double, centroid array<float>"
 
@@ -49,13 +57,15 @@ class LanguageModel:
     """One column of ``centroids``, and one entry of ``languages`` and ``noise``, per centroid.
 
     A short text strays further from its centroid than a long one. With ``n`` n-grams, its typical
-    cosine is ``1 / sqrt(1 + noise / n)``.
+    cosine is ``1 / sqrt(1 + noise / n)``. Its likeness is its cosine divided by the typical one,
+    and ``thresholds`` has the least likeness that each language accepts.
     """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
     noise: np.ndarray
+    thresholds: dict[str, float] = field(default_factory=dict)
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +150,42 @@ def _is_genuine(languages: np.ndarray, shares: np.ndarray, centroids: np.ndarray
     return (nearest == own) | (shares >= weights.max(axis=1)[own] / 2)
 
 
+def _nearest(text: str, model: LanguageModel) -> tuple[str, float, float]:
+    """The nearest centroid's language, and the text's cosine and likeness to it."""
+    features, weights, length = _vectorize(text, model.idf)
+    if not length or not model.languages:
+        return UNDETERMINED, 0.0, -np.inf
+    cosines = weights @ model.centroids.take(features, 0)
+    best = int(cosines.argmax())
+    cosine, typical = min(float(cosines[best]), 1.0), (1 + model.noise[best] / length) ** -0.5
+    return model.languages[best], cosine, float(cosine / typical)
+
+
+def _fit_thresholds(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """Each language's threshold, from a histogram of the likeness of all its distinct texts.
+
+    A text that is nearest to another language is probably mislabelled, and does not count.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(vars(model))
+    nearest = map_texts(
+        "text",
+        lambda content: _nearest(content, LanguageModel(**shared.value)),
+        "struct<nearest: string, score: double, likeness: double>",
+    )
+    percent = F.floor(100 * F.least("likeness", F.lit(1.0))).alias("percent")
+    histogram = (
+        with_fields(labelled.withColumn("digest", F.xxhash64("text")), nearest)
+        .groupBy("lang", percent)
+        .agg(F.count_distinct(F.when(F.expr("nearest = lang"), F.col("digest"))).alias("texts"))
+    )
+    low = F.percentile("percent", LOW_QUANTILE, F.col("texts")) / 100
+    return {
+        lang: max(MARGIN * likeness, LEAST_LIKENESS)
+        for lang, likeness, n_texts in histogram.groupBy("lang").agg(low, F.sum("texts")).collect()
+        if n_texts * LOW_QUANTILE >= 1
+    }
+
+
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either teach nothing.
 
@@ -175,27 +221,27 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     kept = _is_genuine(languages, shares, centroids) if len(languages) else slice(None)
     by_feature = np.ascontiguousarray(centroids[kept].T)
-    return LanguageModel(idf, by_feature, languages[kept].tolist(), noise[kept])
+    model = LanguageModel(idf, by_feature, languages[kept].tolist(), noise[kept])
+    return replace(model, thresholds=_fit_thresholds(labelled, model))
 
 
-def classify(text: str, model: LanguageModel, min_likeness: float) -> tuple[str, float, bool]:
+def classify(
+    text: str, model: LanguageModel, min_likeness: float | None = None
+) -> tuple[str, float, bool]:
     """The nearest centroid's language, its cosine, and whether the text is too far from it."""
-    features, weights, length = _vectorize(text, model.idf)
-    if not length or not model.languages:
-        return UNDETERMINED, 0.0, True
-    cosines = weights @ model.centroids.take(features, 0)
-    best = int(cosines.argmax())
-    cosine, typical = min(float(cosines[best]), 1.0), (1 + model.noise[best] / length) ** -0.5
-    return model.languages[best], cosine, bool(cosine < min_likeness * typical)
+    lang, cosine, likeness = _nearest(text, model)
+    if min_likeness is None:
+        min_likeness = model.thresholds.get(lang, LEAST_LIKENESS)
+    return lang, cosine, likeness < min_likeness
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_likeness: float = 0.3, text: str = "text"
+    docs: DataFrame, model: LanguageModel, min_likeness: float | None = None, text: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred``, its cosine ``score`` from 0 to 1, and ``rejected``, from the text alone.
 
-    A text is rejected if its cosine is below ``min_likeness`` times that of a typical text of its
-    length, but it still gets the nearest language. Ties go to the language that sorts first.
+    A text is rejected if its likeness is below that language's threshold, or ``min_likeness`` if
+    given, but it still gets the nearest language. Ties go to the language that sorts first.
     A text that is null or has no letter gets ``und`` with score 0 and is rejected, as is every
     text if the model has learned no language. Equal texts get equal results.
     """
