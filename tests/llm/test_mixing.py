@@ -76,6 +76,22 @@ def test_odd_rows_are_planned_and_mixed(spark):
     corpus.assert_runs_no_python(mixed)
 
 
+def test_tiny_sources_beside_a_hot_one_get_their_targets(spark):
+    sizes = {"one word": 1, "tiny": 100, "over a block": 700, "light": 900}
+    given = [(n, name, corpus.prose(n, size)) for n, (name, size) in enumerate(sizes.items())]
+    hot = spark.range(10, 4_010).select("id", F.lit("hot"), F.lit("word " * 1_000))
+    docs = small_table(spark, given, SCHEMA).union(hot)
+    mix = mixing.plan_mix(docs, F.when(F.col("source") == "light", 1e-5).otherwise(1))
+
+    taken = dict(rows(mix.documents.groupBy("source").sum("taken")))
+    assert taken.pop("hot") == pytest.approx(1.5 * 4_001_701 - 1_662, abs=512)
+    assert taken == {"one word": 2, "tiny": 200, "over a block": 1_400, "light": 60}
+    words = Counter()
+    for row in mixing.apply_mix(docs, mix).where("source != 'hot'").collect():
+        words[row.source] += len(row.text.split())
+    assert words == taken
+
+
 @pytest.mark.parametrize("given", [[], [(1, "a", None)]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, given):
     docs = small_table(spark, given, SCHEMA)

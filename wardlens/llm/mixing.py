@@ -35,7 +35,8 @@ class Recipe:
 
     The mix has ``share`` times the corpus's words and uses no word more than ``max_passes`` times.
     A block has ``block_words`` words, or fewer if the average source would otherwise get under
-    1,000 blocks and be rounded coarsely. A shard has ``shard_blocks`` blocks.
+    1,000 blocks and be rounded coarsely. A source that still gets under 1,000 is not rounded to
+    blocks: its last one ends at its target, to the word. A shard has ``shard_blocks`` blocks.
     """
 
     share: float = 1.5
@@ -118,10 +119,13 @@ def apportion(bidders: DataFrame, n_blocks: int, shard_blocks: int) -> DataFrame
 
 
 def _cut_into_blocks(stream: DataFrame, block_words: int, max_passes: int) -> DataFrame:
-    """One row per document and block of its source that it reaches into, in any pass."""
+    """One row per document and block of its source that it reaches into, in any pass.
+
+    A source's stream ends after ``exact_words`` words, unless that is null.
+    """
     start, block_start = F.col("start"), F.col("block") * block_words
     first = F.greatest(start, block_start)
-    stop = F.least(start + F.col("size"), block_start + block_words)
+    stop = F.least(start + F.col("size"), block_start + block_words, "exact_words")
     blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     return (
         stream.where("size > 0")
@@ -129,6 +133,7 @@ def _cut_into_blocks(stream: DataFrame, block_words: int, max_passes: int) -> Da
         .withColumn("start", F.expr("pass * source_size + words_so_far - size"))
         .withColumn("block", F.explode(blocks))
         .withColumns({"first_word": first - start, "n_words": stop - first})
+        .where("n_words > 0")
     )
 
 
@@ -148,13 +153,21 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     n_sources, words = targets.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
     fine_enough = int(words / (max(n_sources, 1) * MIN_BLOCKS_PER_SOURCE))
     block_words = max(1, min(recipe.block_words, fine_enough))
+
+    # Half a block may be all that a small source has. It bids for whole blocks, which it is sure to
+    # win because the others' rounding is finer than its own, and fills the last one only in part.
+    is_small = F.col("target") < MIN_BLOCKS_PER_SOURCE * block_words
+    targets = targets.withColumn("exact_words", F.when(is_small, F.round("target").cast("long")))
+    exact_blocks = F.ceil(F.col("exact_words") / block_words)
+    bidders = targets.withColumn("target", F.coalesce(exact_blocks * block_words, "target"))
+    words = bidders.agg(F.sum("target")).first()[0] or 0.0
     n_blocks = round(words / block_words)
 
     # Rounding gives no source more than its share of one extra block per source.
     within_reach = F.col("target") * ((n_blocks + n_sources) / (words or 1.0))
     in_stock = F.col("source_size") * recipe.max_passes / block_words
-    bidders = targets.withColumn("bids", F.ceil(F.least(within_reach, in_stock)))
-    won = apportion(bidders, n_blocks, recipe.shard_blocks)
+    bids = F.coalesce(exact_blocks, F.ceil(F.least(within_reach, in_stock)))
+    won = apportion(bidders.withColumn("bids", bids), n_blocks, recipe.shard_blocks)
 
     by_name = F.broadcast(targets.withColumnRenamed("source", "name"))
     rows = sizes.join(by_name, F.col("source").eqNullSafe(F.col("name")))
