@@ -1,5 +1,6 @@
 """Short numeric arrays inside one row, such as a feature vector or the hours of a channel."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """A possibly nested list as one literal. ``lit`` would make a call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def columns_to_array(columns: Sequence[str]) -> Column:
     """Pack columns, in the given order, into one vector of doubles."""
     return F.array(*columns).cast("array<double>")

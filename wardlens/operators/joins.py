@@ -48,8 +48,9 @@ def prefilter(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), _FILTER_WORDS)
     place = F.pmod(F.xxhash64(key), 64).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    number, bits = unused_name(df, "_word"), unused_name(df, "_bits")
+    words = wanted.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
+    is_set = (word == F.col(number)) & (F.col(bits).bitwiseAND(bit) != 0)
     return df.join(F.broadcast(words), is_set, "left_semi")
 
 

@@ -172,6 +172,24 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def per_worker[T](
+    spark: SparkSession, content: bytes, build: Callable[[bytes], T]
+) -> Callable[[], T]:
+    """A function by which tasks get ``build(content)``, such as a loaded model.
+
+    The content is broadcast. A Python worker builds the object once, and keeps it for as long as it
+    keeps the broadcast, which is until it gets a task that has no use for it.
+    """
+    shared = spark.sparkContext.broadcast({"content": content})
+
+    def get() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["content"])
+        return shared.value["built"]
+
+    return get
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of values held in memory, such as fitted parameters or a training history."""
     struct = StructType.fromDDL(schema)
