@@ -1,7 +1,8 @@
 """Jobs that run one operator over a corpus folder and report a row per document, page or hit.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``pages.parquet`` (page_id,
-url, html) and ``embeddings.parquet`` (vec_id, embedding). A job reads only the table it needs.
+url, html), ``embeddings.parquet`` (vec_id, embedding) and ``benchmark.parquet`` (text). A job reads
+only the tables it needs.
 """
 
 import os
@@ -9,12 +10,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import bpe, jaccard, language, line_dedup, mixing, pii, top_k, url_filter, warc
+from wardlens.llm import (
+    bpe,
+    importance,
+    infill,
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    pii,
+    top_k,
+    url_filter,
+    warc,
+)
 from wardlens.llm.url_filter import ALLOW, BLOCK, SiteRule
 from wardlens.llm.winnowing import GRAM_WORDS, WINDOW, fingerprint_documents
 from wardlens.session import materialize, new_folder
+from wardlens.sources.filesystem import read_bytes
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 SITE_RULES = (
@@ -31,11 +48,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _in_tokenizer_dir(name: str) -> str:
+    return f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> bpe.Vocabulary:
     """The given rank file, or the multilingual one in the local folder ``TOKENIZER_DIR``."""
-    if path is None:
-        path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{VOCABULARY_FILE}"
-    return bpe.Vocabulary.load(spark, path)
+    return bpe.Vocabulary.load(spark, path or _in_tokenizer_dir(VOCABULARY_FILE))
 
 
 def _sha256_of_list(items: Column) -> Column:
@@ -171,3 +190,69 @@ def document_fingerprints(
     """Winnow every document; give its chosen hashes with the positions of their first words."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return fingerprint_documents(docs, k=k, window=window).drop("text")
+
+
+def importance_ranks(
+    spark: SparkSession, data_dir: str, percent: int = 10, max_words: int = 1
+) -> DataFrame:
+    """Weigh every document by its likeness to ``benchmark``; rank those that resampling draws."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    settings = importance.Resampling(max_words=max_words, percent=percent)
+    drawn = importance.draw_documents(docs, target, settings)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def resampled_documents(
+    spark: SparkSession, data_dir: str, percent: int = 10, max_words: int = 1
+) -> DataFrame:
+    """The whole documents that resampling towards ``benchmark`` draws, with their ranks."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    settings = importance.Resampling(max_words=max_words, percent=percent)
+    return importance.resample(docs, target, settings)
+
+
+def infill_documents(spark: SparkSession, data_dir: str, unit: str = "code points") -> DataFrame:
+    """Move a random middle of most documents to their end, for fill-in-the-middle training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return infill.fill_in_middle(docs, infill.Infill(unit=unit))
+
+
+def infill_digests(spark: SparkSession, data_dir: str, unit: str = "code points") -> DataFrame:
+    """Rearrange and restore every document; report its cuts and digests of both results."""
+    return infill_documents(spark, data_dir, unit).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def _document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None, capacity: int
+) -> DataFrame:
+    tokenizer = read_bytes(spark, tokenizer_file or _in_tokenizer_dir(TOKENIZER_FILE))
+    return packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer, END_ID, capacity)
+
+
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """Tokenize and pack all documents; report each piece's place and a checksum of its ids."""
+    pieces = _document_pieces(spark, data_dir, tokenizer_file, capacity)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(checked, capacity).drop("document")
+
+
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """Tokenize and pack all documents; give each sequence's ids and the pieces that it holds."""
+    pieces = _document_pieces(spark, data_dir, tokenizer_file, capacity)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))

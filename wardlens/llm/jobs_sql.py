@@ -65,3 +65,66 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
        vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+# DuckDB has no CRC-32, so it is worked out bit by bit from its reflected polynomial.
+_CRC32_OF_WORD = """
+xor(4294967295, list_reduce(
+    list_transform(range(8 * strlen(word)),
+                   lambda i: get_bit(encode(word)::BIT, xor(i, 7)::INT)::BIGINT),
+    lambda crc, digit: xor(crc >> 1, xor(crc & 1, digit) * 3988292384), 4294967295))
+"""
+
+IMPORTANCE_RANKS = rf"""
+WITH words AS MATERIALIZED (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, false AS is_target, text FROM documents
+          UNION ALL SELECT NULL, true, text FROM benchmark)
+), features AS MATERIALIZED (
+    FROM words
+    JOIN (SELECT word, {_CRC32_OF_WORD} % 10000 AS bucket FROM words GROUP BY word) USING (word)
+), counts AS (
+    SELECT bucket, count_if(NOT is_target) AS s, count_if(is_target) AS t
+    FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1)::DOUBLE * (sum(s) OVER () + 10000)
+                                   / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), scores AS (
+    SELECT doc_id, count(gain) AS n_features,
+           coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+           ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h,
+           weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN (FROM features JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), places AS (
+    SELECT *, row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id) AS place,
+           10 * count_if(n_features >= 20) OVER () // 100 AS n_drawn
+    FROM scores
+)
+SELECT doc_id, n_features, weight, score, if(place <= n_drawn, place, NULL) AS rank FROM places
+"""
+
+INFILL_DIGESTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           list_transform([1, 9, 17, 25],
+                          lambda i: ('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           '<P>' || substr(whole, 1, a) AS prefix, '<S>' || substr(whole, b + 1) AS suffix,
+           '<M>' || substr(whole, a + 1, b - a) AS middle,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+       if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                        WHEN 'spm' THEN suffix || prefix || middle ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -43,6 +43,16 @@ def document_key() -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
+def id_draws(seed: int, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit numbers per ``doc_id``: the SHA-256 of ``seed:id``, in groups.
+
+    Any tool can repeat these draws. A null id counts as an empty one.
+    """
+    name = F.concat(F.lit(f"{seed}:"), text_or_empty(F.col("doc_id").cast("string")))
+    groups = (F.substring(F.sha2(name, 256), 8 * number + 1, 8) for number in range(count))
+    return [F.conv(group, 16, 10).cast("long") for group in groups]
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark column definitions."""
     return to_arrow_schema(DataType.fromDDL(columns))
