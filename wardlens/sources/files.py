@@ -2,7 +2,6 @@
 
 import posixpath
 import uuid
-from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.columns import extended_schema, union_all
-from wardlens.session import checkpoint, materialize, small_table, spread
+from wardlens.session import materialize, small_table, spread
 from wardlens.sources.filesystem import exists, full_url, open_in_task
+from wardlens.sources.java import java_function
 
-_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
-_BATCH_ENTRIES = 10_000
+_ENTRIES = "path string, is_folder boolean, n_bytes bigint"
 _BATCH_BYTES = 32 * 2**20
 
 
@@ -24,55 +23,27 @@ def scan_file_manifest(
 ) -> DataFrame:
     """``path`` (relative to ``root``) and ``n_bytes`` of every file whose name ends in ``suffix``.
 
-    Tasks walk the tree breadth first. A walk that has ``hand_back_at`` folders waiting returns
-    them, and they are dealt out again, so a large subtree does not stay with one task. Unlike
-    Spark's file sources, this also finds empty files and names that start with ``.`` or ``_``.
+    Tasks walk the tree breadth first, and write each folder's entries away page by page, so memory
+    does not grow with a folder. A walk that has ``hand_back_at`` folders waiting returns them, and
+    they are dealt out again, so a large subtree does not stay with one task. Unlike Spark's file
+    sources, this also finds empty files and names that start with ``.`` or ``_``.
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"There is no folder {root}.")
-    url = full_url(spark, root)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_in_task(url)
-        found = []
-        for batch in batches:
-            for start in batch["path"].to_pylist():
-                for entry in _entries_below(storage, base, start, hand_back_at):
-                    if entry["is_folder"] or entry["path"].endswith(suffix):
-                        found.append(entry)
-                    if len(found) == _BATCH_ENTRIES:
-                        yield pa.RecordBatch.from_pylist(found, _ENTRIES)
-                        found = []
-        yield pa.RecordBatch.from_pylist(found, _ENTRIES)
+    walk, sql = java_function(spark, "WardlensListFiles"), spark._jvm.org.apache.spark.sql
+    walk.setUp(spark._jsc.hadoopConfiguration(), full_url(spark, root), suffix, hand_back_at)
+    encoder = sql.Encoders.row(sql.types.StructType.fromDDL(_ENTRIES))
 
     passes = []
     folders = small_table(spark, [("",)], "path string")
     while True:
-        entries = folders.mapInArrow(walk, "path string, is_folder boolean, n_bytes bigint")
-        passes.append(checkpoint(entries))
+        passes.append(materialize(DataFrame(folders._jdf.flatMap(walk, encoder), spark)))
         waiting = passes[-1].where("is_folder").select("path")
         if waiting.isEmpty():
             return union_all(passes).where(~F.col("is_folder")).drop("is_folder")
         folders = spread(waiting, "path")
 
 
-def _entries_below(
-    storage: arrow_fs.FileSystem, base: str, start: str, hand_back_at: int
-) -> Iterator[dict]:
-    waiting = deque([start])
-    while waiting:
-        folder = posixpath.join(base, waiting.popleft()).rstrip("/")
-        for info in storage.get_file_info(arrow_fs.FileSelector(folder)):
-            path = info.path[len(base) :].lstrip("/")
-            if info.type == arrow_fs.FileType.Directory:
-                waiting.append(path)
-            elif info.is_file:
-                yield {"path": path, "is_folder": False, "n_bytes": info.size}
-        if len(waiting) >= hand_back_at:
-            break
-    yield from ({"path": path, "is_folder": True} for path in waiting)
-
-
 def load_files(df: DataFrame, path_column: str, root: str) -> DataFrame:
     """Add ``file_bytes``, read from each row's path under ``root``; rows without a file go."""
     url = full_url(df.sparkSession, root)

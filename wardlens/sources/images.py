@@ -4,23 +4,17 @@ Spark's ``image`` source decodes with the JDK's ImageIO, but it only accepts a l
 binary column, and pays several milliseconds of set-up per file. The same codec is therefore
 called through the Java UDF in ``WardlensDecodeImage.java``, which works on bytes from a table, a
 stream or a tree, and shrinks an image while decoding it, so that no full-size bitmap becomes a row.
-It is compiled on first use by the compiler that ships with Spark, so there is nothing to install.
 """
 
-import io
 import threading
 import weakref
-import zipfile
-from collections.abc import Mapping
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.paths import XRAY_SUFFIX
-from wardlens.session import shared_folder
 from wardlens.sources.files import load_files, scan_file_manifest
-from wardlens.sources.filesystem import exists, write_new_file
+from wardlens.sources.java import java_function
 
 # A bitmap is at most 224 pixels a side. ``levels`` runs row by row in 256ths of a level, as 16-bit
 # little-endian numbers: one per pixel for grey, three (red first) for colour. The other fields
@@ -30,31 +24,12 @@ BITMAP = """
     full_height int, full_width int, mean_red double, mean_green double, mean_blue double"""
 
 _FUNCTION = "wardlens_decode_image"
-_CLASS = "WardlensDecodeImage"
 _registering = threading.Lock()
 _sessions_with_decoder = weakref.WeakSet()
 
 
-def _ship_classes(spark: SparkSession, bytecodes: Mapping[str, bytes]) -> None:
-    """Add the classes to the whole application, in a jar that lasts as long as the application.
-
-    A session's own artifacts would not do: Spark deletes them along with any clone of the session.
-    """
-    path = f"{shared_folder(spark)}/{_CLASS}.jar"
-    if not exists(spark, path):
-        jar = io.BytesIO()
-        with zipfile.ZipFile(jar, "w") as archive:
-            for name, bytecode in bytecodes.items():
-                archive.writestr(f"{name}.class", bytecode)
-        write_new_file(spark, path, jar.getvalue())
-        spark._jsc.addJar(path)
-
-
 def _register_decoder(spark: SparkSession) -> None:
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath(f"{_CLASS}.java").read_text())
-    _ship_classes(spark, compiler.getBytecodes())
-    decoder = compiler.getClassLoader().loadClass(_CLASS).newInstance()
+    decoder = java_function(spark, "WardlensDecodeImage")
     result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(BITMAP)
     spark._jsparkSession.udf().register(_FUNCTION, decoder, result_type)
 
