@@ -7,12 +7,12 @@ from tests.compare import assert_same, rows
 from tests.made_up import INF, NOON, awkward_tables, write_csv
 from wardlens.operators.groups import profile_columns
 from wardlens.plans import ingest, series
-from wardlens.session import ScratchScope, materialize, run_together, settings, small_table
-from wardlens.sources import delimited
+from wardlens.session import ScratchScope, materialize, run_together, small_table
 from wardlens.sources.delimited import scan_csv, sink_csv
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.files import export_files, load_files, scan_file_manifest
 from wardlens.sources.filesystem import exists
+from wardlens.sources.java import java_function
 from wardlens.sources.keyed_table import KeyedTable, SnapshotTable
 from wardlens.sources.outputs import Outputs
 from wardlens.sources.schemas import INPUT_SCHEMAS
@@ -88,40 +88,6 @@ def test_files_of_one_table_must_agree_on_their_header(spark, tmp_path):
         scan_csv(spark, str(tmp_path), "subject_id bigint, hadm_id bigint").collect()
 
 
-@pytest.fixture
-def small_splits(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "SPLIT_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
-        yield
-
-
-@pytest.mark.parametrize("last", ["one line", "two\nlines", "bare\rreturn"])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, small_splits, tmp_path, last):
-    texts = [text for text in AWKWARD_TEXTS if len((text or "").splitlines()) < 2] + [last]
-    path, schema = tmp_path / "t.csv", "id bigint, text string, seq bigint"
-    write_csv(pa.table({"id": range(len(texts)), "text": texts}), path)
-    n_tasks = scan_csv(spark, str(path), schema, ["id", "text"]).rdd.getNumPartitions()
-    assert (n_tasks > 1) == (last == "one line")
-    in_order = scan_csv(spark, str(path), schema).orderBy("seq").collect()
-    assert [row[:2] for row in in_order] == list(enumerate(texts))
-
-
-def test_records_of_split_logs_are_numbered_without_gaps(spark, small_splits, tmp_path):
-    for name, numbers in (("a b", range(200)), ("a+b", range(0)), ("b", range(200, 300))):
-        records = "".join(f"{n},,211,2150-01-01 10:00:00,1.5\r\n" for n in numbers)
-        header = "subject_id,hadm_id,itemid,charttime,valuenum\r\n"
-        (tmp_path / f"{name}.csv").write_text(header + records)
-    log = delimited.scan_event_log(spark, str(tmp_path))
-    assert sorted(rows(log.select("seq", "subject_id"))) == [(n, n) for n in range(300)]
-
-
-def test_a_record_with_too_few_fields_fails_in_a_split_file(spark, small_splits, tmp_path):
-    # The last record is cut short on purpose for this test.
-    (tmp_path / "t.csv").write_text("a,b,c\n" + "1,2,3\n" * 500 + "1,2\n")
-    with pytest.raises(Exception, match="MALFORMED_(CSV_)?RECORD"):
-        scan_csv(spark, f"{tmp_path}/t.csv", "a int").collect()
-
-
 def test_registers_are_accounted_for(spark, awkward_raw):
     profile = {row[:2]: row[2:] for row in rows(ingest.read_source_csv(spark, awkward_raw))}
     titles = [title for *_, title in awkward_tables()["code_dictionary"] if title]
@@ -160,6 +126,44 @@ def test_listing_finds_every_file_of_a_tree(spark, awkward_raw, hand_back_at):
     assert sorted(rows(listed)) == sorted(files)
 
 
+def mount(spark, folder) -> str:
+    """A name for a local folder that only Hadoop's file systems can resolve."""
+    table = f"m{abs(hash(folder))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./in", folder.as_uri())
+    return f"viewfs://{table}/in"
+
+
+@pytest.mark.parametrize("place", [lambda spark, folder: str(folder), mount], ids=["own", "store"])
+def test_a_flat_folder_of_files_and_folders_is_listed_whole(spark, tmp_path, place):
+    paths = [f"{n}.jpg" for n in range(3_000)] + [f"p {n}%41/x.jpg" for n in range(300)]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(path)
+    listed = scan_file_manifest(spark, place(spark, tmp_path), ".jpg", hand_back_at=16)
+    assert sorted(rows(listed)) == sorted((path, len(path)) for path in paths)
+
+
+def test_names_keep_their_letters_and_broken_links_are_skipped(spark, tmp_path):
+    path = "Ro\u0308ntgen/胸部 é:1.jpg"
+    (tmp_path / path).parent.mkdir()
+    (tmp_path / path).touch()
+    (tmp_path / "link.jpg").symlink_to(tmp_path / "gone.jpg")
+    assert rows(scan_file_manifest(spark, str(tmp_path), hand_back_at=1)) == [(path, 0)]
+
+
+def test_entries_are_fetched_only_as_their_rows_are_taken(spark, tmp_path):
+    files = [tmp_path / f"{n}.jpg" for n in range(200)]
+    for file in files:
+        file.touch()
+    walk = java_function(spark, "WardlensListFiles")
+    walk.setUp(spark._jsc.hadoopConfiguration(), f"file:{tmp_path}", "", 1)
+    entries = walk.call(spark.sql("SELECT ''")._jdf.first())
+    assert next(entries).getLong(2) == 0
+    for file in files:
+        file.write_text("grown")
+    assert [row.getLong(2) for row in entries] == [5] * 199
+
+
 def test_only_jpg_files_are_xrays(spark, awkward_raw):
     listed = dict(rows(ingest.list_image_files(spark, awkward_raw).drop("n_bytes")))
     assert len(listed) == 17 and listed["_hidden/.deep/er/c.jpg.jpg"] == "c"

@@ -16,20 +16,18 @@ from pyspark.sql.types import (
 
 from wardlens.functions.numbers import nan_to_null
 from wardlens.functions.times import parse_timestamp
-from wardlens.operators.columns import require_columns
+from wardlens.operators.columns import require_columns, with_costly_column
 from wardlens.operators.ordering import ROW_BITS
 from wardlens.session import materialize, small_table
 from wardlens.sources.filesystem import check_replaceable, stored_bytes
-from wardlens.sources.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
+from wardlens.sources.records import CHUNK_BYTES, can_cut, scan_records, source_files
+from wardlens.sources.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS, typed
 
 POSITION = "seq"
-_MOST_BROADCAST_PIECES = 1_000_000
+_MOST_BROADCAST_FILES = 1_000_000
 
-# Below this size, looking for records that span lines would cost more than splitting saves.
-SPLIT_BYTES = 2**27
-
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+# One task reads a file of up to this size sooner than several could share it out.
+SPLIT_BYTES = 2**24
 
 _DIALECT = {
     "header": True,
@@ -43,33 +41,56 @@ READ_OPTIONS = {**_DIALECT, **_STRICT, "multiLine": True}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether cutting the files between lines gives many more tasks and cuts no record.
-
-    The lines are checked in parallel, up to the first that is not a whole record.
-    """
-    if stored_bytes(spark, path) <= SPLIT_BYTES:
-        return False
-    lines, files = spark.read.text(path), spark.read.text(path, wholetext=True)
-    if lines.rdd.getNumPartitions() <= 2 * files.rdd.getNumPartitions():
-        return False
-    return lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
-
-
-def open_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], split: bool = False
-) -> DataFrame:
+def open_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The files' fields as text, after checking that the header has the given columns.
 
     Only the header is read here. ``Pleural Effusion`` in it is taken as ``pleural_effusion``.
-    With ``split``, several tasks share a plain file, and no record may span lines.
     """
-    text = spark.read.options(**READ_OPTIONS).csv(path, multiLine=not split)
+    text = spark.read.options(**READ_OPTIONS).csv(path)
     text = text.toDF(*[name.strip().lower().replace(" ", "_") for name in text.columns])
     require_columns(text, [name for name in columns if name != POSITION], path)
     return text
 
 
+def _parse_records(records: DataFrame, header: list[str], columns: Sequence[str]) -> DataFrame:
+    """Some fields of :func:`scan_records`' rows. Every file must have them where ``header`` has."""
+    layout = typed([f"field_{place}" for place in range(len(header))], "string")
+    parsed = F.from_csv(F.col("record").cast("string"), layout, _DIALECT | _STRICT)
+    values = {name: F.col("fields")[f"field_{header.index(name)}"] for name in columns}
+    named = [F.translate(F.lower(F.trim(value)), " ", "_") for value in values.values()]
+    complaint = f"A file's header does not conform to the table's: {','.join(header)}"
+    misfit = F.assert_true(F.concat_ws(",", *named) == ",".join(values), complaint).isNotNull()
+    return (
+        with_costly_column(records, "fields", parsed)
+        .where((F.col("record_no") > 0) | misfit)
+        .select(
+            *[value.alias(name) for name, value in values.items()],
+            F.col("file_no").alias("_file_no"),
+            (F.col("record_no") - 1).alias("_row"),
+        )
+    )
+
+
+def _number_whole_files(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One task reads each file, so its records get consecutive row numbers without a sort."""
+    files = sorted(text.inputFiles(), key=unquote)
+    numbers = small_table(text.sparkSession, enumerate(files), "_file_no bigint, _file string")
+    if len(files) <= _MOST_BROADCAST_FILES:
+        numbers = F.broadcast(numbers)
+    row = (F.monotonically_increasing_id() % 2**ROW_BITS).alias("_row")
+    return text.select(*columns, F.input_file_name().alias("_file"), row).join(numbers, "_file")
+
+
+def _read_fields(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The columns as text. In place of a missing ``seq`` there are ``_file_no`` and ``_row``."""
+    text = open_csv(spark, path, columns)
+    present = [name for name in columns if name in text.columns]
+    files = source_files(spark, path) if stored_bytes(spark, path) > SPLIT_BYTES else []
+    if any(file.n_bytes > SPLIT_BYTES for file in files) and can_cut(files):
+        return _parse_records(scan_records(spark, files, CHUNK_BYTES), text.columns, present)
+    return text.select(present) if present == columns else _number_whole_files(text, present)
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -79,16 +100,15 @@ def scan_csv(
     and NaN become null. A missing column, a value that does not fit its type, or a null in a
     ``not null`` column fails the job. Where the files have no ``seq``, it follows their order.
 
-    Large plain files are read by many tasks each, unless a record spans lines.
+    Many tasks share the parsing of a large plain or gzip file; see :mod:`.records`.
     """
     declared = StructType.fromDDL(schema)
     columns = list(columns or declared.names)
-    split = _can_split(spark, path)
-    text = open_csv(spark, path, columns, split)
-    fields = [convert_field(declared[name]) for name in columns if name in text.columns]
-    if len(fields) == len(columns):
-        return text.select(fields)
-    return _in_file_order(text, fields, split).select(columns)
+    text = _read_fields(spark, path, columns)
+    in_order = (F.shiftleft("_file_no", ROW_BITS) + F.col("_row")).alias(POSITION)
+    return text.select(
+        [convert_field(declared[name]) if name in text.columns else in_order for name in columns]
+    )
 
 
 def convert_field(field: StructField) -> Column:
@@ -109,51 +129,30 @@ def convert_field(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def _in_file_order(text: DataFrame, fields: Sequence[Column], split: bool) -> DataFrame:
-    """Add a ``seq`` that grows through the files, taken in the order of their names.
-
-    One task reads each file, or each piece of a split one, so its records get consecutive row
-    numbers. The piece's rank goes into the bits above them, which takes no sort. Where files are
-    cut depends on the size of the cluster, so the records of split files are stored first.
-    """
-    row = (F.monotonically_increasing_id() % 2**ROW_BITS).alias("_row")
-    piece = F.input_file_name().alias("_file"), F.input_file_block_start().alias("_start")
-    records = text.select(*fields, *piece, row)
-    if split:
-        records = materialize(records)
-        pieces = records.select("_file", "_start").distinct().collect()
-    else:
-        pieces = [(file, 0) for file in text.inputFiles()]
-    pieces.sort(key=lambda each: (unquote(each[0]), each[1]))
-    ranked = [(rank, *each) for rank, each in enumerate(pieces)]
-    ranks = small_table(text.sparkSession, ranked, "_rank bigint, _file string, _start bigint")
-    if len(pieces) <= _MOST_BROADCAST_PIECES:
-        ranks = F.broadcast(ranks)
-    records = records.join(ranks, ["_file", "_start"])
-    return records.withColumn(POSITION, F.shiftleft("_rank", ROW_BITS) + F.col("_row"))
-
-
-def scan_event_log(spark: SparkSession, path: str) -> DataFrame:
+def scan_event_log(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """A bedside or laboratory log as typed records; an invalid time becomes null.
 
+    The log may be a single file of any size, plain or gzip: all cores parse and check its chunks.
     ``seq`` is each record's position over all files, from 0 without gaps. The files are parsed
-    once, and one count per file or piece then tells by how much to shift its records.
+    once, and one count per file then tells by how much to shift its records.
     """
     declared = StructType.fromDDL(INPUT_SCHEMAS["chart_events"])
     columns = [name for name in REQUIRED_COLUMNS["chart_events"] if name != POSITION]
-    fields = [convert_field(declared[name]) for name in columns]
-    split = _can_split(spark, path)
-    log = _in_file_order(open_csv(spark, path, columns, split), fields, split)
-    log = log.select(POSITION, *columns, "_rank")
+    text, files = open_csv(spark, path, columns), source_files(spark, path)
+    if can_cut(files):
+        text = _parse_records(scan_records(spark, files, chunk_bytes), text.columns, columns)
+    else:
+        text = _number_whole_files(text, columns)
+    log = text.select("_file_no", "_row", *[convert_field(declared[name]) for name in columns])
     records = materialize(log.withColumn("charttime", parse_timestamp(F.col("charttime"))))
 
-    files = records.groupBy("_rank").agg(F.count("*"), F.min(POSITION))
+    counts = records.groupBy("_file_no").agg(F.count("*"), F.min("_row"))
     shifts, position = [], 0
-    for rank, size, first in sorted(files.collect()):
-        shifts.append((rank, position - first))
+    for file_no, size, first in sorted(counts.collect()):
+        shifts.append((file_no, position - first))
         position += size
-    shifted = records.join(small_table(spark, shifts, "_rank bigint, _shift bigint"), "_rank")
-    return shifted.select((F.col(POSITION) + F.col("_shift")).alias(POSITION), *columns)
+    shifted = records.join(small_table(spark, shifts, "_file_no bigint, _shift bigint"), "_file_no")
+    return shifted.select((F.col("_row") + F.col("_shift")).alias(POSITION), *columns)
 
 
 def sink_csv(df: DataFrame, path: str, compression: str = "none") -> None:

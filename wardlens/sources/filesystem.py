@@ -4,14 +4,18 @@ The application reaches storage through Hadoop, with the same credentials as Spa
 Python tasks have no JVM at hand, so they use Arrow's file systems.
 """
 
+import logging
 from collections.abc import Sequence
 from copy import copy
 from typing import Self
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LARGEST_FILE = 2**29
 
@@ -120,3 +124,13 @@ def open_in_task(url: str) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
     scheme = _ARROW_SCHEMES.get(scheme, scheme)
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
+def tasks_can_open(url: str) -> bool:
+    """Whether :func:`open_in_task` reaches a file, as far as this machine can tell."""
+    try:
+        storage, path = open_in_task(url)
+        return storage.get_file_info(path).is_file
+    except (OSError, pa.ArrowException) as error:
+        log.warning("Only Spark's own readers can open %s: %s", url, error)
+        return False
