@@ -32,7 +32,7 @@ def deliver(spark, small, tmp_path_factory):
 
     def write(**tables: list[tuple]) -> Path:
         folder = tmp_path_factory.mktemp("delivery")
-        return write_delivery(folder, tables, small / "saved_models.parquet")
+        return write_delivery(folder, tables, small)
 
     return write
 

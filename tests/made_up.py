@@ -202,13 +202,13 @@ def as_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def write_delivery(folder: Path, tables: dict[str, list[tuple]], saved_models: Path) -> Path:
-    """A Parquet delivery of the given rows, in which all other tables are empty."""
+def write_delivery(folder: Path, tables: dict[str, list[tuple]], with_models: Path) -> Path:
+    """A Parquet delivery of the given rows and another's networks; all other tables are empty."""
     folder.mkdir(exist_ok=True)
     for name in INPUT_SCHEMAS:
         table = as_table(name, tables.get(name, []))
-        if name == "saved_models":
-            table = pq.read_table(saved_models)
+        if name in ("saved_models", "deep_backbone"):
+            table = pq.read_table(with_models / f"{name}.parquet")
         pq.write_table(table, folder / f"{name}.parquet")
     return folder
 
@@ -232,7 +232,7 @@ def write_raw_delivery(source: Path, folder: Path) -> Path:
                 path = folder / "images" / file["image_path"]
                 path.parent.mkdir(parents=True, exist_ok=True)
                 path.write_bytes(file["file_bytes"])
-        elif name in ("saved_models", "series_scales"):
+        elif name in ("saved_models", "series_scales", "deep_backbone"):
             pq.write_table(table, folder / f"{name}.parquet")
         elif "seq" in table.column_names:
             write_csv(table.sort_by("seq").drop_columns("seq"), folder / f"{name}.csv.gz")

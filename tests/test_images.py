@@ -108,6 +108,23 @@ def test_whole_tensors_and_their_statistics(spark, gallery, tensors):
             np.testing.assert_allclose(planes[path, colour], expected, atol=1e-4)
 
 
+def test_images_reach_a_model_in_batches_of_one_shape(spark, deliver):
+    sizes = [(20 + n % 30, 50 - n % 17) for n in range(40)] + [(300, 230)] * 2 + [(100, 9)]
+    pixels = [np.random.default_rng(n).integers(0, 256, (*size, 3)) for n, size in enumerate(sizes)]
+    files = [bitmap_file(np.uint8(each)) for each in pixels] + [WHOLE, b"", WHOLE]
+    folder = deliver(image_files=[(f"{n:02d}.jpg", n, file) for n, file in enumerate(files)])
+    bitmaps = Delivery(spark, folder).xray_bitmaps().toArrow().sort_by("image_path")
+    (batch,) = bitmaps.combine_chunks().slice(1).to_batches()
+    batches = list(operators.level_batches(batch))
+    assert sorted(levels.shape for _, levels in batches) == [
+        (n, planes, 224, 224) for n, planes in [(1, 3), (2, 1), (2, 3), (7, 3), (16, 3), (16, 3)]
+    ]
+    tensors = {n + 1: t for ns, levels in batches for n, t in zip(ns, operators.to_tensor(levels))}
+    assert set(tensors) == {*range(1, 44), 45}
+    for number in (1, 17, 39, 41, 42):
+        np.testing.assert_allclose(tensors[number], direct_tensor(pixels[number]), atol=1e-3)
+
+
 def test_large_images_leave_the_decoder_already_shrunk(spark, gallery):
     large = Delivery(spark, gallery).xray_bitmaps().where("image_path = 'large.jpg'").first().bitmap
     assert (*large[:3], len(large.levels)) == (224, 100, 3, 2 * 224 * 100 * 3)

@@ -1,13 +1,15 @@
 """Saved networks against direct, one-patient-at-a-time versions."""
 
+import os
+
 import numpy as np
 import pytest
 
 from tests.compare import rows, run_sql
 from tests.made_up import awkward_tables, bitmap_file
 from wardlens.clinical import LABELS
-from wardlens.models import tensors
-from wardlens.models.inference import embed_batch
+from wardlens.models import inference, tensors
+from wardlens.models.inference import OnnxModel, embed_batch
 from wardlens.operators.joins import MissingMembersError
 from wardlens.plans import images, scoring, series_sql
 from wardlens.session import small_table
@@ -55,7 +57,7 @@ def test_results_stay_with_their_rows_across_blocks_and_nulls(spark):
     assert rows(summed) == [(n, x and [n, n + 1]) for n, x in records]
 
 
-def onnx_matrix_product(weights: np.ndarray) -> bytes:
+def onnx_matrix_product(weights: np.ndarray, input_shape: tuple = ()) -> bytes:
     """An ONNX file that flattens each input and multiplies it by the weights, field by field."""
 
     def varint(value):
@@ -66,15 +68,16 @@ def onnx_matrix_product(weights: np.ndarray) -> bytes:
             return varint(number << 3) + varint(value)
         return varint(number << 3 | 2) + varint(len(value)) + value
 
-    def floats(name):
-        return field(1, name) + field(2, field(1, field(1, 1)))
+    def floats(name, sizes=()):
+        fixed = field(2, b"".join(field(1, field(1, size)) for size in sizes)) if sizes else b""
+        return field(1, name) + field(2, field(1, field(1, 1) + fixed))
 
     flatten = field(1, b"x") + field(2, b"flat") + field(4, b"Flatten")
     multiply = field(1, b"flat") + field(1, b"w") + field(2, b"y") + field(4, b"MatMul")
     shape = b"".join(field(1, size) for size in weights.shape)
     constant = shape + field(2, 1) + field(8, b"w") + field(9, weights.astype("<f4").tobytes())
     graph = field(1, flatten) + field(1, multiply) + field(2, b"g") + field(5, constant)
-    graph += field(11, floats(b"x")) + field(12, floats(b"y"))
+    graph += field(11, floats(b"x", input_shape)) + field(12, floats(b"y"))
     return field(1, 8) + field(7, graph) + field(8, field(2, 13))
 
 
@@ -99,6 +102,23 @@ def test_an_exported_network_scores_images(spark, deliver, tmp_path):
     np.testing.assert_allclose(scores, sigmoid(expected), atol=1e-3)
 
 
+def test_a_network_with_a_fixed_batch_size_takes_any_number_of_rows(spark):
+    pytest.importorskip("onnxruntime")
+    weights, inputs = np.arange(6.0).reshape(3, 2), np.arange(21.0).reshape(7, 3)
+    model = OnnxModel(spark, onnx_matrix_product(weights, input_shape=(4, 3)))
+    np.testing.assert_allclose(model(inputs), inputs @ weights)
+
+
+def test_a_worker_loads_a_network_once_for_all_its_tasks(spark, monkeypatch):
+    pytest.importorskip("onnxruntime")
+    loads, start = spark.sparkContext.accumulator(0), inference._start_session
+    monkeypatch.setattr(inference, "_start_session", lambda file: loads.add(1) or start(file))
+    model = OnnxModel(spark, onnx_matrix_product(np.zeros((1, 1))))
+    table = spark.range(60, numPartitions=60).selectExpr("array(id) AS x")
+    workers = embed_batch(table, lambda block: model(block) + os.getpid(), "x", "worker").collect()
+    assert loads.value == len({row.worker[0] for row in workers}) < 40
+
+
 def test_tensors_survive_their_table_and_are_size_checked(spark, monkeypatch):
     original = {"w": np.arange(6.0).reshape(2, 3), "scalar": np.asarray(2.5)}
     table = tensors.tensor_table(spark, "tiny", original)

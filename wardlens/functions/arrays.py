@@ -40,3 +40,13 @@ def array_std(values: Column, mean: Column) -> Column:
 def array_median(values: Column) -> Column:
     """The middle value, the lower one of two; null for an empty array."""
     return F.get(F.sort_array(values), ((F.size(values) - 1) / 2).cast("int"))
+
+
+def mean_vector(vectors: Column) -> Column:
+    """The element-wise mean of a short list of equally long vectors; null if the list is empty."""
+
+    def add(total: Column, vector: Column) -> Column:
+        return F.zip_with(total, vector, lambda one, other: one + other)
+
+    total = F.aggregate(F.slice(vectors, 2, F.size(vectors)), F.get(vectors, 0), add)
+    return F.transform(total, lambda value: value / F.size(vectors))

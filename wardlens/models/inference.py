@@ -1,28 +1,25 @@
-"""Applying a model to every row of a table, in Arrow batches."""
+"""Applying a model to every row of a table: a network in Arrow batches, one layer in the JVM."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.clinical import LABELS
+from wardlens.functions.arrays import constant, let
+from wardlens.functions.batches import to_matrix, to_vectors
 from wardlens.functions.numbers import sigmoid
+from wardlens.models.layers import dense_log_odds
+from wardlens.models.tensors import Tensors
 from wardlens.operators.columns import extended_schema
+from wardlens.session import per_worker
 
 Model = Callable[[np.ndarray], np.ndarray]
 
 
-def to_matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally shaped, possibly nested arrays as one array with a row per row."""
-    shape = [len(column)]
-    while pa.types.is_list(column.type):
-        shape.append(len(column[0]))
-        column = column.flatten()
-    return column.to_numpy(zero_copy_only=False).reshape(shape)
-
-
 def embed_batch(
     df: DataFrame, model: Model, input_column: str, output_column: str, block_rows: int = 256
 ) -> DataFrame:
@@ -44,15 +41,12 @@ def embed_batch(
 
 
 def _run_block(model: Model, inputs: pa.Array, block_rows: int) -> pa.Array:
-    known = inputs.drop_null()
-    if len(known) == 0:
-        return pa.nulls(len(inputs), pa.list_(pa.float64()))
-    matrix = to_matrix(known).astype(np.float64)
-    padded = np.resize(matrix, (block_rows, *matrix.shape[1:]))
-    outputs = np.asarray(model(padded), np.float64).reshape(block_rows, -1)[: len(known)]
-    ends = np.cumsum(inputs.is_valid().to_numpy(zero_copy_only=False)) * outputs.shape[1]
-    offsets = np.concatenate([[0], ends]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=inputs.is_null())
+    known, results = np.flatnonzero(inputs.is_valid()), []
+    if len(known):
+        matrix = to_matrix(inputs.take(known)).astype(np.float64)
+        padded = np.resize(matrix, (block_rows, *matrix.shape[1:]))
+        results.append((known, np.reshape(model(padded), (block_rows, -1))[: len(known)]))
+    return to_vectors(results, len(inputs), np.float64)
 
 
 def to_probabilities(df: DataFrame, log_odds: str = "log_odds") -> DataFrame:
@@ -67,26 +61,51 @@ def score_batch(df: DataFrame, model: Model, input_column: str, block_rows: int
     return to_probabilities(embed_batch(df, model, input_column, "log_odds", block_rows))
 
 
+def linear_log_odds(inputs: Column, weights: np.ndarray, biases: np.ndarray) -> Column:
+    """``weights @ inputs + biases`` as a column expression. Null inputs give null elements."""
+
+    def weighted_sum(values: Column, row: Column, bias: Column) -> Column:
+        products = F.zip_with(values, row, lambda value, weight: value * weight)
+        return F.aggregate(products, bias, lambda total, product: total + product)
+
+    rows = constant(weights.tolist(), "array<array<double>>")
+    starts = constant(biases.tolist(), "array<double>")
+    return let(inputs, lambda values: F.zip_with(rows, starts, partial(weighted_sum, values)))
+
+
+def score_dense(df: DataFrame, tensors: Tensors, input_column: str) -> DataFrame:
+    """Like :func:`score_batch` for dense layers. A single layer needs no Python worker."""
+    if "w2" in tensors:
+        return score_batch(df, partial(dense_log_odds, tensors), input_column)
+    log_odds = linear_log_odds(F.col(input_column), tensors["w1"], tensors["b1"])
+    return to_probabilities(df.withColumn("log_odds", log_odds).drop(input_column))
+
+
+def _start_session(content: bytes):
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(content, options)
+
+
 class OnnxModel:
-    """A network exported to ONNX, for :func:`embed_batch` and :func:`score_batch`.
+    """A network exported to ONNX, as a function from a block of inputs to a block of outputs.
 
-    Its first input takes a block of single-precision rows, and its first output is the result.
-    Executors need the ``onnxruntime`` package.
+    Its first input takes single-precision rows, in blocks of any or of a fixed size, and its first
+    output is the result. The file is broadcast, and each Python worker loads it once, with the
+    ``onnxruntime`` package.
     """
 
-    def __init__(self, content: bytes):
-        self.content = content
-        self._session = None
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "_session": None}
+    def __init__(self, spark: SparkSession, content: bytes):
+        self._session = per_worker(spark, content, _start_session)
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        if self._session is None:
-            import onnxruntime
-
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = 1
-            self._session = onnxruntime.InferenceSession(self.content, options)
-        rows = inputs.astype(np.float32)
-        return self._session.run(None, {self._session.get_inputs()[0].name: rows})[0]
+        session, rows = self._session(), np.ascontiguousarray(inputs, np.float32)
+        entry = session.get_inputs()[0]
+        size = entry.shape[0] if entry.shape and isinstance(entry.shape[0], int) else len(rows)
+        if missing := -len(rows) % size:
+            rows = np.resize(rows, (len(rows) + missing, *rows.shape[1:]))
+        blocks = rows.reshape(-1, size, *rows.shape[1:])
+        outputs = [session.run(None, {entry.name: block})[0] for block in blocks]
+        return np.concatenate(outputs)[: len(inputs)]

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 
 from wardlens.clinical import BASE_MODELS, LOG_ITEMS
+from wardlens.models.image import load_network
 from wardlens.operators.cohort import assemble_entities, join_metadata
 from wardlens.operators.conditions import code_sets, condition_flags, join_conditions
 from wardlens.operators.joins import restrict_to_cohort
 from wardlens.operators.labels import join_labels
 from wardlens.operators.scores import final_scores, name_scores
 from wardlens.sources.delivery import Delivery
+from wardlens.sources.filesystem import read_bytes
+
+DEEP_NETWORK = "deep"
 
 
 def known_xrays(source: Delivery, ordered: bool = False) -> DataFrame:
@@ -48,3 +52,10 @@ def base_scores(source: Delivery, scores_dir: str | None = None) -> DataFrame:
         return final_scores(source["model_scores"])
     read = source.spark.read.parquet
     return name_scores({name: read(f"{scores_dir}/{name}_scores") for name in BASE_MODELS})
+
+
+def deep_network(source: Delivery, onnx_file: str | None = None) -> bytes:
+    """The pretrained image network in ``onnx_file``, or else the delivery's ``deep_backbone``."""
+    if onnx_file is None:
+        return load_network(source["deep_backbone"], DEEP_NETWORK)
+    return read_bytes(source.spark, onnx_file)

@@ -82,7 +82,7 @@ def score_sequence_network(
     if onnx_file is None:
         network = recurrent_network(load_tensors(source["saved_models"], "sequence"))
     else:
-        network = OnnxModel(read_bytes(spark, onnx_file))
+        network = OnnxModel(spark, read_bytes(spark, onnx_file))
     scores = score_series(_series(source, features), network)
     return _score_rows(outputs.table("sequence_scores", scores))
 

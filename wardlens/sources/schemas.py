@@ -42,6 +42,7 @@ INPUT_SCHEMAS = {
         {typed(LABELS, "double")}""",
     "saved_models": "tensor_name string not null, dims array<int>, weights array<double>",
     "series_scales": "series_name string not null, mean_value double, std_value double",
+    "deep_backbone": "network_name string not null, onnx_bytes binary",
 }
 
 REGISTERS = (
