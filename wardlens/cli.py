@@ -14,10 +14,12 @@ from wardlens.plans import (
     end_to_end,
     evaluation,
     events,
+    feature_fusion,
     features,
     fusion,
     images,
     ingest,
+    patient_store,
     sampling,
     scoring,
     series,
@@ -34,7 +36,8 @@ from wardlens.streaming.feed import Feed
 
 _MODULES = (
     *(end_to_end, ingest, cohort, events, series, features, sampling, images),
-    *(training, scoring, evaluation, fusion, serving, event_streams, image_streams, score_streams),
+    *(training, scoring, evaluation, fusion, feature_fusion, serving, patient_store),
+    *(event_streams, image_streams, score_streams),
 )
 
 

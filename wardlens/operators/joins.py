@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.columns import fill_missing, unused_name
 from wardlens.operators.groups import distinct_keys
+from wardlens.session import materialize
 
 _NAMED_IN_ERRORS = 20
 
@@ -104,9 +105,31 @@ def lookup_or_default(spine: DataFrame, df: DataFrame, column: str, default) ->
 
 
 def lookup_entities(requests: DataFrame | None, tables: Sequence[DataFrame]) -> DataFrame:
-    """Fetch the requested patients, by default all, from patient-level tables, side by side."""
-    wanted = [] if requests is None else [distinct_keys(requests)]
-    return reduce(lambda left, right: left.join(right, "subject_id"), [*wanted, *tables])
+    """Fetch the requested patients, by default all, from patient-level tables, side by side.
+
+    A few requested ids reach each table's scan, which skips the buckets and pages without them.
+    """
+    if requests is not None:
+        wanted = materialize(distinct_keys(requests))
+        tables = [wanted, *[prefilter(table, wanted, "subject_id") for table in tables]]
+    return reduce(lambda left, right: left.join(right, "subject_id"), tables)
+
+
+def answer_requests(requests: DataFrame | int, store: DataFrame) -> DataFrame:
+    """One row per requested patient: whether they were ``found``, and their row of ``store``.
+
+    A single id is answered by one task and no shuffle, from one bucket if the store has buckets.
+    """
+    record = F.struct(*store.drop("subject_id").columns)
+    if isinstance(requests, DataFrame):
+        wanted = materialize(distinct_keys(requests))
+        records = prefilter(store, wanted, "subject_id").select("subject_id", record)
+        answers = wanted.join(records, "subject_id", "left")
+    else:
+        asked = F.lit(requests).cast("bigint")
+        answers = store.where(F.col("subject_id") == asked).coalesce(1).agg(asked, F.first(record))
+    found = F.col("record").isNotNull().alias("found")
+    return answers.toDF("subject_id", "record").select("subject_id", found, "record.*")
 
 
 def filter_existing_files(df: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from itertools import product
 
-from wardlens.clinical import CHANNELS
+from wardlens.clinical import CHANNELS, FUSION_INPUTS
 from wardlens.plans.cohort_sql import CANDIDATE_LABELS, LABELLED_XRAYS
+from wardlens.plans.scoring_sql import STACKED_SCORES
 from wardlens.plans.series_sql import COHORT_CELLS
 from wardlens.plans.sql_text import each
 
@@ -27,3 +28,21 @@ SELECT subject_id, {each("round(avg(value) FILTER (channel = {1}), 3) AS {0}_mea
        round(avg(value), 3) AS series_mean, round(stddev_pop(value), 3) AS series_std
 FROM ({COHORT_CELLS}) GROUP BY subject_id
 """
+
+PATIENT_RECORDS = f"""
+SELECT subject_id, image_path IS NOT NULL AS found, {each("{0}")}, image_path,
+       if(found, [{each("feat_{1}", _STATISTICS)}], NULL) AS features, series,
+       if(found, inputs, NULL) AS fusion_inputs
+FROM (SELECT DISTINCT subject_id FROM stays)
+LEFT JOIN ({FEATURE_TABLE}) USING (subject_id)
+LEFT JOIN (
+    SELECT subject_id, list(channels ORDER BY hour) AS series
+    FROM (
+        SELECT subject_id, hour, list(value::FLOAT ORDER BY channel) AS channels
+        FROM ({COHORT_CELLS}) GROUP BY ALL
+    ) GROUP BY ALL
+) USING (subject_id)
+LEFT JOIN (
+    SELECT subject_id, [{each("{0}", FUSION_INPUTS)}] AS inputs FROM ({STACKED_SCORES})
+) USING (subject_id)
+"""
