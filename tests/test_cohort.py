@@ -1,7 +1,9 @@
 import shutil
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, read_report, rows, run_sql
 from tests.made_up import write_csv
@@ -9,6 +11,7 @@ from wardlens.clinical import LABELS
 from wardlens.operators.cohort import curate_images
 from wardlens.operators.groups import first_non_null, stage_counts
 from wardlens.plans import cohort, cohort_sql
+from wardlens.plans.training import train_static_model
 from wardlens.session import small_table
 from wardlens.sources.delimited import scan_csv
 from wardlens.sources.schemas import IMAGE_TABLE, PATIENT_TABLE
@@ -42,9 +45,34 @@ def test_cohort_outputs_match_the_result(spark, built, small):
     assert_same(images, run_sql(small, cohort_sql.IMAGE_TABLE))
     stages = read_report(folder, "cohort_stages").set_index("stage")
     assert stages.n_rows["with_admissions"] == images.count()
+    assert stages.n_patients["with_admissions"] == images.select("subject_id").distinct().count()
     assert stages.n_patients["balanced"] == members.count()
 
 
+def test_images_meet_their_admissions_only_once(spark, awkward, tmp_path, monkeypatch):
+    joined, join = spark.sparkContext.accumulator(0), cohort.join_admissions
+    counted = F.udf(lambda *_: joined.add(1) is None, "boolean").asNondeterministic()
+    each_row = counted("image_path", "hadm_id")
+    monkeypatch.setattr(cohort, "join_admissions", lambda *tables: join(*tables).where(each_row))
+    cohort.build_cohort(spark, awkward, tmp_path)
+    expected = run_sql(awkward, cohort_sql.IMAGE_TABLE).num_rows
+    stages = read_report(tmp_path, "cohort_stages").set_index("stage")
+    assert joined.value == stages.n_rows["with_admissions"] == expected
+
+
+def test_later_jobs_do_not_wait_for_the_lists_of_paths(spark, built, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohort, "collect_paths", Mock(side_effect=MemoryError))
+    with pytest.raises(MemoryError):
+        cohort.build_cohort(spark, small, tmp_path)
+    table, _ = built
+    members = table.where("row_idx is not null").select("subject_id")
+    curated = cohort.curate_images(spark, small, cohort_dir=tmp_path)
+    trained = train_static_model(spark, small, patients_csv=f"{tmp_path}/members.csv")
+    for result in (curated, trained):
+        assert_same(result.select("subject_id").distinct(), members)
+    assert_same(cohort.select_cohort(spark, small), table.drop("image_paths"))
+
+
 def test_curation_keeps_the_given_cohort_and_is_stable(spark, built, small, tmp_path):
     table, folder = built
     curated = cohort.curate_images(spark, small, tmp_path, cohort_dir=folder)

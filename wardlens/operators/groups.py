@@ -1,13 +1,12 @@
 """Reducing groups of any size. Every operator shrinks a group before it is shuffled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import nan_to_null
-from wardlens.operators.columns import union_all
 from wardlens.session import small_table
 
 
@@ -46,18 +45,24 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return cap_per_group(df, keys, order, 1, "_rank").drop("_rank")
 
 
-def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and distinct patients of each named table, numbered from 1 in the given order."""
-    names = list(stages)
+def stage_counts(
+    stages: Mapping[str, DataFrame], observed_rows: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Rows and distinct patients of each named table, numbered from 1 in the given order.
+
+    A costly stage need not be built again for this. Its rows can be counted while it is written
+    and given in ``observed_rows``, and any table with the same patients can stand in for it.
+    """
+    names, observed_rows = list(stages), observed_rows or {}
     rows = [
-        table.select(F.lit(number).alias("stage_no"), "subject_id", F.lit(1).alias("weight"))
-        for number, table in enumerate(stages.values(), start=1)
+        table.select(F.lit(number), "subject_id", F.lit(int(name not in observed_rows)))
+        for number, (name, table) in enumerate(stages.items(), start=1)
     ]
-    # A row of weight 0 keeps an empty stage in the result.
-    blanks = [(number, None, 0) for number in range(1, len(names) + 1)]
-    schema = "stage_no int, subject_id bigint, weight int"
+    # These rows also keep an empty stage in the result.
+    known = [(number, None, observed_rows.get(name, 0)) for number, name in enumerate(names, 1)]
+    schema = "stage_no int, subject_id bigint, weight bigint"
     return (
-        union_all([*rows, small_table(rows[0].sparkSession, blanks, schema)])
+        reduce(DataFrame.union, rows, small_table(rows[0].sparkSession, known, schema))
         .groupBy("stage_no", "subject_id")
         .agg(F.sum("weight").alias("n_rows"))
         .groupBy("stage_no")
@@ -70,6 +75,13 @@ def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def count_while(write: Callable[[DataFrame], object], df: DataFrame) -> int:
+    """Write a table, and return the number of rows that passed. A repeated task counts once."""
+    passed = Observation()
+    write(df.observe(passed, F.count("*").alias("n_rows")))
+    return passed.get["n_rows"]
+
+
 def pool_sequence(df: DataFrame, key: str, vector: Column, width: int) -> DataFrame:
     """Pool each key's vectors into ``pooled``: the element-wise means, then the maxima.
 
