@@ -13,9 +13,10 @@ from wardlens.sources.delivery import Delivery
 from wardlens.sources.files import export_files, load_files, scan_file_manifest
 from wardlens.sources.filesystem import exists
 from wardlens.sources.java import java_function
-from wardlens.sources.keyed_table import KeyedTable, SnapshotTable
 from wardlens.sources.outputs import Outputs
 from wardlens.sources.schemas import INPUT_SCHEMAS
+from wardlens.sources.snapshots import SnapshotTable
+from wardlens.sources.updates import UpdatedTable
 
 AWKWARD_TEXTS = [
     "007",
@@ -196,37 +197,20 @@ def test_relocating_twice_leaves_the_same_copies(spark, request, delivery, tmp_p
         assert sum(path.is_file() for path in tmp_path.rglob("*")) == 16
 
 
-def test_keyed_table_applies_changes_in_order(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/t", "k int, v string", ["k"], buckets=2, merge_after=2)
+def test_an_updated_table_applies_changes_in_order_and_is_plain_parquet(spark, tmp_path):
+    table, expected = UpdatedTable(spark, f"{tmp_path}/t", "k int, v string", ["k"]), {}
     assert rows(table.read()) == []
-    changes = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, [1]), ({}, [3]), ({1: "d"}, [])]
-    expected = {}
-    for version, (upserts, deletes) in enumerate(changes):
-        gone = small_table(spark, zip(deletes), "k int")
-        table.write(version, small_table(spark, upserts.items(), table.schema), gone)
-        expected = {k: v for k, v in (expected | upserts).items() if k not in deletes}
+    changes = [{1: "a", 2: "b"}, {2: None, 3: "c"}, {}, {1: "d"}]
+    for number, changed in enumerate(changes):
+        table.write(number, small_table(spark, changed.items(), table.schema))
+        expected |= changed
         assert rows(table.read()) == sorted(expected.items())
-        assert version != 2 or rows(table.read(1)) == [(2, None), (3, "c")]
-    with pytest.raises(ValueError, match="lacks version 5"):
-        table.write(6, table.read())
-
-
-def test_a_one_patient_batch_touches_only_its_bucket_and_old_pieces_expire(spark, tmp_path):
-    def pieces():
-        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/part=*"))
-
-    table = KeyedTable(spark, str(tmp_path), "id bigint, v int", ["id"], buckets=8, merge_after=2)
-    table.write(0, spark.range(200).selectExpr("id", "0 AS v"))
-    first, patient = pieces(), spark.range(7, 8)
-    for version in range(1, 7):
-        stored = table.read(among=patient)
-        (bucket,) = {file.split("/")[-2] for file in stored.inputFiles()}
-        table.write(version, stored.selectExpr("id", "v + 1 AS v"))
-
-    untouched = [piece for piece in first if not piece.endswith(bucket)]
-    assert pieces() == [*untouched, *(f"{version:010d}/{bucket}" for version in (4, 5, 6))]
-    table.write(3, patient.selectExpr("id", "-1 AS v"))
-    assert dict(rows(table.read())) == dict.fromkeys(range(200), 0) | {7: 6}
+    table.write(0, small_table(spark, changes[0].items(), table.schema))
+    assert rows(table.read()) == sorted(expected.items())
+    assert rows(table.read(1)) == [(1, "a"), (2, None), (3, "c")]
+    assert sorted(pq.read_table(tmp_path / "t")["batch"].to_pylist()) == [0, 0, 1, 1, 3]
+    with pytest.raises(ValueError, match="lacks batch 4"):
+        table.read(5)
 
 
 def test_a_failed_publish_leaves_the_previous_snapshot_and_old_ones_expire(spark, tmp_path):
@@ -257,9 +241,9 @@ def test_half_written_outputs_are_never_used(spark, tmp_path):
         folder.mkdir()
         pq.write_table(pa.table({"id": [99]}), folder / "part-0.parquet")
 
-    table = KeyedTable(spark, f"{tmp_path}/t", "id bigint", ["id"])
+    table = UpdatedTable(spark, f"{tmp_path}/t", "id bigint", ["id"])
     table.write(0, spark.range(1))
-    leave_half_written(tmp_path / "t" / "0000000001")
+    leave_half_written(tmp_path / "t" / "batch=1")
     assert rows(table.read()) == [(0,)]
 
     outputs = Outputs(spark, tmp_path, "test")

@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same, rows, run_sql
-from tests.made_up import as_table, at, awkward_tables, jpeg_file, write_csv
+from tests.made_up import NOON, as_table, at, awkward_tables, jpeg_file, write_csv
+from tests.test_scaling_up import AS_IF_HUGE, with_hot_subject
 from wardlens.operators.series import cell_rows
 from wardlens.plans import cohort_sql, evaluation_sql, events_sql, fusion_sql, series_sql
 from wardlens.plans.images import score_images
-from wardlens.sources.keyed_table import KeyedTable, SnapshotTable
+from wardlens.session import settings
+from wardlens.sources.snapshots import SnapshotTable
+from wardlens.sources.updates import UpdatedTable
 from wardlens.streaming import events, images, scores
 from wardlens.streaming.feed import Feed
 
@@ -29,6 +32,7 @@ STREAMS = {
     scores.stream_predictions: (["model_scores"], fusion_sql.PREDICTIONS),
     scores.stream_confusion_counts: (["model_scores"], evaluation_sql.CLASSIFICATION_METRICS),
 }
+WITHOUT_STATE = events.stream_vital_cells, events.stream_lab_series, scores.stream_confusion_counts
 
 
 def arrive(inbox, name, table):
@@ -47,7 +51,7 @@ def test_stream_equals_batch_after_a_crash(spark, awkward, tmp_path, monkeypatch
             arrive(tmp_path / "inbox", name, table.take(part))
         arrive(tmp_path / "inbox", name, table[:0])
 
-    write = KeyedTable.write
+    write = UpdatedTable.write
 
     def write_then_crash(table, version, *changes, **more):
         write(table, version, *changes, **more)
@@ -55,13 +59,14 @@ def test_stream_equals_batch_after_a_crash(spark, awkward, tmp_path, monkeypatch
             raise RuntimeError("Stopped between storing a batch and committing it.")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped between"):
-        patch.setattr(KeyedTable, "write", write_then_crash)
+        patch.setattr(UpdatedTable, "write", write_then_crash)
         job(spark, awkward, feed, output)
 
     result = job(spark, awkward, feed, output)
     expected = run_sql(awkward, sql) if sql else score_images(spark, awkward)
     assert_same(result, expected.select(result.columns))
-    if job is scores.stream_predictions:
+    if job not in WITHOUT_STATE:
+        assert (output / "checkpoint" / "state").exists()
         assert "RocksDBStateStoreProvider" in (output / "checkpoint" / "offsets" / "0").read_text()
 
 
@@ -69,9 +74,36 @@ def test_a_file_that_claims_a_huge_size_does_not_stop_the_stream(spark, awkward,
     # The header is false on purpose for this test.
     claim = jpeg_file(np.full((2, 2, 3), 90), (26_000, 26_000))
     arrive(tmp_path, "image_files", as_table("image_files", [("a.jpg", 0, claim)]))
-    result = images.stream_image_scores(spark, awkward, Feed(str(tmp_path)))
+    result = images.stream_image_scores(spark, awkward, Feed(str(tmp_path)), tmp_path / "out")
     assert rows(result.select("subject_id", "n_images", "n_unreadable")) == [(1, 1, 0)]
 
+    arrive(tmp_path, "image_files", as_table("image_files", [("copy/a.jpg", 1, b"")]))
+    result = images.stream_image_scores(spark, awkward, Feed(str(tmp_path)), tmp_path / "out")
+    assert rows(result.select("subject_id", "n_images", "n_unreadable")) == [(1, 1, 1)]
+    unreadable = spark.read.parquet(f"{tmp_path}/out/joined").where("readable = 'false'")
+    assert rows(unreadable.select("image_path")) == [("copy/a.jpg",)]
+
+
+@pytest.mark.parametrize("job", [job for job in STREAMS if job not in WITHOUT_STATE])
+def test_a_feed_without_a_usable_row_gives_an_empty_table(spark, awkward, tmp_path, job):
+    for name in STREAMS[job][0]:
+        arrive(tmp_path, name, as_table(name, []))
+    assert job(spark, awkward, Feed(str(tmp_path))).collect() == []
+
+
+def test_a_hot_patient_is_split_before_the_stateful_step(spark, deliver, tmp_path, monkeypatch):
+    folder = deliver(stays=[(n, n, n, NOON, None, n) for n in range(500)])
+    readings = "id AS seq", "subject_id", "subject_id AS hadm_id", "211 AS itemid"
+    log = with_hot_subject(spark, 120_000).selectExpr(*readings, f"'{NOON}' AS charttime")
+    log.selectExpr("*", "sin(seq) AS valuenum").write.parquet(f"{tmp_path}/chart_events")
+    (tmp_path / "lab_events").mkdir()
+    queries, start = [], Feed._start
+    monkeypatch.setattr(Feed, "_start", lambda *given: queries.append(start(*given)) or queries[-1])
+    with settings(spark, AS_IF_HUGE):
+        assert events.stream_channel_summary(spark, folder, Feed(str(tmp_path))).count() == 500
+    joining, remembering = (query._jsq.explainInternal(False) for query in queries)
+    assert "skew=true" in joining and "partial_max_by" in remembering
+
 
 def test_csv_files_can_arrive_too(spark, awkward, tmp_path):
     log = pq.read_table(awkward / "chart_events.parquet")
@@ -102,6 +134,22 @@ def test_a_running_feed_publishes_after_each_batch(spark, awkward, tmp_path):
         assert job.result().count() == 5 * 72
 
 
+def test_both_steps_of_a_stateful_job_keep_running_and_stop_together(spark, awkward, tmp_path):
+    arrive(tmp_path, "image_files", pq.read_table(awkward / "image_files.parquet"))
+    feed, output = Feed(str(tmp_path), interval="1 second"), tmp_path / "out"
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(images.stream_image_scores, spark, awkward, feed, output)
+        deadline = time.monotonic() + 120
+        while not ((output / "checkpoint" / "commits" / "0").exists() or job.done()):
+            if time.monotonic() > deadline:
+                break
+            time.sleep(0.1)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        assert_same(job.result(), score_images(spark, awkward))
+    assert not spark.streams.active
+
+
 def test_a_late_lower_study_pushes_out_the_highest(spark, awkward, tmp_path):
     files = pq.read_table(awkward / "image_files.parquet")
     highest_first = files.filter([path.startswith("p7/") for path in files[0].to_pylist()])
@@ -133,4 +181,4 @@ def test_merging_deliveries_names_each_action_and_can_be_repeated(spark, deliver
     assert merge(second, 1) == expected
     assert merge(second, 1) == expected
     assert [row[:2] for row in merge(first, 2)] == [row[:2] for row in expected]
-    assert not list(tmp_path.glob("cells/0000000002/**/*.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/cells/batch=2").isEmpty()

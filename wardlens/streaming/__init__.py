@@ -4,6 +4,7 @@ No row is ever too late, because a correction may restate a reading of any age.
 no watermarks; state is bounded by the number of patients instead. Each job ends with the same table
 as its batch counterpart, whatever the batches and their order.
 
-Spark cannot split a hot join key inside a stateful stream. Jobs that join their rows to a fixed
-table therefore do so batch by batch, and keep their state in the stored table itself.
+What a job must remember lies in Spark's state store, and each batch's changed rows are written as
+plain Parquet. Spark cannot split a hot join key inside a stateful stream, so rows meet the fixed
+tables in a stateless step before it. Cells need no state at all, as their highest ``seq`` wins.
 """

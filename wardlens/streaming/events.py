@@ -1,11 +1,10 @@
 """Hourly cells, series and summaries that follow the event logs. Stays and cohort are fixed."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.clinical import LAB_ITEMS, LOG_ITEMS
+from wardlens.clinical import HOURS, LAB_ITEMS, LOG_ITEMS
+from wardlens.functions.numbers import nan_to_num
 from wardlens.operators.events import (
     CELL,
     CELL_SCHEMA,
@@ -21,38 +20,33 @@ from wardlens.operators.features import normalise_cells
 from wardlens.operators.groups import distinct_keys
 from wardlens.operators.series import cell_rows, channel_summary
 from wardlens.plans.inputs import intensive_care_xrays
-from wardlens.session import checkpoint, materialize
+from wardlens.session import materialize
 from wardlens.sources.delivery import Delivery
-from wardlens.sources.keyed_table import KeyedTable, SnapshotTable
 from wardlens.sources.outputs import Outputs
-from wardlens.streaming.feed import Feed
+from wardlens.sources.snapshots import SnapshotTable
+from wardlens.sources.updates import UpdatedTable
+from wardlens.streaming.feed import Feed, Store
 
 SUMMARY_SCHEMA = """
     subject_id bigint, channel int, n_observed int,
     mean_value double, std_value double, min_value double, max_value double"""
 
 
-def cell_table(outputs: Outputs) -> KeyedTable:
+def cell_table(outputs: Outputs) -> UpdatedTable:
     """The stored cells of a job, in which the highest ``seq`` wins whenever it arrives."""
-    return KeyedTable(outputs.spark, outputs.path("cells"), CELL_SCHEMA, CELL, precedence="seq")
+    return UpdatedTable(outputs.spark, outputs.path("cells"), CELL_SCHEMA, CELL, precedence="seq")
 
 
-def _follow_logs(
-    source: Delivery,
-    feed: Feed,
-    outputs: Outputs,
-    logs: Sequence[str],
-    members: DataFrame | None,
-    store: Callable[[int, DataFrame], None],
+def _follow_log(
+    source: Delivery, feed: Feed, outputs: Outputs, log: str, members: DataFrame, store: Store
 ) -> None:
-    """Reduce each batch of the logs to its own cells, and pass them to ``store``."""
+    """Reduce each batch of a log to its own cells, and pass them to ``store``."""
     anchors = materialize(stay_anchors(source["stays"], members))
 
     def store_cells(number: int, readings: DataFrame) -> None:
         store(number, last_per_cell(filter_horizon(attach_anchor(readings, anchors))))
 
-    arriving = channel_readings({log: feed.read(source.spark, log) for log in logs})
-    feed.run(arriving, outputs, store_cells)
+    feed.run(channel_readings({log: feed.read(source.spark, log)}), outputs, store_cells)
 
 
 def stream_vital_cells(
@@ -61,7 +55,7 @@ def stream_vital_cells(
     """Keep each candidate's hourly vital signs in ``cells`` current with the bedside log."""
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "vital-stream")
     cells, members = cell_table(outputs), distinct_keys(intensive_care_xrays(source))
-    _follow_logs(source, feed, outputs, ["chart_events"], members, cells.write)
+    _follow_log(source, feed, outputs, "chart_events", members, cells.write)
     return cells.read()
 
 
@@ -87,34 +81,42 @@ def stream_lab_series(
         if feed.interval:
             publish()
 
-    _follow_logs(source, feed, outputs, ["lab_events"], members, store)
+    _follow_log(source, feed, outputs, "lab_events", members, store)
     return cell_rows(publish())
 
 
+def _last_per_hour(readings: DataFrame) -> DataFrame:
+    """Per patient and channel, the reading that was logged last for each of the ``hours``."""
+    in_hour = (F.when(F.col("hour") == hour, F.col("seq")) for hour in range(HOURS))
+    hours = F.array(*[F.max_by("valuenum", seq) for seq in in_hour])
+    return readings.groupBy("subject_id", "channel").agg(hours.alias("hours"))
+
+
 def stream_channel_summary(
     spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each patient's first-day statistics per channel in ``summaries`` current with both logs.
 
-    The channels that a batch touches are summarised anew from their stored ``cells``, so a replaced
-    reading leaves no trace.
+    The state holds the 24 cells of each patient and channel. A channel that a batch touches is
+    summarised anew from them, so a replaced reading leaves no trace.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "summary-stream")
-    cells, keys = cell_table(outputs), ["subject_id", "channel"]
-    summaries = KeyedTable(spark, outputs.path("summaries"), SUMMARY_SCHEMA, keys)
+    keys = ["subject_id", "channel"]
+    summaries = UpdatedTable(spark, outputs.path("summaries"), SUMMARY_SCHEMA, keys)
 
-    def store(number: int, arrived: DataFrame) -> None:
-        arrived = checkpoint(arrived)
-        cells.write(number, arrived)
-        affected = cells.read(number, among=arrived.select(keys))
-        summaries.write(number, channel_summary(affected))
+    def store(number: int, channels: DataFrame) -> None:
+        cells = channels.select(*keys, F.posexplode("hours").alias("hour", "value")).dropna()
+        cells = cells.withColumn("value", nan_to_num(F.col("value")))
+        summaries.write(number, channel_summary(cells))
 
-    _follow_logs(source, feed, outputs, list(LOG_ITEMS), None, store)
+    logs = {log: feed.read(spark, log) for log in LOG_ITEMS}
+    readings = first_day_events(logs, materialize(stay_anchors(source["stays"])))
+    feed.run_with_state(readings.select(*CELL, "seq", "valuenum"), _last_per_hour, outputs, store)
     return summaries.read()
 
 
 def merge_delivery(
-    cells: KeyedTable, number: int, events: DataFrame, stays: DataFrame
+    cells: UpdatedTable, number: int, events: DataFrame, stays: DataFrame
 ) -> DataFrame:
     """Merge the bedside events of delivery ``number``, counted from 0, into the stored cells.
 

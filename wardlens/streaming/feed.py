@@ -1,9 +1,11 @@
 """Reading arriving files as streams, and running a stream with a checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlens.session import ScratchScope, settings
@@ -19,6 +21,8 @@ STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Store = Callable[[int, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,38 +38,67 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table's arriving rows, with their declared types."""
-        reader, path = spark.readStream, f"{self.inbox}/{table}"
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        return reader
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table's arriving rows, with their declared types."""
+        reader, path = self._reader(spark), f"{self.inbox}/{table}"
         declared = StructType.fromDDL(INPUT_SCHEMAS[table])
         if self.file_format != "csv":
             return reader.load(path, self.file_format, declared)
         text = reader.options(**READ_OPTIONS).csv(path, typed(declared.names, "string"))
         return text.select([convert_field(field) for field in declared])
 
-    def run(
-        self, stream: DataFrame, outputs: Outputs, store: Callable[[int, DataFrame], None]
-    ) -> None:
+    def run(self, stream: DataFrame, outputs: Outputs, store: Store) -> None:
         """Pass each batch's number and rows to ``store``. After a stop the last may repeat."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with ExitStack() as running:
+            self._start_storing(running, stream, outputs, store).awaitTermination()
+
+    def run_with_state(
+        self,
+        joined: DataFrame,
+        remember: Callable[[DataFrame], DataFrame],
+        outputs: Outputs,
+        store: Store,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Like :meth:`run` for the rows that the stateful step ``remember`` changes.
 
+        The stateless stream ``joined`` runs as a query of its own, in which adaptive execution can
+        split a hot key, and hands its rows on exactly once through the table ``joined``.
+        """
+        path = outputs.path("joined")
+        landing = joined.writeStream.format("parquet").option("path", path)
+        if partition_by:
+            landing = landing.partitionBy(*partition_by)
+        with ExitStack() as running:
+            first = self._start(running, landing, outputs.path("joined_checkpoint"))
+            if not self.interval:
+                first.awaitTermination()
+            landed = self._reader(outputs.spark).schema(joined.schema).parquet(path)
+            second = self._start_storing(running, remember(landed), outputs, store)
+            while not second.awaitTermination(1):
+                if self.interval and first.awaitTermination(1):
+                    break
+
+    def _start_storing(
+        self, running: ExitStack, stream: DataFrame, outputs: Outputs, store: Store
+    ) -> StreamingQuery:
         def store_batch(batch: DataFrame, number: int) -> None:
             with ScratchScope():
                 store(number, batch)
 
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
         with settings(stream.sparkSession, STATE_OFF_HEAP):
-            query = (
-                stream.writeStream.outputMode("update")
-                .option("checkpointLocation", outputs.path("checkpoint"))
-                .foreachBatch(store_batch)
-                .trigger(**trigger)
-                .start()
-            )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            return self._start(running, writer, outputs.path("checkpoint"))
+
+    def _start(self, running: ExitStack, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        running.callback(query.stop)
+        return query

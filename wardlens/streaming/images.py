@@ -1,24 +1,28 @@
 """The curated image set and the patients' image scores, following X-ray files as they arrive."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from wardlens.clinical import LABELS
+from wardlens.clinical import LABELS, STUDIES_PER_PATIENT
 from wardlens.functions.paths import is_xray
 from wardlens.models.image import patient_image_scores, score_bitmaps
 from wardlens.models.tensors import load_tensors
-from wardlens.operators.cohort import curate_images, join_metadata
+from wardlens.operators.cohort import join_metadata
 from wardlens.operators.joins import restrict_to_cohort
-from wardlens.session import checkpoint, materialize, run_together, widen
+from wardlens.session import materialize
 from wardlens.sources.delivery import Delivery
 from wardlens.sources.images import decode_files
-from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.outputs import Outputs
 from wardlens.sources.schemas import typed
+from wardlens.sources.updates import UpdatedTable
 from wardlens.streaming.feed import Feed
 
-CURATED_SCHEMA = """
-    subject_id bigint, study_id bigint, study_rank int, image_path string, dicom_id string"""
+_STUDIES = "studies array<struct<study_id: bigint, image_path: string, dicom_id: string>>"
+CURATED_SCHEMA = f"subject_id bigint, {_STUDIES}"
 SCORES_SCHEMA = f"""
     subject_id bigint, n_images bigint, n_unreadable bigint, {typed(LABELS, "double")}"""
 
@@ -28,37 +32,51 @@ def _arriving_xrays(spark: SparkSession, feed: Feed, *columns: str) -> DataFrame
     return files.where(is_xray(F.col("image_path"))).select("image_path", *columns)
 
 
+def _thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Curate each batch of rows by itself, so that few files of one patient are shuffled."""
+    for files in batches:
+        in_order = files.sort_values(["study_id", "image_path"])
+        studies = in_order.drop_duplicates(["subject_id", "study_id"])
+        yield studies.groupby("subject_id").head(STUDIES_PER_PATIENT)
+
+
+def _keep_lowest_studies(
+    key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A patient's lowest studies, each with its lowest path, if the arrived files change them."""
+    kept = before = list(map(tuple, state.get[0])) if state.exists else []
+    for files in arrived:
+        offered = [*kept, *zip(files.study_id.tolist(), files.image_path, files.dicom_id)]
+        per_study = {study[0]: study for study in sorted(offered, reverse=True)}
+        kept = sorted(per_study.values())[:STUDIES_PER_PATIENT]
+    if kept != before:
+        state.update((kept,))
+        yield pd.DataFrame({"subject_id": key, "studies": [kept]})
+
+
 def stream_curated_images(
     spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None
 ) -> DataFrame:
     """Keep ``curated_images`` at one image per study and five studies per intensive-care patient.
 
-    A study that was pushed out by a lower one can never return, so the stored table is all the
-    state there is: each batch is curated together with its patients' stored rows.
+    A study that was pushed out by a lower one can never return, so five per patient are all the
+    state there is. They are stored as one list, whose update inserts, changes and deletes at once.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "curation-stream")
-    keys = ["subject_id", "study_id"]
-    table = KeyedTable(spark, outputs.path("curated_images"), CURATED_SCHEMA, keys)
+    table = UpdatedTable(spark, outputs.path("curated_images"), CURATED_SCHEMA, ["subject_id"])
     metadata = materialize(restrict_to_cohort(source["image_metadata"], source["stays"]))
 
-    def store(number: int, batch: DataFrame) -> None:
-        stored = checkpoint(table.read(number - 1, among=batch.select("subject_id")))
-        curated = checkpoint(curate_images(stored.drop("study_rank").unionByName(batch)))
-        table.write(number, curated, deletes=stored.join(curated, keys, "left_anti"))
-
-    feed.run(join_metadata(_arriving_xrays(spark, feed), metadata), outputs, store)
-    return table.read()
-
+    def curate(files: DataFrame) -> DataFrame:
+        patients = files.mapInPandas(_thin_out, files.schema).groupBy("subject_id")
+        return patients.applyInPandasWithState(
+            _keep_lowest_studies, CURATED_SCHEMA, _STUDIES, "update", "NoTimeout"
+        )
 
-def _combine_scores(parts: DataFrame) -> DataFrame:
-    """Merge several rows of counts and means per patient, each mean weighted by its images."""
-    n_images = F.col("n_images")
-    means = [
-        F.try_divide(F.sum(n_images * F.col(label)), F.sum(n_images)).alias(label)
-        for label in LABELS
-    ]
-    counts = [F.sum(name).alias(name) for name in ("n_images", "n_unreadable")]
-    return parts.groupBy("subject_id").agg(*counts, *means)
+    known = join_metadata(_arriving_xrays(spark, feed), metadata)
+    feed.run_with_state(known, curate, outputs, table.write)
+    studies = table.read().select("subject_id", F.posexplode("studies").alias("place", "kept"))
+    rank = (F.col("place") + 1).alias("study_rank")
+    return studies.select("subject_id", "kept.study_id", rank, "kept.image_path", "kept.dicom_id")
 
 
 def stream_image_scores(
@@ -66,24 +84,14 @@ def stream_image_scores(
 ) -> DataFrame:
     """Score arriving X-rays with the saved network, and keep the means in ``image_scores`` current.
 
-    Each batch's unreadable files are listed under ``reports/unreadable_images``.
+    The state holds each patient's running sums. Every file's own scores are kept in ``joined``,
+    whose partition ``readable=false`` lists the unreadable files.
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "image-stream")
-    table = KeyedTable(spark, outputs.path("image_scores"), SCORES_SCHEMA, ["subject_id"])
-    metadata = materialize(source["image_metadata"])
-    network = load_tensors(source["saved_models"], "image")
-
-    def store(number: int, batch: DataFrame) -> None:
-        scored = score_bitmaps(decode_files(widen(batch, "image_path")), network)
-        known = checkpoint(join_metadata(scored, metadata))
-        stored = table.read(number - 1, among=known.select("subject_id"))
-        patients = _combine_scores(stored.unionByName(patient_image_scores(known)))
-        unreadable = known.where(F.col(LABELS[0]).isNull()).select("image_path")
-        run_together(
-            spark,
-            lambda: table.write(number, patients),
-            lambda: outputs.report(f"unreadable_images/{number:010d}", unreadable),
-        )
-
-    feed.run(_arriving_xrays(spark, feed, "file_bytes"), outputs, store)
+    table = UpdatedTable(spark, outputs.path("image_scores"), SCORES_SCHEMA, ["subject_id"])
+    bitmaps = decode_files(_arriving_xrays(spark, feed, "file_bytes"))
+    scored = score_bitmaps(bitmaps, load_tensors(source["saved_models"], "image"))
+    known = join_metadata(scored, materialize(source["image_metadata"]))
+    known = known.withColumn("readable", F.col(LABELS[0]).isNotNull())
+    feed.run_with_state(known, patient_image_scores, outputs, table.write, ["readable"])
     return table.read()

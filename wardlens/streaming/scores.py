@@ -14,8 +14,8 @@ from wardlens.operators.scores import (
 )
 from wardlens.session import materialize
 from wardlens.sources.delivery import Delivery
-from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.outputs import Outputs
+from wardlens.sources.updates import UpdatedTable
 from wardlens.streaming.feed import Feed
 
 PREDICTIONS_SCHEMA = """
@@ -33,7 +33,7 @@ def stream_predictions(
     """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "prediction-stream")
     keys = ["subject_id", "label"]
-    table = KeyedTable(spark, outputs.path("predictions"), PREDICTIONS_SCHEMA, keys)
+    table = UpdatedTable(spark, outputs.path("predictions"), PREDICTIONS_SCHEMA, keys)
     model = FusionModel.from_table(source["saved_models"])
 
     def store(number: int, stacked: DataFrame) -> None:
@@ -48,17 +48,20 @@ def stream_predictions(
 def stream_confusion_counts(
     spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each model's running confusion matrix and F1 per finding in ``confusion_counts``."""
+    """Keep each model's running confusion matrix and F1 per finding in ``confusion_counts``.
+
+    Every batch writes all of the few totals, so the next needs only that batch's rows.
+    """
     source, outputs = Delivery(spark, data_dir), Outputs(spark, output_dir, "confusion-stream")
     keys = ["model_name", "label"]
-    table = KeyedTable(spark, outputs.path("confusion_counts"), COUNTS_SCHEMA, keys)
+    table = UpdatedTable(spark, outputs.path("confusion_counts"), COUNTS_SCHEMA, keys)
     patients = materialize(entity_labels(source["study_labels"]))
     cells = list(CONFUSION_CELLS)
 
     def store(number: int, scores: DataFrame) -> None:
         cases = labelled_cases(scores, patients, ["model_name"])
         added = confusion_counts(apply_thresholds(cases, DEFAULT_THRESHOLD), keys)
-        parts = table.read(number - 1).select(*keys, *cells).unionByName(added)
+        parts = table.changed_by(number - 1).select(*keys, *cells).unionByName(added)
         totals = parts.groupBy(keys).agg(*[F.sum(cell).alias(cell) for cell in cells])
         table.write(number, totals.withColumn("f1", rates()["f1"]))
 
