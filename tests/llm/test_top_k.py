@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same, rows, run_sql
 from tests.llm import corpus
 from wardlens.llm import jobs, jobs_sql
+from wardlens.llm import top_k as search
 from wardlens.llm.m_tree import MTree, Page
 from wardlens.llm.top_k import quantize, top_k
 from wardlens.session import small_table
@@ -58,12 +59,12 @@ def test_the_bounds_spare_most_comparisons_on_clustered_vectors():
     assert tree.computed < 0.2 * 20 * 6_000
 
 
-def test_shards_and_blocks_merge_to_the_exact_answer(spark):
+def test_shards_merge_to_the_exact_answer(spark):
     vectors = np.random.default_rng(2).integers(-2, 3, (400, 3))
     table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
     table = corpus.with_clashing_columns(table)
     queries = table.where("vec_id % 20 = 0")
-    found = top_k(queries, table, 7, shard_rows=90, block_rows=6, page_size=8)
+    found = top_k(queries, table, 7, shard_rows=90, page_size=8)
     assert sorted(rows(found)) == [
         (row, rank, *hit)
         for row in range(0, 400, 20)
@@ -73,7 +74,7 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.26])] * 2 + [(1, [0.5, 0.5])] * 2 + [(2, [2.0]), (3, [])]
-    unusable = [None, [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0], [1.0, np.inf]]
     given = [*usable, *enumerate(unusable, 4), (None, [9.0, 9.0])]
     table = small_table(spark, given, "vec_id long, embedding array<float>")
     table = table.withColumn("vector", quantize("embedding", 4))
@@ -82,6 +83,44 @@ def test_odd_vectors(spark):
     assert rows(found) == [(0, 1, 2, 32), (0, 2, 1, 4), (0, 3, 1, 4), (0, 4, 3, 0)]
 
 
+def test_each_tree_is_built_once_and_sees_only_nearby_queries(spark, monkeypatch):
+    loaded, asked = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class CountingTree(MTree):
+        def __init__(self, ids, *others):
+            loaded.add(len(ids))
+            MTree.__init__(self, ids, *others)
+
+        def search(self, *arguments):
+            asked.add(1)
+            return MTree.search(self, *arguments)
+
+    monkeypatch.setattr(search, "MTree", CountingTree)
+    vectors = clustered(6_000)
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = top_k(table.where("vec_id % 10 = 0"), table, 3, shard_rows=100)
+    assert sorted(rows(found)) == [
+        (row, rank, *hit)
+        for row in range(0, 6_000, 10)
+        for rank, hit in enumerate(best_by_sorting(vectors, vectors[row], 3, row), 1)
+    ]
+    assert loaded.value == 6_000 and asked.value < 600 * 15
+
+
+def test_very_large_vectors_take_part_and_only_returned_scores_must_fit(spark):
+    def best(candidates, k):
+        given = enumerate([[1.0, 0.0, 2**-10], *candidates])
+        table = small_table(spark, given, "vec_id long, embedding array<float>")
+        table = table.withColumn("vector", quantize("embedding", 1_024))
+        return [row[2:] for row in rows(top_k(table.where("vec_id = 0"), table, k))]
+
+    large = [[3e6, 0.0], [2.0, 1e30], [-1e30, 0.0], [2.0**42, 0.0, 2**-10]]
+    assert best(large, 3) == [(4, 2**62 + 1), (1, 3_145_728_000_000), (2, 2**21)]
+    for candidates, k in ((large, 4), ([[1e30]], 1)):
+        with pytest.raises(Exception, match="query 0 does not fit into 64 bits"):
+            best(candidates, k)
+
+
 def test_no_queries_or_no_candidates_give_no_hits(spark):
     some, none = small_table(spark, [(1, [1])], VECTORS), small_table(spark, [], VECTORS)
     assert top_k(some, none).collect() == top_k(none, some).collect() == []

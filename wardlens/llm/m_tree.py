@@ -3,7 +3,7 @@
 An inner product is no metric. So the vectors are scaled into the unit ball and given one more
 coordinate that puts them on its surface. For a query that has 0 there, a larger inner product then
 means a smaller Euclidean distance, and the triangle inequality applies (Ciaccia, Patella and
-Zezula, 1997; Bachrach and others, 2014). Distances only prune; scores are exact integers.
+Zezula, 1997; Bachrach and others, 2014). Distances only prune; scores are exact integers of any size.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,9 @@ PAGE_SIZE = 256
 # Added to the search radius. It is far above any rounding error on the unit sphere.
 _SLACK = 1e-6
 
+# Where the lengths' product is below this, doubles add up an inner product without rounding.
+_EXACT_IN_DOUBLES = 2.0**52
+
 
 @dataclass(frozen=True)
 class Page:
@@ -67,12 +70,18 @@ class MTree:
         places = order[np.searchsorted(rows, routing, sorter=order)]
         return Page(routing, to_parent[places], np.array([to.max() for to in covered]), children)
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+        if largest < _EXACT_IN_DOUBLES:
+            return (self.vectors.take(rows, 0) @ query).astype(np.int64)
+        unbounded = np.frompyfunc(int, 1, 1)
+        return unbounded(self.vectors.take(rows, 0)) @ unbounded(query)
+
     def search(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows whose id is not ``skip``; ties to smaller ids."""
         length = max(np.linalg.norm(query), 1.0)
         point = np.append(query / length, 0.0)
         ids = scores = np.empty(0, np.int64)
-        radius, to_beat, arrival = np.inf, np.iinfo(np.int64).min, count()
+        radius, to_beat, arrival = np.inf, -np.inf, count()
 
         queue = [(0.0, next(arrival), np.linalg.norm(point - self.points[0]), self.root)]
         while queue and queue[0][0] <= radius:
@@ -88,7 +97,7 @@ class MTree:
                         heappush(queue, (float(bound), next(arrival), distance, page.children[at]))
                 continue
 
-            found = self.vectors.take(rows, 0) @ query
+            found = self._scores(rows, query, self.scale * length)
             good = np.flatnonzero(found >= to_beat)
             good = good[self.ids[rows[good]] != skip]
             if len(good):

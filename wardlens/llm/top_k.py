@@ -1,11 +1,17 @@
-"""Exact top-k search by inner product, over M-trees that are built inside the tasks.
+"""Exact top-k search by inner product, over an M-tree whose subtrees live in the tasks.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size. Each task searches
-one shard's tree for one block of queries, and the best rows per query are merged by a window that
-Spark limits before it shuffles. Nothing is broadcast or collected.
+The root is a bounded sample of pivots, each with the radius that covers its candidates. Those are
+shuffled once, into shards of bounded size, whatever the number of queries. A query goes only to the
+shards whose radius leaves room for a better score than the sample already offers. A task builds its
+shard's tree once and streams the queries past it, and a window that Spark limits before it shuffles
+merges their best rows.
 """
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,36 +19,107 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.m_tree import PAGE_SIZE, MTree
-from wardlens.operators.columns import with_costly_column
+from wardlens.llm.texts import SLICE_ROWS, arrow_schema, map_slices
+from wardlens.operators.columns import with_costly_column, with_fields
+from wardlens.session import materialize, task_slots
 
 SHARD_ROWS = 8_192
-BLOCK_ROWS = 4_096
 
-# Inner products of vectors up to this squared length fit into 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+# The root holds up to this many sampled candidates, and is broadcast.
+ROOT_ROWS = 4_096
+
+_HITS = "query_id long, row_hash long, vec_id long, score long"
+_LONG = np.iinfo(np.int64)
+# A bound is widened by this share of the lengths' product, far above any rounding error.
+_SLACK = 1e-9
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component ``x`` as the integer ``floor(scale * x)``.
+    """Each component ``x`` as ``floor(scale * x)``, in a double, which holds it at any size.
 
-    The result is null for a vector that is null, holds null, NaN or an infinity, or is so long
-    that its product with itself would not fit into 64 bits.
+    The result is null for a vector that is null, or holds null, NaN or an infinity.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+
+    def floored(x: Column) -> Column:
+        return F.when(F.abs(x) < 2**53, F.floor(x).cast("double")).otherwise(x)
+
+    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    return F.when(is_finite, F.transform(vector, lambda x: floored(x.cast("double") * scale)))
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), width))
     filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
     matrix[filled] = vectors.flatten().to_numpy()
     return matrix
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return with_costly_column(typed, "vector", F.col("vector")).dropna()
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    known = with_costly_column(typed, "vector", F.col("vector")).dropna()
+    return known.withColumn("row_hash", F.xxhash64("vec_id", "vector"))
+
+
+@dataclass(frozen=True)
+class _Root:
+    """Sampled candidates. The first ones are pivots, with their radii and ranges of shards."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    radii: np.ndarray
+    n_shards: np.ndarray
+
+    def shards_for(self, queries: np.ndarray, skipped: np.ndarray | None, k: int) -> pa.Array:
+        """Per query, the shards that may hold one of its ``k`` best candidates."""
+        lengths, products = np.linalg.norm(queries, axis=1)[:, None], queries @ self.vectors.T
+        slack, n_pivots = _SLACK * lengths * np.linalg.norm(self.vectors, axis=1), len(self.radii)
+        at_most = (products + slack)[:, :n_pivots] + lengths * self.radii * (1 + _SLACK)
+        at_least = np.hstack([products - slack, np.full((len(queries), k), -np.inf)])
+        if skipped is not None:
+            at_least[:, :-k][skipped[:, None] == self.ids] = -np.inf
+        is_open = at_most >= np.partition(at_least, -k, axis=1)[:, [-k]]
+        return pa.array([np.flatnonzero(row.repeat(self.n_shards)) for row in is_open])
+
+
+def _deal_candidates(
+    candidates: DataFrame, n_rows: int, width: int, shard_rows: int
+) -> tuple[DataFrame, _Root]:
+    """Give each candidate a ``shard`` of its nearest pivot. A crowded pivot has many shards."""
+    sample = candidates.orderBy("row_hash").limit(ROOT_ROWS).toArrow().combine_chunks()
+    vectors = _matrix(sample["vector"].chunk(0), width)
+    n_pivots = min(ceil(2 * n_rows / shard_rows), len(vectors))
+    shared = candidates.sparkSession.sparkContext.broadcast(vectors[:n_pivots])
+
+    def nearest(part: pa.ListArray) -> pa.StructArray:
+        rows, pivots = _matrix(part, width), shared.value
+        chosen = (np.vecdot(pivots, pivots) - 2 * rows @ pivots.T).argmin(axis=1)
+        distances = np.linalg.norm(rows - pivots[chosen], axis=1)
+        return pa.StructArray.from_arrays([chosen.astype(np.int32), distances], ["pivot", "away"])
+
+    found = map_slices(F.col("vector"), nearest, "struct<pivot: int, away: double>")
+    assigned = with_fields(candidates, found).withColumn("row", F.monotonically_increasing_id())
+    assigned, radii, n_shards = materialize(assigned), np.zeros(n_pivots), np.zeros(n_pivots, int)
+    for pivot, size, radius in assigned.groupBy("pivot").agg(F.count("*"), F.max("away")).collect():
+        radii[pivot], n_shards[pivot] = radius, ceil(size / shard_rows)
+    stop, count = (F.lit(each)[F.col("pivot")] for each in (n_shards.cumsum(), n_shards))
+    dealt = assigned.withColumn("shard", stop - 1 - F.pmod(F.xxhash64("row"), count))
+    return dealt, _Root(sample["vec_id"].to_numpy(), vectors, radii, n_shards)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Sorted rows in short runs of one ``turn``: a shard's candidates, or its queries."""
+    for part in chain.from_iterable(pa.table(batch).to_batches(SLICE_ROWS) for batch in batches):
+        runs = np.unique(part["turn"].to_numpy(), return_index=True, return_counts=True)
+        yield from ((turn, part.slice(start, size)) for turn, start, size in zip(*runs))
+
+
+def _answer(tree: MTree, queries: pa.RecordBatch, k: int, skip_own_id: bool) -> Iterable[tuple]:
+    names = zip(queries["vec_id"].to_pylist(), queries["row_hash"].to_pylist())
+    for name, query in zip(names, _matrix(queries["vector"], tree.vectors.shape[1])):
+        for vec_id, score in zip(*tree.search(query, k, name[0] if skip_own_id else None)):
+            if score > _LONG.max:
+                raise OverflowError(f"A score of query {name[0]} does not fit into 64 bits.")
+            yield *name, vec_id, score if score >= _LONG.min else None
 
 
 def top_k(
@@ -51,7 +128,6 @@ def top_k(
     k: int = 10,
     skip_own_id: bool = True,
     shard_rows: int = SHARD_ROWS,
-    block_rows: int = BLOCK_ROWS,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best candidates.
@@ -61,38 +137,48 @@ def top_k(
     than ``k``. Ties go to the smaller id. The shorter of two vectors is filled up with zeros.
     Repeated candidates each take a rank. Repeated queries are answered once, and different vectors
     under one query id are ranked separately.
+
+    Vectors of any size take part, and scores are exact. It is an error if a score that would be
+    returned does not fit into 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    n_blocks = max(ceil(queries.count() / block_rows), 1)
-    n_shards = max(ceil(candidates.count() / shard_rows), 1)
-
-    def deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = rows.withColumn("row_hash", F.xxhash64("vec_id", "vector"))
-        dealt = dealt.withColumn(own, F.pmod("row_hash", n_own).cast("int"))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return dealt.groupBy("shard", "block")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty((4, 0), np.int64)]
-        if block.num_rows and shard.num_rows:
-            asked, stored = block["vector"].combine_chunks(), shard["vector"].combine_chunks()
-            width = max(each.value_lengths().to_numpy().max() for each in (asked, stored))
-            tree = MTree(shard["vec_id"].to_numpy(), _matrix(stored, width), page_size)
-            names = zip(block["vec_id"].to_pylist(), block["row_hash"].to_pylist())
-            for (query_id, row_hash), query in zip(names, _matrix(asked, width)):
-                ids, scores = tree.search(query, k, query_id if skip_own_id else None)
-                found.append(np.array(np.broadcast_arrays(query_id, row_hash, ids, scores)))
-        return pa.table(list(np.hstack(found)), ["query_id", "row_hash", "vec_id", "score"])
-
-    blocks = deal(queries, "block", n_blocks, "shard", n_shards)
-    shards = deal(candidates, "shard", n_shards, "block", n_blocks)
-    schema = "query_id long, row_hash long, vec_id long, score long"
+    spark, candidates = candidates.sparkSession, materialize(_usable(candidates))
+    n_rows, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_rows:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    stored, root = _deal_candidates(candidates, n_rows, width, shard_rows)
+    shared, layout = spark.sparkContext.broadcast(vars(root)), pa.struct(arrow_schema(_HITS))
+
+    def route(part: pa.StructArray) -> pa.Array:
+        skipped = part.field("vec_id").to_numpy() if skip_own_id else None
+        return _Root(**shared.value).shards_for(_matrix(part.field("vector"), width), skipped, k)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, runs in groupby(_runs(batches), itemgetter(0)):
+            if turn % 2 == 0:
+                shard = pa.concat_batches([rows for _, rows in runs])
+                tree = MTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), page_size)
+                continue
+            for _, rows in runs:
+                hits = pa.array(list(_answer(tree, rows, k, skip_own_id)), layout)
+                yield pa.RecordBatch.from_struct_array(hits)
+
+    asked = _usable(queries).distinct().withColumn("vector", F.slice("vector", 1, width))
+    shards = map_slices(F.struct("vec_id", "vector"), route, "array<long>")
+    asked = asked.withColumn("shards", shards).withColumn("shard", F.explode("shards"))
+    turns = [
+        rows.select("vec_id", "row_hash", "vector", "shard", (2 * rows.shard + order).alias("turn"))
+        for order, rows in enumerate([stored, asked])
+    ]
+    n_tasks = min(int(root.n_shards.sum()), 16 * task_slots(spark))
+    dealt = turns[0].union(turns[1]).repartitionById(n_tasks, F.col("shard").cast("int"))
     best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
+    too_low = F.format_string("A score of query %d does not fit into 64 bits.", "query_id")
     return (
-        blocks.cogroup(shards)
-        .applyInArrow(search, schema)
+        dealt.sortWithinPartitions("turn")
+        .mapInArrow(search, _HITS)
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.coalesce("score", F.raise_error(too_low)))
     )
