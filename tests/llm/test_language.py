@@ -1,6 +1,8 @@
 """The languages here are made up: each is random words over its own letters."""
 
+import math
 import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -56,12 +58,13 @@ def test_short_and_long_texts_are_accepted_and_foreign_ones_rejected(model):
         assert found in model.languages and score < 0.1 and rejected
 
 
-def test_an_unlearned_language_of_the_same_alphabet_is_rejected(spark):
+@pytest.mark.parametrize("n_texts", [40, 95, 110, 200])
+def test_an_unlearned_language_of_the_same_alphabet_is_rejected(spark, n_texts):
     def text(vocabulary: int, seed: int) -> str:
         words = corpus.prose(vocabulary, 300, "abcdefghijklmnopqrstuvwxyz").split()
         return " ".join(random.Random(seed).choices(words, k=150))
 
-    rows = [(text(n, seed), lang) for n, lang in enumerate(["aa", "bb"]) for seed in range(200)]
+    rows = [(text(n, seed), lang) for n, lang in enumerate(["aa", "bb"]) for seed in range(n_texts)]
     rows += [(text(0, seed), "bb") for seed in range(200, 204)] + rows[:1] * 500
     fitted = language.fit_languages(small_table(spark, rows, SCHEMA), TRAINING)
     texts = [text(vocabulary, seed) for vocabulary in range(3) for seed in range(300, 330)]
@@ -70,6 +73,38 @@ def test_an_unlearned_language_of_the_same_alphabet_is_rejected(spark):
     assert not any(language.classify(each, fitted, 0.3)[2] for each in texts)
 
 
+def test_scores_and_ties_equal_a_plain_cosine_of_tf_idf_vectors(spark):
+    def grams(text: str) -> Counter:
+        framed = f" {text} "
+        runs = (framed[at : at + n] for n in (1, 2, 3) for at in range(len(framed) - n + 1))
+        return Counter(run for run in runs if run != " ")
+
+    def unit(vector: dict) -> Counter:
+        length = math.hypot(*vector.values())
+        return Counter({gram: weight / length for gram, weight in vector.items()})
+
+    # Two of the languages are taught by the same texts, so every text ties between them.
+    alphabets = {"aa": "abc", "twin": "bcd", "bb": "bcd"}
+    taught = {lang: [corpus.prose(n, 6, alphabets[lang]) for n in range(12)] for lang in alphabets}
+    texts_with = Counter(gram for lang in taught for text in taught[lang] for gram in grams(text))
+
+    def vector(text: str) -> Counter:
+        rarity = {gram: math.log(37 / (1 + texts_with[gram])) + 1 for gram in grams(text)}
+        return unit({gram: count * rarity[gram] for gram, count in grams(text).items()})
+
+    centroids = {lang: unit(sum(map(vector, taught[lang]), Counter())) for lang in sorted(taught)}
+    table = small_table(spark, [(text, lang) for lang in taught for text in taught[lang]], SCHEMA)
+    fitted = language.fit_languages(table, language.Training(clusters=1))
+    texts = [corpus.prose(n, 8, some) for n in range(50, 60) for some in ("abc", "bcd", "abcd")]
+    found = language.identify_languages(corpus.documents(spark, texts), fitted).collect()
+    for row in found:
+        own = vector(row.text)
+        cosines = {lang: sum(own[g] * centroids[lang][g] for g in own) for lang in centroids}
+        assert row.lang_pred == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(max(cosines.values()), abs=1e-5)
+    assert {row.lang_pred for row in found} == {"aa", "bb"}
+
+
 def test_a_cluster_of_mislabelled_texts_does_not_claim_its_true_language(spark):
     rows = [(corpus.prose(n, 60, some), lang) for lang, some in LETTERS[:2] for n in range(40)]
     rows += [(corpus.prose(n, 2_000, "abcdef"), "bb") for n in range(100, 103)]

@@ -31,8 +31,10 @@ MAX_CENTROIDS = 1_024
 LOW_QUANTILE = 0.01
 MARGIN = 0.8
 
-# No threshold is lower, and a language with too few texts for the quantile gets this one.
+# No threshold is lower. Every threshold is drawn towards it, as if this many more texts had voted
+# for it, because a few texts lie misleadingly close to centroids that were made from them.
 LEAST_LIKENESS = 0.3
+PRIOR_TEXTS = 10
 
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERS = "lang string, cluster int, share double, noise double, centroid array<float>"
@@ -179,11 +181,9 @@ def _fit_thresholds(labelled: DataFrame, model: LanguageModel) -> dict[str, floa
         .agg(F.count_distinct(F.when(F.expr("nearest = lang"), F.col("digest"))).alias("texts"))
     )
     low = F.percentile("percent", LOW_QUANTILE, F.col("texts")) / 100
-    return {
-        lang: max(MARGIN * likeness, LEAST_LIKENESS)
-        for lang, likeness, n_texts in histogram.groupBy("lang").agg(low, F.sum("texts")).collect()
-        if n_texts * LOW_QUANTILE >= 1
-    }
+    trust = F.sum("texts") / (F.sum("texts") + PRIOR_TEXTS)
+    threshold = LEAST_LIKENESS + trust * F.greatest(MARGIN * low - LEAST_LIKENESS, F.lit(0.0))
+    return dict(histogram.groupBy("lang").agg(threshold).collect())
 
 
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
