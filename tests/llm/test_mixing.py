@@ -1,6 +1,8 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import groupby, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,11 +61,12 @@ def test_odd_rows_are_planned_and_mixed(spark):
     assert len(plan) == len(given)
     per_source = plan.groupby("source").agg(taken=("taken", "sum"), target=("target", "max"))
     assert per_source.target.to_dict() == {"blank": 0, "hot": 1200, "long": 29_694, "null": 24}
-    assert (abs(per_source.taken - per_source.target) <= 4).all()
+    assert (per_source.taken == per_source.target).all()
 
     blocks = mix.quotas.groupBy("shard").sum("n_blocks").orderBy("shard").collect()
     assert [row[1] for row in blocks] == [1_000] * 7 + [730]
-    assert {row[2] for row in rows(mix.pieces.groupBy("shard", "slot").sum("n_words"))} == {4}
+    filled = rows(mix.pieces.groupBy("shard", "slot").sum("n_words"))
+    assert Counter(n_words for *_, n_words in filled) == {4: 7_729, 29_694 % 4: 1}
 
     mixed = mixing.apply_mix(docs, mix)
     texts, words = {doc_id: text for doc_id, _, text in given}, Counter()
@@ -76,6 +79,40 @@ def test_odd_rows_are_planned_and_mixed(spark):
     corpus.assert_runs_no_python(mixed)
 
 
+def test_each_written_shard_follows_a_plain_sainte_lague_loop(spark, tmp_path):
+    given = [(n, "abc"[n % 3], corpus.prose(n, 5 + n % 60)) for n in range(150)]
+    docs = small_table(spark, given, SCHEMA)
+    recipe = mixing.Recipe(block_words=50, shard_blocks=16)
+    mix = mixing.plan_mix(docs, mixing.cycle_weights([5, 2, 1]), recipe)
+    mixing.write_shards(docs, mix, f"{tmp_path}/shards")
+    mixing.apply_mix(docs, mix).write.parquet(f"{tmp_path}/whole")
+
+    targets = dict(rows(mix.documents.select("source", "target").distinct()))
+    left, won, expected = {name: int(targets[name] + 0.5) for name in targets}, Counter(), []
+    while bidding := [name for name in targets if left[name] > 0]:
+        best = max(bidding, key=lambda name: targets[name] / (2 * won[name] + 1))
+        expected.append((*divmod(len(expected), 16), best, min(left[best], 50)))
+        won[best], left[best] = won[best] + 1, left[best] - 50
+
+    def stored(folder):
+        return pq.read_table(sorted(folder.glob("*.parquet")), partitioning=None).to_pylist()
+
+    found, words = [], {name: [] for name in targets}
+    for shard in range(len(list(tmp_path.glob("shards/shard=*")))):
+        in_order = stored(tmp_path / "shards" / f"shard={shard}")
+        for (slot, name), block in groupby(in_order, lambda row: (row["slot"], row["source"])):
+            words[name] += (taken := " ".join(row["text"] for row in block).split())
+            found.append((shard, slot, name, len(taken)))
+    assert found == expected and found[-1][0] > 5
+
+    whole = stored(tmp_path / "whole")
+    for name in targets:
+        own = [row["text"] for row in whole if row["source"] == name]
+        assert " ".join(own).split() == words[name]
+    assert all(one["doc_id"] != other["doc_id"] for one, other in pairwise(whole))
+    assert {row["source"] for row in whole[:20]} == set(targets)
+
+
 def test_tiny_sources_beside_a_hot_one_get_their_targets(spark):
     sizes = {"one word": 1, "tiny": 100, "over a block": 700, "light": 900}
     given = [(n, name, corpus.prose(n, size)) for n, (name, size) in enumerate(sizes.items())]
@@ -84,7 +121,7 @@ def test_tiny_sources_beside_a_hot_one_get_their_targets(spark):
     mix = mixing.plan_mix(docs, F.when(F.col("source") == "light", 1e-5).otherwise(1))
 
     taken = dict(rows(mix.documents.groupBy("source").sum("taken")))
-    assert taken.pop("hot") == pytest.approx(1.5 * 4_001_701 - 1_662, abs=512)
+    assert taken.pop("hot") == pytest.approx(1.5 * 4_001_701 - 1_662, abs=0.5)
     assert taken == {"one word": 2, "tiny": 200, "over a block": 1_400, "light": 60}
     words = Counter()
     for row in mixing.apply_mix(docs, mix).where("source != 'hot'").collect():

@@ -16,17 +16,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.arrays import let
 from wardlens.functions.draws import draw_key
 from wardlens.llm.texts import document_key, word_count
 from wardlens.operators.columns import unused_name
+from wardlens.operators.groups import dedup_by_key
 from wardlens.operators.ordering import assign_index, running_totals
-from wardlens.session import materialize
+from wardlens.session import materialize, task_slots
 
 # The table of sources is sorted in one task and broadcast, so more than this many are refused.
 MAX_SOURCES = 100_000
 
-MIN_BLOCKS_PER_SOURCE = 1_000
 _BIDS_PER_ROW = 10_000
+_MOST_WRITING_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,8 @@ class Recipe:
     """How large a mix is and how it is cut.
 
     The mix has ``share`` times the corpus's words and uses no word more than ``max_passes`` times.
-    A block has ``block_words`` words, or fewer if the average source would otherwise get under
-    1,000 blocks and be rounded coarsely. A source that still gets under 1,000 is not rounded to
-    blocks: its last one ends at its target, to the word. A shard has ``shard_blocks`` blocks.
+    A block has ``block_words`` words, except that each source's last one ends at its target, to the
+    word. A shard has ``shard_blocks`` blocks.
     """
 
     share: float = 1.5
@@ -62,6 +63,8 @@ class Mix:
     quotas: DataFrame
     pieces: DataFrame
     documents: DataFrame
+    n_blocks: int
+    shard_blocks: int
 
 
 def cycle_weights(weights: Sequence[float]) -> Column:
@@ -121,11 +124,11 @@ def apportion(bidders: DataFrame, n_blocks: int, shard_blocks: int) -> DataFrame
 def _cut_into_blocks(stream: DataFrame, block_words: int, max_passes: int) -> DataFrame:
     """One row per document and block of its source that it reaches into, in any pass.
 
-    A source's stream ends after ``exact_words`` words, unless that is null.
+    A source's stream ends after ``target_words`` words.
     """
     start, block_start = F.col("start"), F.col("block") * block_words
     first = F.greatest(start, block_start)
-    stop = F.least(start + F.col("size"), block_start + block_words, "exact_words")
+    stop = F.least(start + F.col("size"), block_start + block_words, "target_words")
     blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     return (
         stream.where("size > 0")
@@ -149,25 +152,11 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     sizes = materialize(
         docs.select(document_key().alias("document"), "source", word_count().alias("size"))
     )
-    targets = source_targets(sizes, weight, recipe)
-    n_sources, words = targets.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    fine_enough = int(words / (max(n_sources, 1) * MIN_BLOCKS_PER_SOURCE))
-    block_words = max(1, min(recipe.block_words, fine_enough))
-
-    # Half a block may be all that a small source has. It bids for whole blocks, which it is sure to
-    # win because the others' rounding is finer than its own, and fills the last one only in part.
-    is_small = F.col("target") < MIN_BLOCKS_PER_SOURCE * block_words
-    targets = targets.withColumn("exact_words", F.when(is_small, F.round("target").cast("long")))
-    exact_blocks = F.ceil(F.col("exact_words") / block_words)
-    bidders = targets.withColumn("target", F.coalesce(exact_blocks * block_words, "target"))
-    words = bidders.agg(F.sum("target")).first()[0] or 0.0
-    n_blocks = round(words / block_words)
-
-    # Rounding gives no source more than its share of one extra block per source.
-    within_reach = F.col("target") * ((n_blocks + n_sources) / (words or 1.0))
-    in_stock = F.col("source_size") * recipe.max_passes / block_words
-    bids = F.coalesce(exact_blocks, F.ceil(F.least(within_reach, in_stock)))
-    won = apportion(bidders.withColumn("bids", bids), n_blocks, recipe.shard_blocks)
+    target_words, block_words = F.round("target").cast("long"), recipe.block_words
+    targets = source_targets(sizes, weight, recipe).withColumn("target_words", target_words)
+    bidders = targets.withColumn("bids", F.ceil(F.col("target_words") / block_words))
+    n_blocks = bidders.agg(F.sum("bids")).first()[0] or 0
+    won = apportion(bidders, n_blocks, recipe.shard_blocks)
 
     by_name = F.broadcast(targets.withColumnRenamed("source", "name"))
     rows = sizes.join(by_name, F.col("source").eqNullSafe(F.col("name")))
@@ -180,30 +169,70 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     taken = pieces.groupBy("source_no", "place").agg(F.sum("n_words").alias("taken"))
     documents = stream.join(taken, ["source_no", "place"], "left").fillna(0, "taken")
     quotas = won.join(F.broadcast(targets), "source_no").groupBy("shard", "source")
-    identity = ("document", "document.doc_id", "source")
+    identity = ("document", "document.doc_id", "source", "size")
     return Mix(
         quotas=quotas.agg(F.count("*").alias("n_blocks")),
         pieces=pieces.select("shard", "slot", *identity, "pass", "place", "first_word", "n_words"),
-        documents=documents.select(*identity, "size", "source_size", "target", "taken"),
+        documents=documents.select(*identity, "source_size", "target", "taken"),
+        n_blocks=n_blocks,
+        shard_blocks=recipe.shard_blocks,
     )
 
 
-def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mixed corpus: each row as often as the mix takes it, with all its columns.
+def _in_training_order(docs: DataFrame, mix: Mix, pieces: DataFrame, seat: str) -> DataFrame:
+    """A row per piece with its words as ``text``, and its shard and slot in the column ``seat``.
 
-    A document that is taken in part is cut after its last taken word. Rows that agree in id,
-    source and text stand in for each other.
+    Each partition holds consecutive slots, so the files of a written table follow each other.
     """
-    key, uses, words = (unused_name(docs, name) for name in ("_key", "_uses", "_words"))
-    whole = F.array_repeat(F.lit(None).cast("int"), F.expr("int(taken div size)"))
-    part = F.filter(F.array((F.col("taken") % F.col("size")).cast("int")), lambda rest: rest > 0)
-    wanted = mix.documents.where("taken > 0").select(
-        F.struct("document", "source").alias(key), F.concat(whole, part).alias(uses)
-    )
+    key, uses = unused_name(docs, "_key"), unused_name(docs, "_uses")
+    where = F.struct("shard", "slot", "pass", "place").alias("seat")
+    n_words = F.nullif("n_words", "size").cast("int").alias("n_words")
+    use = F.struct(where, F.col("first_word").cast("int").alias("first_word"), n_words)
+    wanted = pieces.groupBy(F.struct("document", "source").alias(key))
+    wanted = materialize(wanted.agg(F.collect_list(use).alias(uses)))
+
+    def cut(words: Column) -> Column:
+        def seated_text(use: Column) -> Column:
+            part = F.array_join(F.slice(words, use["first_word"] + 1, use["n_words"]), "")
+            return F.struct(use["seat"].alias("seat"), part.alias("part"))
+
+        return F.transform(uses, seated_text)
+
+    is_cut = F.exists(F.col(uses)["n_words"], F.isnotnull)
+    parts = let(F.when(is_cut, F.split("text", r"(?<=\S)(?=\s)")), cut)
     keyed = docs.withColumn(key, F.struct(document_key().alias("document"), "source"))
-    used = keyed.dropDuplicates([key]).join(wanted, key).withColumn(words, F.explode(uses))
+    used = dedup_by_key(keyed, [key], [key]).join(wanted, key).withColumn(uses, F.explode(parts))
+    taken = {"text": F.coalesce(F.col(uses)["part"], "text"), seat: F.col(uses)["seat"]}
+
+    n_shards = mix.n_blocks // mix.shard_blocks + 1
+    n_tasks = max(task_slots(docs.sparkSession), min(n_shards, _MOST_WRITING_TASKS))
+    block = F.col(seat)["shard"] * mix.shard_blocks + F.col(seat)["slot"]
+    task = F.floor(block / (mix.n_blocks // n_tasks + 1)).cast("int")
+    dealt = used.withColumns(taken).drop(key, uses).repartitionById(n_tasks, task)
+    return dealt.sortWithinPartitions(seat)
+
+
+def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mixed corpus in training order: each row as often as it is taken, with all its columns.
 
-    at_word_ends = F.split("text", r"(?<=\S)(?=\s)")
-    cut = F.array_join(F.slice(at_word_ends, 1, F.col(words)), "")
-    text = F.when(F.col(words).isNull(), F.col("text")).otherwise(cut)
-    return used.withColumn("text", text).drop(key, uses, words)
+    A document stands at the slot that holds its first word, so the sources alternate and a repeat
+    comes a whole pass later. One that is taken in part is cut after its last taken word. Rows that
+    agree in id, source and text stand in for each other.
+    """
+    start = F.min(F.struct("shard", "slot", "first_word")).alias("start")
+    uses = mix.pieces.groupBy("document", "source", "size", "pass", "place")
+    uses = uses.agg(start, F.sum("n_words").alias("n_words")).select("*", "start.*")
+    seat = unused_name(docs, "_seat")
+    return _in_training_order(docs, mix, uses, seat).drop(seat)
+
+
+def write_shards(docs: DataFrame, mix: Mix, folder: str) -> None:
+    """Write the mixed corpus to a new folder as Parquet, with a subfolder per ``shard``.
+
+    Texts are cut at the borders of blocks, so each shard holds exactly its quotas. Its rows have
+    all input columns and a ``slot``, and lie in that order in files that are numbered in order.
+    """
+    seat = unused_name(docs, "_seat")
+    rows = _in_training_order(docs, mix, mix.pieces, seat)
+    rows = rows.withColumns({name: F.col(seat)[name] for name in ("shard", "slot")})
+    rows.sortWithinPartitions("shard", seat).drop(seat).write.parquet(folder, partitionBy="shard")
