@@ -116,3 +116,12 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 def test_job_equals_its_sql(spark, medium):
     expected = run_sql(medium, jobs_sql.ARCHIVED_PAGES)
     assert_same(jobs.archive_pages(spark, str(medium)), expected)
+
+
+def test_each_archive_is_read_once(spark, tmp_path, monkeypatch):
+    pages = [(n, f"https://example.org/{n}", corpus.prose(n, 6_000 * n)) for n in range(3)]
+    warc.write_archives(small_table(spark, pages, PAGES), f"{tmp_path}/out")
+    opened, records_in = spark.sparkContext.accumulator(0), warc._records_in
+    monkeypatch.setattr(warc, "_records_in", lambda url: opened.add(1) or records_in(url))
+    assert warc.read_archives(spark, f"{tmp_path}/out").dropna(subset="page_id").count() == 3
+    assert opened.value == len(list(tmp_path.glob("out/*.warc*")))

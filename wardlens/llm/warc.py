@@ -237,9 +237,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     The payload of an HTTP record is its body without chunk framing, and that of any other record
     is its block. A revisit has none: ``refers_to`` names the record that holds it. A faulty record
-    is returned without payload and never stops the job.
+    is returned without payload and never stops the job. Each archive is read once.
     """
-    records = reassemble(scan_records(spark, folder))
+    records = reassemble(materialize(scan_records(spark, folder)))
     block = F.when(~F.col("record_type").eqNullSafe("revisit"), F.col("block"))
     is_http = F.coalesce(F.col("content_type").rlike("(?i)^application/http"), F.lit(False))
     body = map_values(F.when(is_http, block), _payload_or_none, "binary")
