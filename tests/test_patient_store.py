@@ -14,7 +14,7 @@ from wardlens.session import settings, small_table
 
 NO_DELIVERY = "/no/such/delivery"
 STRANGER = -5
-IN_FULL = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +68,7 @@ def test_one_patient_costs_one_bucket_and_no_exchange(spark, store, answers, tmp
 @pytest.mark.parametrize("n_strangers, n_read", [(0, "[1-3]"), (5_000, "32")])
 def test_a_table_of_requests_never_shuffles_the_store(spark, store, answers, n_strangers, n_read):
     requests = requests_for(spark, [*stored_ids(answers)[:3], *range(-n_strangers, 0)])
-    with settings(spark, IN_FULL):
+    with settings(spark, NO_BROADCASTS):
         fetched = lookup_entities(requests, [open_patient_store(spark, store)])
         answered = lookup_patients(spark, NO_DELIVERY, store, requests=requests)
         for plan in map(final_plan, (fetched, answered)):
