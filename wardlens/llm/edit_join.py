@@ -1,246 +1,329 @@
-"""Finding strings within a few edits of each other, by the segment partition of Pass-Join.
+"""Finding each string's earliest close predecessor, by the segment partition of Pass-Join.
 
-A string is indexed under ``max_edits + 1`` disjoint segments. That many edits leave one of them
-untouched, so a close string holds it nearly in place (Li, Deng, Wang and Feng, 2011). The index is
-kept per class of similar lengths, and a string probes it with the few substrings that can be such a
-segment. What it meets there is verified by a banded bit-parallel edit distance.
+The index (:mod:`wardlens.llm.segment_index`) is spread over the cluster by its keys, and only its
+small records travel to it. It answers with groups of strings that may be close. Most strings are in
+no group and are never moved. The others are first compared with their earliest candidate, which
+settles nearly all of a crowd of near copies, and the rest with their groups' earlier members.
+
+No step can lose a close pair, and pairs never become rows. Time is quadratic only among strings
+that share a passage without being close, and those are split into tiles.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
-from operator import itemgetter
-from os.path import commonprefix
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardlens.llm.texts import SLICE_ROWS, map_slices
-from wardlens.operators.columns import with_fields
-from wardlens.operators.joins import lookup_join
-from wardlens.session import settle
-
-# A crowded index bucket is cut into tiles of about this many indexed and probing strings.
-TILE_ROWS = 256
-
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from wardlens.llm.edit_distance import Strings
+from wardlens.llm.segment_index import (
+    CLASS_STARTS,
+    RECORD,
+    SegmentIndex,
+    Tolerance,
+    even_letter_bits,
+    ranges,
+    runs,
+)
+from wardlens.llm.texts import SLICE_ROWS
+from wardlens.operators.columns import union_all
+from wardlens.operators.joins import lookup_join, prefilter
+from wardlens.session import materialize, settle, task_slots
+
+_BLOCK_CHARS = 2**21
+_SEARCHED_BYTES = 2**21
+_SAMPLED_PER_FRAGMENT = 2**15
+_SAMPLED_STRINGS = 2_000
+
+# A pair is compared only once if it shares one of the first so many groups of both its strings.
+_REMEMBERED_LABELS = 32
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How the work is cut up, in characters. The result is the same for any sizes.
+
+    A task holds the index records of about ``fragment`` characters, or a ``tile`` of a group's
+    strings. The length classes take turns, so that only an eighth of the index, or the records of
+    ``turn`` characters if that is more, lie in shuffle files at a time.
+    """
 
+    fragment: int = 2**20
+    tile: int = 2**18
+    turn: int = 2**25
+
+
+def _decoded(strings: pa.Array) -> list[str]:
+    return [raw.decode(errors="replace") for raw in strings.to_pylist()]
+
+
+def _turns(strings: DataFrame, sizes: Sizes) -> Iterator[tuple[range, int]]:
+    """Consecutive length classes and their characters. There are 16 turns at most."""
+    started = F.filter(F.lit(CLASS_STARTS), lambda start: start <= F.col("length"))
+    by_length = strings.groupBy("length").agg(F.sum("length").alias("chars"))
+    classes = sorted(by_length.groupBy(F.size(started) - 1).sum("chars").collect())
+    most, first, n_chars = max(sum(n for _, n in classes) / 8, sizes.turn), 0, 0
+    for number, size in classes:
+        if n_chars and n_chars + size > most:
+            yield range(first, number), n_chars
+            first, n_chars = number, 0
+        n_chars += size
+    yield range(first, len(CLASS_STARTS) - 1), n_chars
+
+
+def _pack_block(block: pa.RecordBatch, index: SegmentIndex, n_fragments: int) -> pa.RecordBatch:
+    """One row with all the records that a block of strings sends to a fragment."""
+    ids, cut = block["id"].to_numpy(), []
+    for run in runs(block["length"].to_numpy()):
+        keys, records = index.records(_decoded(block["string"][run]))
+        records["string"] = ids[run].take(records["string"])
+        cut.append((keys * np.uint64(n_fragments) >> 32, records.view(f"V{RECORD.itemsize}")))
+    fragments, records = map(np.concatenate, zip(*cut))
+    order = np.argsort(fragments.astype(np.min_scalar_type(n_fragments)), kind="stable")
+    counts = np.bincount(fragments.view(np.int64))
+    used = np.flatnonzero(counts)
+    borders = np.cumsum([0, *counts[used] * RECORD.itemsize], dtype=np.int32)
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(records.take(order).view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(used), buffers)
+    base = np.full(len(used), ids[0] >> 32 << 32)
+    return pa.record_batch({"fragment": used, "base": base, "records": packed})
+
+
+def _packed_records(strings: DataFrame, index: SegmentIndex, n_fragments: int) -> DataFrame:
+    """The strings' records by ``fragment``. A record holds its string's id above the ``base``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bases = batch["id"].to_numpy() >> 32
+            for same in (batch.filter(bases == base) for base in np.unique(bases)):
+                for run in runs(same["length"].to_numpy(), _BLOCK_CHARS):
+                    yield _pack_block(same[run], index, n_fragments)
+
+    needed = strings.select("id", "string", "length")
+    return needed.mapInArrow(pack, "fragment long, base long, records binary")
+
+
+def _split_crowded(packed: DataFrame, sampled: DataFrame, most_sampled_bytes: float) -> DataFrame:
+    """Add ``parts``. A fragment that common keys overfill is cut up, and every two parts meet."""
+    n_parts = F.ceil(F.sum(F.length("records")) / most_sampled_bytes).alias("n_parts")
+    crowded = materialize(sampled.groupBy("fragment").agg(n_parts).where("n_parts > 2"))
+    n_parts, other = F.coalesce("n_parts", F.lit(1)), F.col("other")
+    own = F.when(n_parts > 1, F.pmod(F.xxhash64("records"), n_parts)).otherwise(0)
+    parts = F.least(own, other) * n_parts + F.greatest(own, other)
+    return (
+        lookup_join(packed, crowded, ["fragment"], "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .select("fragment", parts.alias("parts"), "base", "records")
+    )
 
-def edit_distance_within(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points if it is at most ``limit``, else None.
 
-    This is Hyyrö's diagonal form of Myers' algorithm. The ``2 * limit + 1`` cells of a column that
-    lie in the band are bit vectors of differences, and the band moves down a row per column.
+def _groups_in_classes(
+    strings: DataFrame,
+    classes: range,
+    n_chars: int,
+    letter_bits: tuple[int, ...],
+    tolerance: Tolerance,
+    sizes: Sizes,
+) -> DataFrame:
+    """``id`` and ``label`` of the groups that hold each close pair whose longer string is here."""
+    start, stop = (int(CLASS_STARTS[number]) for number in (classes.start, classes.stop))
+    shortest = max(start - int(tolerance.limits(start)), tolerance.min_chars)
+    strings = strings.where(F.col("length").between(shortest, stop - 1))
+
+    # Each further letter of an anchor gives about four times as many keys to spread the index by.
+    width, n_fragments = tolerance.segment_width(shortest), n_chars // sizes.fragment + 1
+    anchor = min(max(n_fragments.bit_length() // 2, 4), width, 8)
+    index = SegmentIndex(tolerance, classes, width, anchor, letter_bits)
+
+    share = min(_SAMPLED_PER_FRAGMENT / sizes.fragment, 1.0)
+    packed, sampled = (
+        _packed_records(some, index, n_fragments) for some in (strings, strings.sample(share, 0))
+    )
+    split = _split_crowded(packed, sampled, share * sizes.fragment * RECORD.itemsize)
+
+    def search(fragment: pa.Table) -> pa.Table:
+        rows = [row.as_buffer() for row in fragment["records"]]
+        records = np.frombuffer(b"".join(rows), RECORD)
+        bases = fragment["base"].to_numpy().repeat([len(row) // RECORD.itemsize for row in rows])
+        return index.groups(records, bases + records["string"])
+
+    n_tasks = max(task_slots(strings.sparkSession), ceil(n_fragments / 4))
+    fragments = split.repartition(n_tasks, "fragment", "parts").groupBy("fragment", "parts")
+    return settle(fragments.applyInArrow(search, "id long, label long").distinct())
+
+
+def _candidate_groups(strings: DataFrame, tolerance: Tolerance, sizes: Sizes) -> DataFrame:
+    """The ``id`` of each member of a group, with the group's ``label``."""
+    # Any coarse letters give the same result; evenly used ones give the fewest candidates.
+    some = strings.select(F.substring("string", 1, 256)).take(_SAMPLED_STRINGS)
+    letter_bits = even_letter_bits(b"".join(raw for (raw,) in some).decode(errors="replace"))
+    links = union_all(
+        _groups_in_classes(strings, classes, n_chars, letter_bits, tolerance, sizes)
+        for classes, n_chars in _turns(strings, sizes)
+    )
+    return settle(links.select(F.explode(F.array("id", "label")).alias("id"), "label").distinct())
+
+
+def _tile_starts(rows: pa.Table) -> np.ndarray:
+    labels, cells = rows["label"].to_numpy(), rows["cell"].to_numpy()
+    return np.flatnonzero(np.append(True, (labels[1:] != labels[:-1]) | (cells[1:] != cells[:-1])))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables of a few megabytes that cut no tile in two."""
+    held, n_bytes = [], 0
+    for part in chain.from_iterable(pa.table(batch).to_batches(SLICE_ROWS) for batch in batches):
+        held.append(part)
+        if (n_bytes := n_bytes + part.nbytes) >= _SEARCHED_BYTES:
+            rows = pa.Table.from_batches(held)
+            if last := _tile_starts(rows)[-1]:
+                yield rows[:last]
+            held, n_bytes = rows[last:].to_batches(), 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _shared_groups(rows: pa.Table, starts: np.ndarray) -> np.ndarray:
+    """A bit per row for its ``other_labels``, as far as they are among its tile's 64 commonest."""
+    lists = rows["other_labels"].combine_chunks()
+    owners = pc.list_parent_indices(lists).to_numpy()
+    tiles = np.searchsorted(starts, owners, "right")
+    named = tiles << 32 | lists.flatten().dictionary_encode().indices.to_numpy()
+    groups, which, counts = np.unique(named, return_inverse=True, return_counts=True)
+    ranks = np.argsort(np.lexsort((-counts, groups >> 32)))
+    ranks -= np.searchsorted(groups, groups >> 32 << 32)
+    bits = np.zeros(len(rows), np.uint64)
+    np.bitwise_or.at(bits, owners, ((ranks < 64) << ranks.astype(np.uint64) % 64)[which])
+    return bits
+
+
+def _search_tiles(rows: pa.Table, tolerance: Tolerance) -> pa.Table:
+    """For each probing row, the first indexed row before it in its tile that is close.
+
+    All rows try their earliest candidate together. Those that fail try ever more at a time. A pair
+    that also shares a group with a smaller label is left to that group.
     """
-    longer, shorter = sorted((one, other), key=len, reverse=True)
-    distance = len(longer) - len(shorter)
-    if distance > limit:
-        return None
-    for _ in ("start", "end"):
-        same = len(commonprefix([longer, shorter]))
-        longer, shorter = longer[same:][::-1], shorter[same:][::-1]
-
-    band, lowest_row, last_diagonal = (2 << 2 * limit) - 1, 1 << 2 * limit, 1 << limit + distance
-    rises, falls = band >> limit << limit, 0
-    seen = {}
-    for row in range(len(shorter) + limit):
-        if row < len(longer):
-            when, rows = seen.get(longer[row], (row, 0))
-            seen[longer[row]] = row, rows >> row - when | lowest_row
-        if row < limit:
-            continue
-        when, rows = seen.get(shorter[row - limit], (row, 0))
-        equal = rows >> row - when
-        level = (((equal & rises) + rises ^ rises) | equal | falls) & band
-        if not level & last_diagonal:
-            distance += 1
-            if distance > limit:
-                return None
-        rises_across, falls_across = falls | ~(level | rises), level & rises
-        rises = (falls_across | ~(level >> 1 | rises_across)) & band
-        falls = level >> 1 & rises_across
-    return distance
-
-
-def length_class(length: int) -> int:
-    """The shortest length that is cut into the same segments: within 7, or an eighth, of it."""
-    dropped = max(length.bit_length() - 4, 3)
-    return length >> dropped << dropped
-
-
-def _laid_end_to_end(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all strings, and the offsets at which each starts and the last ends."""
-    codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-    return codes, np.cumsum([0, *map(len, strings)])
-
-
-def _hash_ranges(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The polynomial hash of each range of code points, from one running sum over all of them."""
-    powers = np.full(len(codes) + 1, _ODD_MULTIPLIER)
-    np.cumprod(powers, out=powers)
-    inverse = np.uint64(pow(int(_ODD_MULTIPLIER), -len(codes), 2**64))
-    to_origin = powers[len(codes) - starts] * inverse
-    powers[1:] *= codes
-    sums = np.cumsum(powers, out=powers)
-    return (sums[stops] - sums[starts]) * to_origin
-
-
-class Partition:
-    """The keys under which strings are indexed, and with which they probe the index.
-
-    The first half of the segments is placed from a string's start and the rest from its end. Some
-    untouched segment ``i`` has at most ``i`` edits before it and ``max_edits - i`` after it, which
-    bounds how far it can have moved from its end of the string. A string of fewer than
-    ``min_chars`` characters has only itself as a key.
+    strings, starts = Strings(_decoded(rows["string"])), _tile_starts(rows)
+    indexed, probing = (np.flatnonzero(rows[role].to_numpy()) for role in ("indexed", "probes"))
+    tried = np.searchsorted(indexed, starts[np.searchsorted(starts, probing, "right") - 1])
+    partners, distances = np.full(len(rows), -1), np.zeros(len(rows), np.int32)
+    at_a_time, elsewhere = 1, _shared_groups(rows, starts)
+    while len(probing):
+        n_left = np.searchsorted(indexed, probing) - tried
+        n_now = np.minimum(n_left, at_a_time)
+        for run in runs(n_now):
+            later = probing[run].repeat(n_now[run])
+            earlier = indexed[ranges(tried[run], n_now[run])]
+            is_here = elsewhere.take(later) & elsewhere.take(earlier) == 0
+            later, earlier = later[is_here], earlier[is_here]
+            limits = tolerance.limits(np.minimum(strings.lengths[later], strings.lengths[earlier]))
+            edits = strings.distances(later, earlier, limits)
+            close = np.flatnonzero(edits >= 0)
+            first = close[np.unique(later[close], return_index=True)[1]]
+            partners[later[first]], distances[later[first]] = earlier[first], edits[first]
+        goes_on = (n_left > at_a_time) & (partners[probing] < 0)
+        probing, tried, at_a_time = probing[goes_on], tried[goes_on] + at_a_time, 8 * at_a_time
+
+    matched, places = np.flatnonzero(partners >= 0), rows["place"]
+    columns = [places.take(matched), places.take(partners[matched]), distances[matched]]
+    return pa.table([rows["id"].take(matched), *columns], ["id", "place", "earlier", "edits"])
+
+
+def _tiles(members: DataFrame, tile_chars: int) -> DataFrame:
+    """Send the members of each group to the cells in which they probe or are indexed.
+
+    A group is a grid. A member probes down one column and is indexed along one row, so any two
+    meet in exactly one cell, and no task holds a whole crowded group.
     """
 
-    def __init__(self, max_edits: int, min_chars: int):
-        if not 0 <= max_edits < length_class(min_chars):
-            raise ValueError(f"{min_chars} characters are too few to allow {max_edits} edits.")
-        self.max_edits, self.min_chars = max_edits, min_chars
-        self._layouts = {}
-
-    def _cuts(self, length: int, size_class: int, moved: bool) -> Iterator[tuple[int, int, int]]:
-        n_segments = self.max_edits + 1
-        width = size_class // n_segments
-        for before in range(n_segments):
-            after = self.max_edits - before
-            home = before * width if before <= after else length - (after + 1) * width
-            slack = min(before, after) * moved
-            for start in range(max(home - slack, 0), min(home + slack, length - width) + 1):
-                yield start, start + width, size_class * n_segments + before
-
-    def _layout(self, length: int) -> np.ndarray:
-        """Start, stop and index number of each substring to probe with; own segments first."""
-        if length < self.min_chars:
-            return np.array([(0, length, 0)])
-        partners = range(max(length - self.max_edits, self.min_chars), length + self.max_edits + 1)
-        probes = [self._cuts(length, each, True) for each in sorted({*map(length_class, partners)})]
-        own = self._cuts(length, length_class(length), False)
-        return np.array(list(dict.fromkeys(chain(own, *probes))))
-
-    def probes(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The unsigned 64-bit keys of all strings, and the offsets at which each string's begin.
-
-        The first ``max_edits + 1`` keys of a string are its own segments.
-        """
-        codes, borders = _laid_end_to_end(strings)
-        for length in {*map(len, strings)} - self._layouts.keys():
-            self._layouts[length] = self._layout(length)
-        layouts = [self._layouts[len(string)] for string in strings]
-        offsets = np.cumsum([0, *map(len, layouts)])
-        starts, stops, indexes = np.concatenate(layouts or [np.empty((0, 3), np.int64)]).T
-        origins = borders[:-1].repeat(np.diff(offsets))
-        keys = _hash_ranges(codes, origins + starts, origins + stops) + indexes.astype(np.uint64)
-        for shift in (32, 29):
-            keys = (keys ^ keys >> shift) * _ODD_MULTIPLIER
-        return keys, offsets
-
-
-def bigram_sketches(strings: Sequence[str]) -> np.ndarray:
-    """The parity of each string's character pairs in 64 bins. An edit changes at most four bits."""
-    codes, borders = _laid_end_to_end(strings)
-    bins = (codes.astype(np.uint64) << 21 | np.roll(codes, -1)) * _ODD_MULTIPLIER >> 58
-    bits = np.uint64(1) << bins
-    bits[borders[1:] - 1] = 0
-    return np.bitwise_xor.reduceat(bits, borders[:-1])
-
-
-def _search_tile(rows: list[dict], max_edits: int) -> Iterator[dict]:
-    """For each probing row, the first indexed row before it that is close enough."""
-    indexed, sketches = [], np.empty(len(rows), np.uint64)
-    for row in rows:
-        string, sketch = row["string"].decode(errors="replace"), row["sketch"] % 2**64
-        if row["probes"] and indexed:
-            changed = np.bitwise_count(sketches[: len(indexed)] ^ np.uint64(sketch))
-            for at in np.flatnonzero(changed <= 4 * max_edits):
-                place, earlier = indexed[at]
-                if (edits := edit_distance_within(string, earlier, max_edits)) is not None:
-                    yield {"place": row["place"], "earlier": place, "edits": edits}
-                    break
-        if row["indexed"]:
-            sketches[len(indexed)] = sketch
-            indexed.append((row["place"], string))
-
-
-def _tiles(keyed: DataFrame, tile_rows: int) -> DataFrame:
-    """Send the entries of each shared bucket to the tiles in which they probe or are indexed.
-
-    A bucket is a grid. An entry probes down one column and is indexed along one row, so any two
-    entries meet in exactly one tile, and no task holds a whole hot bucket.
-    """
-    entries = keyed.select("id", "segments", F.explode("probes").alias("key"))
-    entries = entries.select("id", "key", F.array_contains("segments", F.col("key")).alias("own"))
-    grids = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("n_probes"), F.count_if("own").alias("n_indexed"))
-        .where("n_probes > 1 AND n_indexed > 0")
-        .select(
-            "key",
-            F.ceil(F.col("n_probes") / tile_rows).alias("width"),
-            F.ceil(F.col("n_indexed") / tile_rows).alias("height"),
-        )
-    )
-    width, height, tile = F.col("width"), F.col("height"), F.col("tile")
-    column, row_start = F.pmod(F.xxhash64("id"), width), F.pmod(F.xxhash64("id"), height) * width
-    down = F.sequence(column, width * height - 1, width)
-    along = F.sequence(row_start, row_start + width - 1)
-    visited = F.when(F.col("own"), F.array_union(down, along)).otherwise(down)
+    def n_tiles(role: str) -> Column:
+        chars = F.sum(F.when(F.col(role), F.col("length")))
+        return F.least(F.ceil(chars / tile_chars), F.count_if(role))
+
+    grids = members.groupBy("label").agg(n_tiles("probes"), n_tiles("indexed"))
+    grids = grids.toDF("label", "width", "height").where("width > 0 AND height > 0")
+    width, height, cell = F.col("width"), F.col("height"), F.col("cell")
+    column, row_start = F.pmod(F.xxhash64("id"), width), F.pmod(F.hash("id"), height) * width
+    down = F.when(F.col("probes"), F.sequence(column, width * height - 1, width))
+    along = F.when(F.col("indexed"), F.sequence(row_start, row_start + width - 1))
     return (
-        lookup_join(entries, grids, ["key"])
-        .withColumn("tile", F.explode(visited))
+        lookup_join(members, grids, ["label"])
+        .withColumn("cell", F.explode(F.coalesce(F.array_union(down, along), down, along)))
         .select(
-            *("id", "key", "tile"),
-            (tile % width == column).alias("probes"),
-            (F.col("own") & (tile - tile % width == row_start)).alias("indexed"),
+            *("id", "label", "cell", "other_labels"),
+            (F.col("probes") & (cell % width == column)).alias("probes"),
+            (F.col("indexed") & (cell - cell % width == row_start)).alias("indexed"),
         )
     )
 
 
-def earliest_close_strings(
-    strings: DataFrame, max_edits: int, min_chars: int, tile_rows: int = TILE_ROWS
+def _search_groups(
+    members: DataFrame, strings: DataFrame, tolerance: Tolerance, sizes: Sizes
 ) -> DataFrame:
-    """For each ``string``, the one with the smallest ``place`` before its own within the distance.
+    """The earliest close and ``indexed`` member that each one which ``probes`` meets per tile."""
+    found = strings.select("id", "place", F.col("place").alias("earlier"), F.lit(0).alias("edits"))
+    layout = to_arrow_schema(found.schema)
 
-    ``place`` must be unique. The result has ``place``, ``earlier`` and ``edits``, and no row for a
-    string without such a partner. Strings shorter than ``min_chars`` have none and are none.
-    Pairs are compared inside tiles and never become rows, so the output is linear in the input.
-    """
-    partition = Partition(max_edits, min_chars)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            yield from _search_tiles(rows, tolerance).cast(layout).to_batches()
 
-    def describe(encoded: pa.Array) -> pa.Array:
-        decoded = [raw.decode(errors="replace") for raw in encoded.to_pylist()]
-        keys, offsets = partition.probes(decoded)
-        probes = pa.ListArray.from_arrays(offsets.astype(np.int32), keys.view(np.int64))
-        sketches = bigram_sketches(decoded).view(np.int64)
-        return pa.StructArray.from_arrays([probes, sketches], ["probes", "sketch"])
+    tiles = lookup_join(_tiles(members, sizes.tile), strings.drop("length"), ["id"])
+    dealt = tiles.repartition(task_slots(strings.sparkSession), "label", "cell")
+    return dealt.sortWithinPartitions("label", "cell", "place").mapInArrow(search, found.schema)
 
-    described = map_slices(
-        F.col("string").cast("binary"), describe, "struct<probes: array<long>, sketch: long>"
-    )
-    long_enough = strings.where(F.length("string") >= min_chars)
-    numbered = long_enough.select("place", "string", F.monotonically_increasing_id().alias("id"))
-    keyed = settle(with_fields(numbered, described)).withColumns(
-        {"segments": F.slice("probes", 1, max_edits + 1), "probes": F.array_distinct("probes")}
-    )
-    contents = keyed.select("id", "place", F.col("string").cast("binary"), "sketch")
-    tiles = lookup_join(_tiles(keyed, tile_rows), contents, ["id"]).drop("id")
-    schema = keyed.select("place", F.col("place").alias("earlier"), F.lit(0).alias("edits")).schema
-    layout = to_arrow_schema(schema)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = chain.from_iterable(pa.table(batch).to_batches(SLICE_ROWS) for batch in batches)
-        rows = chain.from_iterable(part.to_pylist() for part in slices)
-        found = []
-        for _, tile in groupby(rows, itemgetter("key", "tile")):
-            found += _search_tile(list(tile), max_edits)
-            if len(found) >= SLICE_ROWS:
-                yield pa.RecordBatch.from_pylist(found, layout)
-                found = []
-        yield pa.RecordBatch.from_pylist(found, layout)
-
-    in_order = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile", "place")
-    matches = in_order.mapInArrow(search, schema).groupBy("place")
-    return matches.agg(F.min(F.struct("earlier", "edits")).alias("best")).select("place", "best.*")
+def _with_roles(members: DataFrame, probes: Column | bool, indexed: bool) -> DataFrame:
+    roles = F.lit(probes).alias("probes"), F.lit(indexed).alias("indexed")
+    labels = F.col("labels") if "labels" in members.columns else F.array().cast("array<long>")
+    others = F.filter(labels, lambda other: other < F.col("label")).alias("other_labels")
+    return members.select("id", "label", "length", *roles, others)
+
+
+def earliest_close_strings(
+    strings: DataFrame, tolerance: Tolerance = Tolerance(), sizes: Sizes = Sizes()
+) -> DataFrame:
+    """For each ``string``, the close one with the smallest ``place`` before its own.
+
+    ``strings`` is a stored table from :func:`store_strings`. The result has ``place``, ``earlier``
+    and ``edits``, and no row for a string without such a partner.
+    """
+    valid = F.make_valid_utf8("string").cast("binary").alias("string")
+    strings = strings.where(F.col("length") >= tolerance.min_chars)
+    strings = strings.select("id", "place", valid, "length")
+    members = _candidate_groups(strings, tolerance, sizes)
+    strings = materialize(prefilter(strings, members, "id"))
+    members = settle(members.join(strings.drop("string"), "id"))
+
+    # No group can offer a string anything earlier than the earliest member of all its groups.
+    leaders = members.groupBy("label").agg(F.min(F.struct("place", "id", "length")).alias("leader"))
+    labels = F.slice(F.sort_array(F.collect_list("label")), 1, _REMEMBERED_LABELS).alias("labels")
+    led = lookup_join(members, leaders, ["label"]).groupBy("id", "length")
+    led = settle(led.agg(F.min("leader").alias("leader"), labels))
+    followers = led.withColumn("label", F.col("leader.id")).where("id != label").drop("labels")
+    leaders = _with_roles(followers.select("label", "leader.*").distinct(), False, True)
+    stars = _with_roles(followers, True, False).union(leaders)
+    settled = settle(_search_groups(stars, strings, tolerance, sizes))
+
+    is_open = ((F.col("id") != F.col("leader.id")) & F.isnull("edits")).alias("is_open")
+    states = led.join(settled, "id", "left").select("id", "labels", is_open)
+    members = _with_roles(members.join(states, "id"), F.col("is_open"), True)
+    best = F.min(F.struct("earlier", "edits")).alias("best")
+    others = _search_groups(members, strings, tolerance, sizes).groupBy("place").agg(best)
+    return settled.drop("id").unionByName(others.select("place", "best.*"))
+
+
+def store_strings(strings: DataFrame) -> DataFrame:
+    """Store rows that have a ``string`` and a unique ``place``, with an ``id`` and a ``length``.
+
+    They are sorted by length within each file, so a length class is read without the others.
+    """
+    length = F.length(F.make_valid_utf8("string"))
+    in_order = strings.withColumn("length", length).sortWithinPartitions("length")
+    return settle(in_order.withColumn("id", F.monotonically_increasing_id()))

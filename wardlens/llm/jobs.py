@@ -24,6 +24,7 @@ from wardlens.llm import (
     url_filter,
     warc,
 )
+from wardlens.llm.segment_index import Tolerance
 from wardlens.llm.url_filter import ALLOW, BLOCK, SiteRule
 from wardlens.llm.winnowing import GRAM_WORDS, WINDOW, fingerprint_documents
 from wardlens.session import materialize, new_folder
@@ -73,10 +74,17 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
     )
 
 
-def mix_sources(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Plan a mix of one and a half times the corpus; report the words taken from each document."""
+def mix_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Plan a mix of one and a half times the corpus; report the words taken from each document.
+
+    With ``output_dir``, the mixed texts are written there as training shards.
+    """
     docs = read_table(spark, data_dir, "documents")
     mix = mixing.plan_mix(docs, mixing.cycle_weights(SOURCE_WEIGHTS), mixing.Recipe(seed=seed))
+    if output_dir is not None:
+        mixing.write_shards(docs, mix, output_dir)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -100,12 +108,16 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def deduplicate_lines(
-    spark: SparkSession, data_dir: str, max_edits: int = line_dedup.MAX_EDITS
+    spark: SparkSession,
+    data_dir: str,
+    max_edits: int = Tolerance.max_edits,
+    min_chars: int = Tolerance.min_chars,
+    chars_per_edit: int = Tolerance.chars_per_edit,
 ) -> DataFrame:
     """Remove repeated lines; give each document's new text and the documents it had copied."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    edits = F.col("removed_lines.edits")
-    return line_dedup.remove_duplicate_lines(docs, max_edits).select(
+    edits, tolerance = F.col("removed_lines.edits"), Tolerance(max_edits, min_chars, chars_per_edit)
+    return line_dedup.remove_duplicate_lines(docs, tolerance).select(
         "doc_id",
         F.size(F.filter(edits, lambda n: n == 0)).cast("long").alias("n_exact_removed"),
         F.size(F.filter(edits, lambda n: n > 0)).cast("long").alias("n_near_removed"),

@@ -1,24 +1,19 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Exact copies are reduced to one line each, and the distinct lines go through an edit join: short
-ones with a fixed number of edits, and longer ones with a number that grows with their length.
+Exact copies are reduced to one line each, and the distinct lines go through the edit join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import let
-from wardlens.llm.edit_join import earliest_close_strings
-from wardlens.llm.relative_edit_join import earliest_matches, earliest_similar_strings
+from wardlens.llm.edit_join import earliest_close_strings, store_strings
+from wardlens.llm.segment_index import Tolerance
 from wardlens.llm.texts import document_key
 from wardlens.operators.columns import unused_name
 from wardlens.operators.joins import lookup_join
 from wardlens.session import ScratchScope, settle
 
-MAX_EDITS = 3
-MIN_CHARS = 32
-CHARS_PER_EDIT = 10
-
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every occurrence of a line that is not blank, without its outer white space."""
@@ -28,23 +23,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "line_no").alias("place"), bare).where("string != ''")
 
 
-def _near_copies(
-    strings: DataFrame, max_edits: int, min_chars: int, chars_per_edit: int
-) -> DataFrame:
-    # From this length of its shorter string on, a pair allows more than the fixed number of edits.
-    border = (max_edits + 1) * chars_per_edit
-    short = strings.where(F.length("string") < border + max_edits)
-    fixed = earliest_close_strings(short, max_edits, min_chars)
-    growing = earliest_similar_strings(strings, chars_per_edit, max(border, min_chars))
-    return earliest_matches(fixed.unionByName(growing))
-
-
-def find_duplicate_lines(
-    docs: DataFrame,
-    max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
-    chars_per_edit: int = CHARS_PER_EDIT,
-) -> DataFrame:
+def find_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per line that repeats an earlier one: its ``place``, the ``earlier`` and ``edits``.
 
     A place holds a ``document`` key and a ``line_no`` from 0. A later copy of a line points to the
@@ -52,10 +31,10 @@ def find_duplicate_lines(
     """
     with ScratchScope() as scratch:
         lines = _lines(docs)
-        firsts = settle(
+        firsts = store_strings(
             lines.groupBy("string").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         )
-        near = settle(_near_copies(firsts, max_edits, min_chars, chars_per_edit))
+        near = settle(earliest_close_strings(firsts, tolerance))
 
         digest = F.unhex(F.md5("string")).alias("digest")
         copied = firsts.where("copies > 1").select(digest, F.col("place").alias("earlier"))
@@ -72,19 +51,13 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return let(F.split(text, "\n"), join_rest)
 
 
-def remove_duplicate_lines(
-    docs: DataFrame,
-    max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
-    chars_per_edit: int = CHARS_PER_EDIT,
-) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Take repeated lines out of ``text``, and add ``removed_lines`` to say which and why.
 
     Lines end at a line feed and are compared without outer white space. A line goes if an earlier
-    one, by ``doc_id`` and then by position, is equal to it, or is close to it while both have
-    ``min_chars`` characters. Close lines differ by at most one insertion, deletion or substitution
-    per ``chars_per_edit`` characters of the shorter, or by ``max_edits`` if that is more. It does
-    not matter whether that earlier line stays. Blank lines always stay.
+    one, by ``doc_id`` and then by position, is equal to it or within the ``tolerance``. It does not
+    matter whether that earlier line stays. Blank lines always stay. Lines of any length are
+    compared whole, and a near copy takes time in proportion to its length times its edits.
 
     Every row is returned, and null and empty texts stay as they are. Repeated rows count as one
     document and get the same result. Different texts under one id are ordered by their hashes, and
@@ -98,7 +71,7 @@ def remove_duplicate_lines(
         "edits",
     )
     removals = (
-        find_duplicate_lines(docs, max_edits, min_chars, chars_per_edit)
+        find_duplicate_lines(docs, tolerance)
         .groupBy(F.col("place.document").alias(key))
         .agg(F.sort_array(F.collect_list(removal)).alias(removed))
     )
