@@ -29,7 +29,7 @@ from wardlens.llm.corpus_counts import CountOf, map_with_counts
 from wardlens.llm.texts import DOCUMENT_KEY, arrow_schema, document_key
 from wardlens.operators.columns import unused_name
 from wardlens.operators.joins import lookup_join
-from wardlens.session import ScratchScope, settle, small_table
+from wardlens.session import ScratchScope, materialize, settle, small_table
 
 # A shingle's rank in the global order is the logarithm of its frequency followed by this many bits
 # of its hash. Ranks that agree above the fragment bits lie in the same fragment.
@@ -315,8 +315,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each group, that of its first document, with all columns unchanged.
 
     Texts without words belong to no group and stay, except that repeated rows stay only once.
+    Texts meet only the keys of the rows that go or are repeated. Where those are few, Spark
+    broadcasts them and no other text is shuffled.
     """
     key = unused_name(docs, "_document")
-    firsts = find_near_duplicates(docs, similarity).where("is_first")
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.select(F.col("document").alias(key)), key, "left_semi").drop(key)
+    rows = find_near_duplicates(docs, similarity).groupBy(F.col("document").alias(key))
+    rows = rows.agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("copies"))
+    special = materialize(rows.where("NOT stays OR copies > 1"))
+    keyed, repeated = docs.withColumn(key, document_key()), special.where("stays")
+    kept = keyed.join(special, key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
