@@ -1,15 +1,17 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Everything here is a column expression: fingerprinting needs no shuffle and no Python.
+A fingerprint is a column expression, so it needs no shuffle and no Python.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import let
 from wardlens.llm.texts import text_or_empty
+from wardlens.operators.ordering import assign_index
+from wardlens.session import freeing_shuffles
 
 GRAM_WORDS = 5
 WINDOW = 8
@@ -19,6 +21,7 @@ _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 _FINGERPRINT = "array<struct<position: int, hash: bigint>>"
+_RUN_ROWS = 64
 
 
 def gram_hashes(text: Column | str, k: int = GRAM_WORDS) -> Column:
@@ -115,3 +118,37 @@ def format_fingerprint(fingerprint: Column) -> Column:
         lambda entry: F.concat(entry["position"].cast("string"), F.lit(":"), F.hex(entry["hash"])),
     )
     return F.array_join(entries, ",")
+
+
+def _seat(with_place: Column, place: Column, own: bool) -> Column:
+    run = F.floor(with_place / _RUN_ROWS)
+    return F.struct(run.alias("run"), place.alias("place"), F.lit(own).alias("own"))
+
+
+def _runs_with_successor(docs: DataFrame) -> DataFrame:
+    """Cut the documents, by descending id, into runs that each end with the next run's first."""
+    with freeing_shuffles(docs.sparkSession):
+        numbered = assign_index(docs, [F.bitwise_not("doc_id"), F.xxhash64("text")], "place")
+    place, total = F.col("place"), numbered.count()
+    own = _seat(place, place, True)
+    after = F.when(place == 0, total).otherwise(place)
+    lent = _seat(after - 1, after, False)
+    seats = F.when(place % _RUN_ROWS == 0, F.array(own, lent)).otherwise(F.array(own))
+    return numbered.select("doc_id", "text", F.inline(seats)).repartition("run")
+
+
+def compare_with_next(docs: DataFrame) -> DataFrame:
+    """Compare each document with the next by descending id, and the last with the first.
+
+    This shows where successive records of a crawl or a version history repeat each other. Every
+    input row gives ``doc_id``, ``text``, ``fingerprint``, ``next_text``, ``next_fingerprint`` and
+    their likeness ``near_next``; other columns are not read. A null text counts as empty. Null ids
+    come last, texts under one id go by their hashes, and repeated rows follow each other. A lone
+    document is its own successor, and an empty table stays empty.
+    """
+    in_run = Window.partitionBy("run").orderBy("place")
+    following = {f"next_{name}": F.lead(name).over(in_run) for name in ("text", "fingerprint")}
+    runs = _runs_with_successor(docs.select("doc_id", text_or_empty().alias("text")))
+    paired = fingerprint_documents(runs).withColumns(following).where("own")
+    near_next = likeness(F.col("fingerprint"), F.col("next_fingerprint"))
+    return paired.withColumn("near_next", near_next).drop("run", "place", "own")
