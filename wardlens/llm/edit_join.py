@@ -137,9 +137,8 @@ def _groups_in_classes(
     strings = strings.where(F.col("length").between(shortest, stop - 1))
 
     # Each further letter of an anchor gives about four times as many keys to spread the index by.
-    width, n_fragments = tolerance.segment_width(shortest), n_chars // sizes.fragment + 1
-    anchor = min(max(n_fragments.bit_length() // 2, 4), width, 8)
-    index = SegmentIndex(tolerance, classes, width, anchor, letter_bits)
+    spans, n_fragments = tolerance.segment_spans(shortest), n_chars // sizes.fragment + 1
+    index = SegmentIndex(tolerance, classes, spans, n_fragments.bit_length() // 2, letter_bits)
 
     share = min(_SAMPLED_PER_FRAGMENT / sizes.fragment, 1.0)
     packed, sampled = (

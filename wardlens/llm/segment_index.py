@@ -59,10 +59,11 @@ class Tolerance:
         """The edits that are allowed where the shorter string has this length."""
         return np.maximum(self.max_edits, lengths // self.chars_per_edit)
 
-    def segment_width(self, shortest: int) -> int:
-        """A number of letters that every segment of every string of at least this length has."""
+    def segment_spans(self, shortest: int) -> tuple[int, ...]:
+        """The letters that one, two and more neighbouring segments have from this length on."""
         tightest = np.array([shortest, shortest + -shortest % self.chars_per_edit])
-        return int((tightest // (self.limits(tightest) + 1)).min(initial=_WIDEST))
+        spans = np.outer(range(1, _FOLLOWERS + 2), tightest) // (self.limits(tightest) + 1)
+        return tuple(spans.min(axis=1, initial=_LETTERS).tolist())
 
 
 def runs(sizes: np.ndarray, step: int = _STEP) -> Iterator[slice]:
@@ -138,16 +139,25 @@ def even_letter_bits(sample: str = "") -> tuple[int, ...]:
 class SegmentIndex:
     """The index that strings of the length ``classes`` probe.
 
-    Segments are represented by their first ``width`` letters. Anchors have ``anchor`` letters, at
-    least ``width - 5``; longer ones make more records but spread them over more keys.
+    ``spans`` are the tolerance's for the shortest indexed string. Anchors have ``anchor_letters``,
+    at least four; longer ones make more records but spread them over more keys.
     """
 
     tolerance: Tolerance
     classes: range
-    width: int
-    anchor: int
+    spans: tuple[int, ...]
+    anchor_letters: int = 4
     letter_bits: tuple[int, ...] = even_letter_bits()
 
+    @property
+    def width(self) -> int:
+        """How many first letters represent a segment."""
+        return min(self.spans[0], _WIDEST)
+
+    @property
+    def anchor(self) -> int:
+        return min(max(self.anchor_letters, 4), self.width, 8)
+
     @property
     def lead(self) -> int:
         """How many letters of a record come before its anchor."""
@@ -239,7 +249,7 @@ class SegmentIndex:
             own, head = near.take(indexed), key | both_bits(start, self.width)
             cuts = range(_PROBED_AT_ONCE, len(probing), _PROBED_AT_ONCE)
             probing = [(some, near.take(some)) for some in np.split(probing, cuts)]
-            meeting = _Meeting((low, high), ids, start, self.width)
+            meeting = _Meeting((low, high), ids, start, self.spans)
             # One edit in the next segment leaves its first half in place or its second next to it.
             first_half = both_bits(start + self.width, half)
             second_half = both_bits(start + self.width + half, self.width - half)
@@ -261,7 +271,7 @@ class _Meeting:
     planes: tuple[np.ndarray, np.ndarray]
     ids: np.ndarray
     start: int
-    width: int
+    spans: tuple[int, ...]
 
     def groups(
         self, indexed: np.ndarray, seeds: np.ndarray, probing: np.ndarray, met: np.ndarray
@@ -297,19 +307,20 @@ class _Meeting:
     def fits(self, indexed: np.ndarray, probing: np.ndarray) -> np.ndarray:
         """The places of the pairs in which every further edit reaches one more segment on.
 
-        Per diagonal, a run of low bits marks how far the edits so far have come.
+        Per diagonal, a run of low bits marks how far the edits so far have come. Letters beyond a
+        record count as equal.
         """
         sides = product((indexed, probing), self.planes)
         planes = [plane.take(records) >> self.start for records, plane in sides]
         alive, come = np.arange(len(indexed)), np.zeros((1, len(indexed)), np.uint64)
-        for edits in range(_FOLLOWERS + 1):
+        for edits, span in enumerate(self.spans):
             low, high, their_low, their_high = planes
             for row, diagonal in zip(come, range(-edits, edits + 1)):
                 differ = low ^ _moved(their_low, diagonal) | high ^ _moved(their_high, diagonal)
-                row |= ~differ
+                row |= ~(differ & _ones(_LETTERS - self.start - max(diagonal, 0)))
                 row &= ~(row + 1)
             if edits:
-                far = np.flatnonzero(come.max(axis=0) >= _ones((edits + 1) * self.width))
+                far = np.flatnonzero(come.max(axis=0) >= _ones(span))
                 alive, come, *planes = (each.take(far, axis=-1) for each in (alive, come, *planes))
             last, further = come, come << 1 | 1
             come = np.zeros((len(last) + 2, len(alive)), np.uint64)
