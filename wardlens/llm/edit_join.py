@@ -34,7 +34,7 @@ from wardlens.llm.segment_index import (
 from wardlens.llm.texts import SLICE_ROWS
 from wardlens.operators.columns import union_all
 from wardlens.operators.joins import lookup_join, prefilter
-from wardlens.session import materialize, settle, task_slots
+from wardlens.session import ScratchScope, freeing_shuffles, materialize, settle, task_slots
 
 _BLOCK_CHARS = 2**21
 _SEARCHED_BYTES = 2**21
@@ -166,7 +166,7 @@ def _candidate_groups(strings: DataFrame, tolerance: Tolerance, sizes: Sizes) ->
         _groups_in_classes(strings, classes, n_chars, letter_bits, tolerance, sizes)
         for classes, n_chars in _turns(strings, sizes)
     )
-    return settle(links.select(F.explode(F.array("id", "label")).alias("id"), "label").distinct())
+    return links.select(F.explode(F.array("id", "label")).alias("id"), "label").distinct()
 
 
 def _tile_starts(rows: pa.Table) -> np.ndarray:
@@ -285,19 +285,29 @@ def _with_roles(members: DataFrame, probes: Column | bool, indexed: bool) -> Dat
     return members.select("id", "label", "length", *roles, others)
 
 
-def earliest_close_strings(
-    strings: DataFrame, tolerance: Tolerance = Tolerance(), sizes: Sizes = Sizes()
-) -> DataFrame:
-    """For each ``string``, the close one with the smallest ``place`` before its own.
+def find_candidates(
+    strings: DataFrame, scratch: ScratchScope, tolerance: Tolerance, sizes: Sizes = Sizes()
+) -> tuple[DataFrame, DataFrame]:
+    """The groups of strings that may be close, and the strings that are in any.
 
-    ``strings`` is a stored table from :func:`store_strings`. The result has ``place``, ``earlier``
-    and ``edits``, and no row for a string without such a partner.
+    ``strings`` is a table from :func:`store_strings`. Both results outlast ``scratch``, so that
+    table can be deleted before the groups are searched.
     """
     valid = F.make_valid_utf8("string").cast("binary").alias("string")
     strings = strings.where(F.col("length") >= tolerance.min_chars)
     strings = strings.select("id", "place", valid, "length")
-    members = _candidate_groups(strings, tolerance, sizes)
-    strings = materialize(prefilter(strings, members, "id"))
+    with freeing_shuffles(strings.sparkSession):
+        members = scratch.keep(_candidate_groups(strings, tolerance, sizes))
+        return members, scratch.keep(prefilter(strings, members, "id"))
+
+
+def earliest_close_strings(
+    members: DataFrame, strings: DataFrame, tolerance: Tolerance, sizes: Sizes = Sizes()
+) -> DataFrame:
+    """For each of :func:`find_candidates`' strings, the close one with the smallest earlier place.
+
+    The result has ``place``, ``earlier`` and ``edits``, and no row for a string without a partner.
+    """
     members = settle(members.join(strings.drop("string"), "id"))
 
     # No group can offer a string anything earlier than the earliest member of all its groups.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import let
-from wardlens.llm.edit_join import earliest_close_strings, store_strings
+from wardlens.llm.edit_join import earliest_close_strings, find_candidates, store_strings
 from wardlens.llm.segment_index import Tolerance
 from wardlens.llm.texts import document_key
 from wardlens.operators.columns import unused_name
@@ -29,15 +29,14 @@ def find_duplicate_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     A place holds a ``document`` key and a ``line_no`` from 0. A later copy of a line points to the
     first copy, and the first copy to the earliest different line that is close enough, if any.
     """
+    lines, digest = _lines(docs), F.unhex(F.md5("string")).alias("digest")
+    first = F.min("place").alias("place"), F.count("*").alias("copies")
     with ScratchScope() as scratch:
-        lines = _lines(docs)
-        firsts = store_strings(
-            lines.groupBy("string").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-        )
-        near = settle(earliest_close_strings(firsts, tolerance))
-
-        digest = F.unhex(F.md5("string")).alias("digest")
-        copied = firsts.where("copies > 1").select(digest, F.col("place").alias("earlier"))
+        with ScratchScope() as indexing:
+            firsts = store_strings(lines.groupBy("string").agg(*first))
+            copied = firsts.where("copies > 1").select(digest, F.col("place").alias("earlier"))
+            copied, candidates = indexing.keep(copied), find_candidates(firsts, indexing, tolerance)
+        near = settle(earliest_close_strings(*candidates, tolerance))
         exact = lookup_join(lines.select(digest, "place"), copied, ["digest"])
         exact = exact.where("place != earlier").select("place", "earlier", F.lit(0).alias("edits"))
         return scratch.keep(exact.distinct().unionByName(near))
