@@ -7,6 +7,12 @@ _WHOLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _FRACTION = r"(\.\d{1,9})?"
 
 
+def try_timestamp(text: Column, fraction: bool) -> Column:
+    """A whole date and time, with a ``fraction`` of a second if allowed; null for other text."""
+    form = _WHOLE_TIME + _FRACTION * fraction + r"\z"
+    return F.when(text.rlike(form), text.try_cast("timestamp_ntz"))
+
+
 def parse_timestamp(
     text: Column, strict: bool = False, complaint: str = "Unreadable time: "
 ) -> Column:
@@ -15,8 +21,7 @@ def parse_timestamp(
     Other text becomes null. With ``strict`` it fails the job with the ``complaint`` instead, and a
     fraction of a second is allowed. Null stays null.
     """
-    form = _WHOLE_TIME + _FRACTION * strict + r"\z"
-    parsed = F.when(text.rlike(form), text.try_cast("timestamp_ntz"))
+    parsed = try_timestamp(text, fraction=strict)
     if not strict:
         return parsed
     failure = F.raise_error(F.concat(F.lit(complaint), text))

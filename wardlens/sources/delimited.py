@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     DoubleType,
     StringType,
     StructField,
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from wardlens.functions.numbers import nan_to_null
-from wardlens.functions.times import parse_timestamp
+from wardlens.functions.times import parse_timestamp, try_timestamp
 from wardlens.operators.columns import require_columns, with_costly_column
 from wardlens.operators.ordering import ROW_BITS
 from wardlens.session import materialize, small_table
@@ -29,7 +30,7 @@ _MOST_BROADCAST_FILES = 1_000_000
 # One task reads a file of up to this size sooner than several could share it out.
 SPLIT_BYTES = 2**24
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -37,8 +38,8 @@ _DIALECT = {
 }
 # A parser that prunes columns would not notice a record with too few or too many fields.
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
-READ_OPTIONS = {**_DIALECT, **_STRICT, "multiLine": True}
-_WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+READ_OPTIONS = {**DIALECT, **_STRICT, "multiLine": True}
+_WRITE_OPTIONS = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def open_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -52,22 +53,32 @@ def open_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return text
 
 
+def field_names(header: Sequence[str]) -> list[str]:
+    """Names for a record's fields, by their places, since a header may repeat or omit names."""
+    return [f"field_{place}" for place in range(len(header))]
+
+
+def field_text(header: Sequence[str], column: str) -> Column:
+    """A column's text among a record's parsed ``fields``."""
+    return F.col("fields")[field_names(header)[header.index(column)]]
+
+
+def drop_headers(parsed: DataFrame, header: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Drop each file's first record, which must name the ``columns`` where ``header`` does."""
+    named = [F.translate(F.lower(F.trim(field_text(header, name))), " ", "_") for name in columns]
+    complaint = f"A file's header does not conform to the table's: {','.join(header)}"
+    misfit = F.assert_true(F.concat_ws(",", *named) == ",".join(columns), complaint).isNotNull()
+    return parsed.where((F.col("record_no") > 0) | misfit)
+
+
 def _parse_records(records: DataFrame, header: list[str], columns: Sequence[str]) -> DataFrame:
     """Some fields of :func:`scan_records`' rows. Every file must have them where ``header`` has."""
-    layout = typed([f"field_{place}" for place in range(len(header))], "string")
-    parsed = F.from_csv(F.col("record").cast("string"), layout, _DIALECT | _STRICT)
-    values = {name: F.col("fields")[f"field_{header.index(name)}"] for name in columns}
-    named = [F.translate(F.lower(F.trim(value)), " ", "_") for value in values.values()]
-    complaint = f"A file's header does not conform to the table's: {','.join(header)}"
-    misfit = F.assert_true(F.concat_ws(",", *named) == ",".join(values), complaint).isNotNull()
-    return (
-        with_costly_column(records, "fields", parsed)
-        .where((F.col("record_no") > 0) | misfit)
-        .select(
-            *[value.alias(name) for name, value in values.items()],
-            F.col("file_no").alias("_file_no"),
-            (F.col("record_no") - 1).alias("_row"),
-        )
+    layout = typed(field_names(header), "string")
+    fields = F.from_csv(F.col("record").cast("string"), layout, DIALECT | _STRICT)
+    return drop_headers(with_costly_column(records, "fields", fields), header, columns).select(
+        *[field_text(header, name).alias(name) for name in columns],
+        F.col("file_no").alias("_file_no"),
+        (F.col("record_no") - 1).alias("_row"),
     )
 
 
@@ -111,6 +122,13 @@ def scan_csv(
     )
 
 
+def try_convert(text: Column, data_type: DataType) -> Column:
+    """Text as a single value of a type, or null if it does not fit."""
+    if isinstance(data_type, TimestampNTZType):
+        return try_timestamp(text, fraction=True)
+    return text.try_cast(data_type)
+
+
 def convert_field(field: StructField) -> Column:
     """The text column named like ``field``, as a checked value of the field's type."""
     text = value = F.col(field.name)
@@ -121,7 +139,7 @@ def convert_field(field: StructField) -> Column:
         value = parse_timestamp(text, strict=True, complaint=complaint)
     elif not isinstance(field.dataType, StringType):
         misfit = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(complaint), text)))
-        value = F.coalesce(text.try_cast(field.dataType), misfit)
+        value = F.coalesce(try_convert(text, field.dataType), misfit)
     if isinstance(field.dataType, DoubleType):
         value = nan_to_null(value)
     if not field.nullable:
@@ -133,8 +151,7 @@ def scan_event_log(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTE
     """A bedside or laboratory log as typed records; an invalid time becomes null.
 
     The log may be a single file of any size, plain or gzip: all cores parse and check its chunks.
-    ``seq`` is each record's position over all files, from 0 without gaps. The files are parsed
-    once, and one count per file then tells by how much to shift its records.
+    ``seq`` is each record's position over all files, from 0 without gaps.
     """
     declared = StructType.fromDDL(INPUT_SCHEMAS["chart_events"])
     columns = [name for name in REQUIRED_COLUMNS["chart_events"] if name != POSITION]
@@ -144,15 +161,24 @@ def scan_event_log(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTE
     else:
         text = _number_whole_files(text, columns)
     log = text.select("_file_no", "_row", *[convert_field(declared[name]) for name in columns])
-    records = materialize(log.withColumn("charttime", parse_timestamp(F.col("charttime"))))
+    timed = log.withColumn("charttime", parse_timestamp(F.col("charttime")))
+    return number_records(timed, POSITION).select(POSITION, *columns)
 
+
+def number_records(records: DataFrame, name: str) -> DataFrame:
+    """Store rows that have ``_file_no`` and ``_row``, and add their positions over all files.
+
+    The files are parsed once, and one count per file then tells by how much to shift its records.
+    """
+    records = materialize(records)
     counts = records.groupBy("_file_no").agg(F.count("*"), F.min("_row"))
     shifts, position = [], 0
     for file_no, size, first in sorted(counts.collect()):
         shifts.append((file_no, position - first))
         position += size
-    shifted = records.join(small_table(spark, shifts, "_file_no bigint, _shift bigint"), "_file_no")
-    return shifted.select((F.col("_row") + F.col("_shift")).alias(POSITION), *columns)
+    shifts = small_table(records.sparkSession, shifts, "_file_no bigint, _shift bigint")
+    shifted = records.join(shifts, "_file_no").withColumn(name, F.col("_row") + F.col("_shift"))
+    return shifted.drop("_shift")
 
 
 def sink_csv(df: DataFrame, path: str, compression: str = "none") -> None:
