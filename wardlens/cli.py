@@ -15,11 +15,13 @@ from wardlens.plans import (
     evaluation,
     events,
     feature_fusion,
+    feature_store,
     features,
     fusion,
     images,
     ingest,
     patient_store,
+    salvage,
     sampling,
     scoring,
     series,
@@ -35,7 +37,8 @@ from wardlens.streaming import scores as score_streams
 from wardlens.streaming.feed import Feed
 
 _MODULES = (
-    *(end_to_end, ingest, cohort, events, series, features, sampling, images),
+    *(end_to_end, ingest, salvage, cohort, events, series, features, sampling),
+    *(images, feature_store),
     *(training, scoring, evaluation, fusion, feature_fusion, serving, patient_store),
     *(event_streams, image_streams, score_streams),
 )

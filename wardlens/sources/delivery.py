@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -147,6 +147,11 @@ class Delivery:
             return decode_files(self._xray_contents())
         return scan_images(self.spark, self.image_root)
 
+    def measure_xrays(self, *measures: Column) -> DataFrame:
+        """``image_path`` of every X-ray, and columns computed where its ``file_bytes`` are read."""
+        files = self._xray_contents() if self._has_image_table else self.with_bytes(self._tree)
+        return files.select("image_path", *measures)
+
     def _wanted_contents(self, records: DataFrame) -> DataFrame:
         return prefilter(self._xray_contents(), records, "image_path")
 
@@ -157,13 +162,15 @@ class Delivery:
         records = materialize(records)
         return self._wanted_contents(records).join(records, "image_path")
 
-    def with_bitmaps(self, records: DataFrame) -> DataFrame:
+    def with_bitmaps(self, records: DataFrame, *measures: Column) -> DataFrame:
         """Add ``bitmap`` to records with an ``image_path``; those without a file go.
 
         From a tree only the named files are read. The rows of a table are filtered, decoded and
-        shrunk where they are read, so only small bitmaps can ever cross the network.
+        shrunk where they are read, so only small bitmaps can ever cross the network. Any
+        ``measures`` are added too, computed from the very ``file_bytes`` that are decoded.
         """
         if not self._has_image_table:
-            return decode_files(self.with_bytes(records))
+            return decode_files(self.with_bytes(records).select("*", *measures))
         records = materialize(records)
-        return decode_files(self._wanted_contents(records)).join(records, "image_path")
+        files = self._wanted_contents(records).select("*", *measures)
+        return decode_files(files).join(records, "image_path")

@@ -31,6 +31,14 @@ class UpdatedTable:
         """Store the rows that a batch has inserted or changed."""
         write_table(changed, f"{self.folder}/batch={number}")
 
+    def _finished(self) -> dict[int, str]:
+        markers = matches(self.spark, self.folder, f"batch=*/{SUCCESS_MARKER}")
+        return {int(path.rpartition("=")[2]): path for path in map(posixpath.dirname, markers)}
+
+    def next_batch(self) -> int:
+        """The number that follows the last finished batch."""
+        return max(self._finished(), default=-1) + 1
+
     def changed_by(self, number: int) -> DataFrame:
         """The rows that one batch wrote. There are none before batch 0."""
         if number < 0:
@@ -39,13 +47,15 @@ class UpdatedTable:
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """Each key's current row or, if given, its row as of batch ``up_to``."""
-        markers = matches(self.spark, self.folder, f"batch=*/{SUCCESS_MARKER}")
-        paths = {int(path.rpartition("=")[2]): path for path in map(posixpath.dirname, markers)}
+        return dedup_by_key(self.history(up_to), self.keys, [F.desc(self.precedence)]).drop("batch")
+
+    def history(self, up_to: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those up to ``up_to``, with their ``batch``."""
+        paths, schema = self._finished(), f"{self.schema}, batch bigint"
         numbers = paths if up_to is None else range(up_to + 1)
         if missing := [number for number in numbers if number not in paths]:
             raise ValueError(f"{self.folder} lacks batch {missing[0]}.")
         if not numbers:
-            return self.changed_by(-1)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        rows = reader.option("basePath", self.folder).parquet(*map(paths.get, numbers))
-        return dedup_by_key(rows, self.keys, [F.desc(self.precedence)]).drop("batch")
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*map(paths.get, numbers))
