@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,5 +121,21 @@ def test_nothing_is_drawn_from_too_small_a_corpus(spark, texts):
     assert importance.resample(docs, docs).collect() == []
 
 
+def test_divergence_is_zero_between_equals_and_finite_for_an_empty_table():
+    target = np.array([2, 0])
+    assert importance.divergence(target, target) == 0
+    expected = 0.75 * math.log(1.5) + 0.25 * math.log(0.5)
+    assert importance.divergence(target, np.zeros(2)) == pytest.approx(expected)
+
+
+def test_the_report_shows_the_sample_nearer_to_the_target(spark, tmp_path):
+    texts = [corpus.prose(n % 5, 100) for n in range(3_000)]
+    corpus.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus.documents(spark, texts[::10]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    whole, sample = rows(jobs.resampling_report(spark, str(tmp_path)))
+    assert (whole[:2], sample[:2]) == (("corpus", 300_000), ("sample", 30_000))
+    assert sample[2] < whole[2] / 10
+
+
 def test_job_equals_its_sql(spark, small):
     assert_same(jobs.importance_ranks(spark, str(small)), run_sql(small, jobs_sql.IMPORTANCE_RANKS))

@@ -147,3 +147,13 @@ def resample(docs: DataFrame, target: DataFrame, settings: Resampling = Resampli
     keyed = docs.withColumn(key, document_key()).withColumn(route, F.xxhash64(key))
     likely = prefilter(keyed, drawn, route).dropDuplicates([key])
     return likely.join(drawn, [key, route]).withColumn("rank", F.col(rank)).drop(key, route, rank)
+
+
+def divergence(target_counts: np.ndarray, counts: np.ndarray) -> float:
+    """How far one histogram of :func:`count_features` is from the target's, in nats.
+
+    This is the Kullback-Leibler divergence with one feature added to every bucket, so it is finite
+    for empty tables too. A useful sample has a smaller one than the corpus it was drawn from.
+    """
+    want, have = ((each + 1.0) / (each + 1.0).sum() for each in (target_counts, counts))
+    return float(want @ np.log(want / have))

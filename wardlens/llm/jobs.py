@@ -20,6 +20,7 @@ from wardlens.llm import (
     mixing,
     packing,
     pii,
+    sequences,
     top_k,
     url_filter,
     warc,
@@ -27,8 +28,9 @@ from wardlens.llm import (
 from wardlens.llm.segment_index import Tolerance
 from wardlens.llm.url_filter import ALLOW, BLOCK, SiteRule
 from wardlens.llm.winnowing import GRAM_WORDS, WINDOW, fingerprint_documents
-from wardlens.session import materialize, new_folder
+from wardlens.session import materialize, new_folder, small_table
 from wardlens.sources.filesystem import read_bytes
+from wardlens.sources.schemas import typed
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -223,6 +225,19 @@ def resampled_documents(
     return importance.resample(docs, target, settings)
 
 
+def resampling_report(
+    spark: SparkSession, data_dir: str, percent: int = 10, max_words: int = 1
+) -> DataFrame:
+    """How far the corpus and the drawn sample each are from ``benchmark``, to judge a setting."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    settings = importance.Resampling(max_words=max_words, percent=percent)
+    wanted, measured = importance.count_features(target, settings), []
+    for name, texts in (("corpus", docs), ("sample", importance.resample(docs, target, settings))):
+        counts = importance.count_features(texts, settings)
+        measured.append((name, int(counts.sum()), importance.divergence(wanted, counts)))
+    return small_table(spark, measured, "texts string, n_features long, divergence double")
+
+
 def infill_documents(spark: SparkSession, data_dir: str, unit: str = "code points") -> DataFrame:
     """Move a random middle of most documents to their end, for fill-in-the-middle training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -268,3 +283,27 @@ def training_sequences(
     """Tokenize and pack all documents; give each sequence's ids and the pieces that it holds."""
     pieces = _document_pieces(spark, data_dir, tokenizer_file, capacity)
     return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
+
+
+def padded_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = packing.CAPACITY,
+    pad_id: int = END_ID,
+) -> DataFrame:
+    """The training sequences as equally long arrays of ids, segments and positions."""
+    assembled = training_sequences(spark, data_dir, tokenizer_file, capacity)
+    return sequences.model_inputs(assembled, pad_id, capacity)
+
+
+def packing_report(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """Pack all documents; count the sequences and the padding, beside the fewest possible."""
+    packed = packed_pieces(spark, data_dir, tokenizer_file, capacity)
+    quality = sequences.packing_quality(packed, capacity)
+    return small_table(spark, [quality], typed(quality._fields, "long"))
