@@ -20,10 +20,20 @@ PIVOTS = 128
 
 
 def _cell(key: Column, pivots: list[list[int]]) -> Column:
-    """``2 * i`` for a key between pivots ``i - 1`` and ``i``, and ``2 * i + 1`` for pivot ``i``."""
+    """``2 * i`` for a key between pivots ``i - 1`` and ``i``, and ``2 * i + 1`` for pivot ``i``.
+
+    The sorted pivots are bisected, in steps that halve.
+    """
     listed = constant(pivots, "array<array<long>>")
-    n_below = F.size(F.filter(listed, lambda pivot: pivot < key))
-    return 2 * n_below + F.array_contains(listed, key).cast("int")
+    steps = F.lit([2**power for power in reversed(range(len(pivots).bit_length()))])
+
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(listed, n_below + step - 1) < key, n_below + step).otherwise(n_below)
+
+    def name_cell(n_below: Column) -> Column:
+        return 2 * n_below + F.get(listed, n_below).eqNullSafe(key).cast("int")
+
+    return F.aggregate(steps, F.lit(0), advance, name_cell)
 
 
 def kth_smallest(df: DataFrame, key: str, k: int, n_pivots: int = PIVOTS) -> list[int]:
