@@ -132,9 +132,10 @@ def test_the_report_shows_the_sample_nearer_to_the_target(spark, tmp_path):
     texts = [corpus.prose(n % 5, 100) for n in range(3_000)]
     corpus.documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     corpus.documents(spark, texts[::10]).write.parquet(f"{tmp_path}/benchmark.parquet")
-    whole, sample = rows(jobs.resampling_report(spark, str(tmp_path)))
+    whole, by_chance, sample = rows(jobs.resampling_report(spark, str(tmp_path)))
     assert (whole[:2], sample[:2]) == (("corpus", 300_000), ("sample", 30_000))
-    assert sample[2] < whole[2] / 10
+    assert by_chance[1] == pytest.approx(30_000, rel=0.2)
+    assert sample[2] < min(whole[2], by_chance[2]) / 10
 
 
 def test_job_equals_its_sql(spark, small):

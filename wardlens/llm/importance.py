@@ -153,7 +153,7 @@ def divergence(target_counts: np.ndarray, counts: np.ndarray) -> float:
     """How far one histogram of :func:`count_features` is from the target's, in nats.
 
     This is the Kullback-Leibler divergence with one feature added to every bucket, so it is finite
-    for empty tables too. A useful sample has a smaller one than the corpus it was drawn from.
+    for empty tables too. It depends on a table's size, so compare only samples of like size.
     """
     want, have = ((each + 1.0) / (each + 1.0).sum() for each in (target_counts, counts))
     return float(want @ np.log(want / have))

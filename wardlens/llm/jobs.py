@@ -228,11 +228,19 @@ def resampled_documents(
 def resampling_report(
     spark: SparkSession, data_dir: str, percent: int = 10, max_words: int = 1
 ) -> DataFrame:
-    """How far the corpus and the drawn sample each are from ``benchmark``, to judge a setting."""
+    """How far the corpus, a random sample and the drawn one each are from ``benchmark``.
+
+    Both samples take the same percentage, so the gap between them is what resampling gains.
+    """
     docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     settings = importance.Resampling(max_words=max_words, percent=percent)
     wanted, measured = importance.count_features(target, settings), []
-    for name, texts in (("corpus", docs), ("sample", importance.resample(docs, target, settings))):
+    compared = {
+        "corpus": docs,
+        "random": docs.where(F.pmod(F.xxhash64("doc_id"), 100) < percent),
+        "sample": importance.resample(docs, target, settings),
+    }
+    for name, texts in compared.items():
         counts = importance.count_features(texts, settings)
         measured.append((name, int(counts.sum()), importance.divergence(wanted, counts)))
     return small_table(spark, measured, "texts string, n_features long, divergence double")
