@@ -1,5 +1,6 @@
 """Image jobs against slow, direct versions of the same steps."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -193,3 +194,16 @@ def test_embeddings_and_patient_scores(spark, gallery, tensors, saved, tmp_path)
     np.testing.assert_allclose(first, [1, 2, 1, *mean], atol=1e-4)
     assert second == (2, 0, 1, *[None] * len(LABELS))
     assert_same(spark.read.parquet(f"{tmp_path}/image_scores"), scores)
+
+
+def test_turning_a_batch_needs_little_more_memory_than_its_result(spark, deliver):
+    folder = deliver(image_files=[(f"{n}.jpg", n, WHOLE) for n in range(operators.BATCH_IMAGES)])
+    drawn = operators.draw_augmentation(Delivery(spark, folder).xray_bitmaps(), F.lit(True))
+    (batch,) = drawn.toArrow().combine_chunks().to_batches()
+    tracemalloc.start()
+    try:
+        ((_, levels),) = operators.level_batches(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * levels.nbytes
