@@ -171,3 +171,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_events_are_not_sorted_to_meet_their_anchors(spark, small, executed_plan):
+    with settings(spark, AS_IF_HUGE):
+        plan = executed_plan(events.event_outcomes(spark, small))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*(log_name|reason)", plan)
+
+
+def test_a_few_anchors_are_still_broadcast(spark, small, executed_plan):
+    assert "BroadcastHashJoin" in executed_plan(events.event_outcomes(spark, small))

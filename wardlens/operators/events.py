@@ -15,7 +15,7 @@ from wardlens.functions.encoding import map_category
 from wardlens.functions.numbers import is_finite, nan_to_null, nan_to_num
 from wardlens.functions.times import bucket_offset, parse_timestamp
 from wardlens.operators.columns import drop_missing, union_all, with_costly_column
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, unsorted
 
 Logs = Mapping[str, DataFrame]
 LogItems = Mapping[str, Mapping[str, int]]
@@ -64,7 +64,7 @@ def attach_anchor(events: DataFrame, anchors: DataFrame, how: str = "inner") ->
     """Add ``anchor`` and the ``hour`` since then. ``charttime`` becomes a time, null if invalid."""
     if dict(events.dtypes)["charttime"] == "string":
         events = with_costly_column(events, "charttime", parse_timestamp(F.col("charttime")))
-    anchored = lookup_join(events, anchors, ADMISSION, how)
+    anchored = lookup_join(events, unsorted(anchors), ADMISSION, how)
     return with_costly_column(anchored, "hour", bucket_offset(F.col("charttime"), F.col("anchor")))
 
 
@@ -124,32 +124,42 @@ def count_outcomes(logs: Logs, anchors: DataFrame, items: LogItems = LOG_ITEMS)
     The logs are read once. A cell with n usable rows has one winner and n - 1 overwritten rows,
     so no row needs to be ranked.
     """
-    numbers = channel_numbers(list(logs), items)
-    with_channels = {
-        name: log.withColumn("channel", map_category(F.col("itemid"), numbers[name]))
-        for name, log in logs.items()
-    }
-    reason = (
-        F.when(F.col("channel").isNull(), "other_item")
-        .when(nan_to_null(F.col("valuenum")).isNull(), "no_value")
-        .when(F.col("anchor").isNull(), "no_anchor")
-        .when(F.col("hour").isNull(), "bad_time")
-        .when(F.col("hour") < 0, "too_early")
-        .when(F.col("hour") >= HOURS, "too_late")
+    numbers, n_logs = channel_numbers(list(logs), items), len(logs)
+    events = union_all(
+        log.withColumns(
+            {"log_no": F.lit(log_no), "channel": map_category(F.col("itemid"), numbers[name])}
+        )
+        for log_no, (name, log) in enumerate(logs.items())
     )
-    judged = attach_anchor(_named_logs(with_channels), anchors, "left").withColumn("reason", reason)
-    usable, rows = F.col("reason").isNull(), F.col("count")
-    cell = [F.when(usable, F.col(name)).alias(name) for name in ("hour", "channel")]
-    outcomes = F.when(
-        usable, F.create_map(F.lit("kept"), F.lit(1), F.lit("overwritten"), rows - 1)
-    ).otherwise(F.create_map("reason", rows))
+    hour, channel, slot, rows = map(F.col, ("hour", "channel", "slot", "count"))
+    reasons = {
+        "other_item": channel.isNull(),
+        "no_value": nan_to_null(F.col("valuenum")).isNull(),
+        "no_anchor": F.col("anchor").isNull(),
+        "bad_time": hour.isNull(),
+        "too_early": hour < 0,
+        "too_late": hour >= HOURS,
+    }
+    # One number stands for the log and the reason or cell, which keeps the hash tables small.
+    dropped = [F.when(applies, number) for number, applies in enumerate(reasons.values())]
+    place = F.coalesce(*dropped, len(reasons) + channel * HOURS + hour)
+    kept = len(reasons) * n_logs + slot % n_logs
+    in_cell = F.create_map(kept, F.lit(1), kept + n_logs, rows - 1)
+    outcomes = F.when(slot >= kept, in_cell).otherwise(F.create_map(slot, rows))
     return (
-        judged.groupBy("log_name", "subject_id", "reason", *cell)
+        attach_anchor(events, anchors, "left")
+        .groupBy("subject_id", (place * n_logs + F.col("log_no")).alias("slot"))
         .count()
-        .select("log_name", "subject_id", F.explode(outcomes).alias("outcome", "n_rows"))
+        .select("subject_id", F.explode(outcomes).alias("slot", "n_rows"))
         .where(F.col("n_rows") > 0)
-        .groupBy("log_name", "outcome")
+        .groupBy("slot")
         .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("subject_id").alias("n_patients"))
+        .select(
+            F.lit(list(logs))[slot % n_logs].alias("log_name"),
+            F.lit([*reasons, "kept", "overwritten"])[(slot / n_logs).cast("int")].alias("outcome"),
+            "n_rows",
+            "n_patients",
+        )
     )
 
 
