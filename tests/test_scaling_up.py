@@ -182,3 +182,11 @@ def test_events_are_not_sorted_to_meet_their_anchors(spark, small, executed_plan
 
 def test_a_few_anchors_are_still_broadcast(spark, small, executed_plan):
     assert "BroadcastHashJoin" in executed_plan(events.event_outcomes(spark, small))
+
+
+def dealt_by(key: str) -> str:
+    return rf"hashpartitioning\({key}#\d+L, \d+\), REPARTITION_BY_NUM"
+
+
+def test_repeated_events_are_found_over_the_full_width(spark, small, executed_plan):
+    assert re.search(dealt_by("seq"), executed_plan(events.anchor_events(spark, small)))

@@ -17,6 +17,7 @@ from wardlens.operators.events import (
 from wardlens.operators.groups import distinct_keys, first_non_null
 from wardlens.operators.series import coverage_by_cell
 from wardlens.plans.inputs import event_logs
+from wardlens.session import deal
 from wardlens.sources.delivery import Delivery
 
 
@@ -30,7 +31,7 @@ def anchor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Delivery(spark, data_dir)
     events = attach_anchor(channel_readings(event_logs(source)), stay_anchors(source["stays"]))
     timed = events.where(F.col("charttime").isNotNull()).withColumn("in_window", in_horizon())
-    return timed.distinct().select(
+    return deal(timed, "seq").distinct().select(
         "channel",
         "seq",
         "subject_id",
