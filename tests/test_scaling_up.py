@@ -190,3 +190,7 @@ def dealt_by(key: str) -> str:
 
 def test_repeated_events_are_found_over_the_full_width(spark, small, executed_plan):
     assert re.search(dealt_by("seq"), executed_plan(events.anchor_events(spark, small)))
+
+
+def test_competing_events_are_counted_over_the_full_width(spark, small, executed_plan):
+    assert re.search(dealt_by("seq"), executed_plan(events.hourly_cells(spark, small)))

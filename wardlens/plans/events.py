@@ -47,7 +47,7 @@ def anchor_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last logged reading per patient, first-day hour and channel, and how many competed."""
     competing = F.count_distinct("seq").alias("n_events")
-    return last_per_cell(usable_events(Delivery(spark, data_dir)), competing)
+    return last_per_cell(deal(usable_events(Delivery(spark, data_dir)), "seq"), competing)
 
 
 def event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
