@@ -194,3 +194,7 @@ def test_repeated_events_are_found_over_the_full_width(spark, small, executed_pl
 
 def test_competing_events_are_counted_over_the_full_width(spark, small, executed_plan):
     assert re.search(dealt_by("seq"), executed_plan(events.hourly_cells(spark, small)))
+
+
+def test_channels_are_summarised_over_the_full_width(spark, small, executed_plan):
+    assert re.search(dealt_by("subject_id"), executed_plan(series.channel_summary(spark, small)))

@@ -16,7 +16,7 @@ from wardlens.functions.arrays import array_mean, array_std
 from wardlens.functions.draws import draw_key
 from wardlens.functions.numbers import format_metric
 from wardlens.operators.columns import array_to_columns
-from wardlens.session import task_slots
+from wardlens.session import deal, task_slots
 
 SCALE_SCHEMA = "channel int, mean double, std double"
 STATISTICS = ("mean", "std", "min", "max")
@@ -170,6 +170,7 @@ def channel_summary(
     if spine is not None:
         channels = F.explode(F.sequence(F.lit(0), F.lit(n_channels - 1))).alias("channel")
         cells = cells.unionByName(spine.select("subject_id", channels), allowMissingColumns=True)
+        cells = deal(cells, "subject_id")
     n_observed, mean = F.count("value"), or_zero(F.avg("value"))
     share, padding = n_observed / hours, F.when(n_observed < hours, 0.0)
     variance = share * (or_zero(F.var_pop("value")) + (1 - share) * mean * mean)
