@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, read_report, rows
 from tests.made_up import bitmap_file, jpeg_file, jpeg_segment
 from wardlens.clinical import LABELS
+from wardlens.models.layers import TiledBackbone
 from wardlens.operators import images as operators
 from wardlens.plans import images
 from wardlens.sources.delivery import Delivery
@@ -207,3 +208,20 @@ def test_turning_a_batch_needs_little_more_memory_than_its_result(spark, deliver
     finally:
         tracemalloc.stop()
     assert peak < 2 * levels.nbytes
+
+
+def test_turned_images_are_embedded_one_by_one_with_the_same_result(spark, deliver, saved):
+    n_images = 4 * operators.BATCH_IMAGES
+    folder = deliver(image_files=[(f"{n}.jpg", n, WHOLE) for n in range(n_images)])
+    drawn = operators.draw_augmentation(Delivery(spark, folder).xray_bitmaps(), F.lit(True))
+    (batch,) = drawn.toArrow().combine_chunks().to_batches()
+    backbone = TiledBackbone({name: saved[f"image.{name}"] for name in ("conv", "conv_bias")})
+    batches = [levels for _, levels in operators.level_batches(batch)]
+    tracemalloc.start()
+    try:
+        ((_, embeddings),) = operators.reduce_images(batch, backbone)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(embeddings, np.concatenate(list(map(backbone, batches))))
+    assert peak < batches[0].nbytes
