@@ -259,3 +259,10 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path, foreign):
     with pytest.raises(FileExistsError, match="not an earlier output"):
         Outputs(spark, tmp_path, "test").csv("patients", spark.range(1))
     assert (tmp_path / foreign).read_text() == "keep me"
+
+
+def test_exporting_tasks_share_no_folder_for_unfinished_files(spark, tmp_path):
+    files = small_table(spark, [("a/x", b"1"), ("b/y", b"2")], "p string, file_bytes binary")
+    export_files(files, "p", str(tmp_path))
+    found = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*"))
+    assert found == ["a", "a/x", "b", "b/y"]
