@@ -1,6 +1,7 @@
 """Saved networks against direct, one-patient-at-a-time versions."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.made_up import awkward_tables, bitmap_file
 from wardlens.clinical import LABELS
 from wardlens.models import inference, tensors
 from wardlens.models.inference import OnnxModel, embed_batch
+from wardlens.models.layers import recurrent_embedding
 from wardlens.operators.joins import MissingMembersError
 from wardlens.plans import images, scoring, series_sql
 from wardlens.session import small_table
@@ -50,6 +52,22 @@ def test_recurrent_network(spark, request, saved, delivery):
         np.testing.assert_allclose([scores[subject, label] for label in LABELS], values, atol=1e-9)
 
 
+def test_the_recurrent_network_holds_each_layers_states_once(saved):
+    weights = {name.removeprefix("sequence."): values for name, values in saved.items()}
+    series = np.random.default_rng(0).normal(size=(96, 24, 8))
+    tracemalloc.start()
+    try:
+        embeddings = recurrent_embedding(weights, series)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    layer_bytes = 96 * 24 * 256 * 8
+    assert peak_bytes < 2.5 * layer_bytes
+    for row in (0, 95):
+        expected = direct_sequence_embedding(series[row], saved)
+        np.testing.assert_allclose(embeddings[row], expected, atol=1e-9)
+
+
 def test_results_stay_with_their_rows_across_blocks_and_nulls(spark):
     records = [(n, None if n in (1, 3, 4, 5) else [float(n), 1.0]) for n in range(8)]
     table = small_table(spark, records, "id int, x array<double>").coalesce(1)
